@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beltline.capacity.captures import CAPTURE, lookup
-from beltline.functions.numbers import or_zero
 from beltline.sources.tables import Tables
 
 # The text that marks a bonus technology's name, and the bonus index of each tier, best first.
@@ -28,19 +27,8 @@ def rank_tier_techs(techs: DataFrame, name_contains: str = TIER_MARKER) -> DataF
     """The bonus tiers, best first: ``tier_rank``, ``tech_id``, ``depth`` and ``bonus_index``.
 
     A marked technology's depth is its longest chain of marked prerequisites. Deeper ones rank
-    higher, and ties go to the lower id. With too few marked technologies there are no tiers,
-    and a ``MissingTiersWarning`` says so.
+    higher, and ties go to the lower id. With too few marked technologies there are no tiers.
     """
-    wanted = len(TIER_BONUS_INDEXES)
-    marked = techs.where(F.col("tech_name").contains(name_contains))
-    found = len(marked.select("tech_id").take(wanted))
-    if found < wanted:
-        warnings.warn(
-            f"only {found} technologies contain {name_contains!r} but {wanted} bonus tiers are "
-            "needed; every capture gets bonus index 0",
-            MissingTiersWarning,
-            stacklevel=2,
-        )
 
     def ranking_key(tech: Column) -> Column:
         return F.struct((-_chain_depth(tech)).alias("height"), tech.alias("tech_id"))
@@ -48,10 +36,12 @@ def rank_tier_techs(techs: DataFrame, name_contains: str = TIER_MARKER) -> DataF
     # The catalog has a fixed size and marks a handful of technologies, so they fit in one row.
     prerequisites = F.map_from_entries(F.collect_list(F.struct("tech_id", "pre_techs")))
     ranked = F.sort_array(F.transform(F.map_keys("prerequisites"), ranking_key))
+    tiers = len(TIER_BONUS_INDEXES)
     return (
-        marked.agg(prerequisites.alias("prerequisites"))
-        .where(F.size("prerequisites") >= wanted)
-        .select(F.posexplode(F.slice(ranked, 1, wanted)).alias("place", "tier"))
+        techs.where(F.col("tech_name").contains(name_contains))
+        .agg(prerequisites.alias("prerequisites"))
+        .where(F.size("prerequisites") >= tiers)
+        .select(F.posexplode(F.slice(ranked, 1, tiers)).alias("place", "tier"))
         .select(
             (F.col("place") + 1).alias("tier_rank"),
             "tier.tech_id",
@@ -61,6 +51,19 @@ def rank_tier_techs(techs: DataFrame, name_contains: str = TIER_MARKER) -> DataF
     )
 
 
+def tier_indexes(tiers: DataFrame) -> dict[int, int]:
+    """The bonus index of each tier's technology. Warns if the ranking found no tiers."""
+    rows = tiers.take(len(TIER_BONUS_INDEXES))
+    if not rows:
+        warnings.warn(
+            f"fewer than {len(TIER_BONUS_INDEXES)} technologies are marked as bonus tiers, "
+            "so there are no tiers and every capture gets bonus index 0",
+            MissingTiersWarning,
+            stacklevel=2,
+        )
+    return {row.tech_id: row.bonus_index for row in rows}
+
+
 def _chain_depth(tech: Column) -> Column:
     """Links in the longest chain from ``tech`` through the ``prerequisites`` map, none twice."""
     prerequisites = F.col("prerequisites")
@@ -81,15 +84,19 @@ def _chain_depth(tech: Column) -> Column:
 
 def max_unlocked_tier(tiers: DataFrame, game_states: DataFrame) -> DataFrame:
     """Per capture, the ``bonus_index`` of the best unlocked tier; 0 if there is none."""
-    index_by_tech = F.map_from_entries(F.collect_list(F.struct("tech_id", "bonus_index")))
-    indexes = F.transform(unlocked_techs(), lambda tech: F.try_element_at("index_by_tech", tech))
-    states = game_states.withColumn("index_by_tech", tiers.select(index_by_tech).scalar())
-    return lookup(states, CAPTURE, or_zero(F.array_max(indexes)).alias("bonus_index"))
+    earned = (
+        F.when(F.array_contains("unlocked", tech), index)
+        for tech, index in tier_indexes(tiers).items()
+    )
+    best = F.array_max(F.array(F.lit(0), *earned)).cast("bigint")
+    states = game_states.withColumn("unlocked", unlocked_techs())
+    return lookup(states, CAPTURE, best.alias("bonus_index"))
 
 
 def lookup_bonuses(levels: DataFrame, bonus_table: DataFrame) -> DataFrame:
     """Add the productivity bonus ``inc`` and the speed bonus ``acc`` of each ``bonus_index``."""
-    return levels.join(bonus_table, "bonus_index", "left").select(*levels.columns, "inc", "acc")
+    bonuses = lookup(bonus_table, ["bonus_index"], "inc", "acc")
+    return levels.join(bonuses, "bonus_index", "left").select(*levels.columns, "inc", "acc")
 
 
 def capture_bonuses(tables: Tables) -> DataFrame:

@@ -8,6 +8,7 @@ from beltline.capacity.snapshots import production_snapshot
 from beltline.functions.metric_records import json_record, to_json_with_nulls
 from beltline.functions.times import utc_day
 from beltline.operators.merging import upsert
+from beltline.operators.ranking import latest_per_key
 from beltline.operators.sampling import sample_min_gap
 from beltline.records import GAME, SNAPSHOT_FIELDS, SNAPSHOT_GAP_TICKS, TICK
 from beltline.sources.documents import write_snapshot_json
@@ -63,8 +64,7 @@ class SnapshotExport:
 
     def publish_current(self) -> None:
         """Replace each game's export file with its newest archived document."""
-        archived = self.archive.read()
-        newest = archived.join(latest_captures(archived), CAPTURE, "semi")
+        newest = latest_per_key(self.archive.read(), ["game_id"], ["tick"])
         write_snapshot_json(as_uploads(newest), self.current_folder)
 
     def read(self) -> DataFrame:

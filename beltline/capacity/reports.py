@@ -23,7 +23,7 @@ from beltline.capacity.captures import (
     real_ids,
 )
 from beltline.capacity.flows import crafter_flows, produces
-from beltline.functions.numbers import or_zero, total
+from beltline.functions.numbers import or_zero, total, whole_quotient
 from beltline.operators.medians import exact_median
 from beltline.operators.sequences import compare_consecutive
 from beltline.records import TICKS_PER_MINUTE
@@ -32,13 +32,27 @@ from beltline.sources.tables import Tables
 
 
 def pool_occupancy(machines: DataFrame) -> DataFrame:
-    """Live machines, free slots and the highest live slot of every pool."""
-    slots = lookup(machines.where(F.col("slot") >= 1), MACHINE, is_live().alias("live"))
-    live = F.col("live")
-    return slots.groupBy(*SITE, "family").agg(
-        F.count_if(live).alias("live_machines"),
-        F.count_if(~live).alias("free_slots"),
-        F.max(F.when(live, F.col("slot"))).alias("top_live_slot"),
+    """Live machines, free slots and the highest live slot of every pool.
+
+    Slots are first gathered into 64-bit masks. That counts a repeated row once, and shuffles one
+    row per mask instead of one per slot.
+    """
+    pool, slot = [*SITE, "family"], F.col("slot")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (slot % 64).cast("int"))
+    return (
+        machines.where(slot >= 1)
+        .groupBy(*pool, whole_quotient(slot, 64))
+        .agg(
+            F.bit_count(F.bit_or(F.when(is_live(), bit))).alias("live"),
+            F.bit_count(F.bit_or(F.when(~is_live(), bit))).alias("free"),
+            F.max(F.when(is_live(), slot)).alias("top"),
+        )
+        .groupBy(pool)
+        .agg(
+            total("live").alias("live_machines"),
+            total("free").alias("free_slots"),
+            F.max("top").alias("top_live_slot"),
+        )
     )
 
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 
 from beltline.capacity.export import SnapshotExport, as_uploads
-from beltline.changes.envelopes import encode_change_events
 from beltline.history.loading import HistoryLoad
 from beltline.records import RECENCY
 from beltline.sources.lake import Destination
 from beltline.sources.tables import Tables
 from beltline.sources.topics import FolderTopic, read_change_stream
 from beltline.streaming.current_state import CurrentState
+from beltline.streaming.publishing import publish_changes
 
 
 def run_chain(tables: Tables, destination: Destination) -> DataFrame:
@@ -25,7 +25,7 @@ def run_chain(tables: Tables, destination: Destination) -> DataFrame:
     history.load(as_uploads(export.archive.read()))
 
     topic = FolderTopic(f"{destination.folder}/topic")
-    topic.publish(encode_change_events(history.read(), history.table.name))
+    publish_changes(history.stream(), topic, destination.child("publisher")).awaitTermination()
 
     # Offsets are handed out arbitrarily here, so ties are settled by the records themselves.
     state = CurrentState(destination, order_by=RECENCY)

@@ -15,7 +15,7 @@ from beltline.functions.metric_records import (
     record_columns,
     to_json_with_nulls,
 )
-from beltline.operators.strict_json import parse_json, with_computed
+from beltline.operators.strict_json import parse_json, utf8_text, with_computed
 from beltline.records import FIELDS, json_ddl
 from beltline.sources.topics import MESSAGE_ID
 
@@ -48,13 +48,12 @@ def decode_envelope(messages: DataFrame, payload_members: str) -> DataFrame:
     The status is ``tombstone`` for a null value, ``readable`` for one whole UTF-8 JSON object,
     and ``malformed`` for anything else.
     """
-    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
     status = (
         F.when(F.col("msg_value").isNull(), "tombstone")
         .when(F.col("parsed").isNull(), "malformed")
         .otherwise("readable")
     )
-    parsed = parse_json(messages, text, f"payload struct<{payload_members}>")
+    parsed = parse_json(messages, utf8_text("msg_value"), f"payload struct<{payload_members}>")
     return parsed.withColumns({"status": status, "payload": F.col("parsed.payload")}).drop("parsed")
 
 

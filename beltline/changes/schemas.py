@@ -8,7 +8,11 @@ from pyspark.sql.types import StructType
 
 from beltline.changes import json_paths
 from beltline.changes.envelopes import decode_envelope
+from beltline.operators.strict_json import utf8_text, whole_variant, with_computed
 from beltline.records import FIELDS
+from beltline.session import temporary_setting
+from beltline.sources.storage import materialize
+from beltline.sources.topics import MESSAGE_ID
 
 # The helper travels with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(json_paths)
@@ -53,13 +57,6 @@ def infer_field_types(messages: DataFrame) -> DataFrame:
         entry = pa.struct([("steps", pa.list_(pa.string())), ("kind", pa.string())])
         return pa.array([typed_paths(text) for text in texts.to_pylist()], pa.list_(entry))
 
-    text = F.col("msg_value").cast("string")
-    witnesses = (
-        decode_envelope(messages, "op string")
-        .where(F.col("status") == "readable")
-        .groupBy(F.schema_of_variant(F.try_parse_json(text)).alias("shape"))
-        .agg(F.min(text).alias("text"))
-    )
     kinds = F.col("kinds")
     data_type = (
         F.when(F.size(kinds) == 1, kinds[0])
@@ -67,7 +64,8 @@ def infer_field_types(messages: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     paths = (
-        witnesses.select(F.inline(paths_of("text")))
+        _one_of_each_shape(messages)
+        .select(F.inline(paths_of(F.col("msg_value").cast("string"))))
         .groupBy("steps")
         .agg(F.sort_array(F.collect_set("kind")).alias("kinds"))
         .select("steps", data_type.alias("data_type"))
@@ -80,6 +78,16 @@ def infer_field_types(messages: DataFrame) -> DataFrame:
     )
 
 
+def _one_of_each_shape(messages: DataFrame) -> DataFrame:
+    """One readable message for each distinct arrangement of names and value types."""
+    shape = F.schema_of_variant(whole_variant(utf8_text("msg_value")))
+    shapes = with_computed(messages, "shape", shape).where(F.col("shape").startswith("OBJECT"))
+    # Spark would otherwise give names in an array one shape when they differ only in case.
+    with temporary_setting(messages.sparkSession, "spark.sql.caseSensitive", "true"):
+        witnesses = materialize(shapes.dropDuplicates(["shape"]).select(MESSAGE_ID))
+    return messages.join(witnesses, MESSAGE_ID, "semi")
+
+
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Record fields that were ``added``, are ``absent`` or were ``retyped``, and since when."""
     after = F.col("payload.after")

@@ -63,9 +63,7 @@ def screen_uploads(uploads: DataFrame) -> DataFrame:
 
 def current_export_records(uploads: DataFrame) -> DataFrame:
     """The records in the newest version of each object. Older versions are never parsed."""
-    versions = uploads.select("object_key", *UPLOAD_ORDER)
-    newest = latest_per_key(versions, ["object_key"], UPLOAD_ORDER)
-    current = uploads.join(newest, ["object_key", "export_id"], "semi")
+    current = latest_per_key(uploads, ["object_key"], UPLOAD_ORDER)
     return document_records(current.drop("uploaded_at"))
 
 

@@ -39,7 +39,7 @@ def first_fault(fields: Sequence[Field], value: FieldReader, was_sent: FieldRead
     which exposes numbers that parsing has already turned into null.
     """
     checks = [
-        *(("missing_value", field, value(field).isNull()) for field in fields if field.required),
+        *(("missing_value", field, ~was_sent(field)) for field in fields if field.required),
         *(
             ("too_long", field, F.char_length(value(field)) > field.max_length)
             for field in fields

@@ -26,7 +26,10 @@ def f64(operand: Operand) -> Column:
 
 def divide32(dividend: Operand, divisor: Operand) -> Column:
     """The 32-bit quotient, or null when the divisor is 0."""
-    return f32(F.try_divide(f32(dividend), f32(divisor)))
+    # Spark divides in double and would optimize away the narrowing of an integer on its way
+    # there. Multiplying by one keeps it.
+    one = f32(1)
+    return f32(F.try_divide(f32(dividend) * one, f32(divisor) * one))
 
 
 def whole_quotient(dividend: Operand, divisor: Operand) -> Column:

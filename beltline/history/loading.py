@@ -63,3 +63,7 @@ class HistoryLoad:
     def read(self) -> DataFrame:
         """The whole history."""
         return self.table.read().select(RECORD_COLUMNS)
+
+    def stream(self) -> DataFrame:
+        """The history as a stream, which picks up rows as they are appended."""
+        return self.table.stream_appended().select(RECORD_COLUMNS)

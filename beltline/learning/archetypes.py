@@ -22,13 +22,17 @@ def planet_archetypes(profiles: DataFrame, archetypes: int = 6, seed: int = 7) -
 
 
 def _assign(mixes: DataFrame, archetypes: int, seed: int) -> DataFrame:
-    if mixes.isEmpty():
+    clusters = mixes.limit(archetypes).count()
+    if clusters < 2:
         return mixes.withColumn("archetype", F.lit(0))
     vocabulary = CountVectorizer(inputCol="products", outputCol="makes").fit(mixes)
     vectors = Normalizer(inputCol="makes", outputCol="features").transform(
         vocabulary.transform(mixes)
     )
-    k_means = KMeans(k=archetypes, seed=seed, weightCol="planets", predictionCol="archetype")
+    # One seeding step per cluster finds enough centres even among very few profiles.
+    k_means = KMeans(
+        k=clusters, initSteps=clusters, seed=seed, weightCol="planets", predictionCol="archetype"
+    )
     return k_means.fit(vectors).transform(vectors).select(*mixes.columns, "archetype")
 
 

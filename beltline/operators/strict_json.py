@@ -16,6 +16,14 @@ _OPTIONS = {
 }
 
 
+def utf8_text(binary: str) -> Column:
+    """A binary column as text, or null where it is not valid UTF-8."""
+    text = F.col(binary).cast("string")
+    # Formatting decodes and encodes again, which alters exactly the invalid byte sequences.
+    # The JVM does that some ten times faster than ``is_valid_utf8`` walks the bytes.
+    return F.when(F.format_string("%s", text) == text, text)
+
+
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row, however later steps use it.
 
@@ -25,6 +33,13 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
+def whole_variant(text: Column) -> Column:
+    """``text`` as a variant, or null unless it is, as a whole, one strict JSON value."""
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    marked = F.filter(F.array(pair), lambda v: F.try_variant_get(v, "$[1]", "string") == _END_MARK)
+    return F.try_variant_get(F.get(marked, 0), "$[0]", "variant")
+
+
 def parse_json(rows: DataFrame, text: Column, members: str, as_list: bool = False) -> DataFrame:
     """Parse ``text`` as an object with the DDL ``members``, or as a list of such objects.
 

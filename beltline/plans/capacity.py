@@ -13,8 +13,10 @@ from beltline.sources.tables import TableFolder
 
 
 def tier_tech_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """The three bonus-tier technologies, from highest to lowest."""
-    return bonuses.rank_tier_techs(TableFolder(spark, folder)["techs"])
+    """The three bonus-tier technologies, from highest to lowest. Warns if there are too few."""
+    tiers = bonuses.rank_tier_techs(TableFolder(spark, folder)["techs"])
+    bonuses.tier_indexes(tiers)
+    return tiers
 
 
 def capture_bonuses(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,8 @@ CLUSTER_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression triples plan-building time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One snapshot plan alone fills the default cache, and every micro-batch would recompile it.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.ui.enabled": "false",
 }
 

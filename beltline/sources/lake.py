@@ -88,6 +88,12 @@ class LakeTable:
         """All rows, read by name."""
         return self._restore(self.spark.table(self.name))
 
+    def stream_appended(self) -> DataFrame:
+        """The rows as a stream. Only for a table whose partitions are never replaced."""
+        storage.make_folder(self.spark, self.path)
+        schema = self.spark.table(self.name).schema
+        return self._restore(self.spark.readStream.schema(schema).parquet(self.path))
+
     def rows_beside(self, batch: DataFrame) -> DataFrame:
         """The stored rows of the partitions into which ``batch`` falls."""
         stored = self.spark.table(self.name)
