@@ -53,6 +53,11 @@ def real_ids(ids: Column | str) -> Column:
     return F.coalesce(present, F.array().cast("array<bigint>"))
 
 
+def drop_copies(machines: DataFrame) -> DataFrame:
+    """Each machine row once. A stream would need unbounded state for that, and keeps its copies."""
+    return machines if machines.isStreaming else machines.distinct()
+
+
 def lookup(table: DataFrame, keys: Sequence[str], *values: Column | str) -> DataFrame:
     """One row of ``values`` per key, ready to be joined without multiplying rows."""
     return table.select(*keys, *values).dropDuplicates(list(keys))
@@ -70,5 +75,9 @@ def at_captures(tables: Tables, captures: DataFrame, names: Sequence[str] = FLOW
 
 
 def at_latest_capture(tables: Tables) -> Tables:
-    """``tables`` narrowed to each game's greatest tick in ``machines``."""
-    return at_captures(tables, materialize(latest_captures(tables["machines"])))
+    """``tables`` narrowed to each game's greatest tick in ``machines``.
+
+    That is a small part of the machines, so it is stored once and not searched for per family.
+    """
+    latest = at_captures(tables, materialize(latest_captures(tables["machines"])))
+    return ChainMap({"machines": materialize(live_machines(latest["machines"]))}, latest)

@@ -5,6 +5,7 @@ flow whose rate cannot be computed stays, with a null rate. Families that need t
 share a scan, and each scan reads only their columns.
 """
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from beltline.capacity.captures import (
     SITE,
     collectors,
     crafters,
+    drop_copies,
     in_family,
     live_machines,
     lookup,
@@ -30,9 +32,6 @@ FLOW_COLUMNS = [*MACHINE, "item_id", "direction", "rate"]
 PRODUCE = "produce"
 CONSUME = "consume"
 
-# A condition on a machine, and the flow that it has when the condition holds.
-FlowRule = tuple[Column, Column]
-
 
 def produces() -> Column:
     """Whether a flow is an output; the others are inputs."""
@@ -68,7 +67,7 @@ def crafter_flows(machines: DataFrame, bonuses: DataFrame) -> DataFrame:
     )
     cycles = F.when(in_family("lab"), rates.lab_cycles()).otherwise(rates.assembler_cycles())
     entries = (
-        recipes.distinct()
+        drop_copies(recipes)
         .join(bonuses, CAPTURE, "left")
         .withColumn("cycles", cycles)
         .select("*", F.posexplode(F.concat("requires", "products")).alias("position", "item"))
@@ -98,7 +97,7 @@ def join_research(machines: DataFrame, techs: DataFrame, game_states: DataFrame)
     position = F.array_position(F.col("tech_states.tech_id"), F.col("tech_id")) - 1
     state = F.get("tech_states", position.cast("int"))
     return (
-        lookup(labs, MACHINE, "tech_id")
+        drop_copies(labs.select(*MACHINE, "tech_id"))
         .join(lookup(game_states, CAPTURE, "tech_speed", "tech_states"), CAPTURE, "left")
         .withColumns({name: state[name] for name in ("hash_needed", "level_hash_needed")})
         .drop("tech_states")
@@ -115,8 +114,9 @@ def lab_research_flows(research: DataFrame) -> DataFrame:
 
 def collector_flows(machines: DataFrame, planets: DataFrame, game_states: DataFrame) -> DataFrame:
     """What gas-collecting stations produce."""
+    stations = collectors(machines).select(*MACHINE, "collection_ids", "collection_per_tick")
     gases = (
-        lookup(collectors(machines), MACHINE, "collection_ids", "collection_per_tick")
+        drop_copies(stations)
         .join(lookup(planets, SITE, "gas_total_heat", "collectors_work_cost"), SITE, "left")
         .join(lookup(game_states, CAPTURE, "mining_speed_scale"), CAPTURE, "left")
         .select("*", F.posexplode("collection_ids").alias("position", "item"))
@@ -125,58 +125,68 @@ def collector_flows(machines: DataFrame, planets: DataFrame, game_states: DataFr
     return gases.select(*MACHINE, *_flow("item", PRODUCE, rate))
 
 
-def _rule(applies: Column, item: str, direction: str, raw_rate: Column) -> FlowRule:
-    return applies, F.struct(*_flow(item, direction, raw_rate))
+@dataclass(frozen=True)
+class _Rule:
+    """A flow that the machines of one family have whenever their own row meets a condition."""
+
+    family: str
+    condition: Column
+    item: str
+    direction: str
+    raw_rate: Column
 
 
-def _fractionator_rules() -> list[FlowRule]:
-    fractionator, rate = in_family("fractionator"), rates.fractionation_rate()
+def _fractionator_rules() -> list[_Rule]:
     return [
-        _rule(fractionator & (F.col("fluid_id") != 0), "fluid_id", CONSUME, rate),
-        _rule(fractionator & (F.col("product_id") != 0), "product_id", PRODUCE, rate),
+        _Rule("fractionator", F.col(item) != 0, item, direction, rates.fractionation_rate())
+        for item, direction in (("fluid_id", CONSUME), ("product_id", PRODUCE))
     ]
 
 
-def _launch_rule(*families: str) -> FlowRule:
-    return _rule(in_family(*families), "bullet_id", CONSUME, rates.launch_rate())
+def _launch_rule(family: str) -> _Rule:
+    return _Rule(family, F.lit(True), "bullet_id", CONSUME, rates.launch_rate())
+
 
+def _launcher_rules() -> list[_Rule]:
+    return [_launch_rule("ejector"), _launch_rule("silo")]
 
-def _fuel_rule() -> FlowRule:
-    has_fuel = (F.col("fuel_id") > 0) & (F.col("fuel_heat") > 0)
-    burns_fuel = in_family("power") & has_fuel & (or_zero("product_id") == 0)
+
+def _fuel_rule() -> _Rule:
+    burns_fuel = (F.col("fuel_id") > 0) & (F.col("fuel_heat") > 0) & (or_zero("product_id") == 0)
     rate = rates.energy_rate("use_fuel_per_tick", "fuel_heat")
-    return _rule(burns_fuel, "fuel_id", CONSUME, rate)
+    return _Rule("power", burns_fuel, "fuel_id", CONSUME, rate)
 
 
 def _forms_product() -> Column:
-    return in_family("power") & (F.col("product_id") != 0) & (F.col("product_heat") != 0)
+    return (F.col("product_id") != 0) & (F.col("product_heat") != 0)
 
 
-def _product_rule() -> FlowRule:
+def _product_rule() -> _Rule:
     rate = rates.energy_rate("capacity_current_tick", "product_heat")
-    return _rule(_forms_product(), "product_id", PRODUCE, rate)
+    return _Rule("power", _forms_product(), "product_id", PRODUCE, rate)
 
 
-def _catalyst_rule() -> FlowRule:
+def _catalyst_rule() -> _Rule:
     uses_catalyst = _forms_product() & (F.col("catalyst_id") > 0)
-    return _rule(uses_catalyst, "catalyst_id", CONSUME, f32(rates.CATALYST_PER_MINUTE))
+    return _Rule("power", uses_catalyst, "catalyst_id", CONSUME, f32(rates.CATALYST_PER_MINUTE))
 
 
-def _power_rules() -> list[FlowRule]:
+def _power_rules() -> list[_Rule]:
     return [_fuel_rule(), _product_rule(), _catalyst_rule()]
 
 
-def _flows_by_rule(machines: DataFrame, *rules: FlowRule) -> DataFrame:
-    """Flows that follow from a machine's own row, which has at most one in each direction."""
-    conditions = [applies for applies, _ in rules]
-    candidates = F.array(*(F.when(applies, flow) for applies, flow in rules))
-    return (
-        live_machines(machines)
-        .where(reduce(lambda left, right: left | right, conditions))
-        .select(*MACHINE, F.inline(candidates))
-        .where(F.col("direction").isNotNull())
-        .distinct()
+def _flows_by_rule(machines: DataFrame, *rules: _Rule) -> DataFrame:
+    """The flows of ``rules``, which give a machine at most one in each direction."""
+    candidates = (
+        F.when(
+            in_family(rule.family) & rule.condition,
+            F.struct(*_flow(rule.item, rule.direction, rule.raw_rate)),
+        )
+        for rule in rules
     )
+    live = live_machines(machines, *sorted({rule.family for rule in rules}))
+    flows = live.select(*MACHINE, F.inline(F.array(*candidates)))
+    return drop_copies(flows.where(F.col("direction").isNotNull()))
 
 
 def fractionator_flows(machines: DataFrame) -> DataFrame:
@@ -196,7 +206,7 @@ def silo_flows(machines: DataFrame) -> DataFrame:
 
 def launcher_flows(machines: DataFrame) -> DataFrame:
     """What ejectors and silos launch."""
-    return _flows_by_rule(machines, _launch_rule("ejector", "silo"))
+    return _flows_by_rule(machines, *_launcher_rules())
 
 
 def generator_fuel_flows(machines: DataFrame) -> DataFrame:
@@ -227,7 +237,7 @@ def union_flows(*flows: DataFrame) -> DataFrame:
 def machine_flows(tables: Tables) -> DataFrame:
     """The flows of every machine family."""
     machines, game_states = tables["machines"], tables["game_states"]
-    rules = [*_fractionator_rules(), _launch_rule("ejector", "silo"), *_power_rules()]
+    rules = [*_fractionator_rules(), *_launcher_rules(), *_power_rules()]
     return union_flows(
         miner_flows(working_miners(tables), game_states),
         crafter_flows(machines, capture_bonuses(tables)),

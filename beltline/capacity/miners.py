@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beltline.capacity.captures import CAPTURE, MACHINE, SITE, live_machines, lookup
+from beltline.capacity.captures import CAPTURE, MACHINE, SITE, drop_copies, live_machines, lookup
 from beltline.functions import rates
 from beltline.functions.numbers import or_zero, round_rate
 from beltline.sources.tables import Tables
@@ -42,7 +42,7 @@ def resolve_miner_product(machines: DataFrame, veins: DataFrame, planets: DataFr
         .otherwise(F.col("vein_product"))
     )
     return (
-        miners.distinct()
+        drop_copies(miners)
         .join(lookup(planets, SITE, "water_item_id"), SITE, "left")
         .join(deposits, vein_key, "left")
         .withColumn("item_id", item)

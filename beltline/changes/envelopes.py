@@ -9,13 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beltline.functions.metric_records import (
-    json_record,
-    json_record_fault,
-    record_columns,
-    to_json_with_nulls,
-)
+from beltline.functions.metric_records import json_record, record_columns, to_json_with_nulls
 from beltline.operators.strict_json import parse_json, utf8_text, with_computed
+from beltline.operators.validation import accepted, check_json_records
 from beltline.records import FIELDS, json_ddl
 from beltline.sources.topics import MESSAGE_ID
 
@@ -96,35 +92,29 @@ def screen_changes(messages: DataFrame, record_type: str = RECORD_TYPE) -> DataF
     for an accepted one all three are null, which keeps the row small.
     """
     decoded = decode_envelope(messages, f"op string, source {SOURCE_TYPE}, after {record_type}")
-    after = F.col("payload.after")
-    as_sent = F.try_variant_get("as_sent", "$.payload.after", "variant")
-    fault = F.when(after.isNotNull(), json_record_fault(after, as_sent, FIELDS))
     reason = (
         F.when(F.col("status") != "readable", F.col("status"))
         .when(F.col("payload").isNull(), "no_payload")
-        .when(after.isNull(), "no_after")
-        .otherwise(F.col("fault.reason"))
+        .when(F.col("image").isNull(), "no_after")
+        .otherwise(F.col("reason"))
     )
-    return with_computed(decoded, "fault", fault).select(
+    return _with_checked_image(decoded, F.col("payload.after"), "$.payload.after").select(
         *MESSAGE_ID,
         "msg_time",
-        "payload.op",
-        *_source_columns(),
-        *record_columns(after, FIELDS),
+        *_change_columns(),
         reason.alias("reason"),
-        "fault.field_name",
+        "field_name",
         F.when(reason.isNotNull(), F.col("msg_value")).alias("msg_value"),
     )
 
 
-def accepted(screened: DataFrame) -> DataFrame:
-    """The rows of a screening that passed it."""
-    return screened.where(F.col("reason").isNull())
+def _with_checked_image(decoded: DataFrame, image: Column, path: Column | str) -> DataFrame:
+    as_sent = F.try_variant_get("as_sent", path, "variant")
+    return check_json_records(with_computed(decoded, "image", image), "image", as_sent, FIELDS)
 
 
-def rejected(screened: DataFrame) -> DataFrame:
-    """The rows of a screening that failed it."""
-    return screened.where(F.col("reason").isNotNull())
+def _change_columns() -> list[Column]:
+    return [F.col("payload.op"), *_source_columns(), *record_columns(F.col("image"), FIELDS)]
 
 
 def accepted_changes(messages: DataFrame, ops: Sequence[str] = ()) -> DataFrame:
@@ -140,12 +130,8 @@ def row_changes(messages: DataFrame) -> DataFrame:
     changes = decode_envelope(messages, members).where(op.isin(*NEW_ROW_OPS, UPDATE, DELETE))
     image = F.when(op == DELETE, F.col("payload.before")).otherwise(F.col("payload.after"))
     path = F.when(op == DELETE, "$.payload.before").otherwise("$.payload.after")
-    fault = json_record_fault(F.col("image"), F.try_variant_get("as_sent", path, "variant"), FIELDS)
-    return (
-        with_computed(with_computed(changes, "image", image), "fault", fault)
-        .where(F.col("fault").isNull())
-        .select(*MESSAGE_ID, op, *_source_columns(), *record_columns(F.col("image"), FIELDS))
-    )
+    valid = accepted(_with_checked_image(changes, image, path)).where(F.col("image").isNotNull())
+    return valid.select(*MESSAGE_ID, *_change_columns())
 
 
 def encode_change_events(history: DataFrame, table_name: str = "metric_history") -> DataFrame:

@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from beltline.changes.envelopes import rejected
 from beltline.changes.uploads import RECORD_ID
 from beltline.functions.times import utc_day
 from beltline.operators.merging import append_new
+from beltline.operators.validation import rejected
 from beltline.sources.lake import Destination
 from beltline.sources.topics import MESSAGE_ID
 

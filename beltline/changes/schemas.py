@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from beltline.changes import json_paths
 from beltline.changes.envelopes import decode_envelope
-from beltline.operators.strict_json import utf8_text, whole_variant, with_computed
+from beltline.operators.strict_json import json_shape, utf8_text
 from beltline.records import FIELDS
 from beltline.session import temporary_setting
 from beltline.sources.storage import materialize
@@ -80,12 +80,12 @@ def infer_field_types(messages: DataFrame) -> DataFrame:
 
 def _one_of_each_shape(messages: DataFrame) -> DataFrame:
     """One readable message for each distinct arrangement of names and value types."""
-    shape = F.schema_of_variant(whole_variant(utf8_text("msg_value")))
-    shapes = with_computed(messages, "shape", shape).where(F.col("shape").startswith("OBJECT"))
+    shapes = messages.withColumn("shape", json_shape(utf8_text("msg_value")))
     # Spark would otherwise give names in an array one shape when they differ only in case.
     with temporary_setting(messages.sparkSession, "spark.sql.caseSensitive", "true"):
         witnesses = materialize(shapes.dropDuplicates(["shape"]).select(MESSAGE_ID))
-    return messages.join(witnesses, MESSAGE_ID, "semi")
+    decoded = decode_envelope(messages.join(witnesses, MESSAGE_ID, "semi"), "op string")
+    return decoded.where(F.col("status") == "readable")
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beltline.functions.metric_records import json_record_fault, record_columns
+from beltline.functions.metric_records import record_columns
 from beltline.functions.numbers import or_zero
 from beltline.functions.times import DAY, period_number
 from beltline.operators.ranking import latest_per_key
 from beltline.operators.sequences import with_lookback
-from beltline.operators.strict_json import parse_json, with_computed
+from beltline.operators.strict_json import parse_json
+from beltline.operators.validation import check_json_records
 from beltline.records import RECORD_KEY, SNAPSHOT_FIELDS, json_ddl
 
 UPLOAD_ORDER = ["uploaded_at", "export_id"]
@@ -25,29 +26,27 @@ def _elements(uploads: DataFrame) -> DataFrame:
     parsed = parse_json(uploads, F.col("body"), json_ddl(SNAPSHOT_FIELDS), as_list=True)
     # Pairing each element with its own variant spares every row a copy of the whole document.
     variants = F.coalesce(F.col("as_sent").try_cast("array<variant>"), F.array())
-    pairs = F.arrays_zip(F.col("parsed").alias("record"), variants.alias("as_sent"))
-    return (
-        parsed.withColumn("status", status)
-        .select("*", F.posexplode_outer(pairs).alias("record_pos", "element"))
-        .drop("body", "parsed", "as_sent")
+    positions = F.when(F.size("parsed") > 0, F.sequence(F.lit(0), F.size("parsed") - 1))
+    elements = F.arrays_zip(
+        positions.alias("record_pos"), F.col("parsed").alias("record"), variants.alias("variant")
     )
+    exploded = parsed.select("*", status.alias("status"), F.inline_outer(elements))
+    return exploded.drop("body", "parsed", "as_sent")
 
 
-def _record_columns() -> list[Column]:
-    return record_columns(F.col("element.record"), SNAPSHOT_FIELDS)
+def _flattened(elements: DataFrame) -> DataFrame:
+    fields = record_columns(F.col("record"), SNAPSHOT_FIELDS)
+    return elements.select("*", *fields).drop("record", "variant")
 
 
 def document_records(uploads: DataFrame) -> DataFrame:
     """The elements of every readable ``body`` as unchecked rows, numbered by ``record_pos``."""
-    elements = _elements(uploads).where(F.col("record_pos").isNotNull())
-    return elements.select("*", *_record_columns()).drop("status", "element")
+    return _flattened(_elements(uploads)).where(F.col("record_pos").isNotNull()).drop("status")
 
 
 def _checked_elements(uploads: DataFrame) -> DataFrame:
-    record = F.col("element.record")
-    fault = json_record_fault(record, F.col("element.as_sent"), SNAPSHOT_FIELDS)
-    checked = with_computed(_elements(uploads), "fault", F.when(record.isNotNull(), fault))
-    return checked.select("*", *_record_columns(), "fault.*").drop("element", "fault")
+    checked = check_json_records(_elements(uploads), "record", F.col("variant"), SNAPSHOT_FIELDS)
+    return _flattened(checked)
 
 
 def screen_uploads(uploads: DataFrame) -> DataFrame:

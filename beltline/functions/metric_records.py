@@ -1,14 +1,12 @@
-"""Expressions that build, flatten and check metric records."""
+"""Expressions that build and flatten metric records."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from beltline.records import Field
 
-FieldReader = Callable[[Field], Column]
-
 
 def record_key(product: Column | str, planet: Column | str, game: Column | str) -> Column:
     """The three parts joined by ``-``, unescaped. A null part is empty text."""
@@ -30,40 +28,3 @@ def record_columns(record: Column, fields: Sequence[Field]) -> list[Column]:
     return [
         record[field.json_name].try_cast(field.sql_type).alias(field.column) for field in fields
     ]
-
-
-def first_fault(fields: Sequence[Field], value: FieldReader, was_sent: FieldReader) -> Column:
-    """The first column rule that a record breaks, as ``(reason, field_name)``; null if none.
-
-    ``value`` reads a field. ``was_sent`` tells whether the sender gave it any value at all,
-    which exposes numbers that parsing has already turned into null.
-    """
-    checks = [
-        *(("missing_value", field, ~was_sent(field)) for field in fields if field.required),
-        *(
-            ("too_long", field, F.char_length(value(field)) > field.max_length)
-            for field in fields
-            if field.max_length
-        ),
-        *(
-            ("bad_number", field, value(field).try_cast(field.sql_type).isNull() & was_sent(field))
-            for field in fields
-            if field.is_number
-        ),
-    ]
-    return F.coalesce(
-        *(
-            F.when(broken, F.expr(f"('{reason}' AS reason, '{field.json_name}' AS field_name)"))
-            for reason, field, broken in checks
-        )
-    )
-
-
-def json_record_fault(record: Column, as_sent: Column, fields: Sequence[Field]) -> Column:
-    """``first_fault`` of a parsed JSON record; ``as_sent`` is its variant, if it has one."""
-
-    def was_sent(field: Field) -> Column:
-        text = F.try_variant_get(as_sent, f"$.{field.json_name}", "string")
-        return record[field.json_name].isNotNull() | text.isNotNull()
-
-    return first_fault(fields, lambda field: record[field.json_name], was_sent)

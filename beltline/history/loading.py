@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beltline.changes.envelopes import accepted
 from beltline.changes.quarantine import Quarantine
 from beltline.changes.uploads import RECORD_ID, screen_uploads
 from beltline.functions.times import period_start, utc_day
 from beltline.operators.joins import join_null_safe
+from beltline.operators.validation import accepted
 from beltline.records import HISTORY_FIELDS, RECORD_COLUMNS, table_ddl
 from beltline.sources.lake import Destination, LakeTable
 from beltline.sources.storage import materialize

@@ -1,9 +1,17 @@
-"""Finding the keys that dominate a table."""
+"""How rows are spread over keys and tasks."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` into the session's full number of tasks.
+
+    Spark merges tasks that hold few bytes, which is wrong where each key is costly however small.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def heavy_keys(rows: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:
     """The values of ``key`` that hold at least ``min_share`` of all rows.
 

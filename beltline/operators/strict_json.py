@@ -33,11 +33,13 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
-def whole_variant(text: Column) -> Column:
-    """``text`` as a variant, or null unless it is, as a whole, one strict JSON value."""
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    marked = F.filter(F.array(pair), lambda v: F.try_variant_get(v, "$[1]", "string") == _END_MARK)
-    return F.try_variant_get(F.get(marked, 0), "$[0]", "variant")
+def json_shape(text: Column) -> Column:
+    """A description of the names and value types in ``text``; null if its syntax is bad.
+
+    Anything after the first value changes the shape, so texts of one shape are all whole or not.
+    """
+    framed = F.concat(F.lit('{"text":'), text, F.lit(f',"{_END_MARK}":true}}'))
+    return F.schema_of_variant(F.try_parse_json(framed))
 
 
 def parse_json(rows: DataFrame, text: Column, members: str, as_list: bool = False) -> DataFrame:

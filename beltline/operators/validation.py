@@ -1,22 +1,80 @@
-"""The history table's column rules, applied to rows that are already typed."""
+"""The history table's column rules. Parquet enforces none of them, so writers ask first.
 
-from collections.abc import Sequence
+A check adds the ``reason`` and ``field_name`` of the first rule that a row breaks, trying all
+fields for ``missing_value``, then for ``too_long``, then for ``bad_number``. Both are null for
+a valid row.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beltline.functions.metric_records import first_fault
+from beltline.operators.strict_json import with_computed
 from beltline.records import SNAPSHOT_FIELDS, Field
 
+FieldReader = Callable[[Field], Column]
 
-def enforce_contract(records: DataFrame, fields: Sequence[Field] = SNAPSHOT_FIELDS) -> DataFrame:
-    """Add ``reason`` and ``field_name`` for the first rule a row breaks; null for valid rows.
 
-    Parquet enforces neither required columns nor lengths, so writers have to ask first.
-    """
-    fault = first_fault(
+def enforce_contract(records: DataFrame, fields: Sequence[Field] = SNAPSHOT_FIELDS) -> DataFrame:
+    """Check rows whose fields are table columns, perhaps of wider types than declared."""
+    fault = _first_fault(
         fields,
         value=lambda field: F.col(field.column),
         was_sent=lambda field: F.col(field.column).isNotNull(),
     )
-    return records.withColumns({"reason": fault["reason"], "field_name": fault["field_name"]})
+    return records.select("*", F.inline(F.array(fault)))
+
+
+def check_json_records(
+    rows: DataFrame, record: str, as_sent: Column, fields: Sequence[Field]
+) -> DataFrame:
+    """Check the parsed JSON object in the column ``record``, where there is one.
+
+    Parsing turns a number of the wrong type into null. ``as_sent``, the object as a variant,
+    tells that from a true null, and need only be there for rows that had such trouble.
+    """
+    texts = ", ".join(f"{field.json_name} string" for field in fields if field.is_number)
+    rows = with_computed(rows, "_sent", as_sent.try_cast(f"struct<{texts}>"))
+
+    def value(field: Field) -> Column:
+        return F.col(record)[field.json_name]
+
+    def was_sent(field: Field) -> Column:
+        parsed = value(field).isNotNull()
+        return parsed | F.col("_sent")[field.json_name].isNotNull() if field.is_number else parsed
+
+    fault = F.when(F.col(record).isNotNull(), _first_fault(fields, value, was_sent))
+    return rows.select("*", F.inline(F.array(fault))).drop("_sent")
+
+
+def accepted(checked: DataFrame) -> DataFrame:
+    """The rows that have no ``reason`` to be rejected."""
+    return checked.where(F.col("reason").isNull())
+
+
+def rejected(checked: DataFrame) -> DataFrame:
+    """The rows that have a ``reason`` to be rejected."""
+    return checked.where(F.col("reason").isNotNull())
+
+
+def _first_fault(fields: Sequence[Field], value: FieldReader, was_sent: FieldReader) -> Column:
+    rules = [
+        *(("missing_value", field, ~was_sent(field)) for field in fields if field.required),
+        *(
+            ("too_long", field, F.char_length(value(field)) > field.max_length)
+            for field in fields
+            if field.max_length
+        ),
+        *(
+            ("bad_number", field, value(field).try_cast(field.sql_type).isNull() & was_sent(field))
+            for field in fields
+            if field.is_number
+        ),
+    ]
+    return F.coalesce(
+        *(
+            F.when(broken, F.expr(f"('{reason}' AS reason, '{field.json_name}' AS field_name)"))
+            for reason, field, broken in rules
+        )
+    )

@@ -29,7 +29,7 @@ def recipe_loops(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_material_cost(spark: SparkSession, folder: str) -> DataFrame:
     """The raw inputs in one unit of every assembled item."""
-    return recipes.raw_material_cost(TableFolder(spark, folder))
+    return recipes.raw_material_cost(TableFolder(spark, folder)["machines"])
 
 
 def item_criticality(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beltline.changes.uploads import document_records
+from beltline.operators.skew import spread_by
 from beltline.records import SNAPSHOT_COLUMNS
 
 
@@ -12,10 +13,8 @@ def write_snapshot_json(documents: DataFrame, path: str) -> None:
 
     ``documents`` holds one row per ``object_key``. Keys that it lacks keep their files.
     """
-    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        documents.select("object_key", "body")
-        .repartition(tasks, "object_key")
+        spread_by(documents.select("object_key", "body"), "object_key")
         .write.partitionBy("object_key")
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

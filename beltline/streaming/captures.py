@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from beltline.capacity.captures import CAPTURE, MACHINE, live_machines, lookup
 from beltline.capacity.flows import machine_flows, produces
-from beltline.functions.numbers import or_zero, total
+from beltline.functions.numbers import or_zero, total, whole_quotient
 from beltline.functions.times import HOUR, period_number, utc_day
 from beltline.operators.merging import append_new, upsert
 from beltline.operators.sampling import sample_min_gap
@@ -86,6 +86,7 @@ class FamilyCapacity(MergingJob):
     """
 
     FIGURES = ("flows", "capacity", "demand")
+    rereads_batch = False
 
     def __init__(self, destination: Destination, context: Tables):
         super().__init__(destination)
@@ -97,7 +98,9 @@ class FamilyCapacity(MergingJob):
         self.ledger = destination.child("ledger").table(f"{ledger_ddl}, {figures_ddl}", "capture_day")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return live_machines(rows)
+        # The row without a direction stands for the delivery of a machine, flows or not.
+        flows = machine_flows(ChainMap({"machines": rows}, self.context))
+        return flows.unionByName(live_machines(rows).select(MACHINE), allowMissingColumns=True)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         with cached(self._contributions(batch)) as contributions:
@@ -108,17 +111,15 @@ class FamilyCapacity(MergingJob):
         )
         self.table.replace_partitions(totals)
 
-    def _contributions(self, machines: DataFrame) -> DataFrame:
-        flows = machine_flows(ChainMap({"machines": machines}, self.context))
+    def _contributions(self, batch: DataFrame) -> DataFrame:
+        """Each machine's figures. A machine delivered twice has every flow twice."""
+        deliveries = F.count_if(F.col("direction").isNull())
+        sums = F.count("direction"), total("rate", produces()), total("rate", ~produces())
+        figures = (whole_quotient(sum_, deliveries).alias(n) for n, sum_ in zip(self.FIGURES, sums))
         capture_day = utc_day("captured_at").alias("capture_day")
         return (
-            flows.unionByName(machines.select(MACHINE), allowMissingColumns=True)
-            .groupBy(MACHINE)
-            .agg(
-                F.count("direction").alias("flows"),
-                total("rate", produces()).alias("capacity"),
-                total("rate", ~produces()).alias("demand"),
-            )
+            batch.groupBy(MACHINE)
+            .agg(*figures)
             .join(lookup(self.context["game_states"], CAPTURE, capture_day), CAPTURE, "left")
         )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beltline.changes.envelopes import INSERT, accepted, accepted_changes
+from beltline.changes.envelopes import INSERT, accepted_changes
 from beltline.changes.quarantine import Quarantine
 from beltline.changes.uploads import UPLOAD_ORDER, screen_uploads
 from beltline.functions.numbers import or_zero, whole_quotient
@@ -12,6 +12,7 @@ from beltline.history.state import with_game
 from beltline.operators.merging import fold_once
 from beltline.operators.ranking import latest_per_key
 from beltline.operators.sequences import segment_of, with_preceding
+from beltline.operators.validation import accepted
 from beltline.records import GAME, SNAPSHOT_COLUMNS, SNAPSHOT_FIELDS, STATE_KEY, TICK, table_ddl
 from beltline.sources.lake import Destination
 from beltline.streaming.job import MergingJob

@@ -7,7 +7,7 @@ and rewrites only the partitions that it touches, and can be replayed without ef
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -44,13 +44,8 @@ def run_micro_batches(
     name: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Feed ``sink`` each micro-batch and its id, at least once; the batch is cached meanwhile."""
-
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            sink(batch, batch_id)
-
-    return start_query(stream.writeStream.foreachBatch(deliver), checkpoint, name, every)
+    """Hand ``sink`` each micro-batch and its id, at least once; see ``start_query``."""
+    return start_query(stream.writeStream.foreachBatch(sink), checkpoint, name, every)
 
 
 class StreamJob(ABC):
@@ -76,14 +71,21 @@ class StreamJob(ABC):
 class MergingJob(StreamJob):
     """A job that merges each micro-batch into its tables."""
 
+    # Whether ``merge`` evaluates its batch more than once, which makes caching it worthwhile.
+    rereads_batch = True
+
     @abstractmethod
     def prepare(self, rows: DataFrame) -> DataFrame:
-        """The row-by-row work, such as decoding, that narrows the input before it is cached."""
+        """The stateless work, such as decoding, that narrows the stream to what is merged."""
 
     @abstractmethod
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one prepared batch. Applying the same batch again must change nothing."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        def deliver(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch) if self.rereads_batch else nullcontext():
+                self.merge(batch, batch_id)
+
         checkpoint, name = self.destination.checkpoint, self.destination.name
-        return run_micro_batches(self.prepare(stream), self.merge, checkpoint, name, every)
+        return run_micro_batches(self.prepare(stream), deliver, checkpoint, name, every)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from beltline.changes.envelopes import encode_change_events
 from beltline.sources.lake import Destination
 from beltline.sources.topics import Topic
-from beltline.streaming.job import start_query
+from beltline.streaming.job import run_micro_batches
 
 
 def publish_changes(
@@ -16,6 +16,10 @@ def publish_changes(
 
     Only a checkpoint is kept at ``destination``; it stops a restart from sending old rows again.
     """
-    events = encode_change_events(history)
-    writer = events.writeStream.foreachBatch(lambda batch, _: topic.publish(batch))
-    return start_query(writer, destination.checkpoint, destination.name, every)
+    return run_micro_batches(
+        encode_change_events(history),
+        lambda events, _: topic.publish(events),
+        destination.checkpoint,
+        destination.name,
+        every,
+    )

@@ -1,21 +1,41 @@
-"""Choosing the changes for one game. Runs inside tasks, on counts of identical assemblers."""
+"""Choosing the changes for one game. Runs inside tasks, on lines of identical assemblers."""
 
-from collections import Counter, namedtuple
-from graphlib import CycleError, TopologicalSorter
+import math
+from collections import Counter
+from graphlib import TopologicalSorter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-# ``model`` is a line that runs the wanted recipe; ``donor`` is the line that gives up machines,
-# of which ``passed_over`` are taken by other changes; ``build`` has the speed and bonus mode.
-Change = namedtuple(
-    "Change",
-    "action item_id rate machines model build donor passed_over",
-    defaults=[None] * 5,
-)
-_SCHEMA = pa.schema(
-    [("game_id", pa.string()), ("tick", pa.int64()), ("action", pa.string())]
-    + [(name, pa.int64()) for name in Change._fields[1:]]
+# A deficit that would take more machines than this is reported as needing outside supply.
+MAX_NEW_MACHINES = 1_000_000
+
+_RECIPE_SIDES = (("products", "product_counts", 1), ("requires", "require_counts", -1))
+
+Line = dict
+# Output minus input per item, in items per minute.
+Balance = Counter
+
+
+class Change(NamedTuple):
+    """One step of a plan. It names lines by id: ``model`` runs the wanted recipe, ``build`` has
+    the speed and bonus mode, and ``donor`` gives up the machines after its first ``passed_over``.
+    """
+
+    action: str
+    item_id: int
+    rate: int
+    machines: int | None = None
+    model: int | None = None
+    build: int | None = None
+    donor: int | None = None
+    passed_over: int | None = None
+
+
+PLAN_SCHEMA = pa.schema(
+    (name, pa.string() if name in ("game_id", "action") else pa.int64())
+    for name in ("game_id", "tick", *Change._fields)
 )
 
 
@@ -24,92 +44,113 @@ def plan_game(key: tuple[pa.Scalar, ...], lines: pa.Table, balances: pa.Table) -
     balance = Counter(dict(zip(balances["item_id"].to_pylist(), balances["balance"].to_pylist())))
     changes = choose_changes(lines.sort_by("line_id").to_pylist(), balance)
     capture = {"game_id": key[0].as_py(), "tick": key[1].as_py()}
-    return pa.Table.from_pylist([capture | change._asdict() for change in changes], _SCHEMA)
+    return pa.Table.from_pylist([capture | change._asdict() for change in changes], PLAN_SCHEMA)
 
 
-def choose_changes(lines: list[dict], balance: Counter) -> list[Change]:
-    """Cover every deficit with new machines, then replace as many as possible by spare ones."""
+class Outlook(NamedTuple):
+    """A ``balance``, the new machines per item ``wanted`` to cover it, and the ``outcome``."""
+
+    balance: Balance
+    wanted: Counter
+    outcome: Balance
+
+    def cost(self) -> tuple[int, int]:
+        """New machines first, then what would still have to be supplied from outside."""
+        return self.wanted.total(), -sum(net for net in self.outcome.values() if net < 0)
+
+
+def choose_changes(lines: list[Line], balance: Balance) -> list[Change]:
+    """Switch machines while each saves at least one new machine, and build what is then needed."""
     fastest = max(lines, key=lambda line: _cycles(lines[0], line), default=None)
     recipes = _recipes_downstream_first(lines, fastest, balance)
-    wanted = {}
-    for item, recipe in recipes.items():
-        flows = _net_flows(recipe, fastest)
-        wanted[item] = max(0, -(balance[item] // flows[item]))
-        _apply(balance, flows, wanted[item])
-
-    changes, given = [], Counter()
-    for item, recipe in recipes.items():
-        new = _net_flows(recipe, fastest)
-        # Switches further downstream have freed inputs, so some machines may be needless by now.
-        wanted[item] -= _apply_while_covered(balance, _difference({}, new), wanted[item])
-        for donor in lines:
-            donor_id = donor["line_id"]
-            on_offer = min(wanted[item], donor["machines"] - given[donor_id])
-            if on_offer == 0 or donor["recipe_id"] == recipe["recipe_id"]:
-                continue
-            switched = _net_flows(recipe, donor)
-            effect = _difference(switched, new, _net_flows(donor, donor))
-            if count := _apply_while_covered(balance, effect, on_offer):
-                lines_used = recipe["line_id"], donor_id, donor_id, given[donor_id]
-                changes.append(Change("switch", item, switched[item], count, *lines_used))
-                wanted[item] -= count
-                given[donor_id] += count
-        if count := wanted[item]:
-            lines_used = recipe["line_id"], fastest["line_id"]
-            changes.append(Change("add", item, new[item] * count, count, *lines_used))
-    return changes + [Change("supply", item, -net) for item, net in balance.items() if net < 0]
-
-
-def _cycles(recipe: dict, build: dict) -> np.float32:
+    new = {item: _net_flows(recipe, fastest) for item, recipe in recipes.items()}
+    own = {line["line_id"]: _net_flows(line, line) for line in lines}
+    now, changes, given = _cover(balance, new), [], Counter()
+
+    def try_switch(donor: Line, count: int) -> tuple[Outlook, Change] | None:
+        donor_id = donor["line_id"]
+        if count > min(now.wanted.total(), donor["machines"] - given[donor_id]):
+            return None
+        without = _cover(_plus(now.balance, own[donor_id], -count), new)
+        # The item whose last new machine would be least used is the easiest to relieve.
+        item = max(without.wanted or now.wanted, key=lambda it: without.outcome[it] / new[it][it])
+        flows = _net_flows(recipes[item], donor)
+        then = _cover(_plus(without.balance, flows, count), new)
+        harms = any(then.outcome[made] < 0 for made in donor["products"])
+        if harms or flows[item] <= 0 or then.wanted.total() + count > now.wanted.total():
+            return None
+        named = recipes[item]["line_id"], donor_id, donor_id, given[donor_id]
+        return then, Change("switch", item, flows[item], count, *named)
+
+    while offers := [(trial[0].cost(), line) for line in lines if (trial := try_switch(line, 1))]:
+        for _, donor in sorted(offers, key=lambda offer: offer[0]):
+            # Steps double while they pay, so a line of any size takes few of them.
+            count = 1
+            while trial := try_switch(donor, count):
+                now, change = trial
+                changes.append(change)
+                given[change.donor] += count
+                count *= 2
+
+    final = _cover(now.balance, new, MAX_NEW_MACHINES)
+    for item, count in final.wanted.items():
+        named = recipes[item]["line_id"], fastest["line_id"]
+        changes.append(Change("add", item, new[item][item] * count, count, *named))
+    return changes + [Change("supply", item, short) for item, short in (-final.outcome).items()]
+
+
+def _plus(balance: Balance, flows: Balance, times: int) -> Balance:
+    result = balance.copy()
+    result.update({item: rate * times for item, rate in flows.items()})
+    return result
+
+
+def _cover(balance: Balance, new: dict[int, Balance], at_most: float = math.inf) -> Outlook:
+    """Add machines with the ``new`` flows, downstream first, so that their inputs are covered too."""
+    wanted, outcome = Counter(), balance.copy()
+    for item, flows in new.items():
+        count = -(outcome[item] // flows[item])
+        if 0 < count <= at_most:
+            wanted[item] = count
+            outcome.update({part: rate * count for part, rate in flows.items()})
+    return Outlook(balance, wanted, outcome)
+
+
+def _cycles(recipe: Line, build: Line) -> np.float32:
     runs = recipe["plain_cycles" if build["force_acc_mode"] else "productive_cycles"]
     return np.float32(runs) * np.float32(build["pace"])
 
 
-def _net_flows(recipe: dict, build: dict) -> Counter:
-    """Output minus input per item of one machine like ``build`` when it runs ``recipe``."""
-    cycles, flows = _cycles(recipe, build), Counter()
-    for items, counts, sign in (("products", "product_counts", 1), ("requires", "require_counts", -1)):
-        for item, count in zip(recipe[items], recipe[counts]):
-            flows[item] += sign * round(float(cycles * np.float32(count)))
+def _net_flows(recipe: Line, build: Line) -> Balance:
+    """The balance of one machine like ``build`` when it runs ``recipe``."""
+    flows = Counter()
+    for items, counts, sign in _RECIPE_SIDES:
+        rates = np.rint(_cycles(recipe, build) * np.float32(recipe[counts][: len(recipe[items])]))
+        for item, rate in zip(recipe[items], rates.tolist()):
+            flows[item] += sign * int(rate) if rate < 2**31 else 0
     return flows
 
 
-def _recipes_downstream_first(lines: list[dict], build: dict, balance: Counter) -> dict[int, dict]:
+def _recipes_downstream_first(lines: list[Line], build: Line, balance: Balance) -> dict[int, Line]:
     """Each item's most productive recipe that closes no loop; the shortest items choose first."""
     offers = [
-        (balance[item], item, -rate, position)
+        (balance.get(item, 0), item, -rate, position)
         for position, line in enumerate(lines)
         for item, rate in _net_flows(line, build).items()
         if rate > 0
     ]
     chosen, inputs = {}, {}
     for _, item, _, position in sorted(offers):
-        if item in chosen:
-            continue
-        widened = inputs | {item: sorted(set(lines[position]["requires"]) - {item})}
-        try:
-            TopologicalSorter(widened).prepare()
-        except CycleError:
-            continue
-        chosen[item], inputs = lines[position], widened
+        needs = set(lines[position]["requires"]) - {item}
+        if item not in chosen and item not in _upstream(needs, inputs):
+            chosen[item], inputs[item] = lines[position], sorted(needs)
     upstream_first = list(TopologicalSorter(inputs).static_order())
     return {item: chosen[item] for item in reversed(upstream_first) if item in chosen}
 
 
-def _difference(gained: dict, *lost: Counter) -> Counter:
-    effect = Counter(gained)
-    for flows in lost:
-        effect.subtract(flows)
-    return effect
-
-
-def _apply(balance: Counter, effect: Counter, times: int) -> None:
-    balance.update({item: rate * times for item, rate in effect.items()})
-
-
-def _apply_while_covered(balance: Counter, effect: Counter, at_most: int) -> int:
-    """Apply ``effect`` as often as it causes or worsens no deficit, and say how often that was."""
-    room = (max(balance[item], 0) // -rate for item, rate in effect.items() if rate < 0)
-    times = min([at_most, *room])
-    _apply(balance, effect, times)
-    return times
+def _upstream(items: set[int], inputs: dict[int, list[int]]) -> set[int]:
+    """``items`` and everything that goes into them."""
+    found, frontier = set(items), items
+    while frontier := {part for item in frontier for part in inputs.get(item, ())} - found:
+        found |= frontier
+    return found

@@ -3,6 +3,7 @@
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from beltline.capacity.bonuses import capture_bonuses
 from beltline.capacity.captures import CAPTURE, at_latest_capture, crafters, in_family
@@ -10,6 +11,7 @@ from beltline.capacity.flows import machine_flows
 from beltline.functions import rates
 from beltline.functions.numbers import or_zero
 from beltline.operators.sequences import segment_of, with_preceding
+from beltline.operators.skew import spread_by
 from beltline.sources.storage import materialize
 from beltline.sources.tables import Tables
 from beltline.supply import line_changes
@@ -18,23 +20,19 @@ from beltline.supply.recipes import has_complete_recipe, item_balances
 # The helper travels with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(line_changes)
 
-_CHANGE_DDL = """
-    game_id string, tick bigint, action string, item_id bigint, rate bigint, machines bigint,
-    model bigint, build bigint, donor bigint, passed_over bigint
-"""
-
 
 def rebalancing_plan(tables: Tables) -> DataFrame:
     """The changes after which no item is short at a game's latest capture.
 
-    ``switch`` gives the assembler at ``planet_id`` and ``slot``, whose output is spare, another
-    recipe. ``add`` builds ``machines`` new assemblers like the game's fastest, on a planet that
-    runs the recipe already. ``supply`` names what is then still short and cannot be assembled
-    with the game's own recipes, such as ore. ``rate`` is the amount of ``item_id`` per minute
-    that the row provides. The inputs of switched and added machines are accounted for.
+    ``switch`` gives the assembler at ``planet_id`` and ``slot`` another recipe. ``add`` builds
+    ``machines`` new assemblers like the game's fastest, on a planet that runs the recipe already.
+    ``supply`` names what is then still short and cannot be assembled with the game's own recipes,
+    such as ore. ``rate`` is the amount of ``item_id`` per minute that the row provides. The inputs
+    of switched and added machines are accounted for.
 
-    The plan is greedy: small, but not proven smallest. It is chosen on lines, which count
-    identical assemblers, so its cost depends on a game's recipes and not on its size.
+    The search is greedy and aims at few changes, so it may give up output that nothing consumes.
+    It runs on lines, which count identical assemblers: its cost depends on how many recipes and
+    speed settings a game uses, and not on the game's size.
     """
     latest = at_latest_capture(tables)
     assemblers = materialize(_assemblers_by_line(latest))
@@ -43,11 +41,12 @@ def rebalancing_plan(tables: Tables) -> DataFrame:
         .agg(F.count("*").alias("machines"), F.min("planet_id").alias("home_planet"))
         .select(*CAPTURE, "line_id", "machines", "home_planet", "line.*")
     )
-    balances = item_balances(machine_flows(latest))
+    balances = item_balances(machine_flows(latest)).where(F.col("item_id") != 0)
     changes = (
-        lines.groupBy(CAPTURE)
-        .cogroup(balances.groupBy(CAPTURE))
-        .applyInArrow(line_changes.plan_game, _CHANGE_DDL)
+        spread_by(lines, *CAPTURE)
+        .groupBy(CAPTURE)
+        .cogroup(spread_by(balances, *CAPTURE).groupBy(CAPTURE))
+        .applyInArrow(line_changes.plan_game, from_arrow_schema(line_changes.PLAN_SCHEMA))
     )
     return _name_machines(changes, lines, assemblers)
 

@@ -14,6 +14,7 @@ from beltline.capacity.captures import (
     collectors,
     crafters,
     in_family,
+    latest_captures,
     real_ids,
 )
 from beltline.capacity.flows import machine_flows, produces
@@ -112,13 +113,13 @@ def recipe_loops(machines: DataFrame) -> DataFrame:
     )
 
 
-def raw_material_cost(tables: Tables) -> DataFrame:
+def raw_material_cost(machines: DataFrame) -> DataFrame:
     """The raw inputs in one unit of each item assembled at a game's latest capture.
 
     An item's recipe is the first that has it as main product; by-products and bonuses are ignored.
     """
-    machines = at_latest_capture(tables)["machines"]
-    assemblers = crafters(machines).where(in_family("assembler") & has_complete_recipe())
+    latest = machines.join(materialize(latest_captures(machines)), CAPTURE, "semi")
+    assemblers = crafters(latest).where(in_family("assembler") & has_complete_recipe())
     recipes = top_per_key(
         assemblers.withColumn("source", F.get("products", 0)),
         ["game_id", "source"],

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from beltline.changes.envelopes import screen_changes
 from beltline.changes.schemas import infer_seed_schema, seed_record_type
-from beltline.operators.strict_json import utf8_text, whole_variant
+from beltline.operators.strict_json import utf8_text
 from beltline.operators.validation import enforce_contract
 from beltline.plans import changes
 from tests.builders import envelope, history_row, message, record, upload
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows
 
 TRICKY_TEXTS = [
     *("", " ", "null", "1", '""', "{}", "[]", "[{}]", "[{},{}]", "[null]", "[[]]", " {} \n"),
@@ -54,9 +54,7 @@ def test_a_message_is_readable_exactly_when_it_is_one_strict_object(world_of):
     expected = [(n,) for n, value in enumerate(values) if isinstance(strictly_parsed(value), dict)]
     readable = world.run(changes.decode_envelopes).where("status = 'readable'")
     assert_same_rows(readable.select("msg_offset"), expected)
-
-    is_object = F.schema_of_variant(whole_variant(utf8_text("msg_value"))).startswith("OBJECT")
-    assert_same_rows(world.tables["change_events"].where(is_object).select("msg_offset"), expected)
+    assert_inferred_schema(world)
 
 
 def test_a_body_is_readable_exactly_when_it_is_one_strict_array_of_objects(world_of):

@@ -5,8 +5,8 @@ from random import Random
 
 import pytest
 
-from beltline.changes.envelopes import rejected
 from beltline.changes.uploads import screen_uploads
+from beltline.operators.validation import rejected
 from beltline.plans import changes_sql, streams_sql
 from beltline.sources.tables import TableFolder
 from beltline.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
