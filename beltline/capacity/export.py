@@ -60,7 +60,8 @@ class SnapshotExport:
         captures = materialize(lookup(game_states, CAPTURE, "captured_at").join(due, CAPTURE))
         records = production_snapshot(at_captures(tables, captures, (*FLOW_TABLES, "item_stats")))
         documents = snapshot_documents(captures, records)
-        upsert(documents.withColumn("capture_day", utc_day("captured_at")), self.archive, CAPTURE, [])
+        dated = documents.withColumn("capture_day", utc_day("captured_at"))
+        upsert(dated, self.archive, CAPTURE)
 
     def publish_current(self) -> None:
         """Replace each game's export file with its newest archived document."""

@@ -7,6 +7,7 @@ from beltline.capacity.captures import SITE, lookup
 from beltline.capacity.flows import machine_flows, produces
 from beltline.functions.metric_records import record_key
 from beltline.functions.numbers import or_zero, total
+from beltline.operators.validation import enforce_contract, rejected
 from beltline.records import GAME, RECORD_KEY, SNAPSHOT_COLUMNS, TICK, UNKNOWN_PRODUCT
 from beltline.sources.tables import Tables
 
@@ -68,6 +69,22 @@ def production_snapshot(tables: Tables) -> DataFrame:
     )
 
 
+def unloadable_records(snapshot: DataFrame) -> DataFrame:
+    """Per game, planet and broken column rule, the records that the history table would refuse.
+
+    Players can give planets names that are too long, after which their figures stop arriving.
+    """
+    return (
+        rejected(enforce_contract(snapshot))
+        .groupBy(GAME, "planet", "reason", "field_name")
+        .agg(
+            F.count("*").alias("records"),
+            F.min(TICK).alias("first_tick"),
+            F.max(TICK).alias("last_tick"),
+        )
+    )
+
+
 def unreported_actuals(tables: Tables) -> DataFrame:
     """Measured activity that no machine accounts for, and that snapshots therefore omit."""
     active = measured_rates(tables["item_stats"]).where(

@@ -1,6 +1,6 @@
 """Uploaded export documents: JSON arrays of metric records that have no load time yet."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beltline.functions.metric_records import record_columns
@@ -63,7 +63,7 @@ def screen_uploads(uploads: DataFrame) -> DataFrame:
 def current_export_records(uploads: DataFrame) -> DataFrame:
     """The records in the newest version of each object. Older versions are never parsed."""
     current = latest_per_key(uploads, ["object_key"], UPLOAD_ORDER)
-    return document_records(current.drop("uploaded_at"))
+    return document_records(current.select("object_key", "export_id", "body"))
 
 
 def audit_uploads(uploads: DataFrame) -> DataFrame:

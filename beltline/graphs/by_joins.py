@@ -151,10 +151,8 @@ def sharing_groups(uses: DataFrame, keys: list[str]) -> DataFrame:
             break
         links = rewired
 
-    members = uses.select(*keys, "member").distinct()
-    nodes = members.selectExpr(*keys, "member AS node", "true AS is_member", "member AS high").union(
-        first_users.selectExpr(*keys, "resource", "false", "low")
-    )
+    members = uses.selectExpr(*keys, "member AS node", "true AS is_member", "member AS high")
+    nodes = members.distinct().union(first_users.selectExpr(*keys, "resource", "false", "low"))
     return nodes.join(lowest_neighbour(rewired), high, "left").select(
         *keys, "node", "is_member", F.coalesce("lowest", "high").alias("group_id")
     )

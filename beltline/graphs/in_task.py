@@ -20,7 +20,7 @@ Kernel = Callable[[np.ndarray, pa.StructArray], Columns]
 def solve_batches(
     batches: Iterator[pa.RecordBatch], kernel: Kernel, schema: pa.Schema, rows_per_call: int
 ) -> Iterator[pa.RecordBatch]:
-    """Run ``kernel`` over batches that hold one graph per row: its keys and its list of ``rows``."""
+    """Run ``kernel`` over batches with one graph per row: its keys and its list of ``rows``."""
     for batch in batches:
         calls = np.cumsum(batch["rows"].value_lengths().to_numpy()) // max(rows_per_call, 1)
         _, starts, lengths = np.unique(calls, return_index=True, return_counts=True)

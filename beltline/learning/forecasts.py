@@ -52,6 +52,7 @@ def line_features(history: DataFrame) -> DataFrame:
             "before_previous": F.coalesce(F.lag("actual", 2).over(window), previous),
             "recent_mean": F.avg("actual").over(recent),
             "recent_stalls": F.avg(F.col("stalled").cast("int")).over(recent),
+            "features_loaded_at": F.max("loaded_at").over(recent),
         }
 
     described = with_lookback(usable, SERIES, [TICK], segment_of(TICK), features, RECENT_READINGS)
@@ -59,8 +60,14 @@ def line_features(history: DataFrame) -> DataFrame:
 
 
 def _split(cases: DataFrame, cut: datetime) -> tuple[DataFrame, DataFrame]:
-    stored, is_past = materialize(cases), F.col("loaded_at") < F.lit(cut)
-    return stored.where(is_past), stored.where(~is_past)
+    """The cases to learn from and those to predict.
+
+    A late load can put a reading from after the cut among the features of one from before it.
+    Such a case is in neither part.
+    """
+    stored = materialize(cases)
+    past = stored.where(F.greatest("loaded_at", "features_loaded_at") < F.lit(cut))
+    return past, stored.where(F.col("loaded_at") >= F.lit(cut))
 
 
 def _fit_linear_score(estimator: Estimator, training: DataFrame, label: Column) -> Column:
@@ -81,7 +88,8 @@ def utilization_forecast(history: DataFrame, cut: datetime) -> DataFrame:
     if not past.isEmpty():
         estimator = LinearRegression(solver="normal", regParam=_PENALTY)
         predicted = _fit_linear_score(estimator, past, F.col("actual"))
-    return future.select(*SERIES, TICK, "actual", "previous", _clamped(predicted).alias("predicted"))
+    forecast = _clamped(predicted).alias("predicted")
+    return future.select(*SERIES, TICK, "actual", "previous", forecast)
 
 
 def stall_risk(history: DataFrame, cut: datetime) -> DataFrame:

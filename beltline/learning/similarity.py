@@ -79,7 +79,7 @@ def _subsets(codes: str) -> Column:
         return F.concat(subsets, F.transform(subsets, lambda subset: subset.bitwiseXOR(code)))
 
     def leading(order: Column) -> Column:
-        ranked = F.transform(codes, lambda code: F.struct(F.xxhash64(order, code), code.alias("code")))
+        ranked = F.transform(codes, lambda c: F.struct(F.xxhash64(order, c), c.alias("code")))
         return F.aggregate(
             F.sort_array(ranked)["code"],
             only_empty,

@@ -21,7 +21,7 @@ def upsert(
     batch: DataFrame,
     table: LakeTable,
     keys: Sequence[str],
-    order_by: Sequence[str],
+    order_by: Sequence[str] = (),
     on_conflict: ConflictRule = "incoming",
 ) -> None:
     """Insert or replace each key's row with the batch's greatest by ``order_by``.
@@ -55,8 +55,9 @@ def fold_once(
     Every row written is stamped in the table's ``batch_id`` column, and a partition that bears
     this batch's stamp, or a later one, is passed over. Batch ids must therefore rise.
     """
-    stored = table.rows_beside(batch).withColumn("_folder", table.folder_value())
-    done = stored.where(F.col("batch_id") >= batch_id).select("_folder").distinct()
-    rows = batch.withColumn("_folder", table.folder_value()).unionByName(stored.drop("batch_id"))
-    pending = join_null_safe(rows, done, ["_folder"], "anti").drop("_folder")
-    table.replace_partitions(combine(pending).withColumn("batch_id", F.lit(batch_id)))
+    stored, folder = table.rows_beside(batch), table.folder_value().alias("_folder")
+    rows = batch.unionByName(stored.drop("batch_id"))
+    done = stored.where(F.col("batch_id") >= batch_id).select(folder)
+    if not done.isEmpty():
+        rows = join_null_safe(rows.select("*", folder), done.distinct(), ["_folder"], "anti")
+    table.replace_partitions(combine(rows.drop("_folder")).withColumn("batch_id", F.lit(batch_id)))

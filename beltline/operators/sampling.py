@@ -1,13 +1,17 @@
 """Thinning a key's ticks so that the kept ones lie a minimum gap apart."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beltline.functions.numbers import or_zero
 from beltline.operators.sequences import segment_of, with_preceding
 from beltline.records import SNAPSHOT_GAP_TICKS
 
-GAPS_PER_BLOCK = 256
+GAPS_PER_BLOCK = 1024
 
 
 def sample_min_gap(
@@ -20,48 +24,56 @@ def sample_min_gap(
     """The ``(key, tick)`` pairs that lie at least ``gap`` above the last kept tick, from 0.
 
     Every decision depends on the one before, yet the walk can be split. The ticks are cut into
-    blocks, and a block can only be entered at one of its first few ticks. Each block works out
-    where every such entry would leave it; a short walk over these summaries finds the entries
-    actually taken; and the blocks are then walked from there, all in parallel.
+    blocks of bounded size, and a block can only be entered at one of its first few ticks. Each
+    block works out where every such entry would leave it; a short walk over these routes finds
+    the entries actually taken; and the blocks are then walked from there, all in parallel.
     """
-    position = F.col(tick).cast("bigint")
-    blocks = (
+    position, block = F.col(tick).cast("bigint"), [key, "block"]
+    ticks = (
         rows.where(F.col(key).isNotNull() & (position >= gap))
-        .groupBy(key, (position - position % (gap * gaps_per_block)).alias("block"))
-        .agg(F.sort_array(F.collect_set(position)).alias("ticks"))
+        .select(key, (position - position % (gap * gaps_per_block)), position)
+        .toDF(*block, "first")
+        .distinct()
     )
+    entries = _walk(_routes(ticks, block, gap), [key], gap).selectExpr(*block, "first AS entry")
+    steps = ticks.join(entries, block).where("first >= entry").withColumn("last", F.col("first"))
+    return _walk(steps, block, gap).select(key, F.col("first").alias(tick))
 
-    def can_be_entry(_: Column, index: Column) -> Column:
-        return (index == 0) | (F.get("ticks", index - 1) - F.col("block") < gap)
 
-    def route_from(entry: Column) -> Column:
-        last_kept = F.aggregate(
-            "ticks", entry, lambda mark, at: F.when(at - mark >= gap, at).otherwise(mark)
-        )
-        return F.struct(entry.alias("first"), last_kept.alias("last"), F.col("block"))
+def _routes(ticks: DataFrame, block: list[str], gap: int) -> DataFrame:
+    """Each tick that can be the ``first`` kept in its block, with the ``last`` kept if it is."""
 
-    entries = (
-        blocks.select(key, F.transform(F.filter("ticks", can_be_entry), route_from).alias("routes"))
-        .groupBy(key)
-        .agg(F.sort_array(F.flatten(F.collect_list("routes"))).alias("routes"))
-        .select(key, F.inline(_spaced(F.col("routes"), gap)))
-    )
-    steps = F.transform(
-        F.filter("ticks", lambda at: at >= F.col("first")),
-        lambda at: F.struct(at.alias("first"), at.alias("last")),
-    )
-    kept = F.explode(_spaced(steps, gap)["first"])
-    return blocks.join(entries, [key, "block"]).select(key, kept.alias(tick))
+    def through_block(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("first")
+        offsets = rows["first"].to_numpy() - rows["block"].to_numpy()
+        onward = np.searchsorted(offsets, offsets + gap)
+        last = np.where(onward < len(rows), onward, np.arange(len(rows)))
+        while not np.array_equal(last, last[last]):
+            last = last[last]
+        routes = rows.append_column("last", rows["first"].take(last))
+        return routes.slice(0, np.searchsorted(offsets, gap) + 1)
 
+    return ticks.groupBy(block).applyInArrow(through_block, f"{ticks.schema.toDDL()}, last bigint")
 
-def _spaced(spans: Column, gap: int) -> Column:
-    """Of sorted ``(first, last)`` spans, each that starts ``gap`` after the last one taken."""
 
-    def take_if_due(taken: Column, span: Column) -> Column:
-        too_soon = span["first"] - F.try_element_at(taken, F.lit(-1))["last"] < gap
-        return F.when(too_soon, taken).otherwise(F.array_append(taken, span))
+def _walk(routes: DataFrame, keys: list[str], gap: int) -> DataFrame:
+    """In order, each route whose ``first`` is ``gap`` above the ``last`` of the one taken before.
+
+    The routes stream through sorted, so a task holds one mark at a time and never a whole key.
+    """
+
+    def take_due(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        walking, mark = None, 0
+        for batch in batches:
+            taken = np.zeros(len(batch), bool)
+            columns = (batch[name].to_pylist() for name in ("first", "last", *keys))
+            for row, (first, last, *key) in enumerate(zip(*columns)):
+                if key != walking or first - mark >= gap:
+                    walking, mark, taken[row] = key, last, True
+            yield batch.filter(taken)
 
-    return F.aggregate(spans, F.array(F.get(spans, 0)), take_if_due)
+    ordered = routes.repartition(*keys).sortWithinPartitions(*keys, "first")
+    return ordered.mapInArrow(take_due, routes.schema)
 
 
 def sampling_report(

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from beltline.functions.numbers import whole_quotient
+from beltline.sources.storage import materialize
 
 # About 19 hours of game time, or four million message offsets.
 SEGMENT_WIDTH = 1 << 22
@@ -139,7 +140,7 @@ def compare_consecutive(
     )
     is_now = F.col("_side") == F.col(tick)
     return (
-        entries.join(sides, [key, "_side"])
+        entries.join(materialize(sides), [key, "_side"])
         .groupBy(key, tick, "previous_tick", *identity)
         .agg(
             F.bool_or(is_now).alias("is_present"),

@@ -120,6 +120,11 @@ def unreported_actuals(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.unreported_actuals(TableFolder(spark, folder))
 
 
+def unloadable_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The planets whose snapshot records the history table would refuse, and why."""
+    return snapshots.unloadable_records(production_snapshot(spark, folder))
+
+
 def belt_cap_losses(spark: SparkSession, folder: str) -> DataFrame:
     """Mining capacity lost to the belt limit."""
     tables = TableFolder(spark, folder)

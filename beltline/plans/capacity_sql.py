@@ -3,7 +3,8 @@
 
 def live_sql(condition: str = "true") -> str:
     """The distinct live machines that meet ``condition``."""
-    return f"SELECT DISTINCT * FROM machines WHERE slot >= 1 AND machine_id = slot AND ({condition})"
+    is_live = "slot >= 1 AND machine_id = slot"
+    return f"SELECT DISTINCT * FROM machines WHERE {is_live} AND ({condition})"
 
 
 def _rounded(raw: str) -> str:
@@ -60,7 +61,8 @@ chains AS (
     FROM chains JOIN marked ON list_contains(chains.pre_techs, marked.tech_id)
     WHERE NOT list_contains(visited, marked.tech_id)),
 depths AS (SELECT tech_id, (max(len(visited)) - 1)::INTEGER AS depth FROM chains GROUP BY ALL),
-ranked AS (SELECT row_number() OVER (ORDER BY depth DESC, tech_id)::INTEGER AS tier_rank, * FROM depths)
+ranked AS (
+    SELECT row_number() OVER (ORDER BY depth DESC, tech_id)::INTEGER AS tier_rank, * FROM depths)
 SELECT *, [4, 2, 1][tier_rank]::BIGINT AS bonus_index FROM ranked
 WHERE tier_rank <= 3 AND (SELECT count(*) FROM marked) >= 3
 """
@@ -238,6 +240,19 @@ LEFT JOIN ({_MEASURED}) USING (game_id, tick, planet_id, item_id)
 LEFT JOIN item_catalog USING (item_id)
 """
 
+UNLOADABLE_RECORDS_SQL = f"""
+SELECT unique_game_identifier, planet, 'too_long' AS reason,
+       CASE WHEN length(product) > 40 THEN 'Product'
+            WHEN length(planet) > 40 THEN 'Planet'
+            WHEN length(star) > 40 THEN 'Star'
+            WHEN length(unique_game_identifier) > 40 THEN 'unique_game_identifier'
+            WHEN length(product_planet_elapsed) > 120 THEN 'Product_Planet_elapsed'
+       END AS field_name,
+       count(*) AS records,
+       min(game_time_elapsed) AS first_tick, max(game_time_elapsed) AS last_tick
+FROM ({PRODUCTION_SNAPSHOT_SQL}) WHERE field_name IS NOT NULL GROUP BY ALL
+"""
+
 UNREPORTED_ACTUALS_SQL = f"""
 SELECT game_id, tick, planet_id, item_id, coalesce(item_name, 'invalid') AS product,
        production_actual, consumption_actual
@@ -269,7 +284,8 @@ SELECT game_id, tick, count(product) AS records,
        coalesce(sum(production_actual), 0)::BIGINT AS output,
        tick = max(tick) OVER (PARTITION BY game_id) AS is_latest
 FROM ({CAPTURE_SAMPLING_SQL})
-LEFT JOIN ({PRODUCTION_SNAPSHOT_SQL}) ON unique_game_identifier = game_id AND game_time_elapsed = tick
+LEFT JOIN ({PRODUCTION_SNAPSHOT_SQL})
+    ON unique_game_identifier = game_id AND game_time_elapsed = tick
 GROUP BY game_id, tick
 """
 
@@ -296,7 +312,9 @@ SELECT game_id, tick, planet_id, family,
 FROM machines WHERE slot >= 1 GROUP BY ALL
 """
 
-_TOP_BONUSES = "SELECT DISTINCT game_id, tick, inc, acc FROM game_states, bonus_table WHERE bonus_index = 4"
+_TOP_BONUSES = """
+SELECT DISTINCT game_id, tick, inc, acc FROM game_states, bonus_table WHERE bonus_index = 4
+"""
 
 BONUS_UPGRADE_GAIN_SQL = f"""
 WITH flows AS (
@@ -309,7 +327,8 @@ SELECT game_id, tick, item_id,
        {rate_sum_sql("consume", "NOT top")} AS demand_now,
        {rate_sum_sql("produce", "top")} AS capacity_top,
        {rate_sum_sql("consume", "top")} AS demand_top
-FROM flows JOIN (SELECT game_id, max(tick) AS tick FROM game_states GROUP BY ALL) USING (game_id, tick)
+FROM flows
+JOIN (SELECT game_id, max(tick) AS tick FROM game_states GROUP BY ALL) USING (game_id, tick)
 GROUP BY ALL
 """
 

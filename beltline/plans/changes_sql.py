@@ -160,7 +160,8 @@ DAILY_UPSERT_SQL = f"""
 SELECT {RECORD_SQL}, (msg_time AT TIME ZONE 'UTC')::DATE AS batch_day,
        count(DISTINCT batch_day) OVER (PARTITION BY {KEY_SQL}) AS writes
 FROM ({ACCEPTED_SQL})
-QUALIFY row_number() OVER (PARTITION BY {KEY_SQL} ORDER BY batch_day DESC, {MESSAGE_RECENCY_SQL}) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY {KEY_SQL} ORDER BY batch_day DESC, {MESSAGE_RECENCY_SQL}) = 1
 """
 
 _UPLOADS = """

@@ -45,6 +45,8 @@ def utilization_forecast(
     return forecasts.utilization_forecast(_history(spark, folder), train_before)
 
 
-def stall_risk(spark: SparkSession, folder: str, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
+def stall_risk(
+    spark: SparkSession, folder: str, train_before: datetime = TRAIN_BEFORE
+) -> DataFrame:
     """The chance that each running line stalls at its next reading."""
     return forecasts.stall_risk(_history(spark, folder), train_before)

@@ -105,7 +105,8 @@ SELECT {KEY_SQL}, event_time,
        END AS transition,
        production_actual, production_theoretical
 FROM taken WHERE transition IS NOT NULL
-QUALIFY transition <> lag(transition, 1, 'cleared') OVER (PARTITION BY {KEY_SQL} ORDER BY event_time)
+QUALIFY transition <> lag(transition, 1, 'cleared') OVER (
+    PARTITION BY {KEY_SQL} ORDER BY event_time)
 """
 
 BASELINE_DROPS_SQL = f"""
@@ -122,7 +123,8 @@ SELECT * FROM ({UPLOADED_RECORDS_SQL}) WHERE is_valid AND unique_game_identifier
 
 EXPORT_STATE_SQL = f"""
 SELECT {SNAPSHOT_SQL}, export_id FROM ({_USED_RECORDS})
-QUALIFY rank() OVER (PARTITION BY unique_game_identifier ORDER BY uploaded_at DESC, export_id DESC) = 1
+QUALIFY 1 = rank() OVER (
+        PARTITION BY unique_game_identifier ORDER BY uploaded_at DESC, export_id DESC)
     AND record_pos = max(record_pos) OVER (PARTITION BY export_id, {KEY_SQL})
 """
 

@@ -38,7 +38,8 @@ links AS (
     SELECT *, count(DISTINCT made) OVER (PARTITION BY game_id) AS longest
     FROM ({RECIPE_LINKS_SQL}) JOIN latest USING (game_id, tick)),
 shortages AS (
-    SELECT game_id, item_id, sum(consumption_theoretical - production_theoretical)::BIGINT AS deficit
+    SELECT game_id, item_id,
+           sum(consumption_theoretical - production_theoretical)::BIGINT AS deficit
     FROM ({CAPACITY_ROLLUP_SQL}) JOIN latest USING (game_id, tick) GROUP BY ALL HAVING deficit > 0),
 walks AS (
     SELECT game_id, item_id AS short_item_id, item_id AS needed, 0 AS hops, deficit FROM shortages

@@ -6,15 +6,18 @@ from pyspark.sql import functions as F
 from beltline.changes.uploads import document_records
 from beltline.operators.skew import spread_by
 from beltline.records import SNAPSHOT_COLUMNS
+from beltline.sources.lake import folder_safe
 
 
 def write_snapshot_json(documents: DataFrame, path: str) -> None:
     """Write each ``body`` to ``<path>/object_key=<key>/``, replacing that key's earlier file.
 
-    ``documents`` holds one row per ``object_key``. Keys that it lacks keep their files.
+    ``documents`` holds one row per ``object_key``. Keys that it lacks keep their files. A key
+    that cannot name a folder is replaced by its digest.
     """
+    name = F.coalesce(folder_safe(F.col("object_key")), F.sha2("object_key", 256))
     (
-        spread_by(documents.select("object_key", "body"), "object_key")
+        spread_by(documents.select(name.alias("object_key"), "body"), "object_key")
         .write.partitionBy("object_key")
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

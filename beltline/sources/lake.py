@@ -14,7 +14,6 @@ from beltline.sources import storage
 
 # Text that cannot name a folder is filed under the null partition and kept in this column.
 EXACT_VALUE = "exact_partition_value"
-_FOLDER_SAFE_TEXT = r"\A(?!__HIVE_DEFAULT_PARTITION__\z)[^\x00]{1,50}\z"
 
 # Up to this many partitions are selected by listing their values; more are selected by a join.
 MAX_LISTED_PARTITIONS = 10_000
@@ -25,6 +24,12 @@ DEFAULT_SHARDS = 16
 _MIN_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
+def folder_safe(text: Column) -> Column:
+    """``text`` if it can name a partition folder and be read back from it unchanged, else null."""
+    unusable = (text == "__HIVE_DEFAULT_PARTITION__") | text.contains("\0")
+    return F.when(F.char_length(text).between(1, 50) & ~unusable, text)
+
+
 def shard_of(game: str, shards: int = DEFAULT_SHARDS) -> Column:
     """A stable partition number for a game, for tables too small to need a folder per game."""
     return F.pmod(F.xxhash64(game), F.lit(shards)).cast("int")
@@ -128,7 +133,7 @@ class LakeTable:
     def folder_value(self) -> Column:
         """The partition under which a row is filed."""
         value = F.col(self.partition_col)
-        return F.when(value.rlike(_FOLDER_SAFE_TEXT), value) if self._partitioned_by_text else value
+        return folder_safe(value) if self._partitioned_by_text else value
 
     def _restore(self, stored: DataFrame) -> DataFrame:
         if self._partitioned_by_text:

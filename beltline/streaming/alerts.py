@@ -56,7 +56,7 @@ class ShortageAlerts(MergingJob):
         # skips them; if it is, the replay finds every record too old.
         with cached(self._taken(batch)) as taken:
             append_new(self._transitions(taken), self.table, [*STATE_KEY, "event_time"])
-            upsert(self._next_state(taken), self.state, STATE_KEY, [])
+            upsert(self._next_state(taken), self.state, STATE_KEY)
 
     def _taken(self, batch: DataFrame) -> DataFrame:
         """The records that count, with their key's stored state and the ``verdict`` they give."""
@@ -89,7 +89,8 @@ class ShortageAlerts(MergingJob):
 
     @staticmethod
     def _next_state(taken: DataFrame) -> DataFrame:
-        last_verdict = F.max_by("verdict", F.when(F.col("verdict").isNotNull(), F.col("event_time")))
+        judged_at = F.when(F.col("verdict").isNotNull(), F.col("event_time"))
+        last_verdict = F.max_by("verdict", judged_at)
         return taken.groupBy(*STATE_KEY, "shard").agg(
             F.max("event_time").alias("taken_until"),
             F.coalesce(last_verdict, F.bool_or("is_raised")).alias("is_raised"),

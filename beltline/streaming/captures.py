@@ -46,7 +46,7 @@ class CaptureThrottle(MergingJob):
             marks = kept.groupBy("game_id", "shard").agg(
                 F.max("tick").alias("mark"), F.max("kept_no").alias("kept_so_far")
             )
-            upsert(marks, self.marks, ["game_id"], [])
+            upsert(marks, self.marks, ["game_id"])
 
     def _candidates(self, batch: DataFrame) -> DataFrame:
         """The captures that are due after the stored mark and higher than all earlier arrivals.
@@ -95,7 +95,9 @@ class FamilyCapacity(MergingJob):
         totals_ddl = "game_id string, tick bigint, family string, live_machines bigint"
         ledger_ddl = "game_id string, tick bigint, planet_id bigint, family string, slot bigint"
         self.table = destination.table(f"{totals_ddl}, {figures_ddl}", "capture_day")
-        self.ledger = destination.child("ledger").table(f"{ledger_ddl}, {figures_ddl}", "capture_day")
+        self.ledger = destination.child("ledger").table(
+            f"{ledger_ddl}, {figures_ddl}", "capture_day"
+        )
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         # The row without a direction stands for the delivery of a machine, flows or not.

@@ -14,8 +14,8 @@ from beltline.streaming.job import MergingJob
 
 
 def _timed_inserts(messages: DataFrame) -> DataFrame:
-    inserts = accepted_changes(messages, NEW_ROW_OPS).withColumn("time", calendar_time("event_time"))
-    return inserts.where(F.col("time").isNotNull())
+    inserts = accepted_changes(messages, NEW_ROW_OPS)
+    return inserts.withColumn("time", calendar_time("event_time")).dropna(subset="time")
 
 
 class ProductionWindows(MergingJob):

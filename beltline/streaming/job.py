@@ -34,7 +34,7 @@ def start_query(
     available now and then ends.
     """
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    return writer.queryName(name).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start(queryName=name)
 
 
 def run_micro_batches(

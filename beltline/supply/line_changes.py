@@ -106,7 +106,7 @@ def _plus(balance: Balance, flows: Balance, times: int) -> Balance:
 
 
 def _cover(balance: Balance, new: dict[int, Balance], at_most: float = math.inf) -> Outlook:
-    """Add machines with the ``new`` flows, downstream first, so that their inputs are covered too."""
+    """Add machines with the ``new`` flows, downstream first, so that their inputs get covered."""
     wanted, outcome = Counter(), balance.copy()
     for item, flows in new.items():
         count = -(outcome[item] // flows[item])

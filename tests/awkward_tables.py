@@ -153,8 +153,9 @@ def _captures(dice: Dice) -> dict[str, list[dict]]:
         }
         for site in sites
     ]
+    amounts = (0, -1, 50_000, INT_MAX)
     veins = [
-        site | {"vein_id": n, "product_id": dice.randint(0, 3), "amount": dice.of(0, -1, 50_000, INT_MAX)}
+        site | {"vein_id": n, "product_id": dice.randint(0, 3), "amount": dice.choice(amounts)}
         for site in sites
         for n in range(7)
     ]
@@ -250,7 +251,8 @@ def _message_value(dice: Dice) -> bytes | None:
 def _messages(dice: Dice) -> list[dict]:
     values = dice.delivered([_message_value(dice) for _ in range(700)], lost=0)
     offsets = dice.sample(range(SEGMENT - 450, SEGMENT + 450), len(values))
-    arrivals = [at(minutes=m, microseconds=us) for m in (-30, 0, 30, 60, 1500, 7000) for us in (0, 1)]
+    minutes = (-30, 0, 30, 60, 1500, 7000)
+    arrivals = [at(minutes=minute, microseconds=micro) for minute in minutes for micro in (0, 1)]
     return [
         builders.message(offset, value, dice.choice(arrivals), dice.mostly(0, 1))
         for offset, value in zip(offsets, values)
@@ -263,9 +265,10 @@ def _uploads(dice: Dice) -> list[dict]:
         broken = (None, "", " ", "[]", "{}", "[1]", text[:-1], text + "]", text[:-1] + ",null]")
         return dice.of(text, text, dice.choice(broken))
 
-    sent = [
-        (body(), at(minutes=dice.of(-30, 0, 30, 1470), microseconds=dice.of(0, 1)), dice.of(*"aAbc"))
-        for _ in range(50)
-    ]
-    sent += [(text, at(days=day), "d") for day in (2, 3) for text in [json.dumps([_record(dice)])]]
-    return [builders.upload(number, *upload) for number, upload in enumerate(dice.delivered(sent, 0))]
+    def moment():
+        return at(minutes=dice.of(-30, 0, 30, 1470), microseconds=dice.of(0, 1))
+
+    sent = [(body(), moment(), dice.of(*"aAbc")) for _ in range(50)]
+    repeated = json.dumps([_record(dice)])
+    sent = dice.delivered(sent + [(repeated, at(days=day), "d") for day in (2, 3)], lost=0)
+    return [builders.upload(number, *upload) for number, upload in enumerate(sent)]

@@ -59,13 +59,13 @@ def envelope(after: object, op: str | None = "c", **payload: object) -> bytes:
     return json.dumps(body).encode()
 
 
-def message(offset: int, value: bytes | None, arrived: datetime = START, partition: int = 0) -> dict:
-    return {"partition_id": partition, "msg_offset": offset, "msg_time": arrived, "msg_value": value}
+def message(offset: int, value: bytes | None, time: datetime = START, partition: int = 0) -> dict:
+    return {"partition_id": partition, "msg_offset": offset, "msg_time": time, "msg_value": value}
 
 
-def upload(export_id: int, body: list | str | None, uploaded: datetime = START, key: str = "a") -> dict:
+def upload(export_id: int, body: list | str | None, time: datetime = START, key: str = "a") -> dict:
     text = json.dumps(body) if isinstance(body, list) else body
-    return {"export_id": export_id, "object_key": key, "uploaded_at": uploaded, "body": text}
+    return {"export_id": export_id, "object_key": key, "uploaded_at": time, "body": text}
 
 
 def catalogs() -> dict[str, list[dict]]:

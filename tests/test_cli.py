@@ -28,15 +28,18 @@ def test_a_query_writes_its_result(spark, awkward, tmp_path):
 
 def test_uploads_reach_the_state_and_its_totals(spark, world_of, destination):
     def into(part):
-        return ["--table", destination.child(part).name, "--location", destination.child(part).folder]
+        place = destination.child(part)
+        return ["--table", place.name, "--location", place.folder]
 
-    world = world_of(metric_history=[history_row()], snapshot_exports=[upload(1, [record(Product="New")])])
+    uploads = [upload(1, [record(Product="New")])]
+    world = world_of(metric_history=[history_row()], snapshot_exports=uploads)
     topic = ["--topic-folder", f"{destination.folder}/topic", "--starting-offsets", "earliest"]
     cli.main(["load", "--data", world.folder, *into("history")])
     cli.main(["publish", *topic, *into("history")])
     cli.main(["ingest", *topic, *into("state")])
     cli.main(["stream", "game-totals", *topic, *into("totals")])
-    assert tuples(spark.sql(f"SELECT product FROM {destination.name}_state")) == [("Gear",), ("New",)]
+    products = spark.sql(f"SELECT product FROM {destination.name}_state")
+    assert tuples(products) == [("Gear",), ("New",)]
     assert tuples(spark.sql(f"SELECT record_keys FROM {destination.name}_totals")) == [(2,)]
 
 

@@ -50,7 +50,8 @@ def test_a_new_document_replaces_only_its_own_object(spark, tmp_path):
 
 def test_rerunning_the_chain_adds_nothing_at_any_stage(spark, awkward, destination):
     def stage_sizes():
-        tables = (f"{destination.name}_{part}" for part in ("exports", "history", "history_rejects"))
+        stages = ("exports", "history", "history_rejects")
+        tables = (f"{destination.name}_{stage}" for stage in stages)
         topic = FolderTopic(f"{destination.folder}/topic").read(spark)
         return [rows.count() for rows in (*map(spark.table, tables), topic)]
 

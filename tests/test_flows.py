@@ -16,6 +16,7 @@ from tests.support import assert_same_rows, tuples
 
 ORE = {"miner_type": "Vein", "mining_period": 1_200_000, "speed": 10_000, "product_id": 1}
 LAB = {"family": "lab", "matrix_mode": True, "time_spend": 14_400_000}
+RECEIVER = {"product_id": 1, "capacity_current_tick": 2_000_000, "product_heat": 1_200_000_000}
 
 # A machine and its rates, inputs first, with the top bonus tier and a mining speed of 1.5.
 WORKED_CASES = [
@@ -41,7 +42,7 @@ WORKED_CASES = [
     (machine("ejector", charge_spend=1_200_000, cold_spend=600_000), [20]),
     (machine("silo", charge_spend=5, cold_spend=-5), [None]),
     (machine("power", fuel_id=1, use_fuel_per_tick=45_000, fuel_heat=2_700_000), [60]),
-    (machine("power", product_id=1, catalyst_id=2, capacity_current_tick=2, product_heat=1200), [0, 6]),
+    (machine("power", **RECEIVER, catalyst_id=2), [0, 6]),
 ]
 
 
@@ -70,7 +71,10 @@ def test_snapshot_rounds_each_flow_before_summing_and_falls_back_on_missing_look
         machines=[*labs, labs[0] | {"planet_id": 404}],
         game_states=[game_state()],
         planets=[planet()],
-        item_stats=[SITE | {"item_id": 2, "total": [0, 7]}, SITE | {"item_id": 3, "total": [1] * 9}],
+        item_stats=[
+            SITE | {"item_id": 2, "total": [0, 7]},
+            SITE | {"item_id": 3, "total": [1] * 9},
+        ],
         **catalogs(),
     )
     assert tuples(world.run(capacity.production_snapshot)) == [

@@ -52,4 +52,5 @@ def test_a_long_shuffled_chain_is_one_group(spark, max_task_rows):
     uses = [("g", member, n + side) for n, member in enumerate(members) for side in (0, 1)]
     chain = spark.createDataFrame(uses, "name string, member bigint, resource bigint")
     groups = algorithms.sharing_groups(chain, ["name"], max_task_rows)
-    assert tuples(groups.groupBy("group_id", "is_member").count()) == [(100, False, 65), (100, True, 64)]
+    sizes = groups.groupBy("group_id", "is_member").count()
+    assert tuples(sizes) == [(100, False, 65), (100, True, 64)]

@@ -106,7 +106,12 @@ def test_typed_rows_are_held_to_the_same_rules(world_of):
     widened = history.withColumn("producers", F.col("producers").cast("bigint") * 2**30)
     assert_same_rows(
         enforce_contract(widened).select("reason", "field_name"),
-        [(None, None), ("missing_value", "Planet"), ("too_long", "Star"), ("bad_number", "producers")],
+        [
+            (None, None),
+            ("missing_value", "Planet"),
+            ("too_long", "Star"),
+            ("bad_number", "producers"),
+        ],
     )
 
 
@@ -116,11 +121,14 @@ def field_types(values: list, path: str = "") -> list[tuple[str, str]]:
     def kind(value):
         if type(value) is int and -(2**63) <= value < 2**63:
             return "bigint"
-        return {dict: "struct", list: "array", bool: "boolean", str: "string"}.get(type(value), "double")
+        names = {dict: "struct", list: "array", bool: "boolean", str: "string"}
+        return names.get(type(value), "double")
 
     present = [value for value in values if value is not None]
     kinds = set(map(kind, present))
-    merged = "double" if kinds == {"bigint", "double"} else kinds.pop() if len(kinds) == 1 else "string"
+    if "double" in kinds:
+        kinds.discard("bigint")
+    merged = kinds.pop() if len(kinds) == 1 else "string"
     children = defaultdict(list)
     for value in present:
         if merged == "struct":

@@ -100,6 +100,15 @@ def test_an_empty_batch_changes_nothing(destination, rows):
     assert data_files(table.path) == before
 
 
+def test_a_write_whose_tasks_fail_leaves_the_table_as_it_was(destination, rows):
+    table = destination.table(DDL, "game")
+    table.append(rows(("a", "x", 1)))
+    failing = F.when(F.col("item") == "y", F.raise_error("made-up failure")).otherwise(2)
+    with pytest.raises(Exception, match="made-up failure"):
+        upsert(rows(("a", "x", 0), ("a", "y", 0)).withColumn("version", failing), table, KEY)
+    assert tuples(table.read()) == [("a", "x", 1)]
+
+
 def test_replacing_a_value_spares_others_in_the_null_folder(destination, rows):
     table = destination.table(DDL, "game")
     table.append(rows(("", "old", 1), (None, "kept", 1), ("a", "old", 1)))

@@ -35,7 +35,7 @@ def history_of(planets):
 
 def test_forecast_beats_repeating_the_previous_reading(sample):
     rows = sample("sf0.01").run(learning.utilization_forecast).toPandas()
-    errors = {name: np.sqrt(np.mean((rows[name] - rows.actual) ** 2)) for name in ("predicted", "previous")}
+    errors = np.sqrt((rows[["predicted", "previous"]].sub(rows.actual, axis=0) ** 2).mean())
     assert len(rows) >= 1000
     assert errors["predicted"] <= 0.97 * errors["previous"]
 
@@ -78,7 +78,7 @@ class TestPredictions:
         assert_same_rows(predictions(last_output=0), predictions(last_output=60))
 
     @pytest.mark.parametrize("readings_before_cut", [0, 3], ids=["no past", "uniform past"])
-    def test_little_to_learn_from_is_no_failure(self, world_of, query, statement, readings_before_cut):
+    def test_a_thin_past_is_no_failure(self, world_of, query, statement, readings_before_cut):
         times = [PAST] * readings_before_cut + [TRAIN_BEFORE] * 2
         world = world_of(metric_history=[history_row(t, **{TICK: n}) for n, t in enumerate(times)])
         rows = tuples(world.run(query))
@@ -96,7 +96,8 @@ def checked_archetypes(world):
     assert len({(frozenset(made[p]), a) for p, a in zip(planets, rows.archetype)}) == len(
         set(map(frozenset, made.values()))
     )
-    profiles = pd.DataFrame([dict.fromkeys(made[p], len(made[p]) ** -0.5) for p in planets]).fillna(0)
+    entries = [dict.fromkeys(made[planet], len(made[planet]) ** -0.5) for planet in planets]
+    profiles = pd.DataFrame(entries).fillna(0)
     means = profiles.groupby(rows.archetype).transform("mean")
     np.testing.assert_allclose(rows.distance, ((profiles - means) ** 2).sum(axis=1), atol=1e-9)
     return rows, ((profiles - profiles.mean()) ** 2).to_numpy().sum()
@@ -140,10 +141,8 @@ def test_matches_are_close_to_the_best_possible(sample):
 def test_matching_large_profiles_twins_and_loners(world_of):
     random = Random(3)
     kinds = [random.sample(range(150), 30) for _ in range(10)]
-    planets = {
-        (random.choice("aaabcdef"), str(number)): random.sample(random.choice(kinds), random.randint(6, 26))
-        for number in range(150)
-    }
+    mixes = [random.sample(random.choice(kinds), random.randint(6, 26)) for _ in range(150)]
+    planets = {(random.choice("aaabcdef"), str(number)): mix for number, mix in enumerate(mixes)}
     planets |= {(game, name): ["twin"] for game in "ab" for name in "xy"}
     planets |= {("a", name): ["only here"] for name in "pq"}
     assert_near_best_matches(world_of(metric_history=history_of(planets)))

@@ -96,6 +96,13 @@ def test_sampling_in_blocks_equals_one_walk(points, gap, gaps_per_block):
 
 def test_sampling_measures_from_the_last_kept_tick_and_is_idempotent(spark):
     ticks = [("g", tick) for tick in (1799, 1900, 3650, 3700, 3700, 5400, 5500, 5501)]
-    report = sampling_report(spark.createDataFrame(ticks, "game string, tick bigint"), "game", "tick")
+    captures = spark.createDataFrame(ticks, "game string, tick bigint")
+    report = sampling_report(captures, "game", "tick")
     assert tuples(report) == [("g", 1900, 1900, 1), ("g", 3700, 1800, 1), ("g", 5500, 1800, 1)]
     assert_same_rows(sample_min_gap(report, "game", "tick"), report.select("game", "tick"))
+
+
+def test_sampling_a_game_that_is_captured_at_every_tick(spark):
+    ticks = spark.range(500_000).select(F.lit("hot").alias("game"), "id")
+    kept = sample_min_gap(ticks, "game", "id", gaps_per_block=50)
+    assert_same_rows(kept, [("hot", tick) for tick in range(1800, 500_000, 1800)])

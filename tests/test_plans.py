@@ -20,7 +20,6 @@ def plan_of(awkward, capsys):
     "query",
     [
         capacity.production_snapshot,
-        capacity.capture_sampling,
         capacity.machine_churn,
         changes.decode_envelopes,
         changes.export_upload_audit,
@@ -29,7 +28,8 @@ def plan_of(awkward, capsys):
     ],
 )
 def test_core_queries_stay_in_the_jvm_and_in_parallel(plan_of, query):
-    assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop|SinglePartition", plan_of(query))
+    slow_steps = "Python|InArrow|InPandas|Cartesian|NestedLoop|SinglePartition"
+    assert not re.search(slow_steps, plan_of(query))
 
 
 @pytest.mark.parametrize(
@@ -39,6 +39,12 @@ def test_pairwise_questions_need_no_cross_join(plan_of, query):
     assert not re.search("Cartesian|NestedLoop", plan_of(query))
 
 
+def test_sampling_walks_games_in_parallel_blocks(plan_of):
+    plan = plan_of(capacity.capture_sampling)
+    assert re.search(r"hashpartitioning\(game_id#\d+, block#", plan)
+    assert not re.search("Cartesian|NestedLoop|SinglePartition|collect_list", plan)
+
+
 def test_a_family_reads_only_its_own_rows_and_columns(plan_of):
     plan = plan_of(capacity.launcher_flows)
     assert "In(family, [ejector,silo])" in re.search("PushedFilters: .*", plan).group()

@@ -37,6 +37,7 @@ STATEMENTS = {
     capacity.machines_to_current_state: capacity_sql.MACHINES_TO_CURRENT_STATE_SQL,
     capacity.pool_occupancy: capacity_sql.POOL_OCCUPANCY_SQL,
     capacity.unreported_actuals: capacity_sql.UNREPORTED_ACTUALS_SQL,
+    capacity.unloadable_records: capacity_sql.UNLOADABLE_RECORDS_SQL,
     capacity.belt_cap_losses: capacity_sql.BELT_CAP_LOSSES_SQL,
     capacity.bonus_upgrade_gain: capacity_sql.BONUS_UPGRADE_GAIN_SQL,
     capacity.machine_churn: capacity_sql.MACHINE_CHURN_SQL,

@@ -8,6 +8,7 @@ import pytest
 from beltline.changes.uploads import screen_uploads
 from beltline.operators.validation import rejected
 from beltline.plans import changes_sql, streams_sql
+from beltline.plans.changes_sql import KEY_SQL
 from beltline.sources.tables import TableFolder
 from beltline.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
 from beltline.streaming.alerts import BaselineDrops, ShortageAlerts, usual_output
@@ -96,13 +97,14 @@ def test_current_state_accepts_or_quarantines_every_message_once(awkward, destin
     parts = thirds(awkward, "change_events")
     job = run_with_restarts(CurrentState, destination, feed, "change_events", parts)
     assert_same_rows(job.read(), awkward.sql(streams_sql.CURRENT_STATE_SQL))
-    assert_same_rows(job.quarantine.read().drop("msg_time"), awkward.sql(changes_sql.QUARANTINE_SQL))
+    rejects = job.quarantine.read().drop("msg_time")
+    assert_same_rows(rejects, awkward.sql(changes_sql.QUARANTINE_SQL))
 
 
 def test_counted_state_counts_every_message_once(awkward, destination, feed):
     parts = thirds(awkward, "change_events")
     job = run_with_restarts(CountedState, destination, feed, "change_events", parts)
-    counts = f"SELECT {changes_sql.KEY_SQL}, count(*) FROM ({changes_sql.ACCEPTED_SQL}) GROUP BY ALL"
+    counts = f"SELECT {KEY_SQL}, count(*) FROM ({changes_sql.ACCEPTED_SQL}) GROUP BY ALL"
     state = job.read().select("unique_game_identifier", "product_planet_elapsed", "messages")
     assert_same_rows(state, awkward.sql(counts))
 
@@ -185,7 +187,8 @@ def test_starting_at_latest_skips_the_backlog_only_once(spark, destination, tmp_
 
 def test_a_running_job_is_named_and_takes_new_files(destination, feed):
     job = CurrentState(destination)
-    query = job.start(feed.add("change_events", [message(1, envelope(record()))]), "100 milliseconds")
+    stream = feed.add("change_events", [message(1, envelope(record()))])
+    query = job.start(stream, every="100 milliseconds")
     try:
         query.processAllAvailable()
         untouched = data_files(job.table.path)
@@ -205,6 +208,8 @@ def test_kafka_subscription_and_columns(spark, awkward):
         "startingOffsets": "latest",
         "maxOffsetsPerTrigger": "500",
     }
-    ddl = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    ddl = """
+        key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp
+    """
     records = spark.createDataFrame([(None, b"{}", "metrics", 3, 9, START)], ddl)
     assert from_kafka_records(records).dtypes == awkward.tables["change_events"].dtypes

@@ -18,7 +18,8 @@ def grouped(rows, *keys):
 
 
 def at_latest(statement):
-    return f"FROM ({statement}) JOIN ({supply_sql.LATEST_MACHINE_CAPTURES_SQL}) USING (game_id, tick)"
+    latest = supply_sql.LATEST_MACHINE_CAPTURES_SQL
+    return f"FROM ({statement}) JOIN ({latest}) USING (game_id, tick)"
 
 
 def ids(values):
@@ -27,7 +28,8 @@ def ids(values):
 
 def test_supply_chain_depth(world):
     raw = defaultdict(set)
-    for row in world.rows(capacity_sql.MINER_PRODUCTS_SQL) + world.rows(capacity_sql.COLLECTOR_FLOWS_SQL):
+    mined = world.rows(capacity_sql.MINER_PRODUCTS_SQL)
+    for row in mined + world.rows(capacity_sql.COLLECTOR_FLOWS_SQL):
         raw[row["game_id"], row["tick"]] |= ids([row["item_id"]])
     crafters, expected = grouped(world.rows(supply_sql.CRAFTERS_SQL), "game_id", "tick"), []
     for capture in raw.keys() | crafters.keys():
@@ -112,7 +114,8 @@ def test_sustainable_production(world):
                     sums[flow["item_id"]] += activity.get(place, 1) * flow["rate"]
         return sums
 
-    rows = world.rows(f"{at_latest(capacity_sql.MACHINE_FLOWS_SQL)} WHERE item_id <> 0 AND rate > 0")
+    latest_flows = at_latest(capacity_sql.MACHINE_FLOWS_SQL)
+    rows = world.rows(f"{latest_flows} WHERE item_id <> 0 AND rate > 0")
     expected = []
     for (game,), flows in grouped(rows, "game_id").items():
         machines, activity = grouped(flows, "planet_id", "family", "slot"), {}
@@ -129,14 +132,17 @@ def test_sustainable_production(world):
 
 def deficits(world):
     return world.sql(f"""
-        SELECT game_id, item_id, sum(consumption_theoretical - production_theoretical)::BIGINT AS short
-        {at_latest(capacity_sql.CAPACITY_ROLLUP_SQL)} WHERE item_id <> 0 GROUP BY ALL HAVING short > 0
+        SELECT game_id, item_id,
+               sum(consumption_theoretical - production_theoretical)::BIGINT AS short
+        {at_latest(capacity_sql.CAPACITY_ROLLUP_SQL)}
+        WHERE item_id <> 0 GROUP BY ALL HAVING short > 0
     """)
 
 
 def carried_out(plan, machines):
     """The machines after the switches and additions of ``plan``."""
-    recipe_columns = ("recipe_id", "time_spend", "requires", "require_counts", "products", "product_counts")
+    lists = ("requires", "require_counts", "products", "product_counts")
+    recipe_columns = ("recipe_id", "time_spend", *lists)
     recipes = {row["recipe_id"]: {name: row[name] for name in recipe_columns} for row in machines}
     places = {(row["game_id"], row["planet_id"], row["slot"]): row for row in machines}
     for step in plan:
@@ -147,7 +153,7 @@ def carried_out(plan, machines):
             places[place] = places[place] | recipe
         for _ in range(step["machines"] if step["action"] == "add" else 0):
             slot = len(places) + 1
-            settings = {name: step[name] for name in ("game_id", "planet_id", "speed", "force_acc_mode")}
+            settings = {n: step[n] for n in ("game_id", "planet_id", "speed", "force_acc_mode")}
             places[game, step["planet_id"], slot] = assembler(slot, [], []) | recipe | settings
     return list(places.values())
 
@@ -155,7 +161,8 @@ def carried_out(plan, machines):
 def test_carrying_out_the_plan_leaves_only_the_announced_raw_shortages(world_of):
     random = Random(6)
     recipes = [
-        assembler(0, random.sample(range(1, item), 2), [item], time_spend=300_000 * random.randint(1, 9))
+        assembler(0, random.sample(range(1, item), 2), [item])
+        | {"time_spend": 300_000 * random.randint(1, 9)}
         for item in range(4, 12)
     ]
     recipes += [assembler(0, [11], [3, 12]), assembler(0, [13, 1], [13], product_counts=[2])]
@@ -167,7 +174,8 @@ def test_carrying_out_the_plan_leaves_only_the_announced_raw_shortages(world_of)
         for slot in range(1, 41)
     ]
     tier = [{"tech_id": 2, "unlocked": True}]
-    context = catalogs() | {"game_states": [game_state(game_id=str(n), tech_states=tier) for n in range(5)]}
+    states = [game_state(game_id=str(game), tech_states=tier) for game in range(5)]
+    context = catalogs() | {"game_states": states}
 
     plan = dicts(world_of(machines=machines, **context).run(supply.factory_rebalancing_plan))
     assert {step["action"] for step in plan} == {"switch", "add", "supply"}
@@ -176,7 +184,8 @@ def test_carrying_out_the_plan_leaves_only_the_announced_raw_shortages(world_of)
 
 
 def test_a_spare_assembler_is_switched_rather_than_a_new_one_built(world_of):
-    ore = machine("miner", miner_type="Vein", product_id=1, mining_period=600_000, speed=10_000, vein_count=2)
+    ore = machine("miner", miner_type="Vein", product_id=1, vein_count=2)
+    ore |= {"mining_period": 600_000, "speed": 10_000}
     machines = [ore, assembler(1, [1], [2]), assembler(2, [1], [9]), assembler(3, [2, 2], [3])]
     world = world_of(machines=machines, game_states=[game_state()], **catalogs())
     assert tuples(world.run(supply.factory_rebalancing_plan)) == [
