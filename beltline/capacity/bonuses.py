@@ -74,12 +74,14 @@ def _chain_depth(tech: Column) -> Column:
         unvisited = F.array_except(F.array_intersect(required, marked), chain)
         return F.transform(unvisited, lambda step: F.array_append(chain, step))
 
-    def grow(chains: Column, _: Column) -> Column:
-        longer = F.flatten(F.transform(chains, extensions))
-        return F.when(F.size(longer) > 0, longer).otherwise(chains)
-
-    start = F.array(F.array(tech)).cast("array<array<bigint>>")
-    return F.aggregate(marked, start, grow, lambda longest: F.size(longest[0]) - 1)
+    def grow(search: Column, _: Column) -> Column:
+        longer = F.flatten(F.transform(search["chains"], extensions))
+        depth = search["depth"] + (F.size(search["chains"]) > 0).cast("int")
+        return F.struct(longer.alias("chains"), depth.alias("depth"))
+
+    start = F.struct(F.array(F.array(tech)), F.lit(-1))
+    start = start.cast("struct<chains array<array<bigint>>, depth int>")
+    return F.aggregate(marked, start, grow)["depth"]
 
 
 def max_unlocked_tier(tiers: DataFrame, game_states: DataFrame) -> DataFrame:

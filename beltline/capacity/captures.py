@@ -5,10 +5,13 @@ Capture rows may be delivered twice. Rows with one key are exact copies, so any
 
 from collections import ChainMap
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beltline.operators.skew import spreads_evenly
+from beltline.session import JOINS_NEED_ALL_KEYS
 from beltline.sources.storage import materialize
 from beltline.sources.tables import Tables
 
@@ -18,6 +21,7 @@ MACHINE = [*SITE, "family", "slot"]
 
 # The tables that change with every capture and that the flows of machines depend on.
 FLOW_TABLES = ("machines", "game_states", "planets", "veins", "entities")
+SNAPSHOT_TABLES = (*FLOW_TABLES, "item_stats")
 
 
 def is_live() -> Column:
@@ -63,6 +67,21 @@ def lookup(table: DataFrame, keys: Sequence[str], *values: Column | str) -> Data
     return table.select(*keys, *values).dropDuplicates(list(keys))
 
 
+def partitioned_by_capture(tables: Tables, names: Sequence[str] = FLOW_TABLES) -> Tables:
+    """``tables`` shuffled by capture once, which all later lookups and sums then reuse.
+
+    If one capture is too large for that, the tables are returned as they are, and every step
+    shuffles by its own, finer key.
+    """
+    if tables["machines"].sparkSession.conf.get(JOINS_NEED_ALL_KEYS) == "true":
+        # Such a session would shuffle the lookup tables a second time.
+        names = ["machines"]
+    captures = reduce(lambda a, b: a.union(b), (tables[name].select(CAPTURE) for name in names))
+    if not spreads_evenly(captures, CAPTURE):
+        return tables
+    return ChainMap({name: tables[name].repartition(*CAPTURE) for name in names}, tables)
+
+
 def latest_captures(rows: DataFrame) -> DataFrame:
     """Each game's greatest tick among ``rows``."""
     return rows.groupBy("game_id").agg(F.max("tick").alias("tick"))

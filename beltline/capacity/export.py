@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beltline.capacity.captures import CAPTURE, FLOW_TABLES, at_captures, latest_captures, lookup
+from beltline.capacity.captures import CAPTURE, latest_captures, lookup
 from beltline.capacity.snapshots import production_snapshot
 from beltline.functions.metric_records import json_record, to_json_with_nulls
 from beltline.functions.times import utc_day
@@ -58,8 +58,7 @@ class SnapshotExport:
         game_states = tables["game_states"]
         due = sample_min_gap(game_states, "game_id", "tick", self.gap)
         captures = materialize(lookup(game_states, CAPTURE, "captured_at").join(due, CAPTURE))
-        records = production_snapshot(at_captures(tables, captures, (*FLOW_TABLES, "item_stats")))
-        documents = snapshot_documents(captures, records)
+        documents = snapshot_documents(captures, production_snapshot(tables, captures))
         dated = documents.withColumn("capture_day", utc_day("captured_at"))
         upsert(dated, self.archive, CAPTURE)
 

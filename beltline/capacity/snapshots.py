@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beltline.capacity.captures import SITE, lookup
+from beltline.capacity.captures import (
+    SITE,
+    SNAPSHOT_TABLES,
+    at_captures,
+    lookup,
+    partitioned_by_capture,
+)
 from beltline.capacity.flows import machine_flows, produces
 from beltline.functions.metric_records import record_key
 from beltline.functions.numbers import or_zero, total
@@ -54,8 +60,11 @@ def attach_location(rollup: DataFrame, planets: DataFrame) -> DataFrame:
     return rollup.join(lookup(planets, SITE, *labels), SITE)
 
 
-def production_snapshot(tables: Tables) -> DataFrame:
-    """The metric records of every capture. Text is attached only after the flows are summed."""
+def production_snapshot(tables: Tables, captures: DataFrame | None = None) -> DataFrame:
+    """The metric records of ``captures``, or of all. Text is attached after flows are summed."""
+    tables = partitioned_by_capture(tables, SNAPSHOT_TABLES)
+    if captures is not None:
+        tables = at_captures(tables, captures, SNAPSHOT_TABLES)
     rollup = rollup_capacity(machine_flows(tables))
     figures = [column for column in rollup.columns if column not in SITE_ITEM]
     rows = attach_actuals(rollup, tables["item_stats"])
@@ -87,6 +96,7 @@ def unloadable_records(snapshot: DataFrame) -> DataFrame:
 
 def unreported_actuals(tables: Tables) -> DataFrame:
     """Measured activity that no machine accounts for, and that snapshots therefore omit."""
+    tables = partitioned_by_capture(tables, SNAPSHOT_TABLES)
     active = measured_rates(tables["item_stats"]).where(
         (F.col("production_actual") != 0) | (F.col("consumption_actual") != 0)
     )

@@ -7,6 +7,7 @@ from beltline.functions.metric_records import record_key
 from beltline.functions.numbers import or_zero, total, whole_quotient
 from beltline.functions.times import utc_day
 from beltline.operators.ranking import latest_per_key, top_per_key
+from beltline.operators.sequences import segment_of, with_preceding
 from beltline.records import GAME, RECENCY, RECORD_KEY, STATE_KEY, TICK, UNKNOWN_PRODUCT
 
 # The totals that reports quote, and the record column that each one sums.
@@ -114,32 +115,38 @@ def product_leaderboard(state: DataFrame, count: int = 10) -> DataFrame:
 def transfer_plan(state: DataFrame) -> DataFrame:
     """Shipments from planets with spare capacity to planets short of the same product.
 
-    Givers and takers are each laid end to end along one line, largest first. Every stretch
-    between two neighbouring ends lies within one giver and one taker, and is one shipment.
+    Givers and takers are each laid end to end along one line, largest first. Wherever a
+    planet starts, a shipment starts with the planet opposite, and lasts until either one ends.
     """
-    market = [GAME, "product"]
+    market, amount, gives = [GAME, "product"], F.col("amount"), F.col("gives")
     balance = total("production_theoretical") - total("consumption_theoretical")
-    side = Window.partitionBy(*market).orderBy(F.desc(F.abs("balance")), "planet")
-    gives = F.col("balance") > 0
-    end = F.when(gives, F.sum(F.greatest("balance", F.lit(0))).over(side)).otherwise(
-        -F.sum(F.least("balance", F.lit(0))).over(side)
-    )
-    downwards = Window.partitionBy(*market).orderBy(F.desc("end"))
-    return (
+    planets = (
         with_game(state)
         .groupBy(*market, "planet")
-        .agg(balance.alias("balance"))
-        .where(F.col("balance") != 0)
-        .withColumn("end", end)
-        .select(
-            *market,
-            F.last(F.when(gives, F.col("planet")), True).over(downwards).alias("from_planet"),
-            F.last(F.when(~gives, F.col("planet")), True).over(downwards).alias("to_planet"),
-            (F.col("end") - F.lead("end", 1, 0).over(downwards)).alias("rate"),
-        )
-        .dropna()
-        .where(F.col("rate") > 0)
+        .agg(F.abs(balance).alias("amount"), (balance > 0).alias("gives"))
+        .where(amount > 0)
+    )
+    laid_out = with_preceding(
+        planets, [*market, "gives"], [-amount, "planet"], -amount, start=(F.sum, amount)
+    ).fillna(0, ["start"])
+
+    own = F.struct((F.col("start") + amount).alias("end"), "planet")
+    starts = with_preceding(
+        laid_out,
+        market,
+        ["start", "gives"],
+        segment_of("start"),
+        giver=(F.max, F.when(gives, own)),
+        taker=(F.max, F.when(~gives, own)),
     )
+    giver = F.when(gives, own).otherwise(F.col("giver"))
+    taker = F.when(~gives, own).otherwise(F.col("taker"))
+    return starts.select(
+        *market,
+        giver["planet"].alias("from_planet"),
+        taker["planet"].alias("to_planet"),
+        (F.least(giver["end"], taker["end"]) - F.col("start")).alias("rate"),
+    ).where("from_planet IS NOT NULL AND to_planet IS NOT NULL AND rate > 0")
 
 
 def stale_rows(history: DataFrame) -> DataFrame:

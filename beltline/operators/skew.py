@@ -1,15 +1,33 @@
 """How rows are spread over keys and tasks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beltline.functions.numbers import or_zero, total
+
+# A key with no more rows than this cannot hold a task up.
+NEGLIGIBLE_ROWS = 10_000
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by ``keys`` into the session's full number of tasks.
 
     Spark merges tasks that hold few bytes, which is wrong where each key is costly however small.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_shuffle_tasks(rows), *keys)
+
+
+def spreads_evenly(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether no single key would make up more than half of a task's share of a shuffle."""
+    sizes = rows.groupBy(*keys).count()
+    largest, overall = sizes.select(or_zero(F.max("count")), total("count")).first()
+    return largest <= max(NEGLIGIBLE_ROWS, overall / _shuffle_tasks(rows) / 2)
 
 
 def heavy_keys(rows: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:

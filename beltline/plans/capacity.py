@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from beltline.capacity import bonuses, flows, miners, reports, snapshots
-from beltline.capacity.captures import SITE
+from beltline.capacity.captures import SITE, partitioned_by_capture
 from beltline.capacity.export import SnapshotExport
 from beltline.chain import run_chain
 from beltline.operators.sampling import sampling_report
@@ -79,7 +79,7 @@ def power_flows(spark: SparkSession, folder: str) -> DataFrame:
 
 def machine_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Every flow of every machine: the detail behind each figure of a snapshot."""
-    return flows.machine_flows(TableFolder(spark, folder))
+    return flows.machine_flows(partitioned_by_capture(TableFolder(spark, folder)))
 
 
 def capacity_rollup(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,10 +5,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+JOINS_NEED_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
+
 CLUSTER_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a dominant game's side of a join even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let tables that are partitioned by capture be joined on planet or vein without a shuffle.
+    JOINS_NEED_ALL_KEYS: "false",
     # Recording the Python call site of every column expression triples plan-building time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One snapshot plan alone fills the default cache, and every micro-batch would recompile it.

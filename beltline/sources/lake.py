@@ -1,5 +1,6 @@
 """Partitioned Parquet tables that SQL can query by name."""
 
+import atexit
 import json
 from dataclasses import dataclass
 from uuid import uuid4
@@ -70,6 +71,13 @@ def _check_registration(spark: SparkSession, name: str, location: str) -> None:
         raise ValueError(f"{name} already exists and is not the lake table at {location}")
 
 
+def _unregister(spark: SparkSession, name: str) -> None:
+    """Take a scratch table and its side tables out of a catalog that outlives their files."""
+    if SparkSession.getActiveSession() is spark:
+        for table in spark.sql(f"SHOW TABLES LIKE '{name}*'").collect():
+            spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": table.tableName})
+
+
 class LakeTable:
     """A catalogued table with one ``<partition_col>=<value>`` folder per value.
 
@@ -171,7 +179,9 @@ class Destination:
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Destination":
         """A new, empty destination that lasts until the application ends."""
-        return cls(spark, f"{label}_{uuid4().hex[:12]}", storage.scratch_folder(spark, label))
+        name = f"{label}_{uuid4().hex[:12]}"
+        atexit.register(_unregister, spark, name)
+        return cls(spark, name, storage.scratch_folder(spark, label))
 
     @property
     def checkpoint(self) -> str:

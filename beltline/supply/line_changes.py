@@ -1,7 +1,8 @@
 """Choosing the changes for one game. Runs inside tasks, on lines of identical assemblers."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from graphlib import TopologicalSorter
 from typing import NamedTuple
 
@@ -15,7 +16,7 @@ _RECIPE_SIDES = (("products", "product_counts", 1), ("requires", "require_counts
 
 Line = dict
 # Output minus input per item, in items per minute.
-Balance = Counter
+Balance = defaultdict[int, int]
 
 
 class Change(NamedTuple):
@@ -41,8 +42,8 @@ PLAN_SCHEMA = pa.schema(
 
 def plan_game(key: tuple[pa.Scalar, ...], lines: pa.Table, balances: pa.Table) -> pa.Table:
     """The changes for the game and tick in ``key``."""
-    balance = Counter(dict(zip(balances["item_id"].to_pylist(), balances["balance"].to_pylist())))
-    changes = choose_changes(lines.sort_by("line_id").to_pylist(), balance)
+    nets = {row["item_id"]: row["balance"] for row in balances.to_pylist()}
+    changes = Search(lines.sort_by("line_id").to_pylist(), defaultdict(int, nets)).changes()
     capture = {"game_id": key[0].as_py(), "tick": key[1].as_py()}
     return pa.Table.from_pylist([capture | change._asdict() for change in changes], PLAN_SCHEMA)
 
@@ -59,61 +60,81 @@ class Outlook(NamedTuple):
         return self.wanted.total(), -sum(net for net in self.outcome.values() if net < 0)
 
 
-def choose_changes(lines: list[Line], balance: Balance) -> list[Change]:
-    """Switch machines while each saves at least one new machine, and build what is then needed."""
-    fastest = max(lines, key=lambda line: _cycles(lines[0], line), default=None)
-    recipes = _recipes_downstream_first(lines, fastest, balance)
-    new = {item: _net_flows(recipe, fastest) for item, recipe in recipes.items()}
-    own = {line["line_id"]: _net_flows(line, line) for line in lines}
-    now, changes, given = _cover(balance, new), [], Counter()
-
-    def try_switch(donor: Line, count: int) -> tuple[Outlook, Change] | None:
-        donor_id = donor["line_id"]
-        if count > min(now.wanted.total(), donor["machines"] - given[donor_id]):
+class Search:
+    """Switches machines while each saves at least one new machine; the rest are then built."""
+
+    def __init__(self, lines: list[Line], balance: Balance):
+        by_speed = sorted(lines, key=lambda line: _cycles(lines[0], line))
+        self.fastest = by_speed[-1] if lines else None
+        self.recipes = _recipes_downstream_first(lines, self.fastest, balance)
+        self.new = {item: _net_flows(line, self.fastest) for item, line in self.recipes.items()}
+        self.now = self._cover(balance)
+        self.given = Counter()
+        self.donors = defaultdict(list)
+        for line in by_speed:
+            self.donors[line["recipe_id"]].append(line)
+
+    def changes(self) -> Iterator[Change]:
+        """The switches, most helpful first, then the additions, then what is still short."""
+        while offers := [
+            (trial[0].cost(), recipe) for recipe in self.donors if (trial := self._best(recipe, 1))
+        ]:
+            for _, recipe in sorted(offers):
+                yield from self._drain(recipe)
+        final = self._cover(self.now.balance, MAX_NEW_MACHINES)
+        for item, count in final.wanted.items():
+            named = self.recipes[item]["line_id"], self.fastest["line_id"]
+            yield Change("add", item, self.new[item][item] * count, count, *named)
+        yield from (Change("supply", item, -net) for item, net in final.outcome.items() if net < 0)
+
+    def _drain(self, recipe: int) -> Iterator[Change]:
+        """Switch machines away from ``recipe`` in steps that double for as long as they pay."""
+        step = 1
+        while trial := self._best(recipe, step):
+            self.now, change = trial
+            self.given[change.donor] += change.machines
+            self.donors[recipe] = [line for line in self.donors[recipe] if self._left(line)]
+            step = 2 * change.machines
+            yield change
+
+    def _left(self, line: Line) -> int:
+        return line["machines"] - self.given[line["line_id"]]
+
+    def _best(self, recipe: int, step: int) -> tuple[Outlook, Change] | None:
+        """A paying switch of the slowest machines on ``recipe``, or else of the fastest."""
+        lines = self.donors[recipe]
+        return (self._try(lines[0], step) or self._try(lines[-1], step)) if lines else None
+
+    def _try(self, donor: Line, step: int) -> tuple[Outlook, Change] | None:
+        count, wanted_now = min(step, self._left(donor)), self.now.wanted.total()
+        if count > wanted_now:
             return None
-        without = _cover(_plus(now.balance, own[donor_id], -count), new)
+        without = self._cover(_plus(self.now.balance, _net_flows(donor, donor), -count))
         # The item whose last new machine would be least used is the easiest to relieve.
-        item = max(without.wanted or now.wanted, key=lambda it: without.outcome[it] / new[it][it])
-        flows = _net_flows(recipes[item], donor)
-        then = _cover(_plus(without.balance, flows, count), new)
+        short = without.wanted or self.now.wanted
+        item = max(short, key=lambda item: without.outcome[item] / self.new[item][item])
+        flows = _net_flows(self.recipes[item], donor)
+        then = self._cover(_plus(without.balance, flows, count))
         harms = any(then.outcome[made] < 0 for made in donor["products"])
-        if harms or flows[item] <= 0 or then.wanted.total() + count > now.wanted.total():
+        if harms or flows[item] <= 0 or then.wanted.total() + count > wanted_now:
             return None
-        named = recipes[item]["line_id"], donor_id, donor_id, given[donor_id]
-        return then, Change("switch", item, flows[item], count, *named)
-
-    while offers := [(trial[0].cost(), line) for line in lines if (trial := try_switch(line, 1))]:
-        for _, donor in sorted(offers, key=lambda offer: offer[0]):
-            # Steps double while they pay, so a line of any size takes few of them.
-            count = 1
-            while trial := try_switch(donor, count):
-                now, change = trial
-                changes.append(change)
-                given[change.donor] += count
-                count *= 2
-
-    final = _cover(now.balance, new, MAX_NEW_MACHINES)
-    for item, count in final.wanted.items():
-        named = recipes[item]["line_id"], fastest["line_id"]
-        changes.append(Change("add", item, new[item][item] * count, count, *named))
-    return changes + [Change("supply", item, short) for item, short in (-final.outcome).items()]
-
+        model, own = self.recipes[item]["line_id"], donor["line_id"]
+        return then, Change("switch", item, flows[item], count, model, own, own, self.given[own])
 
-def _plus(balance: Balance, flows: Balance, times: int) -> Balance:
-    result = balance.copy()
-    result.update({item: rate * times for item, rate in flows.items()})
-    return result
+    def _cover(self, balance: Balance, at_most: float = math.inf) -> Outlook:
+        """Add new machines downstream first, so that their own inputs get covered too."""
+        wanted, outcome = Counter(), balance.copy()
+        for item, flows in self.new.items():
+            count = -(outcome[item] // flows[item])
+            if 0 < count <= at_most:
+                wanted[item] = count
+                for part, rate in flows.items():
+                    outcome[part] += rate * count
+        return Outlook(balance, wanted, outcome)
 
 
-def _cover(balance: Balance, new: dict[int, Balance], at_most: float = math.inf) -> Outlook:
-    """Add machines with the ``new`` flows, downstream first, so that their inputs get covered."""
-    wanted, outcome = Counter(), balance.copy()
-    for item, flows in new.items():
-        count = -(outcome[item] // flows[item])
-        if 0 < count <= at_most:
-            wanted[item] = count
-            outcome.update({part: rate * count for part, rate in flows.items()})
-    return Outlook(balance, wanted, outcome)
+def _plus(balance: Balance, flows: Balance, times: int) -> Balance:
+    return balance | {item: balance[item] + rate * times for item, rate in flows.items()}
 
 
 def _cycles(recipe: Line, build: Line) -> np.float32:
@@ -123,7 +144,7 @@ def _cycles(recipe: Line, build: Line) -> np.float32:
 
 def _net_flows(recipe: Line, build: Line) -> Balance:
     """The balance of one machine like ``build`` when it runs ``recipe``."""
-    flows = Counter()
+    flows = defaultdict(int)
     for items, counts, sign in _RECIPE_SIDES:
         rates = np.rint(_cycles(recipe, build) * np.float32(recipe[counts][: len(recipe[items])]))
         for item, rate in zip(recipe[items], rates.tolist()):

@@ -16,6 +16,7 @@ from beltline.operators.sequences import (
     with_preceding,
     with_trailing_range,
 )
+from beltline.operators.skew import spreads_evenly
 from tests.support import assert_same_rows, tuples
 
 
@@ -106,3 +107,9 @@ def test_sampling_a_game_that_is_captured_at_every_tick(spark):
     ticks = spark.range(500_000).select(F.lit("hot").alias("game"), "id")
     kept = sample_min_gap(ticks, "game", "id", gaps_per_block=50)
     assert_same_rows(kept, [("hot", tick) for tick in range(1800, 500_000, 1800)])
+
+
+def test_a_key_with_a_third_of_the_rows_does_not_spread_evenly(spark):
+    ids = spark.range(90_000)
+    assert spreads_evenly(ids.selectExpr("id % 100 AS key"), ["key"])
+    assert not spreads_evenly(ids.selectExpr("greatest(id, 30000) AS key"), ["key"])

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
-from beltline.plans import capacity, changes, history, learning, supply
+from beltline.capacity import captures
+from beltline.plans import capacity, capacity_sql, changes, history, learning, supply
+from beltline.session import temporary_setting
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
@@ -59,3 +62,20 @@ def test_decoding_parses_a_message_once_and_shuffles_nothing(plan_of):
 
 def test_latest_rows_are_picked_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 1, Partial", plan_of(history.history_latest_per_key))
+
+
+def shuffles_without_broadcasts(world, plan_of):
+    with temporary_setting(world.spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = plan_of(capacity.production_snapshot)
+        snapshot = world.run(capacity.production_snapshot)
+        assert_same_rows(snapshot, world.sql(capacity_sql.PRODUCTION_SNAPSHOT_SQL))
+    return re.findall(r"hashpartitioning\((.*)\)", plan)
+
+
+def test_a_snapshot_reuses_one_partitioning_by_capture(awkward, plan_of):
+    assert not any("vein_id" in keys for keys in shuffles_without_broadcasts(awkward, plan_of))
+
+
+def test_a_dominant_capture_is_split_by_finer_keys(awkward, plan_of, monkeypatch):
+    monkeypatch.setattr(captures, "spreads_evenly", lambda *_: False)
+    assert any("vein_id" in keys for keys in shuffles_without_broadcasts(awkward, plan_of))
