@@ -85,7 +85,7 @@ def after_image(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def screen_changes(messages: DataFrame, record_type: str = RECORD_TYPE) -> DataFrame:
-    """Decode every message and judge whether its new row image may enter a table.
+    """Decode every message and decide whether its new row image may enter a table.
 
     Returns the message's id and time, ``op``, the source columns and the record columns. A
     rejected message also has a ``reason``, perhaps a ``field_name``, and its raw ``msg_value``;
@@ -138,12 +138,11 @@ def encode_change_events(history: DataFrame, table_name: str = "metric_history")
     """Every history row as an insert event: a UTF-8 envelope in the column ``msg_value``."""
     nothing = F.lit(None).cast("string")
     schema = F.struct(F.lit("struct").alias("type"), F.lit(f"{table_name}.envelope").alias("name"))
+    source = F.struct(F.lit(table_name).alias("table"), F.col("event_time").alias("ts_ms"))
     payload = F.struct(
         nothing.alias("before"),
         json_record(FIELDS).alias("after"),
-        F.struct(F.lit(table_name).alias("table"), F.col("event_time").alias("ts_ms")).alias(
-            "source"
-        ),
+        source.alias("source"),
         F.lit(INSERT).alias("op"),
         F.unix_millis(F.current_timestamp()).alias("ts_ms"),
         nothing.alias("transaction"),

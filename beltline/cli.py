@@ -202,6 +202,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     if args.command == "list":
         for name, query in ready_made_queries().items():
-            print(f"{name}: {query.__doc__}")
+            print(f"{name}: {query.__doc__.splitlines()[0]}")
         return
     args.action(Invocation(build_session(f"beltline {args.command}", args.local_cores), args))

@@ -13,67 +13,73 @@ from beltline.sources.tables import TableFolder
 
 
 def tier_tech_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """The three bonus-tier technologies, from highest to lowest. Warns if there are too few."""
+    """Which technologies grant the three bonus tiers, best first.
+
+    Bonuses follow from this order, so a catalog with too few of them raises a warning.
+    """
     tiers = bonuses.rank_tier_techs(TableFolder(spark, folder)["techs"])
     bonuses.tier_indexes(tiers)
     return tiers
 
 
 def capture_bonuses(spark: SparkSession, folder: str) -> DataFrame:
-    """The productivity and speed bonus in force at each capture."""
+    """The bonuses that research had earned a game at each of its captures.
+
+    Assemblers and labs take either the productivity or the speed bonus.
+    """
     return bonuses.capture_bonuses(TableFolder(spark, folder))
 
 
 def miner_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The item that each miner extracts, and whether belts limit it."""
+    """What every miner digs or pumps, from which vein, and whether it is an advanced one."""
     return miners.working_miners(TableFolder(spark, folder)).select(
         *SITE, "slot", "miner_type", "vein_id", "item_id", "vein_amount", "is_advanced"
     )
 
 
 def miner_flows(spark: SparkSession, folder: str) -> DataFrame:
-    """Each miner's output of water, oil or ore."""
+    """Items per minute from each pump, oil well and ore miner, after the belt limit."""
     tables = TableFolder(spark, folder)
     return flows.miner_flows(miners.working_miners(tables), tables["game_states"])
 
 
 def assembler_flows(spark: SparkSession, folder: str) -> DataFrame:
-    """Each assembler's input and output rates."""
+    """Items per minute into and out of each assembler, one row per recipe entry."""
     tables = TableFolder(spark, folder)
     return flows.assembler_flows(tables["machines"], bonuses.capture_bonuses(tables))
 
 
 def lab_matrix_flows(spark: SparkSession, folder: str) -> DataFrame:
-    """The input and output rates of labs that make items."""
+    """Items per minute into and out of each lab that runs a recipe."""
     tables = TableFolder(spark, folder)
     return flows.lab_matrix_flows(tables["machines"], bonuses.capture_bonuses(tables))
 
 
 def lab_research_flows(spark: SparkSession, folder: str) -> DataFrame:
-    """The rates at which researching labs consume items."""
+    """Items per minute that each lab spends on the technology it is researching."""
     tables = TableFolder(spark, folder)
     research = flows.join_research(tables["machines"], tables["techs"], tables["game_states"])
     return flows.lab_research_flows(research)
 
 
 def collector_flows(spark: SparkSession, folder: str) -> DataFrame:
-    """What gas-collecting stations produce."""
+    """Items per minute of each gas that a collecting station harvests."""
     tables = TableFolder(spark, folder)
     return flows.collector_flows(tables["machines"], tables["planets"], tables["game_states"])
 
 
 def fractionator_flows(spark: SparkSession, folder: str) -> DataFrame:
-    """Each fractionator's input and output rate."""
+    """Items per minute that each fractionator converts, as one flow in and one out."""
     return flows.fractionator_flows(TableFolder(spark, folder)["machines"])
 
 
 def launcher_flows(spark: SparkSession, folder: str) -> DataFrame:
-    """The items that ejectors and silos launch per minute."""
+    """Ammunition per minute that each ejector and silo uses up."""
     return flows.launcher_flows(TableFolder(spark, folder)["machines"])
 
 
 def power_flows(spark: SparkSession, folder: str) -> DataFrame:
-    """The fuel use, product output and catalyst use of generators."""
+    """Items per minute that generators burn, form, or wear out as catalysts."""
     return flows.power_flows(TableFolder(spark, folder)["machines"])
 
 
@@ -83,22 +89,31 @@ def machine_flows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def capacity_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Capacity, demand and machine counts per capture, planet and item."""
+    """All flows added up per capture, planet and item id, before any names are attached."""
     return snapshots.rollup_capacity(machine_flows(spark, folder))
 
 
 def production_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The metric records of every capture."""
+    """The metric records of every capture: what each planet could make and use, and what it did.
+
+    These are the rows that exports, the history and the change stream carry.
+    """
     return snapshots.production_snapshot(TableFolder(spark, folder))
 
 
 def capture_sampling(spark: SparkSession, folder: str) -> DataFrame:
-    """Each game's captures, thinned to lie at least 30 game seconds apart."""
+    """The captures that are due for export, being 30 game seconds past the last one exported.
+
+    ``gap`` and ``skipped`` show how much the throttle leaves out.
+    """
     return sampling_report(TableFolder(spark, folder)["game_states"], "game_id", "tick")
 
 
 def snapshot_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the thinned captures as JSON documents, and list what was written."""
+    """Write a JSON document for each capture that is due, and list them with control totals.
+
+    Each game's newest document also becomes its current export file.
+    """
     export = SnapshotExport(Destination.scratch(spark, "exports"))
     export.archive_snapshots(TableFolder(spark, folder))
     export.publish_current()
@@ -106,17 +121,23 @@ def snapshot_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def machines_to_current_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Run captures through exports, history and change events into the current state."""
+    """The current state as the whole delivery chain produces it from raw captures.
+
+    Every stage is really written and read back, which makes this an end-to-end check as well.
+    """
     return run_chain(TableFolder(spark, folder), Destination.scratch(spark, "chain_state"))
 
 
 def pool_occupancy(spark: SparkSession, folder: str) -> DataFrame:
-    """Live machines and free slots in every machine pool."""
+    """How full each planet's machine pools are, which shows how much has been dismantled."""
     return reports.pool_occupancy(TableFolder(spark, folder)["machines"])
 
 
 def unreported_actuals(spark: SparkSession, folder: str) -> DataFrame:
-    """Measured activity that snapshots omit because no machine accounts for it."""
+    """Items that were measurably made or used on a planet where no machine explains it.
+
+    Snapshots have no record for these, so their totals fall short by this much.
+    """
     return snapshots.unreported_actuals(TableFolder(spark, folder))
 
 
@@ -126,37 +147,43 @@ def unloadable_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def belt_cap_losses(spark: SparkSession, folder: str) -> DataFrame:
-    """Mining capacity lost to the belt limit."""
+    """Where miners could deliver more than their belts carry, and by how much.
+
+    These are the places where advanced miners would pay.
+    """
     tables = TableFolder(spark, folder)
     return miners.belt_cap_losses(miners.working_miners(tables), tables["game_states"])
 
 
 def bonus_upgrade_gain(spark: SparkSession, folder: str) -> DataFrame:
-    """What the top bonus tier would do to each game's capacity and demand."""
+    """Each game's crafting rates as they are and as they would be with the best bonus tier."""
     return reports.bonus_upgrade_gain(TableFolder(spark, folder))
 
 
 def machine_churn(spark: SparkSession, folder: str) -> DataFrame:
-    """Machines built, removed and retooled between consecutive captures."""
+    """Building activity: what players put up, tore down or retooled from capture to capture."""
     return reports.machine_churn(TableFolder(spark, folder)["machines"])
 
 
 def vein_depletion(spark: SparkSession, folder: str) -> DataFrame:
-    """How fast each deposit is being mined, and how long it will last."""
+    """Each deposit's rate of decline and remaining life, to warn before a mine runs dry."""
     return reports.vein_depletion(TableFolder(spark, folder)["veins"])
 
 
 def tech_unlock_times(spark: SparkSession, folder: str) -> DataFrame:
-    """How many games reach each technology, and when they typically do."""
+    """The pace of research across games: who has each technology, and since which tick."""
     tables = TableFolder(spark, folder)
     return reports.tech_unlock_times(tables["game_states"], tables["techs"])
 
 
 def capture_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Captures whose live machines refer to state that is missing."""
+    """Machines per capture whose game state, planet, vein, building or technology is absent.
+
+    Figures from such captures are too low and should be read with care.
+    """
     return reports.capture_integrity_audit(TableFolder(spark, folder))
 
 
 def approx_heavy_games(spark: SparkSession, folder: str) -> DataFrame:
-    """The games that hold at least one percent of all machine rows."""
+    """The games with one percent or more of all machine rows, as a guide to partition sizes."""
     return heavy_keys(TableFolder(spark, folder)["machines"], "game_id")

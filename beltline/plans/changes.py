@@ -17,74 +17,83 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_envelopes(spark: SparkSession, folder: str) -> DataFrame:
-    """Each message's status, operation, row keys, log position and times."""
+    """The envelope of every message as typed columns, for tracing a change through the log."""
     return envelopes.envelope_summaries(_messages(spark, folder))
 
 
 def after_images(spark: SparkSession, folder: str) -> DataFrame:
-    """The new row image of every message, flattened and unfiltered."""
+    """The row that each message would write, unchecked; all nulls where it carries none."""
     return envelopes.after_image(_messages(spark, folder), keep=MESSAGE_ID)
 
 
 def cdc_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the messages that cannot enter a table, and list them with reason and bytes."""
+    """Put every unusable message into a reject table, and list it with its fault.
+
+    The raw bytes are kept, so that a message can be repaired and sent again.
+    """
     quarantine = Quarantine.of_messages(Destination.scratch(spark, "rejects"))
     quarantine.admit(envelopes.screen_changes(_messages(spark, folder)))
     return quarantine.read().drop("msg_time")
 
 
 def envelope_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
-    """Every field path seen in the messages, with its inferred type."""
+    """The schema that the messages really have, as one row per field path."""
     return schemas.infer_field_types(_messages(spark, folder))
 
 
 def cdc_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Upstream fields and value types that the declared schema would silently lose."""
+    """Where records differ from the declared schema: extra, absent and mistyped fields.
+
+    Readers drop or null these without complaint, so this is how an upstream change is noticed.
+    """
     return schemas.schema_drift(_messages(spark, folder))
 
 
 def cdc_late_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages that arrive after a newer record of the same key."""
+    """Messages overtaken by a newer record of their key, which a naive upsert would let win."""
     return audits.late_records(_messages(spark, folder))
 
 
 def approx_ingest_lag(spark: SparkSession, folder: str) -> DataFrame:
-    """Hour by hour, how long database changes take to reach the topic."""
+    """The delay from database to topic in each hour: median, 95th percentile and worst."""
     return audits.ingest_lag(_messages(spark, folder))
 
 
 def history_stream_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows lost or doubled where the history dump and the change stream overlap."""
+    """Rows on which the dump and the stream disagree, within the period that both cover."""
     tables = TableFolder(spark, folder)
     return audits.reconcile(tables["metric_history"], tables["change_events"])
 
 
 def history_publish_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish every history row as an insert event, and decode what was written."""
+    """Send the whole history to a topic as inserts, and show what a consumer would decode."""
     topic = FolderTopic(scratch_folder(spark, "topic"))
     topic.publish(envelopes.encode_change_events(TableFolder(spark, folder)["metric_history"]))
     return envelopes.published_records(topic.read(spark))
 
 
 def batch_upsert_incoming_wins(spark: SparkSession, folder: str) -> DataFrame:
-    """The state after daily batches in which an incoming row always replaces the stored one."""
+    """The table that daily loads leave when the later load always wins, even with older data."""
     job = DailyUpsert(Destination.scratch(spark, "daily_state"))
     job.apply(_messages(spark, folder))
     return job.read()
 
 
 def latest_export_fetch(spark: SparkSession, folder: str) -> DataFrame:
-    """The metric records in the current version of every export object."""
+    """What a client would get now for each export object: its newest upload, as rows."""
     return uploads.current_export_records(TableFolder(spark, folder)["snapshot_exports"])
 
 
 def export_upload_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Per upload: whether it parses, what it holds, and whether it is a repeat."""
+    """The health of each upload: readable or not, its valid records, and needless resends."""
     return uploads.audit_uploads(TableFolder(spark, folder)["snapshot_exports"])
 
 
 def export_load_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The history after the valid records of all uploads have been appended to it."""
+    """The history once every upload's valid records have been added to the dump.
+
+    Uploads and records that break the column rules go to a reject table instead.
+    """
     tables = TableFolder(spark, folder)
     history = HistoryLoad(Destination.scratch(spark, "history"))
     history.start_from(tables["metric_history"])

@@ -20,42 +20,45 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest figures for each product on each planet."""
+    """The current state without any stream: the row loaded last for each record key."""
     return state.current_rows(_history(spark, folder))
 
 
 def record_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
-    """Record keys that different items or planets share."""
+    """Record keys that are not unique to one thing, so that upserts overwrite real figures."""
     return state.record_key_collisions(_history(spark, folder))
 
 
 def supply_deficits(spark: SparkSession, folder: str) -> DataFrame:
-    """Each game's five worst bottlenecks."""
+    """The five products of which each game is shortest, over all its planets."""
     return state.supply_deficits(history_latest_per_key(spark, folder))
 
 
 def utilization_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Measured output against capacity per planet, star, game and overall."""
+    """The share of capacity in use, with subtotals from single planets up to all games."""
     return state.utilization_rollup(history_latest_per_key(spark, folder))
 
 
 def product_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten games that currently make the most of each product."""
+    """For each product, the top ten games by present output and their part of the whole."""
     return state.product_leaderboard(history_latest_per_key(spark, folder))
 
 
 def transfer_plan(spark: SparkSession, folder: str) -> DataFrame:
-    """Shipments from planets with spare capacity to planets short of the same product."""
+    """Which planet should ship how much to which, so that surplus covers shortage."""
     return state.transfer_plan(history_latest_per_key(spark, folder))
 
 
 def stale_state_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of the current state that the game's latest snapshot no longer reports."""
+    """State rows for lines that a game has stopped reporting.
+
+    Upserts never delete, so dismantled lines would otherwise count forever.
+    """
     return state.stale_rows(_history(spark, folder))
 
 
 def daily_state_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Each game's state totals as they stood at the end of every day."""
+    """A day-by-day series of each game's state totals, rebuilt from the history."""
     return state.daily_state_totals(_history(spark, folder))
 
 
@@ -74,13 +77,19 @@ def history_partitioned_table(
 def history_compaction(
     spark: SparkSession, folder: str, thin_before: datetime = THIN_BEFORE
 ) -> DataFrame:
-    """Store a copy of the history without repeats and with older rows thinned to one an hour."""
+    """Write a smaller history: no exact repeats, and old rows thinned to one per key and hour.
+
+    The source is left as it is, and ``stands_for`` preserves its row counts.
+    """
     compacted = retention.compact(_history(spark, folder), thin_before)
     return write_partitioned(compacted, Destination.scratch(spark, "compacted"), GAME).read()
 
 
 def capacity_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """Store one validity period per change in a key's installed capacity."""
+    """Write the history of installed capacity as versions with validity periods.
+
+    Most snapshots repeat the one before, so this is far smaller and answers as-of questions.
+    """
     versions = retention.capacity_versions(_history(spark, folder))
     sharded = versions.withColumn("shard", shard_of(GAME))
     table = write_partitioned(sharded, Destination.scratch(spark, "capacity_versions"), "shard")
@@ -88,45 +97,45 @@ def capacity_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """What appeared, vanished or changed capacity between consecutive snapshots."""
+    """How each snapshot differs from the game's one before: lines new, gone and resized."""
     return series.snapshot_changes(_history(spark, folder))
 
 
 def stall_spells(spark: SparkSession, folder: str) -> DataFrame:
-    """Stretches in which installed capacity produced nothing."""
+    """Outages: three or more readings in a row in which a line with capacity made nothing."""
     return series.stall_spells(_history(spark, folder))
 
 
 def cumulative_output(spark: SparkSession, folder: str) -> DataFrame:
-    """How many items each planet made and used over time."""
+    """Rates integrated over game time into items made, used and possible for each line."""
     return series.cumulative_output(_history(spark, folder))
 
 
 def moving_production(spark: SparkSession, folder: str) -> DataFrame:
-    """Measured output smoothed over the last five minutes of game time."""
+    """Each reading with a five-minute moving mean and peak, which charts better than raw rates."""
     return series.moving_production(_history(spark, folder))
 
 
 def capacity_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """The growth of capacity and demand per product and planet."""
+    """Hourly growth of each line's capacity and demand; a steeper demand foretells shortage."""
     return series.capacity_trend(_history(spark, folder))
 
 
 def production_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """Readings whose output lies far from what is usual for their product and planet."""
+    """Spikes and dips in output, judged by each line's own median and spread."""
     return series.production_anomalies(_history(spark, folder))
 
 
 def clock_rewinds(spark: SparkSession, folder: str) -> DataFrame:
-    """The places where a game's clock went backwards."""
+    """Snapshots with a lower tick than the one loaded before, as after reloading a save."""
     return series.clock_rewinds(_history(spark, folder))
 
 
 def approx_active_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated daily and trailing weekly numbers of active games and record keys."""
+    """Sketched counts of the games and record keys seen each day and in the week up to it."""
     return sketches.active_counts(_history(spark, folder))
 
 
 def approx_utilization_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The estimated spread of capacity use for each product."""
+    """Low, typical and high capacity use of each product, from a quantile sketch."""
     return sketches.utilization_quantiles(_history(spark, folder))

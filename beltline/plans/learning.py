@@ -16,24 +16,24 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def colocated_products(spark: SparkSession, folder: str) -> DataFrame:
-    """The products that players tend to make on the same planet."""
+    """Pairs of products made on the same planets, and how much more often than by chance."""
     return profiles.colocated_products(profiles.planet_profiles(_history(spark, folder)))
 
 
 def similar_planets(spark: SparkSession, folder: str) -> DataFrame:
-    """For each planet, a planet in another game with a very similar product mix."""
+    """A look-alike from another game for each planet, to compare its figures with."""
     return similarity.similar_planets(profiles.planet_profiles(_history(spark, folder)))
 
 
 def planet_archetypes(spark: SparkSession, folder: str) -> DataFrame:
-    """Planets clustered into six factory types by what they make."""
+    """Six kinds of factory found by k-means, and how typical each planet is of its kind."""
     return archetypes.planet_archetypes(profiles.planet_profiles(_history(spark, folder)))
 
 
 def next_product_suggestions(
     spark: SparkSession, folder: str, train_before: datetime = TRAIN_BEFORE
 ) -> DataFrame:
-    """Three products that each planet is likely to start making next."""
+    """Three new products for each planet, going by what planets like it also make."""
     past = _history(spark, folder).where(F.col("event_time") < F.lit(train_before))
     return suggestions.suggest_products(profiles.planet_profiles(past))
 
@@ -41,12 +41,12 @@ def next_product_suggestions(
 def utilization_forecast(
     spark: SparkSession, folder: str, train_before: datetime = TRAIN_BEFORE
 ) -> DataFrame:
-    """Each line's next capacity use, predicted from its earlier readings."""
+    """A one-step forecast of capacity use for each reading after the training period."""
     return forecasts.utilization_forecast(_history(spark, folder), train_before)
 
 
 def stall_risk(
     spark: SparkSession, folder: str, train_before: datetime = TRAIN_BEFORE
 ) -> DataFrame:
-    """The chance that each running line stalls at its next reading."""
+    """How likely each running line was to stop, for each reading after the training period."""
     return forecasts.stall_risk(_history(spark, folder), train_before)

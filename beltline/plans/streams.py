@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beltline.sources.lake import Destination
 from beltline.sources.tables import TableFolder
-from beltline.sources.topics import FolderTopic, read_change_stream
+from beltline.sources.topics import FolderTopic
 from beltline.streaming.alerts import BaselineDrops, ShortageAlerts, usual_output
 from beltline.streaming.archives import DeduplicatedHistory, RawArchive, offset_ledger
 from beltline.streaming.captures import CaptureThrottle, FamilyCapacity
-from beltline.streaming.current_state import CurrentState, MirroredState
+from beltline.streaming.current_state import CurrentState, MirroredState, ingest_current_state
 from beltline.streaming.dashboards import GameTotals, PlaySessions, ProductionWindows
 from beltline.streaming.exports import ExportLatency, ExportState, sightings
 
@@ -18,15 +18,18 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cdc_current_state(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest figures per product, planet and game, kept from the change stream."""
+    """Ingest the topic from its start, and read the current-state table through the catalog.
+
+    The newest record of a key wins, whatever the order in which messages arrive.
+    """
     topic = FolderTopic(TableFolder(spark, folder).path("change_events"))
     destination = Destination.scratch(spark, "current_state")
-    stream = read_change_stream(spark, topic, destination.checkpoint, "earliest")
-    return CurrentState(destination).catch_up(stream)
+    ingest_current_state(topic, destination, starting_offsets="earliest").awaitTermination()
+    return CurrentState(destination).read()
 
 
 def state_bootstrap_catch_up(spark: SparkSession, folder: str) -> DataFrame:
-    """The current state, rebuilt from the history dump and then caught up from the stream."""
+    """Recover a lost state table: load the dump in bulk, then catch up from the stream."""
     job = CurrentState(Destination.scratch(spark, "rebuilt_state"))
     job.bootstrap(TableFolder(spark, folder)["metric_history"])
     job.start(_messages(spark, folder)).awaitTermination()
@@ -34,75 +37,78 @@ def state_bootstrap_catch_up(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cdc_merge_with_deletes(spark: SparkSession, folder: str) -> DataFrame:
-    """The keyed table after inserts, updates and deletes in the database's own order."""
+    """A true mirror of the source rows, in which updates and deletes take effect too."""
     job = MirroredState(Destination.scratch(spark, "mirrored_state"))
     return job.catch_up(_messages(spark, folder))
 
 
 def stream_raw_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive the topic byte for byte, and list what each partition holds and lacks."""
+    """Save the raw topic before it expires, and account for each partition's offsets."""
     job = RawArchive(Destination.scratch(spark, "raw_archive"))
     return offset_ledger(job.catch_up(_messages(spark, folder)))
 
 
 def stream_dedup_history(spark: SparkSession, folder: str) -> DataFrame:
-    """A lake copy of the history that holds each insert once."""
+    """The history rebuilt from insert events, with redelivered ones left out."""
     job = DeduplicatedHistory(Destination.scratch(spark, "streamed_history"))
     return job.catch_up(_messages(spark, folder))
 
 
 def stream_production_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """Five-minute production figures per game and product."""
+    """Mean output and peak capacity in five-minute windows, corrected by late messages."""
     job = ProductionWindows(Destination.scratch(spark, "production_windows"))
     return job.catch_up(_messages(spark, folder))
 
 
 def stream_play_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Each game's records grouped into play sessions."""
+    """When each game was being played, a session ending after ten minutes of silence."""
     job = PlaySessions(Destination.scratch(spark, "play_sessions"))
     return job.catch_up(_messages(spark, folder))
 
 
 def stream_game_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-game totals of the current state."""
+    """One row of running totals per game, in which a new record displaces the old one."""
     job = GameTotals(Destination.scratch(spark, "game_totals"))
     return job.catch_up(_messages(spark, folder))
 
 
 def stream_shortage_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Alerts raised below a quarter of capacity and cleared from half of it."""
+    """Alerts that go up below 25 percent of capacity and come down from 50 percent.
+
+    The two thresholds keep a line that hovers around one of them from flapping.
+    """
     job = ShortageAlerts(Destination.scratch(spark, "shortage_alerts"))
     return job.catch_up(_messages(spark, folder))
 
 
 def stream_baseline_drops(spark: SparkSession, folder: str) -> DataFrame:
-    """Live records whose output is below half of what the history shows as usual."""
+    """Incoming records with less than half the output that is normal for their line."""
     baselines = usual_output(TableFolder(spark, folder)["metric_history"])
     job = BaselineDrops(Destination.scratch(spark, "baseline_drops"), baselines)
     return job.catch_up(_messages(spark, folder))
 
 
 def stream_export_state(spark: SparkSession, folder: str) -> DataFrame:
-    """The current state straight from uploads, each replacing its game's rows whole."""
+    """Each game's newest usable upload as its state, so that no dismantled line lingers."""
     job = ExportState(Destination.scratch(spark, "export_state"))
     return job.catch_up(TableFolder(spark, folder).stream("snapshot_exports"))
 
 
 def stream_export_latency(spark: SparkSession, folder: str) -> DataFrame:
-    """How long each uploaded snapshot took to reach the topic, if it did."""
+    """The time from upload to first change message for each snapshot; null if it got lost."""
     uploads = TableFolder(spark, folder).stream("snapshot_exports")
     job = ExportLatency(Destination.scratch(spark, "export_latency"))
     return job.catch_up(sightings(uploads, _messages(spark, folder)))
 
 
 def stream_capture_throttle(spark: SparkSession, folder: str) -> DataFrame:
-    """Live captures throttled to one per 30 game seconds and game."""
+    """The export throttle applied live, in order of arrival instead of order of ticks."""
     job = CaptureThrottle(Destination.scratch(spark, "kept_captures"))
     return job.catch_up(TableFolder(spark, folder).stream("game_states"))
 
 
 def stream_capacity_by_family(spark: SparkSession, folder: str) -> DataFrame:
-    """Capacity and demand per capture and machine family, from streamed machine rows."""
+    """Totals per capture and machine family that grow as the machine rows come in."""
     tables = TableFolder(spark, folder)
     job = FamilyCapacity(Destination.scratch(spark, "family_capacity"), tables)
     return job.catch_up(tables.stream("machines"))

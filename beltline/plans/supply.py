@@ -7,44 +7,44 @@ from beltline.supply import deposits, rebalancing, recipes, research
 
 
 def research_backlog(spark: SparkSession, folder: str) -> DataFrame:
-    """What each game must still research to reach each locked technology."""
+    """The research that still stands between each game and each technology it lacks."""
     tables = TableFolder(spark, folder)
     return research.research_backlog(tables["game_states"], tables["techs"])
 
 
 def supply_chain_depth(spark: SparkSession, folder: str) -> DataFrame:
-    """How many crafting steps each item is from the game's own mines."""
+    """Each item's distance from raw resources in recipe steps; null if there is no way to it."""
     return recipes.supply_chain_depth(TableFolder(spark, folder))
 
 
 def shortage_impact(spark: SparkSession, folder: str) -> DataFrame:
-    """The products downstream of every item in short supply."""
+    """What each shortage endangers: all items made from the short one, however indirectly."""
     return recipes.shortage_impact(TableFolder(spark, folder))
 
 
 def recipe_loops(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of items that feed back into each other, where lines can deadlock."""
+    """Items that are needed, directly or not, to make themselves. Such lines can lock up."""
     return recipes.recipe_loops(TableFolder(spark, folder)["machines"])
 
 
 def raw_material_cost(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw inputs in one unit of every assembled item."""
+    """The bill of materials of each assembled item, expanded down to raw inputs."""
     return recipes.raw_material_cost(TableFolder(spark, folder)["machines"])
 
 
 def item_criticality(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of a game's production ultimately depends on each item."""
+    """A PageRank of each game's items that is highest for those much else is made from."""
     return recipes.item_criticality(TableFolder(spark, folder)["machines"])
 
 
 def mining_fields(spark: SparkSession, folder: str) -> DataFrame:
-    """Miners that compete for the same deposits, with the ore they have left."""
+    """Miners grouped by the veins they share, since such a group runs dry together."""
     tables = TableFolder(spark, folder)
     return deposits.mining_fields(tables["machines"], tables["veins"])
 
 
 def sustainable_production(spark: SparkSession, folder: str) -> DataFrame:
-    """The capacity that a factory keeps up once shortages pass down the chain."""
+    """Realistic output beside nominal capacity, with machines slowed by their scarcest input."""
     return recipes.sustainable_production(TableFolder(spark, folder))
 
 

@@ -48,6 +48,7 @@ def sync_catalog(
     if spark.catalog.tableExists(name):
         _check_registration(spark, name, location)
     else:
+        storage.make_folder(spark, path)
         database = name.rpartition(".")[0]
         if database:
             spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
@@ -59,7 +60,7 @@ def sync_catalog(
             """,
             {"name": name, "location": location},
         )
-    if storage.exists(spark, path):
+    if not storage.is_empty_folder(spark, path):
         spark.catalog.recoverPartitions(name)
 
 
@@ -81,8 +82,9 @@ def _unregister(spark: SparkSession, name: str) -> None:
 class LakeTable:
     """A catalogued table with one ``<partition_col>=<value>`` folder per value.
 
-    Spark stages new files and swaps them in only when the whole job has succeeded, so a write
-    survives lost executors and may read the partitions it replaces. One job writes at a time.
+    One job writes at a time. Spark swaps partitions in only when all tasks have succeeded, but
+    one by one, and a job that dies meanwhile can lose one. Their new content is therefore first
+    copied to ``<path>_pending``, from where the next writer completes the swap.
     """
 
     def __init__(self, spark: SparkSession, name: str, path: str, ddl: str, partition_col: str):
@@ -90,6 +92,7 @@ class LakeTable:
         self.name = name
         self.path = path
         self.partition_col = partition_col
+        self._pending = f"{path}_pending"
         schema = StructType.fromDDL(ddl)
         self.columns = schema.fieldNames()
         self._partitioned_by_text = schema[partition_col].dataType == StringType()
@@ -103,14 +106,14 @@ class LakeTable:
 
     def stream_appended(self) -> DataFrame:
         """The rows as a stream. Only for a table whose partitions are never replaced."""
-        storage.make_folder(self.spark, self.path)
         schema = self.spark.table(self.name).schema
         return self._restore(self.spark.readStream.schema(schema).parquet(self.path))
 
     def rows_beside(self, batch: DataFrame) -> DataFrame:
-        """The stored rows of the partitions into which ``batch`` falls."""
+        """The stored rows of the partitions into which ``batch`` falls. For the writing job."""
+        self._complete_swaps()
         stored = self.spark.table(self.name)
-        if not storage.exists(self.spark, self.path):
+        if storage.is_empty_folder(self.spark, self.path):
             return self._restore(stored.limit(0))
         folder = F.col(self.partition_col)
         touched = batch.select(self.folder_value().alias("touched")).distinct()
@@ -122,11 +125,17 @@ class LakeTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` without touching any stored file."""
+        self._complete_swaps()
         self._write(rows, overwrite=False)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of their partitions and leave the others alone."""
-        self._write(rows, overwrite=True)
+        self._complete_swaps()
+        if storage.is_empty_folder(self.spark, self.path):
+            self._write(rows, overwrite=True)
+            return
+        with storage.safety_copy(rows.select(self.columns), self._pending) as copy:
+            self._write(copy, overwrite=True)
 
     def replace_values(self, rows: DataFrame) -> None:
         """Make ``rows`` all that is stored for their values of the partition column.
@@ -143,6 +152,10 @@ class LakeTable:
         value = F.col(self.partition_col)
         return folder_safe(value) if self._partitioned_by_text else value
 
+    def _complete_swaps(self) -> None:
+        for copy in storage.abandoned_copies(self.spark, self._pending):
+            self._write(copy, overwrite=True)
+
     def _restore(self, stored: DataFrame) -> DataFrame:
         if self._partitioned_by_text:
             exact = F.coalesce(self.partition_col, EXACT_VALUE)

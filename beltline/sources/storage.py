@@ -1,6 +1,8 @@
 """Paths on the cluster's shared storage, and intermediate results kept there."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -20,6 +22,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_empty_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the folder ``path`` has no entries."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return not file_system.listStatusIterator(hadoop_path).hasNext()
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly inside ``path``, which need not exist."""
+    file_system, hadoop_path = _resolve(spark, path)
+    entries = file_system.listStatus(hadoop_path) if file_system.exists(hadoop_path) else []
+    return [entry.getPath().toString() for entry in entries if entry.isDirectory()]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder ``path`` unless it is there already."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -67,3 +82,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark, 'step')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def safety_copy(rows: DataFrame, folder: str) -> Iterator[DataFrame]:
+    """Hold a copy of ``rows`` in a new subfolder of ``folder`` while a ``with`` block uses them.
+
+    The copy is removed only if the block succeeds. Otherwise ``abandoned_copies`` finds it.
+    """
+    spark, path = rows.sparkSession, f"{folder}/{uuid4().hex}"
+    rows.write.parquet(f"{path}/rows")
+    make_folder(spark, f"{path}/complete")
+    yield spark.read.schema(rows.schema).parquet(f"{path}/rows")
+    # The mark goes first, so that a half-removed copy is never taken for a whole one.
+    for own in (f"{path}/complete", path):
+        file_system, hadoop_path = _resolve(spark, own)
+        file_system.delete(hadoop_path, True)
+
+
+def abandoned_copies(spark: SparkSession, folder: str) -> Iterator[DataFrame]:
+    """The safety copies that failed runs left in ``folder``, each until it has been dealt with.
+
+    A copy is marked as settled, and left in place, when the caller moves on from it.
+    """
+    for path in subfolders(spark, folder):
+        if exists(spark, f"{path}/complete") and not exists(spark, f"{path}/settled"):
+            yield spark.read.parquet(f"{path}/rows")
+            make_folder(spark, f"{path}/settled")

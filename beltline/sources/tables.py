@@ -65,14 +65,20 @@ def stream_parquet(
 
 
 class TableFolder(Tables):
-    """The input tables, each stored as ``<folder>/<name>.parquet`` and opened on demand."""
+    """The input tables, each stored as ``<folder>/<name>.parquet``.
+
+    A table's files are listed once, on first use, so all parts of a query see the same ones.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        if name not in self._opened:
+            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
         return iter(SCHEMAS)

@@ -53,11 +53,9 @@ class CaptureThrottle(MergingJob):
 
         No other capture can be kept, and among these the order of arrival is the order of ticks.
         """
-        due = batch.join(self.marks.rows_beside(batch), ["game_id", "shard"], "left").where(
-            F.col("tick") >= or_zero("mark") + self.gap
-        )
+        marked = batch.distinct().join(self.marks.rows_beside(batch), ["game_id", "shard"], "left")
         arrivals = with_preceding(
-            due.distinct(),
+            marked.where(F.col("tick") >= or_zero("mark") + self.gap),
             ["game_id"],
             ["captured_at", "tick"],
             period_number("captured_at", HOUR),

@@ -109,6 +109,31 @@ def test_a_write_whose_tasks_fail_leaves_the_table_as_it_was(destination, rows):
     assert tuples(table.read()) == [("a", "x", 1)]
 
 
+def test_a_swap_that_died_halfway_is_completed_by_the_next_writer(destination, rows, monkeypatch):
+    def die_after_emptying_the_partition(*_, **__):
+        for name in data_files(table.path):
+            (Path(table.path) / name).unlink()
+        raise InterruptedError
+
+    table = destination.table(DDL, "game")
+    table.append(rows(("a", "old", 1)))
+    monkeypatch.setattr(table, "_write", die_after_emptying_the_partition)
+    with pytest.raises(InterruptedError):
+        upsert(rows(("a", "new", 2)), table, KEY)
+
+    reopened = destination.table(DDL, "game")
+    for version in (3, 4):
+        upsert(rows(("a", str(version), version)), reopened, KEY)
+    assert tuples(reopened.read().select("version")) == [(1,), (2,), (3,), (4,)]
+
+
+def test_a_finished_swap_leaves_no_copy_behind(destination, rows):
+    table = destination.table(DDL, "game")
+    for version in (1, 2):
+        upsert(rows(("a", "x", version)), table, KEY)
+    assert len(data_files(destination.folder)) == 1
+
+
 def test_replacing_a_value_spares_others_in_the_null_folder(destination, rows):
     table = destination.table(DDL, "game")
     table.append(rows(("", "old", 1), (None, "kept", 1), ("a", "old", 1)))
