@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beltline.operators.skew import spreads_evenly
+from beltline.operators.skew import even_task_count
 from beltline.session import JOINS_NEED_ALL_KEYS
 from beltline.sources.storage import materialize
 from beltline.sources.tables import Tables
@@ -77,9 +77,10 @@ def partitioned_by_capture(tables: Tables, names: Sequence[str] = FLOW_TABLES) -
         # Such a session would shuffle the lookup tables a second time.
         names = ["machines"]
     captures = reduce(lambda a, b: a.union(b), (tables[name].select(CAPTURE) for name in names))
-    if not spreads_evenly(captures, CAPTURE):
+    tasks = even_task_count(captures, CAPTURE)
+    if tasks is None:
         return tables
-    return ChainMap({name: tables[name].repartition(*CAPTURE) for name in names}, tables)
+    return ChainMap({name: tables[name].repartition(tasks, *CAPTURE) for name in names}, tables)
 
 
 def latest_captures(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from beltline.chain import run_chain
 from beltline.history.loading import HistoryLoad
 from beltline.plans import capacity, changes, history, learning, streams, supply
 from beltline.session import build_session
-from beltline.sources.lake import Destination
+from beltline.sources.lake import DEFAULT_SHARDS, Destination
 from beltline.sources.tables import TableFolder
 from beltline.sources.topics import FolderTopic, KafkaTopic, Topic, read_change_stream
 from beltline.streaming.alerts import BaselineDrops, ShortageAlerts, usual_output
@@ -60,6 +60,11 @@ class Invocation:
         """Where the job writes."""
         return Destination(self.spark, self.args.table, self.args.location)
 
+    @property
+    def shards(self) -> int:
+        """The number of partitions of per-game state."""
+        return self.args.shards
+
     @property
     def topic(self) -> Topic:
         """The change topic."""
@@ -86,9 +91,9 @@ STREAM_JOBS: dict[str, Callable[[Invocation], tuple[StreamJob, DataFrame]]] = {
     "raw-archive": lambda run: (RawArchive(run.destination), run.messages()),
     "deduplicated-history": lambda run: (DeduplicatedHistory(run.destination), run.messages()),
     "production-windows": lambda run: (ProductionWindows(run.destination), run.messages()),
-    "play-sessions": lambda run: (PlaySessions(run.destination), run.messages()),
-    "game-totals": lambda run: (GameTotals(run.destination), run.messages()),
-    "shortage-alerts": lambda run: (ShortageAlerts(run.destination), run.messages()),
+    "play-sessions": lambda run: (PlaySessions(run.destination, run.shards), run.messages()),
+    "game-totals": lambda run: (GameTotals(run.destination, run.shards), run.messages()),
+    "shortage-alerts": lambda run: (ShortageAlerts(run.destination, run.shards), run.messages()),
     "baseline-drops": lambda run: (
         BaselineDrops(run.destination, usual_output(run.tables["metric_history"])),
         run.messages(),
@@ -98,7 +103,10 @@ STREAM_JOBS: dict[str, Callable[[Invocation], tuple[StreamJob, DataFrame]]] = {
         ExportLatency(run.destination),
         sightings(run.stream("snapshot_exports"), run.messages()),
     ),
-    "capture-throttle": lambda run: (CaptureThrottle(run.destination), run.stream("game_states")),
+    "capture-throttle": lambda run: (
+        CaptureThrottle(run.destination, run.shards),
+        run.stream("game_states"),
+    ),
     "family-capacity": lambda run: (
         FamilyCapacity(run.destination, run.tables),
         run.stream("machines"),
@@ -193,7 +201,9 @@ def build_parser() -> argparse.ArgumentParser:
     ingest = add(_ingest, output, topic)
     ingest.add_argument("--on-conflict", choices=("newest", "incoming"), default="newest")
     ingest.add_argument("--sample", help="infer the envelope schema from the messages in this file")
-    add(_stream, output, topic).add_argument("job", choices=STREAM_JOBS)
+    stream = add(_stream, output, topic)
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("--shards", type=int, default=DEFAULT_SHARDS, help="partitions of state")
     return parser
 
 

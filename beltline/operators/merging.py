@@ -58,6 +58,6 @@ def fold_once(
     stored, folder = table.rows_beside(batch), table.folder_value().alias("_folder")
     rows = batch.unionByName(stored.drop("batch_id"))
     done = stored.where(F.col("batch_id") >= batch_id).select(folder)
-    if not done.isEmpty():
+    if done.count():
         rows = join_null_safe(rows.select("*", folder), done.distinct(), ["_folder"], "anti")
     table.replace_partitions(combine(rows.drop("_folder")).withColumn("batch_id", F.lit(batch_id)))

@@ -9,10 +9,8 @@ from beltline.functions.numbers import or_zero, total
 
 # A key with no more rows than this cannot hold a task up.
 NEGLIGIBLE_ROWS = 10_000
-
-
-def _shuffle_tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+# Narrow rows that a task can join and aggregate in a few hundred megabytes.
+ROWS_PER_TASK = 2_000_000
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
@@ -20,14 +18,19 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
 
     Spark merges tasks that hold few bytes, which is wrong where each key is costly however small.
     """
-    return rows.repartition(_shuffle_tasks(rows), *keys)
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def spreads_evenly(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether no single key would make up more than half of a task's share of a shuffle."""
+def even_task_count(rows: DataFrame, keys: Sequence[str]) -> int | None:
+    """A number of tasks over which ``rows`` spread evenly by ``keys``.
+
+    None if a single key would make up more than half of a task's share.
+    """
     sizes = rows.groupBy(*keys).count()
     largest, overall = sizes.select(or_zero(F.max("count")), total("count")).first()
-    return largest <= max(NEGLIGIBLE_ROWS, overall / _shuffle_tasks(rows) / 2)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * (1 + overall // (cores * ROWS_PER_TASK))
+    return tasks if largest <= max(NEGLIGIBLE_ROWS, overall / tasks / 2) else None
 
 
 def heavy_keys(rows: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:

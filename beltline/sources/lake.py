@@ -46,7 +46,7 @@ def sync_catalog(
     """
     location = storage.qualified(spark, path)
     if spark.catalog.tableExists(name):
-        _check_registration(spark, name, location)
+        _check_registration(spark, name, location, schema)
     else:
         storage.make_folder(spark, path)
         database = name.rpartition(".")[0]
@@ -64,17 +64,20 @@ def sync_catalog(
         spark.catalog.recoverPartitions(name)
 
 
-def _check_registration(spark: SparkSession, name: str, location: str) -> None:
+def _check_registration(spark: SparkSession, name: str, location: str, schema: StructType) -> None:
     described = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name})
     table = json.loads(described.first()[0])
     options = {key.lower(): value for key, value in table.get("storage_properties", {}).items()}
     if options.get("partitionoverwritemode") != "dynamic" or table.get("location") != location:
         raise ValueError(f"{name} already exists and is not the lake table at {location}")
+    if {column["name"] for column in table["columns"]} != set(schema.names):
+        raise ValueError(f"{name} already exists with other columns than {schema.names}")
 
 
 def _unregister(spark: SparkSession, name: str) -> None:
     """Take a scratch table and its side tables out of a catalog that outlives their files."""
-    if SparkSession.getActiveSession() is spark:
+    active = SparkSession.getActiveSession()
+    if active is not None and active.sparkContext is spark.sparkContext:
         for table in spark.sql(f"SHOW TABLES LIKE '{name}*'").collect():
             spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": table.tableName})
 
@@ -205,6 +208,15 @@ class Destination:
         """The destination of a side table, or of one stage of a longer job."""
         return Destination(self.spark, f"{self.name}_{part}", f"{self.folder}/{part}")
 
+    def pin(self, **settings: int) -> None:
+        """Record settings that shape the stored rows, and refuse other values on later runs."""
+        for setting, value in settings.items():
+            folder = f"{self.folder}/settings/{setting}"
+            for earlier in storage.subfolders(self.spark, folder):
+                if (pinned := earlier.rpartition("/")[2]) != str(value):
+                    raise ValueError(f"{self.name} was made with {setting}={pinned}, not {value}")
+            storage.make_folder(self.spark, f"{folder}/{value}")
+
     def table(self, ddl: str, partition_col: str) -> LakeTable:
         """Open the destination's table, creating it if this is the first run."""
         return LakeTable(self.spark, self.name, f"{self.folder}/table", ddl, partition_col)

@@ -12,17 +12,17 @@ from beltline.operators.medians import exact_median
 from beltline.operators.merging import append_new, upsert
 from beltline.operators.sequences import segment_of, with_lookback
 from beltline.records import GAME, RECORD_KEY, STATE_KEY
-from beltline.sources.lake import DEFAULT_SHARDS, Destination, shard_of
+from beltline.sources.lake import DEFAULT_SHARDS, Destination
 from beltline.sources.storage import materialize
 from beltline.sources.topics import MESSAGE_ID
-from beltline.streaming.job import MergingJob, StreamJob, cached, start_query
+from beltline.streaming.job import ShardedJob, StreamJob, cached, start_query
 
 # Shares of capacity: an alert is raised below the first and cleared from the second.
 RAISE_BELOW = 0.25
 CLEAR_FROM = 0.5
 
 
-class ShortageAlerts(MergingJob):
+class ShortageAlerts(ShardedJob):
     """Raises an alert when a line falls far below capacity, and clears it once it has recovered.
 
     Records are taken in order of arrival, skipping any that is no newer than one taken before.
@@ -30,8 +30,7 @@ class ShortageAlerts(MergingJob):
     """
 
     def __init__(self, destination: Destination, shards: int = DEFAULT_SHARDS):
-        super().__init__(destination)
-        self.shards = shards
+        super().__init__(destination, shards)
         key_ddl = f"{GAME} string, {RECORD_KEY} string"
         alerts_ddl = f"""
             {key_ddl}, event_time bigint, transition string, production_actual int,
@@ -47,8 +46,7 @@ class ShortageAlerts(MergingJob):
             accepted_changes(rows)
             .dropna(subset=figures)
             .where(F.col("production_theoretical") > 0)
-            .select(*STATE_KEY, *figures, "msg_time", *MESSAGE_ID)
-            .withColumn("shard", shard_of(GAME, self.shards))
+            .select(*STATE_KEY, *figures, "msg_time", *MESSAGE_ID, self.shard(GAME))
         )
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:

@@ -13,12 +13,12 @@ from beltline.operators.merging import append_new, upsert
 from beltline.operators.sampling import sample_min_gap
 from beltline.operators.sequences import segment_of, with_preceding
 from beltline.records import SNAPSHOT_GAP_TICKS
-from beltline.sources.lake import DEFAULT_SHARDS, Destination, shard_of
+from beltline.sources.lake import DEFAULT_SHARDS, Destination
 from beltline.sources.tables import Tables
-from beltline.streaming.job import MergingJob, cached
+from beltline.streaming.job import MergingJob, ShardedJob, cached
 
 
-class CaptureThrottle(MergingJob):
+class CaptureThrottle(ShardedJob):
     """Keeps a capture when its tick is at least ``gap`` above its game's last kept tick.
 
     That mark never falls, so after an older save is loaded the game stays silent until it has
@@ -28,16 +28,16 @@ class CaptureThrottle(MergingJob):
     def __init__(
         self, destination: Destination, gap: int = SNAPSHOT_GAP_TICKS, shards: int = DEFAULT_SHARDS
     ):
-        super().__init__(destination)
+        super().__init__(destination, shards)
+        destination.pin(gap=gap)
         self.gap = gap
-        self.shards = shards
         kept_ddl = "game_id string, tick bigint, captured_at timestamp, kept_no bigint"
         marks_ddl = "game_id string, mark bigint, kept_so_far bigint, shard int"
         self.table = destination.table(f"{kept_ddl}, capture_day date", "capture_day")
         self.marks = destination.child("marks").table(marks_ddl, "shard")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*CAPTURE, "captured_at", shard_of("game_id", self.shards).alias("shard"))
+        return rows.select(*CAPTURE, "captured_at", self.shard("game_id"))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         # Captures go first: a replay either finds them stored or finds the marks past them.

@@ -8,9 +8,9 @@ from beltline.functions.times import MINUTE, calendar_time, period_number, perio
 from beltline.history.state import TOTALS, game_totals
 from beltline.operators.merging import fold_once, upsert
 from beltline.records import GAME, RECORD_KEY, STATE_KEY, TICK
-from beltline.sources.lake import DEFAULT_SHARDS, Destination, shard_of
+from beltline.sources.lake import DEFAULT_SHARDS, Destination
 from beltline.streaming.current_state import MESSAGE_RECENCY
-from beltline.streaming.job import MergingJob
+from beltline.streaming.job import MergingJob, ShardedJob
 
 
 def _timed_inserts(messages: DataFrame) -> DataFrame:
@@ -28,6 +28,7 @@ class ProductionWindows(MergingJob):
 
     def __init__(self, destination: Destination, window_seconds: int = 5 * MINUTE):
         super().__init__(destination)
+        destination.pin(window_seconds=window_seconds)
         self.window_seconds = window_seconds
         ddl = f"""
             window_start timestamp, {GAME} string, product string, records bigint,
@@ -62,7 +63,7 @@ class ProductionWindows(MergingJob):
         return self.table.read().select(*self.KEY, "records", mean_output, "peak_capacity")
 
 
-class PlaySessions(MergingJob):
+class PlaySessions(ShardedJob):
     """Each game's records grouped into sessions, which a silence above ``gap_seconds`` ends.
 
     A late record can extend a stored session or join two of them into one.
@@ -71,9 +72,9 @@ class PlaySessions(MergingJob):
     def __init__(
         self, destination: Destination, gap_seconds: int = 10 * MINUTE, shards: int = DEFAULT_SHARDS
     ):
-        super().__init__(destination)
+        super().__init__(destination, shards)
+        destination.pin(gap_seconds=gap_seconds)
         self.gap_seconds = gap_seconds
-        self.shards = shards
         ddl = f"""
             {GAME} string, first_time timestamp, last_time timestamp, records bigint,
             low_tick bigint, high_tick bigint, batch_id bigint, shard int
@@ -89,7 +90,7 @@ class PlaySessions(MergingJob):
                 *(F.col("time").alias(name) for name in ("first_time", "last_time")),
                 F.lit(1).alias("records"),
                 *(F.col(TICK).alias(name) for name in ("low_tick", "high_tick")),
-                shard_of(GAME, self.shards).alias("shard"),
+                self.shard(GAME),
             )
         )
 
@@ -123,12 +124,11 @@ def _fuse(spans: DataFrame) -> DataFrame:
     )
 
 
-class GameTotals(MergingJob):
+class GameTotals(ShardedJob):
     """Per-game totals of the current state, recomputed for the shards that a batch touches."""
 
     def __init__(self, destination: Destination, shards: int = DEFAULT_SHARDS):
-        super().__init__(destination)
-        self.shards = shards
+        super().__init__(destination, shards)
         totals_ddl = f"""
             {GAME} string, record_keys bigint, output bigint, capacity bigint, demand bigint,
             short_keys bigint, shard int
@@ -142,13 +142,13 @@ class GameTotals(MergingJob):
         self.state = destination.child("state").table(state_ddl, "shard")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        shard = shard_of(GAME, self.shards).alias("shard")
+        shard = self.shard(GAME)
         return accepted_changes(rows).select(*STATE_KEY, *MESSAGE_RECENCY, *TOTALS.values(), shard)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         upsert(batch, self.state, STATE_KEY, MESSAGE_RECENCY, "newest")
         totals = game_totals(self.state.rows_beside(batch))
-        self.table.replace_partitions(totals.withColumn("shard", shard_of(GAME, self.shards)))
+        self.table.replace_partitions(totals.select("*", self.shard(GAME)))
 
     def read(self) -> DataFrame:
         return self.table.read().drop("shard")

@@ -9,7 +9,7 @@ from beltline.changes.uploads import UPLOAD_ORDER, screen_uploads
 from beltline.functions.numbers import or_zero, whole_quotient
 from beltline.functions.times import DAY, HOUR, utc_day
 from beltline.history.state import with_game
-from beltline.operators.merging import fold_once
+from beltline.operators.merging import append_new, upsert
 from beltline.operators.ranking import latest_per_key
 from beltline.operators.sequences import segment_of, with_preceding
 from beltline.operators.validation import accepted
@@ -64,11 +64,15 @@ class ExportLatency(MergingJob):
     """Matches each uploaded snapshot with the messages that follow it within ``wait_seconds``.
 
     Consumes ``sightings``. An upload is filed under its day, and a message under every day whose
-    uploads it could match, so each day can be matched on its own whenever either side grows.
+    uploads it could match, so a snapshot can be matched again within one day's partition
+    whenever either side of it grows.
     """
 
+    SNAPSHOT = ["upload_day", GAME, TICK]
+
     def __init__(self, destination: Destination, wait_seconds: int = HOUR):
         super().__init__(destination)
+        destination.pin(wait_seconds=wait_seconds)
         self.wait_seconds = wait_seconds
         snapshot_ddl = f"export_id bigint, {GAME} string, {TICK} bigint"
         self.table = destination.table(
@@ -83,17 +87,16 @@ class ExportLatency(MergingJob):
         reach = F.when(F.col("export_id").isNull(), self.wait_seconds).otherwise(0)
         first_day = F.floor((F.unix_seconds("seen_at") - reach) / DAY).cast("int")
         days = F.sequence(first_day, F.unix_date(utc_day("seen_at")))
-        return rows.withColumn("upload_day", F.explode(days)).withColumns(
-            {"upload_day": F.date_from_unix_date("upload_day"), "records": F.lit(1)}
-        )
+        filed = rows.withColumn("upload_day", F.explode(days))
+        return filed.withColumn("upload_day", F.date_from_unix_date("upload_day"))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        def combine(rows: DataFrame) -> DataFrame:
-            sighting = [name for name in rows.columns if name != "records"]
-            return rows.groupBy(sighting).agg(F.sum("records").alias("records"))
-
-        fold_once(batch, self.seen, batch_id, combine)
-        self.table.replace_partitions(self._match(self.seen.rows_beside(batch)))
+        counted = batch.groupBy(batch.columns).agg(F.count("*").alias("records"))
+        stamped = counted.withColumn("batch_id", F.lit(batch_id))
+        append_new(stamped, self.seen, [*batch.columns, "batch_id"])
+        touched = batch.select(self.SNAPSHOT).distinct()
+        seen = self.seen.rows_beside(batch).join(touched, self.SNAPSHOT, "semi")
+        upsert(self._match(seen), self.table, [*self.SNAPSHOT, "export_id"])
 
     def _match(self, seen: DataFrame) -> DataFrame:
         """Count matches without pairing uploads with messages.
@@ -101,7 +104,6 @@ class ExportLatency(MergingJob):
         Each upload puts a probe at both ends of its wait. Going backwards in time, the matches
         are the messages counted at the opening probe less those counted at the closing one.
         """
-        snapshot = ["upload_day", GAME, TICK]
         is_message = F.col("export_id").isNull()
         signs = F.when(is_message, F.lit([0])).otherwise(F.lit([1, -1]))
         wait = F.when(F.col("sign") == -1, self.wait_seconds * _MICROS_PER_SECOND).otherwise(0)
@@ -110,7 +112,7 @@ class ExportLatency(MergingJob):
         )
         probes = with_preceding(
             timeline,
-            snapshot,
+            self.SNAPSHOT,
             [F.desc("moment"), "sign"],
             -segment_of("moment", HOUR * _MICROS_PER_SECOND),
             later_messages=(F.sum, F.when(is_message, F.col("records"))),
@@ -120,7 +122,7 @@ class ExportLatency(MergingJob):
         delay = F.min(F.when(F.col("sign") == 1, F.col("next_message") - F.col("moment")))
         return (
             probes.where(~is_message)
-            .groupBy(*snapshot, "export_id")
+            .groupBy(*self.SNAPSHOT, "export_id")
             .agg(
                 messages.alias("messages"),
                 F.when(messages > 0, whole_quotient(delay, 1000)).alias("latency_ms"),

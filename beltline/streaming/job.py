@@ -9,10 +9,10 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from beltline.sources.lake import Destination
+from beltline.sources.lake import DEFAULT_SHARDS, Destination, shard_of
 
 
 @contextmanager
@@ -89,3 +89,19 @@ class MergingJob(StreamJob):
 
         checkpoint, name = self.destination.checkpoint, self.destination.name
         return run_micro_batches(self.prepare(stream), deliver, checkpoint, name, every)
+
+
+class ShardedJob(MergingJob):
+    """A job whose state is split into ``shards`` partitions by a hash of the game.
+
+    A batch rewrites the shards of the games in it, so more shards make small batches cheaper.
+    """
+
+    def __init__(self, destination: Destination, shards: int = DEFAULT_SHARDS):
+        super().__init__(destination)
+        destination.pin(shards=shards)
+        self.shards = shards
+
+    def shard(self, game: str) -> Column:
+        """The column ``shard`` for the game named in the column ``game``."""
+        return shard_of(game, self.shards).alias("shard")

@@ -4,6 +4,7 @@ import pytest
 
 from beltline import cli
 from beltline.plans import history_sql
+from beltline.streaming.job import MergingJob
 from tests.builders import history_row, record, upload
 from tests.support import assert_same_rows, tuples
 
@@ -46,3 +47,13 @@ def test_uploads_reach_the_state_and_its_totals(spark, world_of, destination):
 def test_a_job_without_a_topic_says_what_is_missing(destination):
     with pytest.raises(SystemExit, match="--topic-folder"):
         cli.main(["ingest", "--table", destination.name, "--location", destination.folder])
+
+
+@pytest.mark.parametrize("name", cli.STREAM_JOBS)
+def test_every_streaming_job_accepts_the_stream_it_is_given(spark, awkward, destination, name):
+    arguments = ["--data", awkward.folder, "--topic-folder", awkward.tables.path("change_events")]
+    arguments += ["--table", destination.name, "--location", destination.folder]
+    arguments += ["--starting-offsets", "earliest"]
+    args = cli.build_parser().parse_args(["stream", name, *arguments])
+    job, stream = cli.STREAM_JOBS[name](cli.Invocation(spark, args))
+    assert (job.prepare(stream) if isinstance(job, MergingJob) else stream).isStreaming

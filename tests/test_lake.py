@@ -50,6 +50,8 @@ def test_a_name_that_belongs_to_another_table_is_refused(spark, destination, row
     destination.table(DDL, "game")
     with pytest.raises(ValueError, match="already exists"):
         Destination(spark, destination.name, str(tmp_path / "elsewhere")).table(DDL, "game")
+    with pytest.raises(ValueError, match="other columns"):
+        destination.table("game string, other int", "game")
 
     foreign = destination.child("foreign")
     rows().write.partitionBy("game").saveAsTable(foreign.name, path=f"{foreign.folder}/table")

@@ -16,7 +16,7 @@ from beltline.operators.sequences import (
     with_preceding,
     with_trailing_range,
 )
-from beltline.operators.skew import spreads_evenly
+from beltline.operators.skew import even_task_count
 from tests.support import assert_same_rows, tuples
 
 
@@ -111,5 +111,5 @@ def test_sampling_a_game_that_is_captured_at_every_tick(spark):
 
 def test_a_key_with_a_third_of_the_rows_does_not_spread_evenly(spark):
     ids = spark.range(90_000)
-    assert spreads_evenly(ids.selectExpr("id % 100 AS key"), ["key"])
-    assert not spreads_evenly(ids.selectExpr("greatest(id, 30000) AS key"), ["key"])
+    assert even_task_count(ids.selectExpr("id % 100 AS key"), ["key"]) >= 1
+    assert even_task_count(ids.selectExpr("greatest(id, 30000) AS key"), ["key"]) is None

@@ -77,5 +77,5 @@ def test_a_snapshot_reuses_one_partitioning_by_capture(awkward, plan_of):
 
 
 def test_a_dominant_capture_is_split_by_finer_keys(awkward, plan_of, monkeypatch):
-    monkeypatch.setattr(captures, "spreads_evenly", lambda *_: False)
+    monkeypatch.setattr(captures, "even_task_count", lambda *_: None)
     assert any("vein_id" in keys for keys in shuffles_without_broadcasts(awkward, plan_of))

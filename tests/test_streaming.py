@@ -164,6 +164,12 @@ def test_a_late_record_joins_two_sessions(destination, feed):
     assert tuples(sessions.select("records")) == [(3,)]
 
 
+def test_a_job_refuses_to_go_on_with_another_number_of_shards(destination):
+    GameTotals(destination, shards=4)
+    with pytest.raises(ValueError, match="shards=4, not 16"):
+        GameTotals(destination)
+
+
 def test_daily_batches_applied_twice_change_nothing(awkward, destination):
     for _ in range(2):
         job = DailyUpsert(destination)
