@@ -43,6 +43,21 @@ def reachable(
     )
 
 
+def loops(links: DataFrame, keys: Sequence[str], max_task_rows: int = MAX_TASK_ROWS) -> DataFrame:
+    """Each ``node`` that reaches itself along links from ``source`` to ``target``.
+
+    Its ``loop_id`` is the least of the nodes that it reaches and that reach it.
+    """
+    return _solve(
+        links.select(*keys, "source", "target"),
+        keys,
+        "node bigint, loop_id bigint",
+        in_task.loops,
+        by_joins.loops,
+        max_task_rows,
+    )
+
+
 def leaf_amounts(
     links: DataFrame, keys: Sequence[str], max_task_rows: int = MAX_TASK_ROWS_FOR_PAIRS
 ) -> DataFrame:

@@ -28,6 +28,40 @@ def reachable(links: DataFrame, keys: list[str]) -> DataFrame:
     return found
 
 
+def _least_ancestors(links: DataFrame, keys: list[str], tail: str, head: str) -> DataFrame:
+    """For each ``node``, the ``least`` node from which links lead to it, itself included."""
+    node = [*keys, "node"]
+    labels = _nodes(links, keys, F.array(tail, head)).withColumn("least", F.col("node"))
+    while True:
+        passed = labels.join(links.withColumnRenamed(tail, "node"), node)
+        offers = labels.union(passed.select(*keys, head, "least"))
+        lowered = materialize(offers.groupBy(node).agg(F.min("least").alias("least")))
+        if lowered.join(labels, [*node, "least"], "anti").isEmpty():
+            return lowered
+        labels = lowered
+
+
+def loops(links: DataFrame, keys: list[str]) -> DataFrame:
+    """Forward and backward colouring.
+
+    The nodes of one loop agree in their least ancestor and least descendant, so links between
+    nodes that disagree are dropped. Where the two are the same node, they name a whole loop.
+    """
+    node = [*keys, "node"]
+    found = links.limit(0).toDF(*node, "loop_id")
+    while not links.isEmpty():
+        above = _least_ancestors(links, keys, "source", "target").toDF(*node, "above")
+        below = _least_ancestors(links, keys, "target", "source").toDF(*node, "below")
+        colours, colour = above.join(below, node), [*keys, "above", "below"]
+        coloured = links.join(colours.withColumnRenamed("node", "source"), [*keys, "source"])
+        inner = materialize(
+            coloured.join(colours.withColumnRenamed("node", "target"), [*colour, "target"])
+        )
+        found = found.union(inner.where("above = below").select(*keys, "source", "above"))
+        links = inner.where("above != below").select(*keys, "source", "target")
+    return found.distinct()
+
+
 def leaf_amounts(links: DataFrame, keys: list[str]) -> DataFrame:
     """Each iteration expands the nodes whose parts are all leaves or expanded already."""
     expanded, waiting = links.limit(0), links

@@ -6,7 +6,7 @@ What the functions compute is described in ``algorithms``.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from graphlib import CycleError, TopologicalSorter
 
@@ -54,6 +54,29 @@ def _number_links(graph: np.ndarray, rows: pa.StructArray) -> list[np.ndarray]:
     return _number_nodes((graph, rows.field("source")), (graph, rows.field("target")))
 
 
+def _successors(source: np.ndarray, target: np.ndarray) -> dict[int, list[int]]:
+    successors = defaultdict(list)
+    for tail, head in zip(source.tolist(), target.tolist()):
+        successors[tail].append(head)
+    return successors
+
+
+def _depth_first(successors: dict[int, list[int]], roots: Iterable[int]) -> dict[int, int]:
+    """The root from which each node is first reached, in the order in which nodes are finished."""
+    finished, seen = {}, set()
+    for root in roots:
+        stack = [] if root in seen else [(root, iter(successors[root]))]
+        while stack:
+            node, untried = stack[-1]
+            seen.add(node)
+            child = next((child for child in untried if child not in seen), None)
+            if child is None:
+                finished[stack.pop()[0]] = root
+            else:
+                stack.append((child, iter(successors[child])))
+    return finished
+
+
 def _pairs(node_graph: np.ndarray, ids: np.ndarray, found: dict[int, dict], name: str) -> Columns:
     """The values ``found[source][target]`` as columns."""
     source = np.repeat(np.fromiter(found, np.int64), [len(row) for row in found.values()])
@@ -65,9 +88,7 @@ def _pairs(node_graph: np.ndarray, ids: np.ndarray, found: dict[int, dict], name
 def reachable(graph: np.ndarray, rows: pa.StructArray) -> Columns:
     """Breadth-first search from every start."""
     node_graph, ids, source, target = _number_links(graph, rows)
-    successors = defaultdict(list)
-    for tail, head in zip(source.tolist(), target.tolist()):
-        successors[tail].append(head)
+    successors = _successors(source, target)
 
     def hops_from(start: int) -> dict[int, int]:
         hops, frontier, distance = {}, {start}, 0
@@ -81,6 +102,18 @@ def reachable(graph: np.ndarray, rows: pa.StructArray) -> Columns:
     return _pairs(node_graph, ids, {start: hops_from(start) for start in starts}, "hops")
 
 
+def loops(graph: np.ndarray, rows: pa.StructArray) -> Columns:
+    """Kosaraju's algorithm: a search along the links, then one against them in reverse order."""
+    node_graph, ids, source, target = _number_links(graph, rows)
+    forwards = _depth_first(_successors(source, target), range(len(ids)))
+    backwards = _depth_first(_successors(target, source), reversed(forwards))
+    roots = [backwards[node] for node in range(len(ids))]
+    _, least, component = np.unique(roots, return_index=True, return_inverse=True)
+    looped = np.unique(source[component[source] == component[target]])
+    loop_ids = ids[least[component[looped]]]
+    return {"graph": node_graph[looped], "node": ids[looped], "loop_id": loop_ids}
+
+
 def leaf_amounts(graph: np.ndarray, rows: pa.StructArray) -> Columns:
     """Expansion in topological order, which never gets to nodes that lead into a loop."""
     node_graph, ids, source, target = _number_links(graph, rows)

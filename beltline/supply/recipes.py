@@ -97,19 +97,11 @@ def shortage_impact(tables: Tables) -> DataFrame:
 
 def recipe_loops(machines: DataFrame) -> DataFrame:
     """Items that feed back into themselves, with the least item and the size of their loop."""
-    paths = algorithms.reachable(recipe_links(machines).withColumn("is_start", F.lit(True)), _GAME)
-    # Counting each path from both ends gives two exactly where the items reach each other.
-    both_ways = F.array(
-        F.struct(F.col("source").alias("item_id"), F.col("target").alias("partner")),
-        F.struct(F.col("target").alias("item_id"), F.col("source").alias("partner")),
-    )
-    return (
-        paths.select("game_id", F.inline(both_ways))
-        .groupBy("game_id", "item_id", "partner")
-        .count()
-        .where(F.col("count") == 2)
-        .groupBy("game_id", "item_id")
-        .agg(F.min("partner").alias("loop_id"), F.count("*").alias("loop_size"))
+    loop = ["game_id", "loop_id"]
+    members = materialize(algorithms.loops(recipe_links(machines), _GAME))
+    sizes = members.groupBy(loop).agg(F.count("*").alias("loop_size"))
+    return members.join(sizes, loop).select(
+        "game_id", F.col("node").alias("item_id"), "loop_id", "loop_size"
     )
 
 

@@ -46,6 +46,16 @@ def test_both_ways_agree(spark, algorithm, rows, ddl):
     assert_same_rows(algorithm(graphs, ["name"], max_task_rows=2), in_tasks)
 
 
+@pytest.mark.parametrize("max_task_rows", [2, 1000], ids=["by joins", "in a task"])
+def test_loops_are_told_from_the_paths_between_them(spark, max_task_rows):
+    links = [("g", *link) for link in [*LINKS, (4, 9), (9, 10), (10, 11), (11, 9)]]
+    graph = spark.createDataFrame(links, "name string, source bigint, target bigint")
+    assert_same_rows(
+        algorithms.loops(graph, ["name"], max_task_rows).drop("name"),
+        [(5, 5), (6, 5), (7, 7), (9, 9), (10, 9), (11, 9)],
+    )
+
+
 @pytest.mark.parametrize("max_task_rows", [10, 1000], ids=["by joins", "in a task"])
 def test_a_long_shuffled_chain_is_one_group(spark, max_task_rows):
     members = Random(8).sample(range(100, 164), 64)

@@ -52,6 +52,12 @@ def test_chains_have_no_depth_limit(world_of):
     assert_same_rows(costs, [("007", item, 1, 1.0) for item in range(2, 1202)])
 
 
+def test_loops_have_no_length_limit(world_of):
+    ring = [assembler(item, [item], [item % 5000 + 1]) for item in range(1, 5001)]
+    loops = world_of(machines=ring).run(supply.recipe_loops)
+    assert_same_rows(loops, [("007", item, 1, 5000) for item in range(1, 5001)])
+
+
 def raw_inputs(item, recipes, path=()):
     """The raw items in one ``item``, or None if its expansion runs into a loop."""
     if item in path:
