@@ -5,11 +5,11 @@ Capture rows may be delivered twice. Rows with one key are exact copies, so any
 
 from collections import ChainMap
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beltline.operators.joins import union_all
 from beltline.operators.skew import even_task_count
 from beltline.session import JOINS_NEED_ALL_KEYS
 from beltline.sources.storage import materialize
@@ -76,8 +76,7 @@ def partitioned_by_capture(tables: Tables, names: Sequence[str] = FLOW_TABLES) -
     if tables["machines"].sparkSession.conf.get(JOINS_NEED_ALL_KEYS) == "true":
         # Such a session would shuffle the lookup tables a second time.
         names = ["machines"]
-    captures = reduce(lambda a, b: a.union(b), (tables[name].select(CAPTURE) for name in names))
-    tasks = even_task_count(captures, CAPTURE)
+    tasks = even_task_count(union_all(tables[name].select(CAPTURE) for name in names), CAPTURE)
     if tasks is None:
         return tables
     return ChainMap({name: tables[name].repartition(tasks, *CAPTURE) for name in names}, tables)

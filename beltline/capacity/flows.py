@@ -6,7 +6,6 @@ share a scan, and each scan reads only their columns.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +25,7 @@ from beltline.capacity.captures import (
 from beltline.capacity.miners import with_mining_rates, working_miners
 from beltline.functions import rates
 from beltline.functions.numbers import f32, or_zero, round_rate
+from beltline.operators.joins import union_all
 from beltline.sources.tables import Tables
 
 FLOW_COLUMNS = [*MACHINE, "item_id", "direction", "rate"]
@@ -231,7 +231,7 @@ def power_flows(machines: DataFrame) -> DataFrame:
 
 def union_flows(*flows: DataFrame) -> DataFrame:
     """All the given flows, equal ones included."""
-    return reduce(lambda left, right: left.unionByName(right), flows)
+    return union_all(flows)
 
 
 def machine_flows(tables: Tables) -> DataFrame:

@@ -1,7 +1,5 @@
 """Reports on captures: machine pools, deposits, research and missing state."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +22,7 @@ from beltline.capacity.captures import (
 )
 from beltline.capacity.flows import crafter_flows, produces
 from beltline.functions.numbers import or_zero, total, whole_quotient
+from beltline.operators.joins import union_all
 from beltline.operators.medians import exact_median
 from beltline.operators.sequences import compare_consecutive
 from beltline.records import TICKS_PER_MINUTE
@@ -174,7 +173,7 @@ def capture_integrity_audit(tables: Tables) -> DataFrame:
         for problem, rows in problems.items()
     )
     return (
-        reduce(lambda left, right: left.unionByName(right), labelled)
+        union_all(labelled)
         .groupBy(*CAPTURE, "problem")
         .agg(F.sum("count").alias("affected_machines"))
     )

@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beltline.changes.envelopes import NEW_ROW_OPS, accepted_changes, decode_envelope
+from beltline.functions.numbers import percentiles
 from beltline.functions.times import HOUR, period_number, period_start
 from beltline.operators.sequences import with_preceding
 from beltline.records import STATE_KEY, TICK
 from beltline.sources.storage import materialize
 from beltline.sources.topics import MESSAGE_ID
 
-# Quantile sketches are off by at most one part in this many rows.
-QUANTILE_ACCURACY = 1000
-
 
 def with_newest_time(changes: DataFrame) -> DataFrame:
     """Add ``newest_time``, the greatest ``event_time`` among earlier arrivals of the same key."""
@@ -73,7 +71,6 @@ def ingest_lag(messages: DataFrame) -> DataFrame:
     """Per hour of arrival, how long changes took to reach the topic: exact worst, sketched rest."""
     changed = F.col("payload.source.ts_ms")
     lag = F.unix_millis("msg_time") - changed
-    quantiles = F.percentile_approx(lag, [0.5, 0.95], QUANTILE_ACCURACY)
     return (
         decode_envelope(messages, "source struct<ts_ms bigint>")
         .where(changed >= 0)
@@ -81,7 +78,6 @@ def ingest_lag(messages: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("messages"),
             F.max(lag).alias("max_lag_ms"),
-            quantiles[0].alias("p50_ms"),
-            quantiles[1].alias("p95_ms"),
+            *percentiles(lag, p50_ms=50, p95_ms=95),
         )
     )

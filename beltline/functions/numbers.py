@@ -1,4 +1,4 @@
-"""Arithmetic with the precision and rounding that reported rates have.
+"""Arithmetic and aggregates, with the precision and rounding that reported rates have.
 
 Games compute rates in 32-bit floats. Doubles would move a few rates across a rounding boundary,
 so the formulas narrow every operand, and every quotient, which Spark would otherwise widen.
@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 Operand = Column | str | float
 
+# Quantile sketches are off by at most one part in this many rows.
+QUANTILE_ACCURACY = 1000
+
 
 def _column(operand: Operand) -> Column:
     return F.col(operand) if isinstance(operand, str) else F.lit(operand)
@@ -50,3 +53,10 @@ def or_zero(value: Column | str) -> Column:
 def total(value: Column | str, where: Column | None = None) -> Column:
     """The sum of ``value`` over the rows that meet ``where``; 0 when there is nothing to add."""
     return or_zero(F.sum(value if where is None else F.when(where, _column(value))))
+
+
+def percentiles(value: Column, **percents: int) -> list[Column]:
+    """Named percentiles of ``value``, all estimated from one sketch."""
+    shares = [percent / 100 for percent in percents.values()]
+    estimates = F.percentile_approx(value, shares, QUANTILE_ACCURACY)
+    return [estimates[position].alias(name) for position, name in enumerate(percents)]

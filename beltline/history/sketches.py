@@ -3,13 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beltline.functions.numbers import percentiles
 from beltline.functions.times import utc_day
 from beltline.records import GAME, RECORD_KEY
 
 # 2^14 registers give distinct counts a standard error of 0.8 percent.
 HLL_REGISTER_BITS = 14
-# Quantile sketches are off by at most one part in this many rows.
-QUANTILE_ACCURACY = 1000
 
 
 def active_counts(history: DataFrame, trailing_days: int = 7) -> DataFrame:
@@ -50,14 +49,9 @@ def active_counts(history: DataFrame, trailing_days: int = 7) -> DataFrame:
 def utilization_quantiles(history: DataFrame) -> DataFrame:
     """The 10th, 50th and 90th percentile of each product's output as a share of capacity."""
     ratio = F.col("production_actual") / F.col("production_theoretical")
-    percents = (10, 50, 90)
-    quantiles = F.percentile_approx(ratio, [p / 100 for p in percents], QUANTILE_ACCURACY)
     return (
         history.where(F.col("production_theoretical") > 0)
         .where(F.col("production_actual").isNotNull())
         .groupBy("product")
-        .agg(
-            F.count("*").alias("samples"),
-            *(quantiles[index].alias(f"p{percent}") for index, percent in enumerate(percents)),
-        )
+        .agg(F.count("*").alias("samples"), *percentiles(ratio, p10=10, p50=50, p90=90))
     )

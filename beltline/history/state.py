@@ -1,6 +1,6 @@
 """The current state as the history shows it, and reports on that state."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beltline.functions.metric_records import record_key
@@ -33,13 +33,16 @@ def with_game_and_time(history: DataFrame) -> DataFrame:
     return with_game(history).where(F.col("event_time").isNotNull())
 
 
+def _is_short() -> Column:
+    return or_zero("consumption_theoretical") > or_zero("production_theoretical")
+
+
 def game_totals(state: DataFrame) -> DataFrame:
     """Per game, the number and totals of its current records, and how many are short of supply."""
-    is_short = or_zero("consumption_theoretical") > or_zero("production_theoretical")
     return state.groupBy(GAME).agg(
         F.count("*").alias("record_keys"),
         *(total(column).alias(name) for name, column in TOTALS.items()),
-        F.count_if(is_short).alias("short_keys"),
+        F.count_if(_is_short()).alias("short_keys"),
     )
 
 
@@ -56,7 +59,6 @@ def game_inventory(history: DataFrame) -> DataFrame:
 
 def supply_deficits(state: DataFrame, count: int = 5) -> DataFrame:
     """Each game's ``count`` products whose demand most exceeds capacity across its planets."""
-    is_short = or_zero("consumption_theoretical") > or_zero("production_theoretical")
     capacity, demand = total("production_theoretical"), total("consumption_theoretical")
     deficits = (
         with_game(state)
@@ -65,7 +67,7 @@ def supply_deficits(state: DataFrame, count: int = 5) -> DataFrame:
             capacity.alias("capacity"),
             demand.alias("demand"),
             (demand - capacity).alias("deficit"),
-            F.count_distinct(F.when(is_short, F.col("planet"))).alias("short_planets"),
+            F.count_distinct(F.when(_is_short(), F.col("planet"))).alias("short_planets"),
         )
         .where(F.col("deficit") > 0)
     )

@@ -1,6 +1,6 @@
-"""Joins in which a null key is a value like any other."""
+"""Combining DataFrames: null-safe joins and unions of many."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -15,3 +15,8 @@ def join_null_safe(
     renamed = {key: f"_right_{key}" for key in keys}
     matches = reduce(and_, (F.col(key).eqNullSafe(F.col(renamed[key])) for key in keys))
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all ``parts``, equal ones included, with columns matched by name."""
+    return reduce(lambda left, right: left.unionByName(right), parts)

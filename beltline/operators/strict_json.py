@@ -20,7 +20,7 @@ def utf8_text(binary: str) -> Column:
     """A binary column as text, or null where it is not valid UTF-8."""
     text = F.col(binary).cast("string")
     # Formatting decodes and encodes again, which alters exactly the invalid byte sequences.
-    # The JVM does that some ten times faster than ``is_valid_utf8`` walks the bytes.
+    # The JVM does that several times faster than ``is_valid_utf8`` walks the bytes.
     return F.when(F.format_string("%s", text) == text, text)
 
 

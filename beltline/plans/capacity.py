@@ -18,6 +18,7 @@ def tier_tech_ranking(spark: SparkSession, folder: str) -> DataFrame:
     Bonuses follow from this order, so a catalog with too few of them raises a warning.
     """
     tiers = bonuses.rank_tier_techs(TableFolder(spark, folder)["techs"])
+    # Resolving the tiers is what raises the warning.
     bonuses.tier_indexes(tiers)
     return tiers
 

@@ -20,8 +20,10 @@ Balance = defaultdict[int, int]
 
 
 class Change(NamedTuple):
-    """One step of a plan. It names lines by id: ``model`` runs the wanted recipe, ``build`` has
-    the speed and bonus mode, and ``donor`` gives up the machines after its first ``passed_over``.
+    """One step of a plan, which names lines by id.
+
+    ``model`` runs the wanted recipe, ``build`` has the speed and bonus mode, and ``donor`` gives
+    up the machines that follow its first ``passed_over``.
     """
 
     action: str
