@@ -1,4 +1,4 @@
-"""Combining DataFrames: null-safe joins and unions of many."""
+"""Combining DataFrames: null-safe joins, size-checked broadcasts and unions of many."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -7,6 +7,8 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 2_000_000
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -17,6 +19,14 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark narrow ``rows`` for broadcast if there are at most ``max_rows``; else joins shuffle.
+
+    The rows are counted first, so they should be cheap to compute twice.
+    """
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``parts``, equal ones included, with columns matched by name."""
     return reduce(lambda left, right: left.unionByName(right), parts)

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -78,10 +79,59 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy outlives any executor. As Parquet it also has a known size, so Spark can decide
     on the facts whether to broadcast it, and later steps read only the columns they use.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    return _written(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _remove_own(spark: SparkSession, path: str) -> None:
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.delete(hadoop_path, True)
+
+
+class Steps:
+    """The intermediate results of one job, which last as long as its ``with`` block.
+
+    They are written like those of ``materialize``, into a new folder of their own. Whatever the
+    job returns must not depend on them, so it ends with ``materialize``.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._copies: list[tuple[DataFrame, str]] = []
+
+    def __enter__(self) -> Self:
+        self._folder = scratch_folder(self._spark, "steps")
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        _remove_own(self._spark, self._folder)
+
+    def keep(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Compute ``rows`` once, then release the earlier step that they supersede, if any."""
+        path = f"{self._folder}/{uuid4().hex}"
+        copy = _written(rows, path)
+        self._copies.append((copy, path))
+        self.release(replacing)
+        return copy
+
+    def release(self, step: DataFrame | None) -> None:
+        """Remove a result of ``keep`` early. Anything else is left alone."""
+        for copy, path in self._copies:
+            if copy is step:
+                _remove_own(self._spark, path)
+        self._copies = [entry for entry in self._copies if entry[0] is not step]
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark drop the shuffle files of finished steps before the next large shuffle starts.
+
+    Its cleaner only notices them after a garbage collection, which it forces every half hour.
+    """
+    spark._jvm.System.gc()
 
 
 @contextmanager
@@ -95,9 +145,8 @@ def safety_copy(rows: DataFrame, folder: str) -> Iterator[DataFrame]:
     make_folder(spark, f"{path}/complete")
     yield spark.read.schema(rows.schema).parquet(f"{path}/rows")
     # The mark goes first, so that a half-removed copy is never taken for a whole one.
-    for own in (f"{path}/complete", path):
-        file_system, hadoop_path = _resolve(spark, own)
-        file_system.delete(hadoop_path, True)
+    _remove_own(spark, f"{path}/complete")
+    _remove_own(spark, path)
 
 
 def abandoned_copies(spark: SparkSession, folder: str) -> Iterator[DataFrame]:
