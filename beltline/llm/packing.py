@@ -23,7 +23,7 @@ from beltline.sources.storage import Steps, materialize
 
 # Pieces may open sequences down to this share of the longest one that waits. Shorter ones wait
 # for the gaps that those leave.
-OPENING_BAND = 3 / 4
+OPENING_BAND = 2 / 3
 
 
 def pack_best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -106,11 +106,10 @@ class _Sweep:
 def _plan_sweep(runs: list[Row], capacity: int, sequences: int) -> _Sweep:
     """Carry the number of free slots from run to run, and number the sequences to be opened.
 
-    The pieces of a run that find no slot open sequences, as many in each as are sure to fit,
-    if they are among the longest and no gap can have room left for them afterwards.
+    The longest pieces that find no slot open sequences, as many in each as are sure to fit.
     """
     lengths = [run.size for run in runs if not run.is_gap]
-    longest, widest = lengths[0], max((run.size for run in runs if run.is_gap), default=0)
+    longest = lengths[0]
     if longest > capacity:
         raise ValueError(f"a piece of {longest} tokens does not fit into {capacity}")
     band = min(OPENING_BAND * longest, capacity // (capacity // longest + 1))
@@ -125,7 +124,7 @@ def _plan_sweep(runs: list[Row], capacity: int, sequences: int) -> _Sweep:
             depth += carry["slots"] * run.rows
         else:
             unmatched, depth = max(0, run.rows - depth), max(0, depth - run.rows)
-            if run.size > band and widest < 2 * run.size:
+            if run.size > band:
                 if capacity // run.size != sharing:
                     sharing, first_sequence, opened = capacity // run.size, sequences, 0
                 carry |= {"first_sequence": first_sequence, "opened": opened}

@@ -42,7 +42,9 @@ class SubstringDedup:
     Words are split at ASCII white space, ignoring the case of A-Z. The two versions of a passage
     may differ, down to ``min_similarity``. Of every ``window`` consecutive k-mers of
     ``seed_words`` words one is a seed, so a passage is found by its unchanged runs of
-    ``seed_words + window - 1`` words, and often by shorter ones.
+    ``seed_words + window - 1`` words, and often by shorter ones. It is cut as far as it agrees
+    with the source that its seeds lead to. Where another source goes on for less than a window
+    more, those words may stay.
     """
 
     min_words: int = 50

@@ -17,6 +17,8 @@ HASH_BITS = 24
 STEM_BYTES = (4, 5, 6, 7)
 # Buckets that have no vector of their own share row 0, which stays zero and also pads texts.
 ROW = np.uint16
+# The share of buckets that are expected to say anything about the label.
+TELLING_PRIOR = 1e-3
 
 
 @dataclass(frozen=True)
@@ -69,7 +71,7 @@ class TextCnn:
         """The hidden units and the probability for each text's strongest responses."""
         hidden = np.maximum(pooled + self.filter_bias, 0)
         logits = (hidden @ self.output + self.output_bias).astype(np.float64)
-        return hidden, np.exp(-np.logaddexp(0, -logits))
+        return hidden, _logistic(logits)
 
     @property
     def weights(self) -> list[np.ndarray]:
@@ -132,6 +134,10 @@ def train(texts: pa.Array, labels: np.ndarray, settings: Training = Training())
     return network
 
 
+def _logistic(logits: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -logits))
+
+
 def _word_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hash buckets by feature and word, and the bounds of the texts."""
     words = plain_words(texts)
@@ -157,8 +163,8 @@ def _telling_buckets(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that best mark positive texts, and the commonest ones as their context.
 
-    A bucket's evidence is how far the share of positives among its texts surely lies above the
-    overall share, by the lower end of Wilson's interval.
+    A bucket's evidence is how far the share of positives among its texts lies above the overall
+    share, times the posterior probability that this is not chance.
     """
 
     def sightings(texts: pa.Array):
@@ -173,14 +179,16 @@ def _telling_buckets(
     for seen in sightings(texts.filter(labels == 0)):
         holders += np.searchsorted(seen, buckets, "right") - np.searchsorted(seen, buckets)
 
-    z, share = 3.0, positives / holders
-    margin = z * np.sqrt(holders * share * (1 - share) + z * z / 4)
-    surely = (positives + z * z / 2 - margin) / (holders + z * z)
-    evidence = np.maximum(surely - labels.sum() / max(1, len(labels)), 0)
+    negatives, overall = holders - positives, (labels.sum() + 0.5) / (len(labels) + 1)
+    log_factorial = np.cumsum(np.log(np.maximum(np.arange(len(labels) + 2), 1)))
+    if_own_share = log_factorial[positives] + log_factorial[negatives] - log_factorial[holders + 1]
+    if_chance = positives * np.log(overall) + negatives * np.log(1 - overall)
+    is_real = _logistic(if_own_share - if_chance + np.log(TELLING_PRIOR))
+    evidence = is_real * np.maximum((positives + 1) / (holders + 2) - overall, 0)
     telling = np.argsort(-evidence, kind="stable")[: min(limit // 2, np.count_nonzero(evidence))]
     common = np.argsort(-holders, kind="stable")[: limit // 2]
     chosen = sorted_set(np.concatenate((telling, common)))
-    return buckets[chosen], (evidence[chosen] / evidence.max(initial=1e-9)) ** 2
+    return buckets[chosen], (evidence[chosen] / evidence.max(initial=0.1)) ** 2
 
 
 def _initial(
