@@ -147,9 +147,8 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """What WARC archives of all pages say about each page when they are read back."""
     archives = write_warc(table(spark, folder, "pages"), scratch_folder(spark, "warc"))
-    return read_warc(archives).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
-    )
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return read_warc(archives, columns)
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -6,7 +6,7 @@ many tasks. Tasks open the files with PyArrow, which must know the file system o
 """
 
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 from itertools import chain
 from urllib.parse import unquote, urlsplit
@@ -25,13 +25,16 @@ from beltline.llm.texts import slices_of
 from beltline.operators.joins import broadcast_if_small
 from beltline.sources import storage
 
+ARCHIVES = "path string, length long, records long"
 RECORDS = (
     "path string, offset long, record_type string, record_id string, page_id long, url string, "
     "date string, refers_to_record string, refers_to long, payload_digest string, "
     "payload_bytes long, payload binary"
 )
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 BATCH_BYTES = 4 << 20
 MAX_BROADCAST_ORIGINALS = 500_000
 
@@ -62,22 +65,23 @@ def write_warc(
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     def write_archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch[rows].to_pylist() for batch in batches for rows in slices_of(batch["payload"]))
-        if not (first := next(parts, None)):
+        remaining = _pages_of(batches)
+        if not (first := next(remaining, None)):
             return
         name = f"part-{TaskContext.get().partitionId():06}.warc.gz"
         files, directory = _file_system(folder)
         unfinished, records = f"{directory}/.{name}.{uuid4().hex}", 0
         with files.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as out:
-            for records, page in enumerate(chain(first, chain.from_iterable(parts)), 1):
+            for records, page in enumerate(chain([first], remaining), 1):
                 headers, block = _record(page, folder, f"{name}#{records}", date)
                 out.write(warc_format.member(headers, block, compression_level))
             length = out.tell()
         files.move(unfinished, f"{directory}/{name}")
-        yield pa.record_batch([[f"{folder}/{name}"], [length], [records]], ["path", "length", "records"])
+        archive = {"path": f"{folder}/{name}", "length": length, "records": records}
+        yield pa.RecordBatch.from_pylist([archive])
 
     marked = _with_originals(pages, min_revisit_bytes)
-    return storage.materialize(marked.mapInArrow(write_archive, "path string, length long, records long"))
+    return storage.materialize(marked.mapInArrow(write_archive, ARCHIVES))
 
 
 def list_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -87,22 +91,27 @@ def list_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_warc(
-    archives: DataFrame, split_bytes: int = 32 << 20, skip_damaged: bool = False
+    archives: DataFrame,
+    columns: Sequence[str] | None = None,
+    split_bytes: int = 32 << 20,
+    skip_damaged: bool = False,
 ) -> DataFrame:
     """One row per record of ``archives``, a result of ``list_archives`` or ``write_warc``.
 
-    The columns are those of ``RECORDS``; whatever a record does not say is null. The payload of
-    an HTTP message is its body as stored. Its size and bare base-32 SHA-1 are computed from it,
-    except that a revisit has no payload and states those of the original.
+    The columns are those of ``RECORDS``, or just ``columns``, which spares tasks handing the
+    others to Spark. Whatever a record does not say is null. The payload of an HTTP message is
+    its body as stored. Its size and bare base-32 SHA-1 are computed from it, except that a
+    revisit has no payload and states those of the original.
 
     The result does not depend on ``split_bytes``. A damaged member is an error unless
     ``skip_damaged`` is set; then reading resumes at the next valid member, which in rare cases
     is one of an archive that was itself stored as a payload.
     """
-    splits = archives.where("length > 0").select(
-        "path", "length", F.explode(F.expr(f"sequence(0L, length - 1, {split_bytes}L)")).alias("start")
-    )
-    schema = to_arrow_schema(StructType.fromDDL(RECORDS))
+    starts = F.explode(F.expr(f"sequence(0L, length - 1, {split_bytes}L)"))
+    splits = archives.where("length > 0").select("path", "length", starts.alias("start"))
+    fields = StructType.fromDDL(RECORDS)
+    wanted = StructType([fields[name] for name in columns or fields.names])
+    schema = to_arrow_schema(wanted)
 
     def read_split(path: str, length: int, start: int) -> Iterator[pa.RecordBatch]:
         files, name = _file_system(path)
@@ -125,10 +134,11 @@ def read_warc(
             for split in batch.to_pylist():
                 yield from read_split(**split)
 
-    count, size = splits.selectExpr("count(*)", f"sum(least(length - start, {split_bytes}))").first()
+    totals = splits.selectExpr("count(*)", f"sum(least(length - start, {split_bytes}))")
+    count, size = totals.first()
     cores = archives.sparkSession.sparkContext.defaultParallelism
     tasks = min(count, max(cores, (size or 0) // max(split_bytes, BATCH_BYTES)))
-    return splits.repartition(max(1, tasks)).mapInArrow(read_splits, RECORDS)
+    return splits.repartition(max(1, tasks)).mapInArrow(read_splits, wanted)
 
 
 def _file_system(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -147,10 +157,10 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     rows = pages.select(
         F.col("page_id").cast("long"),
         "url",
-        F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
+        F.coalesce("html", F.lit("")).alias("payload"),
     ).withColumn("content", F.unhex(F.sha2("payload", 256)))
     originals = storage.materialize(
-        rows.where(F.length("payload") >= min_revisit_bytes)
+        rows.where(F.octet_length("payload") >= min_revisit_bytes)
         .groupBy("content")
         .agg(F.max("page_id").alias("original"), F.count("*").alias("pages"))
         .where("pages > 1")
@@ -160,6 +170,15 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     return rows.join(originals, "content", "left").drop("content")
 
 
+def _pages_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows one by one, with the payload's UTF-8 taken over as it is."""
+    for batch in batches:
+        payload = batch["payload"].cast(pa.binary())
+        batch = batch.drop_columns(["payload"]).append_column("payload", payload)
+        for rows in slices_of(payload):
+            yield from batch[rows].to_pylist()
+
+
 def _record(page: dict, folder: str, place: str, date: str) -> tuple[dict, bytes]:
     """The headers and block of a page's record. Two extension fields carry the page ids.
 

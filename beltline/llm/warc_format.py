@@ -99,7 +99,7 @@ class RangeReader:
         position = candidate
         while record := self._record_at(position):
             position = record.end
-            if self._skip_damaged or position == self._size or position - candidate > MAX_STORED_BLOCK:
+            if self._skip_damaged or position >= min(self._size, candidate + MAX_STORED_BLOCK + 1):
                 return True
         return False
 
@@ -115,11 +115,11 @@ class RangeReader:
             if not compressed or not b"WARC/".startswith(content[:5]):
                 return None
             end += len(compressed) - len(inflater.unused_data)
-        headers, body = split_headers(bytes(content))
-        length = headers.get("content-length", "")
-        if not (length.isdecimal() and "warc-type" in headers and body[int(length) :] == BLANK_LINE):
+        fields, body = split_headers(bytes(content))
+        length = fields.get("content-length", "")
+        if not length.isdecimal() or body[int(length) :] != BLANK_LINE or "warc-type" not in fields:
             return None
-        return Record(start, end, headers, body[: int(length)])
+        return Record(start, end, fields, body[: int(length)])
 
     def _read(self, start: int, count: int) -> bytes:
         end = min(start + count, self._size)
