@@ -21,9 +21,8 @@ from beltline.llm.texts import spare_name
 from beltline.operators.joins import union_all
 from beltline.sources.storage import Steps, materialize
 
-# Pieces may open sequences down to this share of the longest one that waits. Shorter ones wait
-# for the gaps that those leave.
-OPENING_BAND = 2 / 3
+# Pieces of which at most so many fit into a sequence leave gaps that are worth waiting for.
+LARGE_PIECES = 4
 
 
 def pack_best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -107,12 +106,15 @@ def _plan_sweep(runs: list[Row], capacity: int, sequences: int) -> _Sweep:
     """Carry the number of free slots from run to run, and number the sequences to be opened.
 
     The longest pieces that find no slot open sequences, as many in each as are sure to fit.
+    Large pieces do so one class at a time: halves, then thirds, and so on. For shorter ones the
+    band of lengths widens towards a factor of two.
     """
     lengths = [run.size for run in runs if not run.is_gap]
     longest = lengths[0]
     if longest > capacity:
         raise ValueError(f"a piece of {longest} tokens does not fit into {capacity}")
-    band = min(OPENING_BAND * longest, capacity // (capacity // longest + 1))
+    fitting = capacity // longest
+    band = capacity // (fitting + max(1, fitting - LARGE_PIECES))
 
     carries, depth, waiting = [], 0, 0
     sharing, first_sequence, opened = 0, sequences, 0
