@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beltline.llm.arrays import list_parts
+from beltline.llm.lookups import join_aggregate
 from beltline.sources.storage import Steps
 
 LINKS = "high long, low long"
@@ -27,7 +28,7 @@ def connected_components(links: DataFrame, steps: Steps) -> DataFrame:
     while not _is_settled(stars):
         shortcuts = stars.groupBy("high").agg(F.min("low")).toDF("low", "lower")
         lifted = (
-            stars.join(shortcuts, "low", "left")
+            join_aggregate(stars, shortcuts, "low", "left")
             .groupBy("high")
             .agg(F.collect_set(F.coalesce("lower", "low")).alias("lows"))
         )

@@ -24,16 +24,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beltline.llm.arrays import (
-    GOLDEN,
-    as_lists,
-    bounds_of,
-    list_parts,
-    mix,
-    sorted_set,
-    window_hashes,
-)
+from beltline.llm.arrays import GOLDEN, bounds_of, mix, sorted_set, window_hashes
 from beltline.llm.components import LINKS, connected_components, spanning_links
+from beltline.llm.lookups import join_aggregate
 from beltline.llm.signature_tree import similar_pairs
 from beltline.llm.texts import identified_texts, small_batches, split_words, text_function
 from beltline.operators.joins import broadcast_if_small
@@ -80,7 +73,8 @@ class JaccardJoin:
             sets = census.where("stripe IS NULL").select("doc_id", "n_shingles", "digest")
             linkable = sets.where("doc_id IS NOT NULL AND n_shingles > 0")
             firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("low"))
-            copies = steps.keep(linkable.join(firsts, "digest").selectExpr("doc_id AS high", "low"))
+            with_first = join_aggregate(linkable, firsts, "digest")
+            copies = steps.keep(with_first.selectExpr("doc_id AS high", "low"))
 
             texts = identified_texts(docs)
             distinct = texts.join(broadcast_if_small(_mere_copies(copies)), "doc_id", "anti")
@@ -220,7 +214,7 @@ class JaccardJoin:
         )
         share = F.greatest(F.col("size") / self.tile_shingles, F.lit(1 / self.tile_documents))
         return (
-            postings.join(anchors, "shingle")
+            join_aggregate(postings, anchors, "shingle")
             .groupBy("anchor", "doc_id")
             .agg(F.max(F.least(share, F.lit(0.5))).cast("decimal(8, 7)").alias("share"))
         )
@@ -228,32 +222,29 @@ class JaccardJoin:
     def _components(
         self, texts: DataFrame, members: DataFrame, copies: DataFrame, steps: Steps
     ) -> DataFrame:
-        def sets_of(texts: pa.Array) -> pa.Array:
-            sets = self.shingle_sets(texts)
-            return as_lists(np.concatenate(sets).view(np.int64), bounds_of([*map(len, sets)]))
-
         wanted = texts.join(broadcast_if_small(members.select("doc_id")), "doc_id", "semi")
-        shingles = text_function(sets_of, "array<long>")("text").alias("shingles")
-        sets = steps.keep(wanted.distinct().select("doc_id", shingles))
-        links = self._links(_single_tiles(members), sets)
+        # Texts take half the room of their sets, so it is they that travel to the tiles.
+        by_id = wanted.groupBy("doc_id").agg(F.collect_set("text").alias("texts"))
+        links = self._links(_single_tiles(members), by_id)
         components = connected_components(copies.union(links), steps)
 
         tile_pairs = steps.keep(_unsettled_tile_pairs(members, components))
         if tile_pairs.isEmpty():
             return components
-        return connected_components(components.union(self._links(tile_pairs, sets)), steps)
+        return connected_components(components.union(self._links(tile_pairs, by_id)), steps)
 
-    def _links(self, tiles: DataFrame, sets: DataFrame) -> DataFrame:
+    def _links(self, tiles: DataFrame, by_id: DataFrame) -> DataFrame:
         """Join the sets of each pair of tiles by one tree, and link the groups that they tie."""
 
         def join_tile(rows: pa.Table) -> pa.Table:
-            tokens, bounds = list_parts(rows["shingles"])
-            groups = rows["group"].to_numpy()
-            pairs = similar_pairs(tokens.to_numpy(), bounds, groups, self.threshold)
+            sets = self.shingle_sets(rows["text"].combine_chunks())
+            bounds, groups = bounds_of([*map(len, sets)]), rows["group"].to_numpy()
+            pairs = similar_pairs(np.concatenate(sets), bounds, groups, self.threshold)
             return pa.table(list(spanning_links(*groups[pairs])), ["high", "low"])
 
-        filled = tiles.join(sets, "doc_id").drop("doc_id")
-        return filled.groupBy("anchor", "tile", "other").applyInArrow(join_tile, LINKS)
+        tile = ["anchor", "tile", "other"]
+        filled = tiles.join(by_id, "doc_id").selectExpr(*tile, "group", "explode(texts) AS text")
+        return filled.groupBy(tile).applyInArrow(join_tile, LINKS)
 
 
 def _mere_copies(copies: DataFrame) -> DataFrame:
@@ -286,7 +277,7 @@ def _single_tiles(members: DataFrame) -> DataFrame:
     tiles = F.when(F.expr("doc_id = anchor"), F.expr("sequence(0, tiles - 1)")).otherwise(
         F.array(_tile_among("tiles"))
     )
-    dealt = members.join(counts, "anchor").withColumn("tile", F.explode(tiles))
+    dealt = join_aggregate(members, counts, "anchor").withColumn("tile", F.explode(tiles))
     return dealt.selectExpr("anchor", "tile", "tile AS other", "doc_id", "doc_id AS group")
 
 
@@ -316,7 +307,7 @@ def _unsettled_tile_pairs(members: DataFrame, components: DataFrame) -> DataFram
     own = F.when(in_main, F.col("loose") + _tile_among("settled")).otherwise(_tile_among("loose"))
     partners = F.when(in_main, F.col("loose")).otherwise(F.col("loose") + F.col("settled"))
     return (
-        labelled.join(layouts, "anchor")
+        join_aggregate(labelled, layouts, "anchor")
         .withColumn("own", own)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .selectExpr(
