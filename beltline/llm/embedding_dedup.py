@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from beltline.llm.arrays import as_lists, as_struct, list_parts, owners_of
 from beltline.llm.components import connected_components, spanning_links
+from beltline.llm.lookups import join_aggregate
 from beltline.sources.storage import Steps, materialize
 
 # Numbers that a task multiplies at once.
@@ -136,7 +137,7 @@ class EmbeddingDedup:
         sizes = postings.groupBy(key).count().where("count > 1")
         tiles = F.ceil(F.col("count") / self.tile_vectors)
         tiled = (
-            postings.join(sizes, key)
+            join_aggregate(postings, sizes, key)
             .withColumn("own", F.pmod(F.xxhash64("node", "list"), tiles))
             .withColumn("partner", F.explode(F.sequence(F.lit(0), tiles - 1)))
             .withColumn("tiles", F.array_sort(F.array("own", "partner")))
