@@ -3,6 +3,7 @@
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate
+from operator import add, itemgetter
 
 # A run of equal words: its start in the text, its start in the source, and its length.
 Match = tuple[int, int, int]
@@ -52,6 +53,8 @@ def collinear_chains(matches: Sequence[Match]) -> list[list[Match]]:
     each match as it ends, keyed by its end in the source, and the best predecessor is a prefix
     maximum. That takes O(n log n) in all.
     """
+    if len(matches) == 1:
+        return [list(matches)]
     source_ends = sorted({source + length for _, source, length in matches})
     ended = PrefixMaximum(len(source_ends))
     scores, previous = [0.0] * len(matches), [-1] * len(matches)
@@ -115,19 +118,17 @@ def _leading_runs(first: list[int], second: list[int]) -> Iterator[Match]:
         if size:
             yield x, y, size
         x, y = x + size, y + size
-        last_x, last_y = len(first) - RESYNC_WORDS, len(second) - RESYNC_WORDS
-        for own, other in _SKIPS:
-            own, other = x + own, y + other
-            if (
-                own <= last_x
-                and other <= last_y
-                and first[own] == second[other]
-                and first[own : own + RESYNC_WORDS] == second[other : other + RESYNC_WORDS]
-            ):
-                x, y = own, other
-                break
-        else:
+        own, other = _openings(first, x), _openings(second, y)
+        if set(own).isdisjoint(other):
             return
+        skips = ((a, b) for a, b in _SKIPS if a < len(own) and [own[a]] == other[b : b + 1])
+        x, y = map(add, (x, y), next(skips))
+
+
+def _openings(words: list[int], start: int) -> list[tuple[int, ...]]:
+    """The ``RESYNC_WORDS`` that follow each edit that can begin at ``start``, shortest first."""
+    ahead = words[start : start + MAX_EDIT_WORDS + RESYNC_WORDS]
+    return list(zip(*[ahead[shift:] for shift in range(RESYNC_WORDS)]))
 
 
 def passages(runs: Sequence[Match], min_words: int, min_similarity: float) -> list[Span]:
@@ -135,6 +136,8 @@ def passages(runs: Sequence[Match], min_words: int, min_similarity: float) -> li
 
     Similarity is equal words over equal words plus edits.
     """
+    if extent(runs) < min_words:
+        return []
     edits = [0] + [
         max(own - earlier[0], other - earlier[1]) - earlier[2]
         for earlier, (own, other, _) in zip(runs, runs[1:])
@@ -155,6 +158,17 @@ def passages(runs: Sequence[Match], min_words: int, min_similarity: float) -> li
     return merged(found)
 
 
+def extent(chain: Sequence[Match]) -> int:
+    """How many words of the text lie between the ends of ``chain``."""
+    return chain[-1][0] + chain[-1][2] - chain[0][0] if chain else 0
+
+
+def covers(spans: Sequence[Span], chain: Sequence[Match]) -> bool:
+    """Whether one of the ordered, disjoint ``spans`` holds all the text that ``chain`` matches."""
+    before = bisect_right(spans, chain[0][0], key=itemgetter(0))
+    return before > 0 and spans[before - 1][1] >= chain[-1][0] + chain[-1][2]
+
+
 def merged(spans: Iterable[Span]) -> list[Span]:
     """The union of half-open ``spans``, in order."""
     union: list[Span] = []

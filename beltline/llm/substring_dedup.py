@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from beltline.llm import chaining
 from beltline.llm.arrays import list_parts, owners_of, run_starts, sliding, window_hashes
+from beltline.llm.lookups import join_aggregate
 from beltline.llm.texts import (
     Words,
     identified_texts,
@@ -149,7 +150,7 @@ class SubstringDedup:
             .selectExpr("key", "origin.doc_id AS source_id", "origin.start AS source_start")
         )
         return (
-            seeds.join(origins, "key")
+            join_aggregate(seeds, origins, "key")
             .where("source_id < doc_id")
             .groupBy("doc_id", "source_id")
             .agg(
@@ -169,7 +170,10 @@ class SubstringDedup:
 
         @F.arrow_udf("array<array<array<int>>>")
         def chained(by_pair: pa.Array) -> pa.Array:
-            chains = [chaining.collinear_chains(runs) for runs in _maximal_runs(by_pair)]
+            chains = [
+                [chain for chain in found if chaining.extent(chain) >= self._least_extent]
+                for found in map(chaining.collinear_chains, _maximal_runs(by_pair))
+            ]
             return pa.array(chains, pa.list_(pa.list_(pa.list_(pa.int32()))))
 
         start = f"links[0][1] - {self.min_words}"
@@ -187,13 +191,16 @@ class SubstringDedup:
         """The shortened ``text`` and its ``spans``, or null if nothing is to be cut."""
 
         def spans_of(words: np.ndarray, chains: list[dict]) -> list[chaining.Span]:
+            """Long chains go first, and one within a passage found before is not aligned."""
             own, spans = _short_hashes(words).tolist(), []
-            for chain in chains:
-                source = np.frombuffer(chain["excerpt"], "<u4").tolist()
-                links = [(x, y - chain["first"], length) for x, y, length in chain["links"]]
-                runs = chaining.align(own, source, links)
-                spans += chaining.passages(runs, self.min_words, self.min_similarity)
-            return chaining.merged(spans)
+            for chain in sorted(chains, key=_longest_first):
+                if not chaining.covers(spans, chain["links"]):
+                    source = np.frombuffer(chain["excerpt"], "<u4").tolist()
+                    links = [(x, y - chain["first"], length) for x, y, length in chain["links"]]
+                    runs = chaining.align(own, source, links)
+                    if found := chaining.passages(runs, self.min_words, self.min_similarity):
+                        spans = chaining.merged(spans + found)
+            return spans
 
         def cut_slice(texts: pa.Array, chains: pa.Array) -> pa.Array:
             words, results = split_words(texts), []
@@ -237,6 +244,11 @@ def _maximal_runs(by_pair: pa.Array) -> Iterator[list[chaining.Match]]:
     return (runs[low:high] for low, high in zip(cuts, cuts[1:]))
 
 
+def _longest_first(chain: dict) -> tuple:
+    """A total order, so that the result does not depend on how the chains were collected."""
+    return -chaining.extent(chain["links"]), chain["links"], chain["excerpt"]
+
+
 def _short_hashes(words: np.ndarray) -> np.ndarray:
     return words.astype("<u4")
 
