@@ -2,12 +2,17 @@
 
 import warnings
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beltline.capacity.captures import CAPTURE, lookup
+from beltline.graphs import chains
 from beltline.sources.tables import Tables
 
+# The helper travels with its task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(chains)
+
 # The text that marks a bonus technology's name, and the bonus index of each tier, best first.
 TIER_MARKER = "增产剂"
 TIER_BONUS_INDEXES = (4, 2, 1)
@@ -29,19 +34,15 @@ def rank_tier_techs(techs: DataFrame, name_contains: str = TIER_MARKER) -> DataF
     A marked technology's depth is its longest chain of marked prerequisites. Deeper ones rank
     higher, and ties go to the lower id. With too few marked technologies there are no tiers.
     """
-
-    def ranking_key(tech: Column) -> Column:
-        return F.struct((-_chain_depth(tech)).alias("height"), tech.alias("tech_id"))
-
-    # The catalog has a fixed size and marks a handful of technologies, so they fit in one row.
-    prerequisites = F.map_from_entries(F.collect_list(F.struct("tech_id", "pre_techs")))
-    ranked = F.sort_array(F.transform(F.map_keys("prerequisites"), ranking_key))
     tiers = len(TIER_BONUS_INDEXES)
+    prerequisites = F.map_from_entries(F.collect_list(F.struct("tech_id", "pre_techs")))
+    # The catalog has a fixed size and marks a handful of technologies, so they fit in one row.
     return (
         techs.where(F.col("tech_name").contains(name_contains))
         .agg(prerequisites.alias("prerequisites"))
         .where(F.size("prerequisites") >= tiers)
-        .select(F.posexplode(F.slice(ranked, 1, tiers)).alias("place", "tier"))
+        .select(F.sort_array(_heights("prerequisites")).alias("ranked"))
+        .select(F.posexplode(F.slice("ranked", 1, tiers)).alias("place", "tier"))
         .select(
             (F.col("place") + 1).alias("tier_rank"),
             "tier.tech_id",
@@ -64,24 +65,15 @@ def tier_indexes(tiers: DataFrame) -> dict[int, int]:
     return {row.tech_id: row.bonus_index for row in rows}
 
 
-def _chain_depth(tech: Column) -> Column:
-    """Links in the longest chain from ``tech`` through the ``prerequisites`` map, none twice."""
-    prerequisites = F.col("prerequisites")
-    marked = F.map_keys(prerequisites)
-
-    def extensions(chain: Column) -> Column:
-        required = F.coalesce(prerequisites[F.element_at(chain, -1)], F.array())
-        unvisited = F.array_except(F.array_intersect(required, marked), chain)
-        return F.transform(unvisited, lambda step: F.array_append(chain, step))
+def _heights(prerequisites: str) -> Column:
+    """Each key of a map of prerequisites as a ``tech_id``, with minus its depth as ``height``."""
+    longest_chains = chains.longest_chains
 
-    def grow(search: Column, _: Column) -> Column:
-        longer = F.flatten(F.transform(search["chains"], extensions))
-        depth = search["depth"] + (F.size(search["chains"]) > 0).cast("int")
-        return F.struct(longer.alias("chains"), depth.alias("depth"))
+    @F.udf("array<struct<height int, tech_id bigint>>", useArrow=False)
+    def heights(links: dict[int, list[int] | None]) -> list[tuple[int, int]]:
+        return [(-depth, tech) for tech, depth in longest_chains(links).items()]
 
-    start = F.struct(F.array(F.array(tech)), F.lit(-1))
-    start = start.cast("struct<chains array<array<bigint>>, depth int>")
-    return F.aggregate(marked, start, grow)["depth"]
+    return heights(prerequisites)
 
 
 def max_unlocked_tier(tiers: DataFrame, game_states: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beltline.operators.joins import union_all
 from beltline.operators.skew import even_task_count
 from beltline.session import JOINS_NEED_ALL_KEYS
 from beltline.sources.storage import materialize
@@ -58,8 +57,8 @@ def real_ids(ids: Column | str) -> Column:
 
 
 def drop_copies(machines: DataFrame) -> DataFrame:
-    """Each machine row once. A stream would need unbounded state for that, and keeps its copies."""
-    return machines if machines.isStreaming else machines.distinct()
+    """Each machine row once."""
+    return machines.distinct()
 
 
 def lookup(table: DataFrame, keys: Sequence[str], *values: Column | str) -> DataFrame:
@@ -70,13 +69,13 @@ def lookup(table: DataFrame, keys: Sequence[str], *values: Column | str) -> Data
 def partitioned_by_capture(tables: Tables, names: Sequence[str] = FLOW_TABLES) -> Tables:
     """``tables`` shuffled by capture once, which all later lookups and sums then reuse.
 
-    If one capture is too large for that, the tables are returned as they are, and every step
-    shuffles by its own, finer key.
+    The machines, which outnumber the other rows, decide on the number of tasks. If one capture
+    is too large, the tables are returned as they are, and every step shuffles by its own, finer key.
     """
     if tables["machines"].sparkSession.conf.get(JOINS_NEED_ALL_KEYS) == "true":
         # Such a session would shuffle the lookup tables a second time.
         names = ["machines"]
-    tasks = even_task_count(union_all(tables[name].select(CAPTURE) for name in names), CAPTURE)
+    tasks = even_task_count(tables["machines"], CAPTURE)
     if tasks is None:
         return tables
     return ChainMap({name: tables[name].repartition(tasks, *CAPTURE) for name in names}, tables)

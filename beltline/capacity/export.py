@@ -1,24 +1,31 @@
 """Exporting snapshots as JSON documents, at most one per game every 30 game seconds."""
 
+from collections import ChainMap
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beltline.capacity.captures import CAPTURE, latest_captures, lookup
+from beltline.capacity.captures import CAPTURE, SNAPSHOT_TABLES, latest_captures, lookup
 from beltline.capacity.snapshots import production_snapshot
 from beltline.functions.metric_records import json_record, to_json_with_nulls
 from beltline.functions.times import utc_day
+from beltline.operators.joins import union_all
 from beltline.operators.merging import upsert
 from beltline.operators.ranking import latest_per_key
 from beltline.operators.sampling import sample_min_gap
 from beltline.records import GAME, SNAPSHOT_FIELDS, SNAPSHOT_GAP_TICKS, TICK
+from beltline.sources import storage
+from beltline.sources.arrivals import arrivals
 from beltline.sources.documents import write_snapshot_json
 from beltline.sources.lake import Destination
-from beltline.sources.storage import materialize
 from beltline.sources.tables import Tables
 
+# ``run`` numbers the run that wrote a row, and ``revises`` says that it replaced an earlier one.
 _ARCHIVE_DDL = """
     game_id string, tick bigint, captured_at timestamp, records bigint, capacity bigint,
-    output bigint, document string, capture_day date
+    output bigint, document string, is_due boolean, revises boolean, run bigint, capture_day date
 """
 
 
@@ -36,10 +43,14 @@ def snapshot_documents(captures: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def as_uploads(documents: DataFrame) -> DataFrame:
-    """Archived documents in the form of uploads: one object per game, versioned by tick."""
-    return documents.select(
+    """Archived documents in the form of uploads: one object per game, versioned by tick.
+
+    A revised document is another upload than the one that it replaces.
+    """
+    suffix = F.when(F.col("revises"), F.concat(F.lit(".json#"), "run")).otherwise(".json")
+    return documents.where("is_due").select(
         F.col("tick").alias("export_id"),
-        F.concat("game_id", F.lit(".json")).alias("object_key"),
+        F.concat("game_id", suffix).alias("object_key"),
         F.col("captured_at").alias("uploaded_at"),
         F.col("document").alias("body"),
     )
@@ -49,27 +60,88 @@ class SnapshotExport:
     """Keeps every exported document in an archive table and each game's newest as a file."""
 
     def __init__(self, destination: Destination, gap: int = SNAPSHOT_GAP_TICKS):
+        destination.pin(gap=gap)
+        self.destination = destination
         self.gap = gap
-        self.archive = destination.table(_ARCHIVE_DDL, "capture_day")
+        shown = "SELECT * EXCEPT (is_due, revises, run) FROM stored WHERE is_due"
+        self.archive = destination.table(_ARCHIVE_DDL, "capture_day", shown)
         self.current_folder = f"{destination.folder}/current"
+        self._runs = f"{destination.folder}/runs"
 
     def archive_snapshots(self, tables: Tables) -> None:
-        """Build and store the document of every capture that is due; a rerun replaces them."""
-        game_states = tables["game_states"]
-        due = sample_min_gap(game_states, "game_id", "tick", self.gap)
-        captures = materialize(lookup(game_states, CAPTURE, "captured_at").join(due, CAPTURE))
-        documents = snapshot_documents(captures, production_snapshot(tables, captures))
-        dated = documents.withColumn("capture_day", utc_day("captured_at"))
-        upsert(dated, self.archive, CAPTURE)
+        """Bring the archive up to date with ``tables``, to which rows are only ever added.
+
+        Only captures that have become due or got late rows are built. A late capture can shift
+        which of the following ones are due; those that no longer are, are withdrawn.
+        """
+        spark, ledger = self.destination.spark, f"{self.destination.folder}/inputs"
+        with (
+            arrivals(tables, SNAPSHOT_TABLES, ledger) as (tables, new_rows),
+            storage.Steps(spark) as steps,
+        ):
+            if not new_rows:
+                return
+            states = lookup(tables["game_states"], CAPTURE, "captured_at")
+            sampled = sample_min_gap(tables["game_states"], "game_id", "tick", self.gap)
+            marks = {"capture_day": utc_day("captured_at"), "is_due": F.lit(True)}
+            due = steps.keep(states.join(sampled, CAPTURE).withColumns(marks))
+            if self.archive.is_empty():
+                self._store(snapshot_documents(due, production_snapshot(tables, due)))
+            else:
+                touched = union_all(rows.select(CAPTURE) for rows in new_rows).distinct()
+                self._update(tables, due, touched, steps)
+
+    def _update(
+        self, tables: Tables, due: DataFrame, touched: DataFrame, steps: storage.Steps
+    ) -> None:
+        archived = self.archive.read().select(due.columns)
+        current = archived.where("is_due")
+        wanted = steps.keep(due.join(current.join(touched, CAPTURE, "anti"), CAPTURE, "anti"))
+        # The range of ticks reaches the scans, which then skip the files of other captures.
+        in_range = F.col("tick").between(*wanted.select(F.min("tick"), F.max("tick")).first())
+        nearby = ChainMap({name: tables[name].where(in_range) for name in SNAPSHOT_TABLES}, tables)
+        built = snapshot_documents(wanted, production_snapshot(nearby, wanted))
+        changed = built.join(self.archive.rows_beside(wanted), [*CAPTURE, "document"], "anti")
+        withdrawn = current.join(due, CAPTURE, "anti").withColumn("is_due", F.lit(False))
+        rows = steps.keep(
+            changed.unionByName(withdrawn, allowMissingColumns=True).join(
+                archived.select(*CAPTURE, F.lit(True).alias("is_known")), CAPTURE, "left"
+            )
+        )
+        self._store(rows.where("is_known"), revises=True)
+        self._store(rows.where("is_known IS NULL"))
+
+    def _store(self, documents: DataFrame, revises: bool = False) -> None:
+        run = storage.next_mark(self.destination.spark, self._runs)
+        rows = documents.withColumns({"revises": F.lit(revises), "run": F.lit(run)})
+        if revises:
+            upsert(rows, self.archive, CAPTURE)
+        else:
+            self.archive.append(rows)
+
+    @contextmanager
+    def news_for(self, reader: str) -> Iterator[DataFrame | None]:
+        """The rows written since ``reader`` last got through such a block; none without a run."""
+        spark, progress = self.destination.spark, f"{self.destination.folder}/readers/{reader}"
+        seen, last = (storage.greatest_mark(spark, marks) for marks in (progress, self._runs))
+        yield self.archive.read().where(F.col("run") > seen) if last > seen else None
+        storage.make_folder(spark, f"{progress}/{last}")
 
     def publish_current(self) -> None:
-        """Replace each game's export file with its newest archived document."""
-        newest = latest_per_key(self.archive.read(), ["game_id"], ["tick"])
-        write_snapshot_json(as_uploads(newest), self.current_folder)
+        """Replace the export file of each game with news by its newest archived document."""
+        with self.news_for("current") as news, storage.Steps(self.destination.spark) as steps:
+            if news is None:
+                return
+            captures = self.archive.read().where("is_due").select(*CAPTURE, "capture_day")
+            latest = latest_per_key(captures, ["game_id"], ["tick"])
+            newest = steps.keep(latest.join(news.select("game_id").distinct(), "game_id", "semi"))
+            documents = self.archive.rows_beside(newest).join(newest, CAPTURE, "semi")
+            objects = documents.selectExpr("game_id || '.json' AS object_key", "document AS body")
+            write_snapshot_json(objects, self.current_folder)
 
     def read(self) -> DataFrame:
         """The archived documents, each game's newest marked ``is_latest``."""
-        archived = self.archive.read()
+        archived = self.destination.read()
         newest = latest_captures(archived).withColumn("is_latest", F.lit(True))
         return (
             archived.join(newest, CAPTURE, "left")

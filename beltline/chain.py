@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from beltline.capacity.export import SnapshotExport, as_uploads
 from beltline.history.loading import HistoryLoad
-from beltline.records import RECENCY
+from beltline.records import GAME, RECENCY
 from beltline.sources.lake import Destination
+from beltline.sources.storage import make_folder
 from beltline.sources.tables import Tables
 from beltline.sources.topics import FolderTopic, read_change_stream
 from beltline.streaming.current_state import CurrentState
@@ -15,19 +16,28 @@ from beltline.streaming.publishing import publish_changes
 def run_chain(tables: Tables, destination: Destination) -> DataFrame:
     """Export snapshots, load them into a history, publish that, and ingest the changes.
 
-    Every stage reads what the one before has stored under ``destination``. Returns the
-    current-state table, which a rerun leaves as it is.
+    Every stage reads what the one before has added under ``destination`` since the last run.
+    Returns the current-state table, which a rerun without new input leaves as it is.
     """
     export = SnapshotExport(destination.child("exports"))
-    export.archive_snapshots(tables)
-
     history = HistoryLoad(destination.child("history"))
-    history.load(as_uploads(export.archive.read()))
-
     topic = FolderTopic(f"{destination.folder}/topic")
-    publish_changes(history.stream(), topic, destination.child("publisher")).awaitTermination()
-
     # Offsets are handed out arbitrarily here, so ties are settled by the records themselves.
     state = CurrentState(destination, order_by=RECENCY)
-    stream = read_change_stream(destination.spark, topic, destination.checkpoint, "earliest")
-    return state.catch_up(stream)
+
+    export.archive_snapshots(tables)
+    with export.news_for("history") as news:
+        if news is None:
+            return state.read()
+        history.load(as_uploads(news))
+        publish_changes(history.stream(), topic, destination.child("publisher")).awaitTermination()
+        make_folder(destination.spark, topic.path)
+        stream = read_change_stream(destination.spark, topic, destination.checkpoint, "earliest")
+        state.catch_up(stream)
+
+        # Inserts cannot take back what a replaced or withdrawn document said.
+        revised = news.where("revises").select("game_id").distinct()
+        if not revised.isEmpty():
+            valid = as_uploads(export.archive.read().join(revised, "game_id", "semi"))
+            state.rebuild(revised.toDF(GAME), history.rows_from(valid))
+    return state.read()

@@ -6,14 +6,15 @@ members that it needs, so the parser skips the rest, including the bulky ``schem
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beltline.functions.metric_records import json_record, record_columns, to_json_with_nulls
 from beltline.operators.strict_json import parse_json, utf8_text, with_computed
 from beltline.operators.validation import accepted, check_json_records
-from beltline.records import FIELDS, json_ddl
-from beltline.sources.topics import MESSAGE_ID
+from beltline.records import FIELDS, TICK, json_ddl, table_ddl
+from beltline.sources.topics import MESSAGE_ID, with_topic
 
 # Operation codes: insert, initial read, update and delete.
 INSERT, INITIAL_READ, UPDATE, DELETE = "c", "r", "u", "d"
@@ -21,6 +22,10 @@ NEW_ROW_OPS = (INSERT, INITIAL_READ)
 
 RECORD_TYPE = f"struct<{json_ddl(FIELDS)}>"
 
+# A record with the id of its message. Load times tie, so the tick and then that id decide.
+STATE_DDL = f"{table_ddl(FIELDS)}, partition_id bigint, msg_offset bigint"
+MESSAGE_RECENCY = ["event_time", TICK, *MESSAGE_ID]
+
 # Where and when the database made a change: column name, member of payload.source, and type.
 _SOURCE_MEMBERS = (
     ("changed_ms", "ts_ms", "bigint"),
@@ -84,14 +89,17 @@ def after_image(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return decode_envelope(messages, f"after struct<{members}>").select(*keep, *columns)
 
 
-def screen_changes(messages: DataFrame, record_type: str = RECORD_TYPE) -> DataFrame:
+def screen_changes(
+    messages: DataFrame, record_type: str = RECORD_TYPE, keep: Sequence[str] = ()
+) -> DataFrame:
     """Decode every message and decide whether its new row image may enter a table.
 
-    Returns the message's id and time, ``op``, the source columns and the record columns. A
-    rejected message also has a ``reason``, perhaps a ``field_name``, and its raw ``msg_value``;
-    for an accepted one all three are null, which keeps the row small.
+    Returns the columns ``keep``, the message's topic, id and time, ``op``, the source columns and
+    the record columns. A rejected message also has a ``reason``, perhaps a ``field_name``, and
+    its raw ``msg_value``; for an accepted one all three are null, which keeps the row small.
     """
-    decoded = decode_envelope(messages, f"op string, source {SOURCE_TYPE}, after {record_type}")
+    members = f"op string, source {SOURCE_TYPE}, after {record_type}"
+    decoded = decode_envelope(with_topic(messages), members)
     reason = (
         F.when(F.col("status") != "readable", F.col("status"))
         .when(F.col("payload").isNull(), "no_payload")
@@ -99,6 +107,8 @@ def screen_changes(messages: DataFrame, record_type: str = RECORD_TYPE) -> DataF
         .otherwise(F.col("reason"))
     )
     return _with_checked_image(decoded, F.col("payload.after"), "$.payload.after").select(
+        *keep,
+        "topic",
         *MESSAGE_ID,
         "msg_time",
         *_change_columns(),
@@ -135,10 +145,19 @@ def row_changes(messages: DataFrame) -> DataFrame:
 
 
 def encode_change_events(history: DataFrame, table_name: str = "metric_history") -> DataFrame:
-    """Every history row as an insert event: a UTF-8 envelope in the column ``msg_value``."""
+    """Every history row as an insert event: a UTF-8 envelope in the column ``msg_value``.
+
+    Each row gets a log position of its own, and the same one whenever it is sent again. That is
+    how consumers tell a row that the history holds twice from a redelivery.
+    """
     nothing = F.lit(None).cast("string")
     schema = F.struct(F.lit("struct").alias("type"), F.lit(f"{table_name}.envelope").alias("name"))
-    source = F.struct(F.lit(table_name).alias("table"), F.col("event_time").alias("ts_ms"))
+    source = F.struct(
+        F.lit(table_name).alias("table"),
+        F.col("event_time").alias("ts_ms"),
+        F.col("log_file").alias("file"),
+        F.col("log_pos").alias("pos"),
+    )
     payload = F.struct(
         nothing.alias("before"),
         json_record(FIELDS).alias("after"),
@@ -148,10 +167,25 @@ def encode_change_events(history: DataFrame, table_name: str = "metric_history")
         nothing.alias("transaction"),
     )
     envelope = to_json_with_nulls(F.struct(schema.alias("schema"), payload.alias("payload")))
-    records = history.withColumn("event_time", F.unix_millis("event_time"))
+    records = with_log_position(history).withColumn("event_time", F.unix_millis("event_time"))
     return records.select(envelope.cast("binary").alias("msg_value"))
 
 
+def with_log_position(history: DataFrame) -> DataFrame:
+    """Add ``log_file`` and ``log_pos``: the file that holds the row, and its place in it.
+
+    Rows that do not come straight from files are numbered among their equals instead.
+    """
+    try:
+        origin = history.metadataColumn("_metadata")
+    except AnalysisException:
+        equals = Window.partitionBy(*history.columns).orderBy(F.lit(0))
+        file, position = F.lit(None).cast("string"), F.row_number().over(equals)
+    else:
+        file, position = F.substring_index(origin.file_path, "/", -2), origin.row_index
+    return history.select("*", file.alias("log_file"), position.alias("log_pos"))
+
+
 def published_records(messages: DataFrame) -> DataFrame:
     """Each message's text beside the operation and record that a consumer decodes from it."""
     return decode_envelope(messages, f"op string, after {RECORD_TYPE}").select(

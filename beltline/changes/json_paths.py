@@ -1,27 +1,45 @@
-"""The paths and value kinds in one JSON document. Runs inside tasks."""
+"""The paths and value kinds in JSON documents. Runs inside tasks."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 _KINDS = {dict: "struct", list: "array", bool: "boolean", float: "double", str: "string"}
 
+Steps = tuple[str, ...]
+# A value without its content: its kind, and the set of steps and shapes beneath it.
+Shape = tuple[str | None, frozenset]
 
-def _kind(value: object) -> str | None:
+
+def kind_of(value: object) -> str | None:
+    """The kind of a parsed JSON value; none for null."""
     if type(value) is int:
         return "bigint" if -(2**63) <= value < 2**63 else "double"
     return _KINDS.get(type(value))
 
 
-def _walk(value: object, steps: tuple[str, ...]) -> Iterator[tuple[tuple[str, ...], str | None]]:
-    if isinstance(value, dict):
-        children = [(f".{name}", child) for name, child in value.items()]
-    else:
-        children = [("[]", child) for child in value] if isinstance(value, list) else []
-    for step, child in children:
-        yield (*steps, step), _kind(child)
+def _shape(value: object) -> Shape:
+    if type(value) is tuple:
+        return value
+    if type(value) is list:
+        return "array", frozenset([("[]", _shape(element)) for element in value])
+    return kind_of(value), frozenset()
+
+
+def _object_shape(members: list[tuple[str, object]]) -> Shape:
+    return "struct", frozenset([(f".{name}", _shape(value)) for name, value in members])
+
+
+def _walk(shape: Shape, steps: Steps) -> Iterator[tuple[Steps, str | None]]:
+    for step, child in shape[1]:
+        yield (*steps, step), child[0]
         yield from _walk(child, (*steps, step))
 
 
-def typed_paths(text: str) -> list[dict]:
-    """The distinct ``steps`` to the values in ``text``, each with a ``kind``, or none for null."""
-    return [{"steps": steps, "kind": kind} for steps, kind in set(_walk(json.loads(text), ()))]
+def typed_paths(texts: Iterable[str]) -> set[tuple[Steps, str | None]]:
+    """The distinct steps to the values in all ``texts``, each with the kind of value found.
+
+    Objects are reduced to their shapes as they are parsed. A shape keeps every path and kind,
+    and documents have few different ones, so only those are walked.
+    """
+    parse = json.JSONDecoder(object_pairs_hook=_object_shape).decode
+    return {path for shape in {_shape(parse(text)) for text in texts} for path in _walk(shape, ())}

@@ -24,10 +24,10 @@ class Quarantine:
     def of_messages(cls, destination: Destination) -> "Quarantine":
         """For change messages, which are kept byte for byte because the topic expires."""
         ddl = """
-            partition_id bigint, msg_offset bigint, msg_time timestamp,
+            topic string, partition_id bigint, msg_offset bigint, msg_time timestamp,
             reason string, field_name string, msg_value binary
         """
-        return cls(destination, ddl, MESSAGE_ID, "msg_time")
+        return cls(destination, ddl, ["topic", *MESSAGE_ID], "msg_time")
 
     @classmethod
     def of_uploads(cls, destination: Destination) -> "Quarantine":

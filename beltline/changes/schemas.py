@@ -1,5 +1,7 @@
 """What the change messages really contain, as opposed to what their readers declare."""
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,11 +10,8 @@ from pyspark.sql.types import StructType
 
 from beltline.changes import json_paths
 from beltline.changes.envelopes import decode_envelope
-from beltline.operators.strict_json import json_shape, utf8_text
 from beltline.records import FIELDS
-from beltline.session import temporary_setting
 from beltline.sources.storage import materialize
-from beltline.sources.topics import MESSAGE_ID
 
 # The helper travels with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(json_paths)
@@ -47,45 +46,36 @@ def seed_record_type(envelope: StructType) -> str:
 def infer_field_types(messages: DataFrame) -> DataFrame:
     """The ``field_path`` and ``data_type`` of everything seen in any readable message.
 
-    Messages are first reduced, in the JVM, to one witness per distinct shape. Only the witnesses
-    are taken apart. A path with mixed or only null values is a ``string`` and has no children.
+    Every message is taken apart, and each task passes on the set of paths that it has seen. A
+    path with mixed or only null values is a ``string`` and has no children.
     """
     typed_paths = json_paths.typed_paths
 
-    @F.arrow_udf("array<struct<steps array<string>, kind string>>")
-    def paths_of(texts: pa.Array) -> pa.Array:
+    def paths_seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set().union(*(typed_paths(batch["text"].to_pylist()) for batch in batches))
         entry = pa.struct([("steps", pa.list_(pa.string())), ("kind", pa.string())])
-        return pa.array([typed_paths(text) for text in texts.to_pylist()], pa.list_(entry))
+        yield pa.RecordBatch.from_struct_array(pa.array(list(seen), entry))
+
+    def path_of(steps: Column | str) -> Column:
+        return F.substr(F.array_join(steps, ""), F.lit(2)).alias("field_path")
 
-    kinds = F.col("kinds")
+    readable = decode_envelope(messages, "op string").where(F.col("status") == "readable")
+    texts = readable.select(F.col("msg_value").cast("string").alias("text"))
+    seen = materialize(texts.mapInArrow(paths_seen, "steps array<string>, kind string").distinct())
+
+    # Names may hold dots, so different steps can lead to one path.
+    kinds = F.sort_array(F.collect_set("kind"))
     data_type = (
         F.when(F.size(kinds) == 1, kinds[0])
         .when(kinds == F.lit(["bigint", "double"]), "double")
         .otherwise("string")
     )
-    paths = (
-        _one_of_each_shape(messages)
-        .select(F.inline(paths_of(F.col("msg_value").cast("string"))))
-        .groupBy("steps")
-        .agg(F.sort_array(F.collect_set("kind")).alias("kinds"))
-        .select("steps", data_type.alias("data_type"))
-    )
-    ancestors = F.transform("steps", lambda _, length: F.slice("steps", 1, length))
-    texts = paths.where(F.col("data_type") == "string").select(F.col("steps").alias("ancestor"))
-    hidden = paths.select("steps", F.explode(ancestors).alias("ancestor")).join(texts, "ancestor")
-    return paths.join(hidden, "steps", "anti").select(
-        F.substr(F.array_join("steps", ""), F.lit(2)).alias("field_path"), "data_type"
-    )
-
-
-def _one_of_each_shape(messages: DataFrame) -> DataFrame:
-    """One readable message for each distinct arrangement of names and value types."""
-    shapes = messages.withColumn("shape", json_shape(utf8_text("msg_value")))
-    # Spark would otherwise give names in an array one shape when they differ only in case.
-    with temporary_setting(messages.sparkSession, "spark.sql.caseSensitive", "true"):
-        witnesses = materialize(shapes.dropDuplicates(["shape"]).select(MESSAGE_ID))
-    decoded = decode_envelope(messages.join(witnesses, MESSAGE_ID, "semi"), "op string")
-    return decoded.where(F.col("status") == "readable")
+    paths = seen.groupBy(path_of("steps")).agg(data_type.alias("data_type"))
+    above = F.transform("steps", lambda _, count: path_of(F.slice("steps", 1, count)))
+    ancestors = seen.select("steps", F.posexplode(above).alias("count", "field_path"))
+    hidden = ancestors.where("count > 0").join(paths.where("data_type = 'string'"), "field_path")
+    visible = seen.join(hidden.select("steps"), "steps", "anti").select(path_of("steps"))
+    return paths.join(visible, "field_path", "semi")
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ from beltline.streaming.dashboards import GameTotals, PlaySessions, ProductionWi
 from beltline.streaming.exports import ExportLatency, ExportState, sightings
 from beltline.streaming.job import StreamJob
 from beltline.streaming.publishing import publish_changes
+from beltline.streaming.sample_table import SampleTable
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -62,7 +63,7 @@ class Invocation:
 
     @property
     def shards(self) -> int:
-        """The number of partitions of per-game state."""
+        """Into how many parts game totals and capture lookups are split."""
         return self.args.shards
 
     @property
@@ -91,9 +92,9 @@ STREAM_JOBS: dict[str, Callable[[Invocation], tuple[StreamJob, DataFrame]]] = {
     "raw-archive": lambda run: (RawArchive(run.destination), run.messages()),
     "deduplicated-history": lambda run: (DeduplicatedHistory(run.destination), run.messages()),
     "production-windows": lambda run: (ProductionWindows(run.destination), run.messages()),
-    "play-sessions": lambda run: (PlaySessions(run.destination, run.shards), run.messages()),
+    "play-sessions": lambda run: (PlaySessions(run.destination), run.messages()),
     "game-totals": lambda run: (GameTotals(run.destination, run.shards), run.messages()),
-    "shortage-alerts": lambda run: (ShortageAlerts(run.destination, run.shards), run.messages()),
+    "shortage-alerts": lambda run: (ShortageAlerts(run.destination), run.messages()),
     "baseline-drops": lambda run: (
         BaselineDrops(run.destination, usual_output(run.tables["metric_history"])),
         run.messages(),
@@ -103,12 +104,9 @@ STREAM_JOBS: dict[str, Callable[[Invocation], tuple[StreamJob, DataFrame]]] = {
         ExportLatency(run.destination),
         sightings(run.stream("snapshot_exports"), run.messages()),
     ),
-    "capture-throttle": lambda run: (
-        CaptureThrottle(run.destination, run.shards),
-        run.stream("game_states"),
-    ),
+    "capture-throttle": lambda run: (CaptureThrottle(run.destination), run.stream("game_states")),
     "family-capacity": lambda run: (
-        FamilyCapacity(run.destination, run.tables),
+        FamilyCapacity(run.destination, run.tables, run.shards),
         run.stream("machines"),
     ),
 }
@@ -146,6 +144,13 @@ def _publish(run: Invocation) -> None:
 def _ingest(run: Invocation) -> None:
     """Keep the current-state table from the topic; with --data, load the history dump first."""
     args = run.args
+    if args.columns_from is not None:
+        if args.data is not None:
+            raise SystemExit("the history dump has fixed columns: leave out --data")
+        (sample,) = run.spark.read.text(args.columns_from, wholetext=True).first()
+        job = SampleTable(run.destination, sample, args.on_conflict)
+        job.start(run.messages(), args.every).awaitTermination()
+        return
     if args.data is not None:
         CurrentState(run.destination).bootstrap(run.tables["metric_history"])
     ingest_current_state(
@@ -164,11 +169,26 @@ def _chain(run: Invocation) -> None:
     run_chain(run.tables, run.destination)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not (key and equals):
+        raise argparse.ArgumentTypeError(f"{text!r} is not KEY=VALUE")
+    return key, value
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     inputs = argparse.ArgumentParser(add_help=False)
     inputs.add_argument("--data", help="folder with the input tables as <name>.parquet")
     inputs.add_argument("--local-cores", type=int, help="run on this machine, not on a cluster")
+    inputs.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        type=_setting,
+        metavar="KEY=VALUE",
+        help="a Spark setting, such as spark.sql.catalogImplementation=hive for lasting names",
+    )
 
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--table", required=True, help="catalog name, such as telemetry.state")
@@ -200,7 +220,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(_publish, output, topic)
     ingest = add(_ingest, output, topic)
     ingest.add_argument("--on-conflict", choices=("newest", "incoming"), default="newest")
-    ingest.add_argument("--sample", help="infer the envelope schema from the messages in this file")
+    schema = ingest.add_mutually_exclusive_group()
+    schema.add_argument("--sample", help="infer the envelope schema from the messages in this file")
+    schema.add_argument("--columns-from", help="store every field of the one message in this file")
     stream = add(_stream, output, topic)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--shards", type=int, default=DEFAULT_SHARDS, help="partitions of state")
@@ -214,4 +236,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in ready_made_queries().items():
             print(f"{name}: {query.__doc__.splitlines()[0]}")
         return
-    args.action(Invocation(build_session(f"beltline {args.command}", args.local_cores), args))
+    spark = build_session(f"beltline {args.command}", args.local_cores, dict(args.conf))
+    args.action(Invocation(spark, args))

@@ -1,14 +1,15 @@
 """The graph algorithms for graphs too large for one task, as repeated joins.
 
 Every iteration is written to shared storage, which keeps plans short and bounds the work that a
-lost executor costs. What the functions compute is described in ``algorithms``.
+lost executor costs. An iteration's copy is released once the next one supersedes it.
+What the functions compute is described in ``algorithms``.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beltline.functions.numbers import or_zero
-from beltline.sources.storage import materialize
+from beltline.sources.storage import Steps, materialize
 
 
 def _nodes(rows: DataFrame, keys: list[str], ids: Column) -> DataFrame:
@@ -32,13 +33,15 @@ def _least_ancestors(links: DataFrame, keys: list[str], tail: str, head: str) ->
     """For each ``node``, the ``least`` node from which links lead to it, itself included."""
     node = [*keys, "node"]
     labels = _nodes(links, keys, F.array(tail, head)).withColumn("least", F.col("node"))
-    while True:
-        passed = labels.join(links.withColumnRenamed(tail, "node"), node)
-        offers = labels.union(passed.select(*keys, head, "least"))
-        lowered = materialize(offers.groupBy(node).agg(F.min("least").alias("least")))
-        if lowered.join(labels, [*node, "least"], "anti").isEmpty():
-            return lowered
-        labels = lowered
+    with Steps(links.sparkSession) as steps:
+        while True:
+            passed = labels.join(links.withColumnRenamed(tail, "node"), node)
+            offers = labels.union(passed.select(*keys, head, "least"))
+            lowered = steps.keep(offers.groupBy(node).agg(F.min("least").alias("least")))
+            if lowered.join(labels, [*node, "least"], "anti").isEmpty():
+                return materialize(lowered)
+            steps.release(labels)
+            labels = lowered
 
 
 def loops(links: DataFrame, keys: list[str]) -> DataFrame:
@@ -97,21 +100,23 @@ def page_rank(links: DataFrame, keys: list[str], iterations: int, damping: float
         .withColumn("score", 1 / F.col("size"))
     )
     received = or_zero("passed") + or_zero("spread") / F.col("size")
-    for _ in range(iterations):
-        scores = materialize(scores)
-        passed = (
-            scores.join(outgoing, node)
-            .groupBy(*keys, F.col("target").alias("node"))
-            .agg(F.sum(F.col("score") / F.col("out_links")).alias("passed"))
-        )
-        dead_ends = scores.where(F.col("out_links").isNull())
-        scores = (
-            scores.join(passed, node, "left")
-            .join(dead_ends.groupBy(keys).agg(F.sum("score").alias("spread")), keys, "left")
-            .withColumn("score", (1 - damping) / F.col("size") + damping * received)
-            .drop("passed", "spread")
-        )
-    return scores.select(*node, "score")
+    with Steps(links.sparkSession) as steps:
+        kept = None
+        for _ in range(iterations):
+            scores = kept = steps.keep(scores, replacing=kept)
+            passed = (
+                scores.join(outgoing, node)
+                .groupBy(*keys, F.col("target").alias("node"))
+                .agg(F.sum(F.col("score") / F.col("out_links")).alias("passed"))
+            )
+            dead_ends = scores.where(F.col("out_links").isNull())
+            scores = (
+                scores.join(passed, node, "left")
+                .join(dead_ends.groupBy(keys).agg(F.sum("score").alias("spread")), keys, "left")
+                .withColumn("score", (1 - damping) / F.col("size") + damping * received)
+                .drop("passed", "spread")
+            )
+        return materialize(scores.select(*node, "score"))
 
 
 def derivation_depth(rules: DataFrame, keys: list[str]) -> DataFrame:
@@ -120,19 +125,21 @@ def derivation_depth(rules: DataFrame, keys: list[str]) -> DataFrame:
     needs = rules.distinct().withColumn("node", F.explode_outer("inputs"))
     nodes = _nodes(rules, keys, F.concat("inputs", "outputs"))
     depths = nodes.withColumn("depth", F.lit(0)).limit(0)
-    while True:
-        offers = materialize(
-            needs.join(depths, node, "left")
-            .groupBy(rules.columns)
-            .agg(F.count("depth").alias("at_hand"), or_zero(F.max("depth")).alias("ready_at"))
-            .where(F.col("at_hand") == F.size("inputs"))
-            .withColumn("node", F.explode("outputs"))
-            .groupBy(node)
-            .agg(F.min(F.col("ready_at") + F.col("steps")).alias("depth"))
-        )
-        if offers.join(depths, [*node, "depth"], "anti").isEmpty():
-            return nodes.join(offers, node, "left")
-        depths = offers
+    with Steps(rules.sparkSession) as steps:
+        while True:
+            offers = steps.keep(
+                needs.join(depths, node, "left")
+                .groupBy(rules.columns)
+                .agg(F.count("depth").alias("at_hand"), or_zero(F.max("depth")).alias("ready_at"))
+                .where(F.col("at_hand") == F.size("inputs"))
+                .withColumn("node", F.explode("outputs"))
+                .groupBy(node)
+                .agg(F.min(F.col("ready_at") + F.col("steps")).alias("depth"))
+            )
+            if offers.join(depths, [*node, "depth"], "anti").isEmpty():
+                return materialize(nodes.join(offers, node, "left"))
+            steps.release(depths)
+            depths = offers
 
 
 def throttled_supply(lines: DataFrame, keys: list[str], iterations: int) -> DataFrame:
@@ -148,11 +155,14 @@ def throttled_supply(lines: DataFrame, keys: list[str], iterations: int) -> Data
         )
 
     items = market(lines.withColumn("cover", F.lit(1.0)))
-    for _ in range(iterations):
-        scarcest = F.min(F.col("supply") / F.col("demand")).alias("cover")
-        covers = needs.join(materialize(items), node).groupBy(line).agg(scarcest)
-        items = market(lines.join(covers, line, "left"))
-    return items.where(F.col("capacity") > 0).drop("demand")
+    with Steps(lines.sparkSession) as steps:
+        kept = None
+        for _ in range(iterations):
+            scarcest = F.min(F.col("supply") / F.col("demand")).alias("cover")
+            kept = steps.keep(items, replacing=kept)
+            covers = needs.join(kept, node).groupBy(line).agg(scarcest)
+            items = market(lines.join(covers, line, "left"))
+        return materialize(items.where(F.col("capacity") > 0).drop("demand"))
 
 
 def sharing_groups(uses: DataFrame, keys: list[str]) -> DataFrame:
@@ -167,26 +177,29 @@ def sharing_groups(uses: DataFrame, keys: list[str]) -> DataFrame:
         return links.groupBy(high).agg(F.min("low").alias("lowest"))
 
     def proper(links: DataFrame) -> DataFrame:
-        return materialize(links.where("high != low").select(*high, "low").distinct())
+        return links.where("high != low").select(*high, "low").distinct()
 
     first_users = uses.groupBy(*keys, "resource").agg(F.min("member").alias("low"))
-    links = proper(uses.join(first_users, [*keys, "resource"]).withColumnRenamed("member", "high"))
-    while True:
-        shortcuts = lowest_neighbour(links).withColumnRenamed("high", "low")
-        lifted = links.join(shortcuts, low, "left").select(
-            *high, F.coalesce("lowest", "low").alias("low")
-        )
-        rewired = proper(
-            lifted.join(lowest_neighbour(lifted), high).select(
+    shared = uses.join(first_users, [*keys, "resource"]).withColumnRenamed("member", "high")
+    with Steps(uses.sparkSession) as steps:
+        links = steps.keep(proper(shared))
+        while True:
+            shortcuts = lowest_neighbour(links).withColumnRenamed("high", "low")
+            lifted = links.join(shortcuts, low, "left").select(
+                *high, F.coalesce("lowest", "low").alias("low")
+            )
+            stars = lifted.join(lowest_neighbour(lifted), high).select(
                 *keys, F.explode(F.array("high", "low")).alias("high"), F.col("lowest").alias("low")
             )
-        )
-        if rewired.join(links, [*high, "low"], "anti").isEmpty():
-            break
-        links = rewired
+            rewired = steps.keep(proper(stars))
+            if rewired.join(links, [*high, "low"], "anti").isEmpty():
+                break
+            steps.release(links)
+            links = rewired
+        centres = materialize(lowest_neighbour(rewired))
 
     members = uses.selectExpr(*keys, "member AS node", "true AS is_member", "member AS high")
     nodes = members.distinct().union(first_users.selectExpr(*keys, "resource", "false", "low"))
-    return nodes.join(lowest_neighbour(rewired), high, "left").select(
+    return nodes.join(centres, high, "left").select(
         *keys, "node", "is_member", F.coalesce("lowest", "high").alias("group_id")
     )

@@ -64,6 +64,11 @@ class HistoryLoad:
         """The whole history."""
         return self.table.read().select(RECORD_COLUMNS)
 
+    def rows_from(self, uploads: DataFrame) -> DataFrame:
+        """The rows that were loaded from ``uploads``."""
+        loaded = self.table.read().join(uploads, ["object_key", "export_id"], "semi")
+        return loaded.select(RECORD_COLUMNS)
+
     def stream(self) -> DataFrame:
         """The history as a stream, which picks up rows as they are appended."""
         return self.table.stream_appended().select(RECORD_COLUMNS)

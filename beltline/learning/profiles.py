@@ -13,17 +13,22 @@ from beltline.sources.storage import materialize
 
 PLANET = [GAME, "planet"]
 
+# Products are named after a catalog of a few hundred items. Far more means that names are broken.
+MAX_PRODUCTS = 5_000
+
 _PROFILES_PER_MATRIX = 1024
 
 
 def planet_profiles(history: DataFrame) -> DataFrame:
     """Each planet that makes anything, with the sorted list ``products`` of what it makes.
 
-    The item catalog bounds the length of the list. The result is a tiny fraction of the history
-    and is stored, since every model reads it several times.
+    The models hold lists and matrices over all products, so more than ``MAX_PRODUCTS`` is an
+    error. The result is a tiny fraction of the history and is stored, since it is read often.
     """
     makes = (F.col("producers") > 0) & (F.col("product") != UNKNOWN_PRODUCT)
-    made = with_game(history).where(makes).select(*PLANET, "product").distinct()
+    made = materialize(with_game(history).where(makes).select(*PLANET, "product").distinct())
+    if (count := made.select("product").distinct().count()) > MAX_PRODUCTS:
+        raise ValueError(f"the history names {count} products; at most {MAX_PRODUCTS} are expected")
     products = F.sort_array(F.collect_list("product")).alias("products")
     return materialize(made.groupBy(PLANET).agg(products))
 

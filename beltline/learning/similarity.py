@@ -5,10 +5,12 @@ fewest products has the best guaranteed Jaccard similarity. Planets are therefor
 subsets of their products, and each subset is reduced to its smallest planet. The work is linear
 in the number of planets, and no subset's planets are ever paired with each other.
 
-Small profiles are filed under all their subsets, which makes the search among them exact. Large
-ones are filed under a min-hash sample of subsets, which similar profiles are likely to share.
+Every profile is filed under its leading products in a number of random orders. Two profiles with
+the similarity J have the same first k products in one order with a probability of about J ** k.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +19,10 @@ from beltline.operators.ranking import top_per_key
 from beltline.records import GAME
 from beltline.sources.storage import materialize
 
-# Profiles of up to this many products are filed under every subset.
-EXHAUSTIVE_UP_TO = 8
-# Larger ones are filed under the leading products of this many random orders.
-RANDOM_ORDERS = 48
+# With the probability RECALL, two profiles of LEAST_SIMILARITY should share a subset of
+# TELLING_PRODUCTS, which few chance neighbours share as well.
+RECALL, LEAST_SIMILARITY, TELLING_PRODUCTS = 0.95, 0.5, 4
+RANDOM_ORDERS = math.ceil(math.log(1 - RECALL, 1 - LEAST_SIMILARITY**TELLING_PRODUCTS))
 
 _MATCH = ["match_game", "match_planet"]
 
@@ -75,9 +77,6 @@ def _subsets(codes: str) -> Column:
     zero = F.lit(0).cast("bigint")
     only_empty = F.array(zero)
 
-    def doubled(subsets: Column, code: Column) -> Column:
-        return F.concat(subsets, F.transform(subsets, lambda subset: subset.bitwiseXOR(code)))
-
     def leading(order: Column) -> Column:
         ranked = F.transform(codes, lambda c: F.struct(F.xxhash64(order, c), c.alias("code")))
         return F.aggregate(
@@ -93,7 +92,4 @@ def _subsets(codes: str) -> Column:
         F.transform(codes, lambda code: whole.bitwiseXOR(code)),
         F.flatten(F.transform(F.sequence(F.lit(1), F.lit(RANDOM_ORDERS)), leading)),
     )
-    every = F.aggregate(codes, only_empty, doubled)
-    return F.array_except(
-        F.when(F.size(codes) <= EXHAUSTIVE_UP_TO, every).otherwise(sampled), only_empty
-    )
+    return F.array_except(sampled, only_empty)

@@ -26,3 +26,13 @@ def top_per_key(
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The whole row of each key that is greatest by ``order_by``, nulls being lowest."""
     return top_per_key(rows, keys, [F.desc_nulls_last(column) for column in order_by], 1)
+
+
+def latest_with(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **aggregates: Column
+) -> DataFrame:
+    """Like ``latest_per_key``, but the named columns are ``aggregates`` over all rows of a key."""
+    others = [name for name in rows.columns if name not in (*keys, *order_by, *aggregates)]
+    latest = F.max(F.struct(*order_by, *others)).alias("latest")
+    combined = rows.groupBy(*keys).agg(latest, *(own.alias(n) for n, own in aggregates.items()))
+    return combined.select(*keys, "latest.*", *aggregates)

@@ -1,15 +1,27 @@
-"""Thinning a key's ticks so that the kept ones lie a minimum gap apart."""
+"""Thinning a key's ticks so that the kept ones lie a minimum gap apart.
 
+Every decision depends on the one before, yet the walk can be split. The ticks are cut into
+blocks of bounded size, and a block can only be entered at one of its first few ticks. Each block
+works out where every such entry would leave it; a walk of one step per block finds the entries
+actually taken; and the blocks are then walked from there, all in parallel.
+"""
+
+import sys
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beltline.functions.numbers import or_zero
-from beltline.operators.sequences import segment_of, with_preceding
+from beltline.operators.sequences import segment_of
 from beltline.records import SNAPSHOT_GAP_TICKS
+from beltline.sources.storage import materialize
+
+# The helpers travel with each task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 GAPS_PER_BLOCK = 1024
 
@@ -21,76 +33,103 @@ def sample_min_gap(
     gap: int = SNAPSHOT_GAP_TICKS,
     gaps_per_block: int = GAPS_PER_BLOCK,
 ) -> DataFrame:
-    """The ``(key, tick)`` pairs that lie at least ``gap`` above the last kept tick, from 0.
+    """The ``(key, tick)`` pairs that lie at least ``gap`` above the last kept tick, from 0."""
+    return sampling_report(rows, key, tick, gap, gaps_per_block).select(key, tick)
 
-    Every decision depends on the one before, yet the walk can be split. The ticks are cut into
-    blocks of bounded size, and a block can only be entered at one of its first few ticks. Each
-    block works out where every such entry would leave it; a short walk over these routes finds
-    the entries actually taken; and the blocks are then walked from there, all in parallel.
-    """
-    position, block = F.col(tick).cast("bigint"), [key, "block"]
-    ticks = (
-        rows.where(F.col(key).isNotNull() & (position >= gap))
-        .select(key, (position - position % (gap * gaps_per_block)), position)
-        .toDF(*block, "first")
-        .distinct()
+
+def sampling_report(
+    rows: DataFrame,
+    key: str,
+    tick: str,
+    gap: int = SNAPSHOT_GAP_TICKS,
+    gaps_per_block: int = GAPS_PER_BLOCK,
+) -> DataFrame:
+    """The kept ticks, each with its ``gap`` to the one before and the ticks ``skipped`` since."""
+    points = rows.select(F.col(key).alias("key"), F.col(tick).cast("bigint").alias("tick")).dropna()
+    blocks = materialize(
+        points.groupBy("key", segment_of("tick", gap * gaps_per_block).alias("block"))
+        .agg(F.sort_array(F.collect_set("tick")).alias("ticks"))
+        .withColumn("routes", _routes("ticks", gap))
     )
-    entries = _walk(_routes(ticks, block, gap), [key], gap).selectExpr(*block, "first AS entry")
-    steps = ticks.join(entries, block).where("first >= entry").withColumn("last", F.col("first"))
-    return _walk(steps, block, gap).select(key, F.col("first").alias(tick))
+    entered = blocks.drop("routes").join(_entries(blocks, gap), ["key", "block"])
+    places = entered.withColumn("places", _kept_places("ticks", "entry", gap))
+    kept = """
+        inline(transform(places, (place, turn) -> (
+            ticks[place] AS tick,
+            ticks[place] - IF(turn = 0, mark, ticks[places[turn - 1]]) AS gap,
+            place + IF(turn = 0, passed, -1 - places[turn - 1]) AS skipped)))
+    """
+    return places.selectExpr("key", kept).toDF(key, tick, "gap", "skipped")
 
 
-def _routes(ticks: DataFrame, block: list[str], gap: int) -> DataFrame:
-    """Each tick that can be the ``first`` kept in its block, with the ``last`` kept if it is."""
+def _onward(ticks: np.ndarray, gap: int) -> np.ndarray:
+    """For each place in ``ticks``, the next one that is due after it, or else itself."""
+    offsets = ticks - ticks[0]
+    due = np.searchsorted(offsets, offsets + gap)
+    return np.where(due < len(ticks), due, np.arange(len(ticks)))
 
-    def through_block(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("first")
-        offsets = rows["first"].to_numpy() - rows["block"].to_numpy()
-        onward = np.searchsorted(offsets, offsets + gap)
-        last = np.where(onward < len(rows), onward, np.arange(len(rows)))
+
+def _routes(ticks: str, gap: int) -> Column:
+    """The ticks that can be a block's ``first`` kept one, and the ``last`` kept if they are.
+
+    ``left`` counts the ticks that then follow, and ``size`` all of the block.
+    """
+
+    def through(ticks: np.ndarray) -> dict:
+        last = _onward(ticks, gap)
         while not np.array_equal(last, last[last]):
             last = last[last]
-        routes = rows.append_column("last", rows["first"].take(last))
-        return routes.slice(0, np.searchsorted(offsets, gap) + 1)
+        last = last[: bisect_left(ticks, max(int(ticks[0]), 0) + gap) + 1]
+        routes = {"first": ticks[: len(last)], "last": ticks[last], "left": len(ticks) - 1 - last}
+        return routes | {"size": len(ticks)}
 
-    return ticks.groupBy(block).applyInArrow(through_block, f"{ticks.schema.toDDL()}, last bigint")
+    @F.arrow_udf("first array<bigint>, last array<bigint>, left array<bigint>, size bigint")
+    def routes(blocks: pa.Array) -> pa.Array:
+        return pa.array([through(block.values.to_numpy()) for block in blocks])
 
+    return routes(ticks)
 
-def _walk(routes: DataFrame, keys: list[str], gap: int) -> DataFrame:
-    """In order, each route whose ``first`` is ``gap`` above the ``last`` of the one taken before.
 
-    The routes stream through sorted, so a task holds one mark at a time and never a whole key.
+def _entries(blocks: DataFrame, gap: int) -> DataFrame:
+    """The place at which each block is entered, if at all.
+
+    ``mark`` is the tick kept before, and ``passed`` counts those of earlier blocks since then.
+    The blocks stream through in order, so a task never holds a whole key.
     """
 
-    def take_due(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        walking, mark = None, 0
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        walking, mark, passed = None, 0, 0
         for batch in batches:
-            taken = np.zeros(len(batch), bool)
-            columns = (batch[name].to_pylist() for name in ("first", "last", *keys))
-            for row, (first, last, *key) in enumerate(zip(*columns)):
-                if key != walking or first - mark >= gap:
-                    walking, mark, taken[row] = key, last, True
-            yield batch.filter(taken)
-
-    ordered = routes.repartition(*keys).sortWithinPartitions(*keys, "first")
-    return ordered.mapInArrow(take_due, routes.schema)
-
-
-def sampling_report(
-    rows: DataFrame, key: str, tick: str, gap: int = SNAPSHOT_GAP_TICKS
-) -> DataFrame:
-    """The kept ticks, each with its ``gap`` to the one before and the ticks ``skipped`` since."""
-    kept = sample_min_gap(rows, key, tick, gap).withColumn("kept", F.col(tick))
-    ticks = (
-        rows.select(key, tick)
-        .unionByName(kept, allowMissingColumns=True)
-        .groupBy(key, tick)
-        .agg(F.max("kept").alias("kept"))
-    )
-    return (
-        with_preceding(ticks, [key], [tick], segment_of(tick), mark=(F.max, F.col("kept")))
-        .groupBy(key, "mark")
-        .agg(F.max("kept").alias(tick), F.count_if(F.col("kept").isNull()).alias("skipped"))
-        .where(F.col(tick).isNotNull())
-        .select(key, tick, (F.col(tick) - or_zero("mark")).alias("gap"), "skipped")
-    )
+            found = np.full((3, len(batch)), -1)
+            for row, block in enumerate(batch.to_pylist()):
+                if block["key"] != walking:
+                    walking, mark, passed = block["key"], 0, 0
+                if (entry := bisect_left(block["first"], mark + gap)) < len(block["first"]):
+                    found[:, row] = entry, mark, passed
+                    mark, passed = block["last"][entry], block["left"][entry]
+                else:
+                    passed += block["size"]
+            names = ["key", "block", "entry", "mark", "passed"]
+            yield pa.record_batch([batch["key"], batch["block"], *found], names)
+
+    routes = blocks.select("key", "block", "routes.*")
+    ordered = routes.repartition("key").sortWithinPartitions("key", "block")
+    ddl = f"{blocks.select('key', 'block').schema.toDDL()}, entry long, mark long, passed long"
+    return ordered.mapInArrow(walk, ddl).where("entry >= 0")
+
+
+def _kept_places(ticks: str, entry: str, gap: int) -> Column:
+    """The places of a block's kept ticks. Each step doubles the stretch that is known."""
+
+    def from_entry(ticks: np.ndarray, entry: int) -> np.ndarray:
+        places, jump = np.array([entry]), _onward(ticks, gap)
+        while jump[places[-1]] != places[-1]:
+            places, jump = np.concatenate((places, jump[places])), jump[jump]
+        return places[: places.argmax() + 1]
+
+    @F.arrow_udf("array<bigint>")
+    def kept(blocks: pa.Array, entries: pa.Array) -> pa.Array:
+        pairs = zip(blocks, entries.to_pylist())
+        return pa.array([from_entry(block.values.to_numpy(), entry) for block, entry in pairs])
+
+    return kept(ticks, entry)

@@ -33,15 +33,6 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
-def json_shape(text: Column) -> Column:
-    """A description of the names and value types in ``text``; null if its syntax is bad.
-
-    Anything after the first value changes the shape, so texts of one shape are all whole or not.
-    """
-    framed = F.concat(F.lit('{"text":'), text, F.lit(f',"{_END_MARK}":true}}'))
-    return F.schema_of_variant(F.try_parse_json(framed))
-
-
 def parse_json(rows: DataFrame, text: Column, members: str, as_list: bool = False) -> DataFrame:
     """Parse ``text`` as an object with the DDL ``members``, or as a list of such objects.
 

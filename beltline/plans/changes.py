@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from beltline.changes import audits, envelopes, schemas, uploads
+from beltline.changes.daily_loads import ChangeFeed, DailyUpsert
 from beltline.changes.quarantine import Quarantine
 from beltline.history.loading import HistoryLoad
 from beltline.sources.lake import Destination
 from beltline.sources.storage import scratch_folder
 from beltline.sources.tables import TableFolder
 from beltline.sources.topics import MESSAGE_ID, FolderTopic
-from beltline.streaming.current_state import DailyUpsert
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +33,7 @@ def cdc_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """
     quarantine = Quarantine.of_messages(Destination.scratch(spark, "rejects"))
     quarantine.admit(envelopes.screen_changes(_messages(spark, folder)))
-    return quarantine.read().drop("msg_time")
+    return quarantine.read().drop("topic", "msg_time")
 
 
 def envelope_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,6 +79,16 @@ def batch_upsert_incoming_wins(spark: SparkSession, folder: str) -> DataFrame:
     return job.read()
 
 
+def state_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """What each day's load changed in the current state, so that consumers can pull just that.
+
+    A new key gives an ``insert``, and a changed one an ``update_before`` and an ``update_after``.
+    """
+    feed = ChangeFeed(Destination.scratch(spark, "change_feed"))
+    feed.apply(_messages(spark, folder))
+    return feed.changes_after()
+
+
 def latest_export_fetch(spark: SparkSession, folder: str) -> DataFrame:
     """What a client would get now for each export object: its newest upload, as rows."""
     return uploads.current_export_records(TableFolder(spark, folder)["snapshot_exports"])

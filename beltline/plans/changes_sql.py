@@ -206,3 +206,20 @@ UNION ALL BY NAME
 SELECT {SNAPSHOT_SQL}, date_trunc('second', uploaded_at) AS event_time
 FROM ({UPLOADED_RECORDS_SQL}) WHERE is_valid
 """
+
+STATE_CHANGES_SQL = f"""
+WITH ranked AS (
+    SELECT *, msg_time::DATE AS batch_day, struct_pack({RECORD_SQL}) AS image,
+           row_number() OVER (PARTITION BY {KEY_SQL} ORDER BY {MESSAGE_RECENCY_SQL}) AS age
+    FROM ({ACCEPTED_SQL})
+),
+states AS (
+    SELECT batch_day, image, lag(image) OVER (PARTITION BY {KEY_SQL} ORDER BY batch_day) AS earlier
+    FROM (FROM ranked QUALIFY age = min(age) OVER (PARTITION BY {KEY_SQL} ORDER BY batch_day))
+),
+changed AS (FROM states WHERE image IS DISTINCT FROM earlier)
+SELECT batch_day, if(earlier IS NULL, 'insert', 'update_after') AS change_type, unnest(image)
+FROM changed
+UNION ALL
+SELECT batch_day, 'update_before', unnest(earlier) FROM changed WHERE earlier IS NOT NULL
+"""

@@ -67,11 +67,12 @@ def history_partitioned_table(
 ) -> DataFrame:
     """Store the history by game in two loads, and take stock of the table through the catalog."""
     history = _history(spark, folder)
-    table = Destination.scratch(spark, "history_by_game").table(HISTORY_DDL, GAME)
+    destination = Destination.scratch(spark, "history_by_game")
+    table = destination.table(HISTORY_DDL, GAME)
     in_first_load = (F.col("event_time") < F.lit(second_load_from)).eqNullSafe(True)
     append_history(history.where(in_first_load), table)
     append_history(history.where(~in_first_load), table)
-    return state.game_inventory(table.read())
+    return state.game_inventory(destination.read())
 
 
 def history_compaction(

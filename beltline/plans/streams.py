@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beltline.records import STATE_KEY
 from beltline.sources.lake import Destination
 from beltline.sources.tables import TableFolder
 from beltline.sources.topics import FolderTopic
@@ -11,6 +12,7 @@ from beltline.streaming.captures import CaptureThrottle, FamilyCapacity
 from beltline.streaming.current_state import CurrentState, MirroredState, ingest_current_state
 from beltline.streaming.dashboards import GameTotals, PlaySessions, ProductionWindows
 from beltline.streaming.exports import ExportLatency, ExportState, sightings
+from beltline.streaming.sample_table import SampleTable, fullest_message
 
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,7 +27,21 @@ def cdc_current_state(spark: SparkSession, folder: str) -> DataFrame:
     topic = FolderTopic(TableFolder(spark, folder).path("change_events"))
     destination = Destination.scratch(spark, "current_state")
     ingest_current_state(topic, destination, starting_offsets="earliest").awaitTermination()
-    return CurrentState(destination).read()
+    return destination.read()
+
+
+def cdc_sample_driven_table(spark: SparkSession, folder: str) -> DataFrame:
+    """A current-state table that takes its columns from the fullest message, cell by cell.
+
+    Fields that were added upstream are thus stored as well.
+    """
+    sample = fullest_message(TableFolder(spark, folder)["change_events"])
+    if sample is None:
+        names = (*STATE_KEY, "field_name", "data_type", "field_value")
+        return spark.createDataFrame([], ", ".join(f"{name} string" for name in names))
+    job = SampleTable(Destination.scratch(spark, "sample_table"), sample)
+    job.catch_up(_messages(spark, folder))
+    return job.cells()
 
 
 def state_bootstrap_catch_up(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +61,7 @@ def cdc_merge_with_deletes(spark: SparkSession, folder: str) -> DataFrame:
 def stream_raw_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Save the raw topic before it expires, and account for each partition's offsets."""
     job = RawArchive(Destination.scratch(spark, "raw_archive"))
-    return offset_ledger(job.catch_up(_messages(spark, folder)))
+    return offset_ledger(job.catch_up(_messages(spark, folder))).drop("topic")
 
 
 def stream_dedup_history(spark: SparkSession, folder: str) -> DataFrame:

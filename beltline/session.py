@@ -1,7 +1,6 @@
 """Spark session settings that suit the jobs. Results do not depend on any of them."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -17,13 +16,19 @@ CLUSTER_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One snapshot plan alone fills the default cache, and every micro-batch would recompile it.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Streams never expire their state, so it lives on disk and only its changes are saved.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
 LOCAL_SETTINGS = {
     # Messages compress about eighty-fold, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Each file written costs time however small it is, so small writes also use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # Listing local folders directly is faster than launching a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     "spark.ui.showConsoleProgress": "false",
@@ -44,17 +49,3 @@ def build_session(
             .config("spark.sql.shuffle.partitions", local_cores)
         )
     return builder.config(map=dict(settings or {})).getOrCreate()
-
-
-@contextmanager
-def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Apply one SQL setting to the actions inside a ``with`` block."""
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)

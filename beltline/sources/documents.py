@@ -13,9 +13,9 @@ def write_snapshot_json(documents: DataFrame, path: str) -> None:
     """Write each ``body`` to ``<path>/object_key=<key>/``, replacing that key's earlier file.
 
     ``documents`` holds one row per ``object_key``. Keys that it lacks keep their files. A key
-    that cannot name a folder is replaced by its digest.
+    that no file system takes as a name is replaced by its digest.
     """
-    name = F.coalesce(folder_safe(F.col("object_key")), F.sha2("object_key", 256))
+    name = F.coalesce(folder_safe("object_key"), F.sha2("object_key", 256))
     (
         spread_by(documents.select(name.alias("object_key"), "body"), "object_key")
         .write.partitionBy("object_key")

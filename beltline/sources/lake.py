@@ -2,33 +2,46 @@
 
 import atexit
 import json
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import batched
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from beltline.operators.joins import join_null_safe
-from beltline.session import temporary_setting
+from beltline.operators.joins import join_null_safe, union_all
 from beltline.sources import storage
 
 # Text that cannot name a folder is filed under the null partition and kept in this column.
 EXACT_VALUE = "exact_partition_value"
 
-# Up to this many partitions are selected by listing their values; more are selected by a join.
+# One scan lists up to this many partitions by value; further ones get further scans.
 MAX_LISTED_PARTITIONS = 10_000
 
-# Partitions of a table that is split by a hash of the game. Fixed once a table has been written.
+# Parts into which a hash splits stored rows. Fixed once they have been written.
 DEFAULT_SHARDS = 16
 
-_MIN_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+# What a table's name shows unless its job says otherwise.
+ALL_ROWS = "SELECT * FROM stored"
 
+_MAX_NAME_BYTES = 255
+# The characters that take three bytes in the name of a partition folder.
+_ESCAPED = r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]"""
 
-def folder_safe(text: Column) -> Column:
-    """``text`` if it can name a partition folder and be read back from it unchanged, else null."""
-    unusable = (text == "__HIVE_DEFAULT_PARTITION__") | text.contains("\0")
-    return F.when(F.char_length(text).between(1, 50) & ~unusable, text)
+
+def columns_of_stored(columns: Iterable[str]) -> str:
+    """The query by which a table's name shows just ``columns``."""
+    return f"SELECT {', '.join(columns)} FROM stored"
+
+
+def folder_safe(column: str) -> Column:
+    """The text in ``column`` if a partition folder can bear it and give it back, else null."""
+    text = F.col(column)
+    name_bytes = len(column) + 1 + F.octet_length(text) + 2 * F.regexp_count(text, F.lit(_ESCAPED))
+    unusable = text.isin("", "__HIVE_DEFAULT_PARTITION__") | text.contains("\0")
+    return F.when((name_bytes <= _MAX_NAME_BYTES) & ~unusable, text)
 
 
 def shard_of(game: str, shards: int = DEFAULT_SHARDS) -> Column:
@@ -41,17 +54,14 @@ def sync_catalog(
 ) -> None:
     """Register ``path`` as the table ``name``, with every partition that it already holds.
 
-    A table of that name must have been registered the same way. Any other is refused, since
-    overwriting one of its partitions could empty all the others.
+    A table of that name must have been registered the same way, and is then not listed again.
+    Any other is refused, since overwriting one of its partitions could empty all the others.
     """
     location = storage.qualified(spark, path)
     if spark.catalog.tableExists(name):
         _check_registration(spark, name, location, schema)
     else:
-        storage.make_folder(spark, path)
-        database = name.rpartition(".")[0]
-        if database:
-            spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+        _make_room(spark, name, path)
         spark.sql(
             f"""
             CREATE TABLE IDENTIFIER(:name) ({schema.toNullable().toDDL()}) USING parquet
@@ -60,8 +70,25 @@ def sync_catalog(
             """,
             {"name": name, "location": location},
         )
-    if not storage.is_empty_folder(spark, path):
-        spark.catalog.recoverPartitions(name)
+        if not storage.is_empty_folder(spark, path):
+            spark.catalog.recoverPartitions(name)
+
+
+def register_folder(spark: SparkSession, name: str, path: str, ddl: str) -> None:
+    """Show as ``name`` the rows that a file stream writes to ``path``, in folders by ``day``."""
+    if not spark.catalog.tableExists(f"{name}_files"):
+        _make_room(spark, name, path)
+        spark.sql(
+            f"CREATE TABLE {name}_files ({ddl}, day date) USING parquet LOCATION :location",
+            {"location": storage.qualified(spark, path)},
+        )
+        spark.sql(f"CREATE VIEW {name} AS SELECT * EXCEPT (day) FROM {name}_files")
+
+
+def _make_room(spark: SparkSession, name: str, path: str) -> None:
+    storage.make_folder(spark, path)
+    if database := name.rpartition(".")[0]:
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
 
 
 def _check_registration(spark: SparkSession, name: str, location: str, schema: StructType) -> None:
@@ -79,85 +106,132 @@ def _unregister(spark: SparkSession, name: str) -> None:
     active = SparkSession.getActiveSession()
     if active is not None and active.sparkContext is spark.sparkContext:
         for table in spark.sql(f"SHOW TABLES LIKE '{name}*'").collect():
-            spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": table.tableName})
+            kind = "TABLE" if table.tableName.endswith("_files") else "VIEW"
+            spark.sql(f"DROP {kind} IDENTIFIER(:name)", {"name": table.tableName})
 
 
 class LakeTable:
     """A catalogued table with one ``<partition_col>=<value>`` folder per value.
 
+    The files are registered as ``<name>_files``. ``name`` itself is a view: the query ``shown``
+    over the rows, which it knows as ``stored``. That keeps a job's bookkeeping out of sight.
+
     One job writes at a time. Spark swaps partitions in only when all tasks have succeeded, but
     one by one, and a job that dies meanwhile can lose one. Their new content is therefore first
     copied to ``<path>_pending``, from where the next writer completes the swap.
     """
 
-    def __init__(self, spark: SparkSession, name: str, path: str, ddl: str, partition_col: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        path: str,
+        ddl: str,
+        partition_col: str,
+        shown: str = ALL_ROWS,
+    ):
         self.spark = spark
-        self.name = name
         self.path = path
         self.partition_col = partition_col
+        self._files = f"{name}_files"
         self._pending = f"{path}_pending"
         schema = StructType.fromDDL(ddl)
         self.columns = schema.fieldNames()
         self._partitioned_by_text = schema[partition_col].dataType == StringType()
         if self._partitioned_by_text:
             schema.add(EXACT_VALUE, StringType())
-        sync_catalog(spark, name, path, schema, partition_col)
+
+        is_shown = spark.catalog.tableExists(name)
+        if is_shown and not spark.catalog.tableExists(self._files):
+            raise ValueError(f"{name} already exists and is not a lake table")
+        sync_catalog(spark, self._files, path, schema, partition_col)
+        if not is_shown:
+            spark.sql(f"CREATE VIEW {name} AS WITH stored AS ({self._rows_sql()}) {shown}")
 
     def read(self) -> DataFrame:
-        """All rows, read by name."""
-        return self._restore(self.spark.table(self.name))
+        """All stored rows and columns."""
+        return self.spark.sql(self._rows_sql())
+
+    def is_empty(self) -> bool:
+        """Whether nothing has been stored yet. For the writing job."""
+        self._recover()
+        return storage.is_empty_folder(self.spark, self.path)
 
     def stream_appended(self) -> DataFrame:
         """The rows as a stream. Only for a table whose partitions are never replaced."""
-        schema = self.spark.table(self.name).schema
+        schema = self.spark.table(self._files).schema
         return self._restore(self.spark.readStream.schema(schema).parquet(self.path))
 
     def rows_beside(self, batch: DataFrame) -> DataFrame:
-        """The stored rows of the partitions into which ``batch`` falls. For the writing job."""
-        self._complete_swaps()
-        stored = self.spark.table(self.name)
-        if storage.is_empty_folder(self.spark, self.path):
-            return self._restore(stored.limit(0))
-        folder = F.col(self.partition_col)
-        touched = batch.select(self.folder_value().alias("touched")).distinct()
-        values = [row.touched for row in touched.take(MAX_LISTED_PARTITIONS + 1)]
-        if len(values) > MAX_LISTED_PARTITIONS:
-            return self._restore(stored.join(touched, folder.eqNullSafe(F.col("touched")), "semi"))
-        listed = folder.isin([value for value in values if value is not None])
-        return self._restore(stored.where(listed | folder.isNull() if None in values else listed))
+        """The stored rows of the partitions into which ``batch`` falls. For the writing job.
+
+        The partitions' values pass through the driver, as they do when Spark commits them.
+        """
+        touched = [] if self.is_empty() else self._folders_of(batch)
+        stored, folder = self.spark.table(self._files), F.col(self.partition_col)
+        lists = batched((value for value in touched if value is not None), MAX_LISTED_PARTITIONS)
+        wanted = [folder.isin(*values) for values in lists]
+        if None in touched:
+            wanted.append(folder.isNull())
+        return self._restore(union_all(map(stored.where, wanted or [F.lit(False)])))
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` without touching any stored file."""
-        self._complete_swaps()
-        self._write(rows, overwrite=False)
+        self._recover()
+        with storage.attempt(self.spark, self._pending):
+            self._write(rows, overwrite=False)
+
+    def replace_partitions(self, rows: DataFrame, expendable: bool = False) -> None:
+        """Make ``rows`` the whole content of their partitions and leave the others alone.
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of their partitions and leave the others alone."""
-        self._complete_swaps()
-        if storage.is_empty_folder(self.spark, self.path):
+        If the old content is ``expendable``, because ``rows`` can be made again without it, they
+        are written only once.
+        """
+        needs_copy = not (self.is_empty() or expendable)
+        with storage.attempt(self.spark, self._pending) as folder:
+            if needs_copy:
+                rows = storage.save_copy(rows.select(self.columns), folder)
             self._write(rows, overwrite=True)
-            return
-        with storage.safety_copy(rows.select(self.columns), self._pending) as copy:
-            self._write(copy, overwrite=True)
 
-    def replace_values(self, rows: DataFrame) -> None:
+    def replace_values(self, rows: DataFrame, values: DataFrame | None = None) -> None:
         """Make ``rows`` all that is stored for their values of the partition column.
 
         This differs from ``replace_partitions`` in the null folder, which several values share.
+        ``values`` may name further ones, whose rows are removed.
         """
-        sharing = rows.where(self.folder_value().isNull())
-        values = sharing.select(self.partition_col).distinct()
-        others = join_null_safe(self.rows_beside(sharing), values, [self.partition_col], "anti")
-        self.replace_partitions(rows.select(self.columns).unionByName(others))
+        replaced = (rows if values is None else values).select(self.partition_col).distinct()
+        sharing = replaced.where(self.folder_value().isNull())
+        others = join_null_safe(self.rows_beside(sharing), sharing, [self.partition_col], "anti")
+        content = rows.select(self.columns).unionByName(others)
+        emptied = () if values is None else self._folders_of(values) - self._folders_of(content)
+        self.replace_partitions(content)
+        nothing = ", ".join(["NULL"] * (len(self.columns) + self._partitioned_by_text - 1))
+        for value in emptied:
+            target = f"{self._files} PARTITION ({self.partition_col} = :value)"
+            self.spark.sql(f"INSERT OVERWRITE {target} SELECT {nothing} LIMIT 0", {"value": value})
 
     def folder_value(self) -> Column:
         """The partition under which a row is filed."""
-        value = F.col(self.partition_col)
-        return folder_safe(value) if self._partitioned_by_text else value
-
-    def _complete_swaps(self) -> None:
-        for copy in storage.abandoned_copies(self.spark, self._pending):
-            self._write(copy, overwrite=True)
+        return (folder_safe if self._partitioned_by_text else F.col)(self.partition_col)
+
+    def _folders_of(self, rows: DataFrame) -> set:
+        return {value for (value,) in rows.select(self.folder_value()).distinct().collect()}
+
+    def _recover(self) -> None:
+        """Register what failed writers left unregistered, and complete their swaps."""
+        for copy in storage.failed_attempts(self.spark, self._pending):
+            self.spark.catalog.recoverPartitions(self._files)
+            if copy is not None:
+                self._write(copy, overwrite=True)
+
+    def _rows_sql(self) -> str:
+        """The null folder is read apart, so that a filter on the partition column still prunes."""
+        column = self.partition_col
+        plain = f"SELECT {', '.join(f'`{name}`' for name in self.columns)} FROM {self._files}"
+        if not self._partitioned_by_text:
+            return plain
+        exact = plain.replace(f"`{column}`", EXACT_VALUE)
+        return f"{plain} WHERE {column} IS NOT NULL UNION ALL {exact} WHERE {column} IS NULL"
 
     def _restore(self, stored: DataFrame) -> DataFrame:
         if self._partitioned_by_text:
@@ -172,12 +246,9 @@ class LakeTable:
             columns.append(F.when(folder.isNull(), F.col(self.partition_col)).alias(EXACT_VALUE))
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         filed = rows.select(*columns, folder.alias(self.partition_col))
-        balanced = filed.hint("rebalance", self.partition_col)
-        # Each file costs time however small it is, so small writes also use every core.
-        with temporary_setting(rows.sparkSession, _MIN_TASK_SIZE, "1"):
-            balanced.write.insertInto(self.name, overwrite=overwrite)
+        filed.hint("rebalance", self.partition_col).write.insertInto(self._files, overwrite)
         # A micro-batch writes through a session of its own, which leaves this one's cache stale.
-        self.spark.catalog.refreshTable(self.name)
+        self.spark.catalog.refreshTable(self._files)
 
 
 @dataclass(frozen=True)
@@ -217,9 +288,13 @@ class Destination:
                     raise ValueError(f"{self.name} was made with {setting}={pinned}, not {value}")
             storage.make_folder(self.spark, f"{folder}/{value}")
 
-    def table(self, ddl: str, partition_col: str) -> LakeTable:
+    def table(self, ddl: str, partition_col: str, shown: str = ALL_ROWS) -> LakeTable:
         """Open the destination's table, creating it if this is the first run."""
-        return LakeTable(self.spark, self.name, f"{self.folder}/table", ddl, partition_col)
+        return LakeTable(self.spark, self.name, f"{self.folder}/table", ddl, partition_col, shown)
+
+    def read(self) -> DataFrame:
+        """What SQL finds under the destination's name."""
+        return self.spark.table(self.name)
 
 
 def write_partitioned(rows: DataFrame, destination: Destination, partition_col: str) -> LakeTable:

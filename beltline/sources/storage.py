@@ -134,27 +134,42 @@ def release_shuffles(spark: SparkSession) -> None:
     spark._jvm.System.gc()
 
 
-@contextmanager
-def safety_copy(rows: DataFrame, folder: str) -> Iterator[DataFrame]:
-    """Hold a copy of ``rows`` in a new subfolder of ``folder`` while a ``with`` block uses them.
+def greatest_mark(spark: SparkSession, folder: str) -> int:
+    """The greatest number that names a subfolder of ``folder``, or 0."""
+    return max((int(path.rpartition("/")[2]) for path in subfolders(spark, folder)), default=0)
 
-    The copy is removed only if the block succeeds. Otherwise ``abandoned_copies`` finds it.
-    """
-    spark, path = rows.sparkSession, f"{folder}/{uuid4().hex}"
-    rows.write.parquet(f"{path}/rows")
-    make_folder(spark, f"{path}/complete")
-    yield spark.read.schema(rows.schema).parquet(f"{path}/rows")
+
+def next_mark(spark: SparkSession, folder: str) -> int:
+    """Take the number after ``greatest_mark``."""
+    number = greatest_mark(spark, folder) + 1
+    make_folder(spark, f"{folder}/{number}")
+    return number
+
+
+@contextmanager
+def attempt(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new subfolder of ``folder`` that is removed only if the ``with`` block succeeds."""
+    path = f"{folder}/{uuid4().hex}"
+    make_folder(spark, path)
+    yield path
     # The mark goes first, so that a half-removed copy is never taken for a whole one.
     _remove_own(spark, f"{path}/complete")
     _remove_own(spark, path)
 
 
-def abandoned_copies(spark: SparkSession, folder: str) -> Iterator[DataFrame]:
-    """The safety copies that failed runs left in ``folder``, each until it has been dealt with.
+def save_copy(rows: DataFrame, attempt_folder: str) -> DataFrame:
+    """Keep ``rows`` with an attempt, so that they outlive its failure."""
+    copy = _written(rows, f"{attempt_folder}/rows")
+    make_folder(rows.sparkSession, f"{attempt_folder}/complete")
+    return copy
+
+
+def failed_attempts(spark: SparkSession, folder: str) -> Iterator[DataFrame | None]:
+    """For each attempt that is left in ``folder``, the rows that it saved, if any.
 
-    A copy is marked as settled, and left in place, when the caller moves on from it.
+    An attempt is marked as settled, and left in place, when the caller moves on from it.
     """
     for path in subfolders(spark, folder):
-        if exists(spark, f"{path}/complete") and not exists(spark, f"{path}/settled"):
-            yield spark.read.parquet(f"{path}/rows")
+        if not exists(spark, f"{path}/settled"):
+            yield spark.read.parquet(f"{path}/rows") if exists(spark, f"{path}/complete") else None
             make_folder(spark, f"{path}/settled")

@@ -52,6 +52,11 @@ SCHEMAS = {
 }
 
 
+def as_pattern(path: str) -> str:
+    """The file pattern that matches just ``path``."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -60,7 +65,7 @@ def stream_parquet(
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # File streams refuse the path of a single file, but accept a pattern that matches it.
-    folder, separator, name = re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path.rstrip("/")).rpartition("/")
+    folder, separator, name = as_pattern(path.rstrip("/")).rpartition("/")
     return reader.parquet(f"{folder}{separator}{{{name}}}")
 
 

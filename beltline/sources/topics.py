@@ -1,6 +1,7 @@
 """The change topic: Kafka, or a folder of Parquet files that stands for it.
 
-Both deliver ``partition_id``, ``msg_offset``, ``msg_time`` and ``msg_value``.
+Both deliver ``partition_id``, ``msg_offset``, ``msg_time`` and ``msg_value``. Kafka also gives
+the ``topic``, without which messages of several topics could not be told apart.
 """
 
 from dataclasses import dataclass
@@ -13,6 +14,17 @@ from beltline.sources.tables import SCHEMAS, stream_parquet
 
 MESSAGE_ID = ["partition_id", "msg_offset"]
 
+# Spark numbers a task's rows in the lower bits of ``monotonically_increasing_id``.
+_ROWS_PER_TASK = 1 << 33
+_TASKS_PER_JOB = 1 << 31
+
+
+def with_topic(messages: DataFrame) -> DataFrame:
+    """``messages`` with a ``topic``, which is null if their source has only one."""
+    if "topic" in messages.columns:
+        return messages
+    return messages.withColumn("topic", F.lit(None).cast("string"))
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -47,14 +59,15 @@ class FolderTopic:
     files_per_batch: int | None = None
 
     def publish(self, messages: DataFrame) -> None:
-        """Add the ``msg_value`` of every row, numbered after the messages already there."""
-        spark = messages.sparkSession
-        storage.make_folder(spark, self.path)
-        last_offset = self.read(spark).agg(F.max("msg_offset")).first()[0]
-        first_offset = 0 if last_offset is None else last_offset + 1
+        """Add the ``msg_value`` of every row.
+
+        Each task fills a new partition with offsets from 0, so nothing has to be read or
+        shuffled to number them. Later calls get greater partition ids.
+        """
+        call = storage.next_mark(messages.sparkSession, f"{self.path}/_published")
         messages.select(
-            F.spark_partition_id().cast("bigint").alias("partition_id"),
-            (F.monotonically_increasing_id() + first_offset).alias("msg_offset"),
+            (F.spark_partition_id() + F.lit(call * _TASKS_PER_JOB)).alias("partition_id"),
+            (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("msg_offset"),
             F.current_timestamp().alias("msg_time"),
             "msg_value",
         ).write.mode("append").parquet(self.path)
@@ -74,6 +87,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("msg_time"),
         F.col("value").alias("msg_value"),
+        "topic",
     )
 
 

@@ -1,102 +1,68 @@
 """Jobs that watch the change stream for production lines in trouble."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from beltline.changes.audits import with_newest_time
 from beltline.changes.envelopes import accepted_changes
-from beltline.functions.times import DAY, utc_day
-from beltline.operators.joins import join_null_safe
+from beltline.functions.times import utc_day
 from beltline.operators.medians import exact_median
-from beltline.operators.merging import append_new, upsert
-from beltline.operators.sequences import segment_of, with_lookback
 from beltline.records import GAME, RECORD_KEY, STATE_KEY
-from beltline.sources.lake import DEFAULT_SHARDS, Destination
+from beltline.sources.lake import Destination
 from beltline.sources.storage import materialize
 from beltline.sources.topics import MESSAGE_ID
-from beltline.streaming.job import ShardedJob, StreamJob, cached, start_query
+from beltline.streaming.job import AppendingJob
+from beltline.streaming.keyed_state import CLEAR, RAISE, follow_alert, record_highs
 
 # Shares of capacity: an alert is raised below the first and cleared from the second.
 RAISE_BELOW = 0.25
 CLEAR_FROM = 0.5
 
 
-class ShortageAlerts(ShardedJob):
+class ShortageAlerts(AppendingJob):
     """Raises an alert when a line falls far below capacity, and clears it once it has recovered.
 
     Records are taken in order of arrival, skipping any that is no newer than one taken before.
     Between batches each key keeps its newest load time and whether its alert is raised.
     """
 
-    def __init__(self, destination: Destination, shards: int = DEFAULT_SHARDS):
-        super().__init__(destination, shards)
-        key_ddl = f"{GAME} string, {RECORD_KEY} string"
-        alerts_ddl = f"""
-            {key_ddl}, event_time bigint, transition string, production_actual int,
-            production_theoretical int, arrival_day date
-        """
-        state_ddl = f"{key_ddl}, taken_until bigint, is_raised boolean, shard int"
-        self.table = destination.table(alerts_ddl, "arrival_day")
-        self.state = destination.child("state").table(state_ddl, "shard")
+    DDL = f"""
+        {GAME} string, {RECORD_KEY} string, event_time bigint, transition string,
+        production_actual int, production_theoretical int
+    """
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         figures = ["event_time", "production_actual", "production_theoretical"]
-        return (
+        output, capacity = F.col("production_actual"), F.col("production_theoretical")
+        verdict = (
+            F.when(output < RAISE_BELOW * capacity, RAISE)
+            .when(output >= CLEAR_FROM * capacity, CLEAR)
+            .otherwise(0)
+        )
+        records = (
             accepted_changes(rows)
             .dropna(subset=figures)
-            .where(F.col("production_theoretical") > 0)
-            .select(*STATE_KEY, *figures, "msg_time", *MESSAGE_ID, self.shard(GAME))
-        )
-
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        # Alerts go first. If the state is then not saved, the replay finds the same alerts and
-        # skips them; if it is, the replay finds every record too old.
-        with cached(self._taken(batch)) as taken:
-            append_new(self._transitions(taken), self.table, [*STATE_KEY, "event_time"])
-            upsert(self._next_state(taken), self.state, STATE_KEY)
-
-    def _taken(self, batch: DataFrame) -> DataFrame:
-        """The records that count, with their key's stored state and the ``verdict`` they give."""
-        state = self.state.rows_beside(batch).drop("shard")
-        newest = F.greatest("newest_time", "taken_until")
-        output, capacity = F.col("production_actual"), F.col("production_theoretical")
-        verdict = F.when(output < RAISE_BELOW * capacity, True).when(
-            output >= CLEAR_FROM * capacity, False
+            .where(capacity > 0)
+            .select(*STATE_KEY, *figures, F.unix_micros("msg_time").alias("arrived"), *MESSAGE_ID)
+            .withColumn("verdict", verdict)
         )
+        order = {"keys": STATE_KEY, "arrival": ["arrived", *MESSAGE_ID]}
         return (
-            join_null_safe(with_newest_time(batch), state, STATE_KEY, "left")
-            .where(newest.isNull() | (F.col("event_time") > newest))
-            .withColumns({"verdict": verdict, "arrival_day": utc_day("msg_time")})
-            .fillna(False, ["is_raised"])
-            .drop("newest_time", "taken_until", "msg_time", *MESSAGE_ID)
+            records.mapInPandas(partial(record_highs, value="event_time", **order), records.schema)
+            .groupBy(STATE_KEY)
+            .applyInPandasWithState(
+                partial(follow_alert, **order),
+                records.schema,
+                "taken_until bigint, verdict int",
+                "append",
+                GroupStateTimeout.NoTimeout,
+            )
+            .withColumn("transition", F.expr(f"IF(verdict = {RAISE}, 'raised', 'cleared')"))
+            .withColumn("day", utc_day(F.timestamp_micros("arrived")))
         )
 
-    @staticmethod
-    def _transitions(taken: DataFrame) -> DataFrame:
-        verdicts = with_lookback(
-            taken.where(F.col("verdict").isNotNull()),
-            STATE_KEY,
-            ["event_time"],
-            segment_of("event_time", DAY * 1000),
-            lambda window: {"before": F.coalesce(F.lag("verdict").over(window), "is_raised")},
-        )
-        transition = F.when(F.col("verdict"), "raised").otherwise("cleared")
-        changes = verdicts.where(F.col("verdict") != F.col("before"))
-        return changes.withColumn("transition", transition)
-
-    @staticmethod
-    def _next_state(taken: DataFrame) -> DataFrame:
-        judged_at = F.when(F.col("verdict").isNotNull(), F.col("event_time"))
-        last_verdict = F.max_by("verdict", judged_at)
-        return taken.groupBy(*STATE_KEY, "shard").agg(
-            F.max("event_time").alias("taken_until"),
-            F.coalesce(last_verdict, F.bool_or("is_raised")).alias("is_raised"),
-        )
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("arrival_day")
-
 
 def usual_output(history: DataFrame, min_samples: int = 5) -> DataFrame:
     """Each key's ``baseline``: its median output, where the history has enough samples of it."""
@@ -105,7 +71,7 @@ def usual_output(history: DataFrame, min_samples: int = 5) -> DataFrame:
     return usual.select(*STATE_KEY, F.col("median").alias("baseline"))
 
 
-class BaselineDrops(StreamJob):
+class BaselineDrops(AppendingJob):
     """Stores, exactly once, every record whose output is below half of its key's baseline."""
 
     DDL = f"""
@@ -117,17 +83,11 @@ class BaselineDrops(StreamJob):
         super().__init__(destination)
         # A stream would otherwise recompute the baselines for every batch.
         self.baselines = materialize(baselines)
-        self.path = f"{destination.folder}/drops"
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        drops = (
-            accepted_changes(stream)
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return (
+            accepted_changes(rows)
             .join(self.baselines, STATE_KEY)
             .where(F.col("production_actual") < F.col("baseline") / 2)
-            .select(*MESSAGE_ID, *STATE_KEY, "production_actual", "baseline")
+            .withColumn("day", utc_day("msg_time"))
         )
-        writer = drops.writeStream.format("parquet").option("path", self.path)
-        return start_query(writer, self.destination.checkpoint, self.destination.name, every)
-
-    def read(self) -> DataFrame:
-        return self.destination.spark.read.schema(self.DDL).parquet(self.path)

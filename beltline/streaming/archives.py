@@ -2,45 +2,34 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from beltline.changes.envelopes import LOG_POSITION, NEW_ROW_OPS, accepted_changes
 from beltline.functions.numbers import total
 from beltline.functions.times import calendar_time, utc_day
-from beltline.operators.merging import append_new
 from beltline.operators.sequences import with_previous
 from beltline.records import FIELDS, RECORD_COLUMNS, table_ddl
-from beltline.sources.lake import Destination
 from beltline.sources.tables import SCHEMAS
-from beltline.sources.topics import MESSAGE_ID
-from beltline.streaming.job import MergingJob, StreamJob, start_query
+from beltline.sources.topics import MESSAGE_ID, with_topic
+from beltline.streaming.job import AppendingJob
 
 
-class RawArchive(StreamJob):
+class RawArchive(AppendingJob):
     """Stores every message byte for byte, exactly once, in one folder per UTC day of arrival."""
 
-    def __init__(self, destination: Destination):
-        super().__init__(destination)
-        self.path = f"{destination.folder}/messages"
+    DDL = f"{SCHEMAS['change_events']}, topic string"
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        dated = stream.withColumn("arrival_day", utc_day("msg_time"))
-        writer = dated.writeStream.format("parquet").partitionBy("arrival_day")
-        writer = writer.options(path=self.path, compression="zstd")
-        return start_query(writer, self.destination.checkpoint, self.destination.name, every)
-
-    def read(self) -> DataFrame:
-        ddl = f"{SCHEMAS['change_events']}, arrival_day date"
-        return self.destination.spark.read.schema(ddl).parquet(self.path).drop("arrival_day")
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return with_topic(rows).withColumn("day", utc_day("msg_time"))
 
 
 def offset_ledger(messages: DataFrame) -> DataFrame:
-    """Per topic partition: what is held, and the runs of offsets that are missing."""
-    sizes = messages.select(*MESSAGE_ID, F.octet_length("msg_value").alias("size"))
+    """Per topic and partition: what is held, and the runs of offsets that are missing."""
+    size = F.octet_length("msg_value").alias("size")
+    sizes = with_topic(messages).select("topic", *MESSAGE_ID, size)
     skipped = F.col("msg_offset") - F.col("previous_offset") - 1
     return (
-        with_previous(sizes, ["partition_id"], "msg_offset", "previous_offset")
-        .groupBy("partition_id")
+        with_previous(sizes, ["topic", "partition_id"], "msg_offset", "previous_offset")
+        .groupBy("topic", "partition_id")
         .agg(
             F.count("*").alias("messages"),
             F.count_if(F.col("size").isNull()).alias("tombstones"),
@@ -53,29 +42,18 @@ def offset_ledger(messages: DataFrame) -> DataFrame:
     )
 
 
-class DeduplicatedHistory(MergingJob):
+class DeduplicatedHistory(AppendingJob):
     """Stores each insert once, however often and however late it is sent again.
 
-    An insert is its log position together with its record. A repeat has the same load time as
-    the original, so only that day's partition has to be searched for it.
+    An insert is its log position together with its record. The state holds a digest of each.
     """
 
-    IDENTITY = [*LOG_POSITION, *RECORD_COLUMNS]
-
-    def __init__(self, destination: Destination):
-        super().__init__(destination)
-        ddl = f"""
-            server_id bigint, log_file string, log_pos bigint, log_row int,
-            {table_ddl(FIELDS)}, load_day date
-        """
-        self.table = destination.table(ddl, "load_day")
+    DDL = f"server_id bigint, log_file string, log_pos bigint, log_row int, {table_ddl(FIELDS)}"
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        load_day = utc_day(calendar_time("event_time")).alias("load_day")
-        return accepted_changes(rows, NEW_ROW_OPS).select(*self.IDENTITY, load_day)
-
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        append_new(batch.distinct(), self.table, self.IDENTITY)
-
-    def read(self) -> DataFrame:
-        return self.table.read().select(self.IDENTITY)
+        inserts = accepted_changes(rows, NEW_ROW_OPS).select(*LOG_POSITION, *RECORD_COLUMNS)
+        return (
+            inserts.withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct("*")), 256)))
+            .dropDuplicates(["digest"])
+            .withColumn("day", utc_day(calendar_time("event_time")))
+        )

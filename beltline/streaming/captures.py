@@ -1,127 +1,136 @@
 """Jobs that follow captures of game state as they stream in."""
 
+import zlib
 from collections import ChainMap
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from beltline.capacity.captures import CAPTURE, MACHINE, live_machines, lookup
+from beltline.capacity.captures import CAPTURE, FLOW_TABLES, MACHINE, live_machines
 from beltline.capacity.flows import machine_flows, produces
-from beltline.functions.numbers import or_zero, total, whole_quotient
-from beltline.functions.times import HOUR, period_number, utc_day
-from beltline.operators.merging import append_new, upsert
-from beltline.operators.sampling import sample_min_gap
-from beltline.operators.sequences import segment_of, with_preceding
+from beltline.functions.numbers import total
+from beltline.functions.times import utc_day
 from beltline.records import SNAPSHOT_GAP_TICKS
+from beltline.sources import storage
 from beltline.sources.lake import DEFAULT_SHARDS, Destination
+from beltline.sources.revisions import RevisionTable
 from beltline.sources.tables import Tables
-from beltline.streaming.job import MergingJob, ShardedJob, cached
+from beltline.streaming.job import AppendingJob, MergingJob
+from beltline.streaming.keyed_state import record_highs, throttle
 
 
-class CaptureThrottle(ShardedJob):
+class CaptureThrottle(AppendingJob):
     """Keeps a capture when its tick is at least ``gap`` above its game's last kept tick.
 
     That mark never falls, so after an older save is loaded the game stays silent until it has
     passed the point it had reached.
     """
 
-    def __init__(
-        self, destination: Destination, gap: int = SNAPSHOT_GAP_TICKS, shards: int = DEFAULT_SHARDS
-    ):
-        super().__init__(destination, shards)
+    DDL = "game_id string, tick bigint, captured_at timestamp, kept_no bigint"
+
+    def __init__(self, destination: Destination, gap: int = SNAPSHOT_GAP_TICKS):
+        super().__init__(destination)
         destination.pin(gap=gap)
         self.gap = gap
-        kept_ddl = "game_id string, tick bigint, captured_at timestamp, kept_no bigint"
-        marks_ddl = "game_id string, mark bigint, kept_so_far bigint, shard int"
-        self.table = destination.table(f"{kept_ddl}, capture_day date", "capture_day")
-        self.marks = destination.child("marks").table(marks_ddl, "shard")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*CAPTURE, "captured_at", self.shard("game_id"))
-
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        # Captures go first: a replay either finds them stored or finds the marks past them.
-        with cached(self._candidates(batch)) as candidates, cached(self._kept(candidates)) as kept:
-            append_new(kept.withColumn("capture_day", utc_day("captured_at")), self.table, CAPTURE)
-            marks = kept.groupBy("game_id", "shard").agg(
-                F.max("tick").alias("mark"), F.max("kept_no").alias("kept_so_far")
+        captures = rows.select(*CAPTURE, F.unix_micros("captured_at").alias("arrived"))
+        order = {"keys": ["game_id"], "arrival": ["arrived", "tick"]}
+        return (
+            captures.mapInPandas(partial(record_highs, value="tick", **order), captures.schema)
+            .groupBy("game_id")
+            .applyInPandasWithState(
+                partial(throttle, gap=self.gap, **order),
+                f"{captures.schema.toDDL()}, kept_no bigint",
+                "mark bigint, kept_so_far bigint",
+                "append",
+                GroupStateTimeout.NoTimeout,
             )
-            upsert(marks, self.marks, ["game_id"])
-
-    def _candidates(self, batch: DataFrame) -> DataFrame:
-        """The captures that are due after the stored mark and higher than all earlier arrivals.
-
-        No other capture can be kept, and among these the order of arrival is the order of ticks.
-        """
-        marked = batch.distinct().join(self.marks.rows_beside(batch), ["game_id", "shard"], "left")
-        arrivals = with_preceding(
-            marked.where(F.col("tick") >= or_zero("mark") + self.gap),
-            ["game_id"],
-            ["captured_at", "tick"],
-            period_number("captured_at", HOUR),
-            highest=(F.max, F.col("tick")),
+            .withColumn("captured_at", F.timestamp_micros("arrived"))
+            .withColumn("day", utc_day("captured_at"))
         )
-        return arrivals.where(F.col("tick") > or_zero("highest")).drop("highest", "mark")
 
-    def _kept(self, candidates: DataFrame) -> DataFrame:
-        spaced = sample_min_gap(candidates, "game_id", "tick", self.gap)
-        numbered = with_preceding(
-            spaced, ["game_id"], ["tick"], segment_of("tick"), earlier=(F.sum, F.lit(1))
-        )
-        kept_no = or_zero("kept_so_far") + or_zero("earlier") + 1
-        return candidates.join(numbered, CAPTURE).withColumn("kept_no", kept_no)
 
-    def read(self) -> DataFrame:
-        return self.table.read().drop("capture_day")
+class CaptureLookup:
+    """A lasting copy of a capture table, laid out so that a few captures are cheap to fetch.
+
+    Rows are sorted by a ``code``, a short hash of their capture, which also picks one of
+    ``shards`` folders. Small row groups and pages let Parquet skip nearly all of a file.
+    """
+
+    CODES = 1 << 20
+    LAYOUT = {"parquet.block.row.count.limit": 8192, "parquet.page.row.count.limit": 512}
+
+    def __init__(self, rows: DataFrame, folder: str, shards: int):
+        spark, self._shards = rows.sparkSession, shards
+        coded = rows.withColumns({"code": self._code(), "shard": self._code() % shards})
+        # The copy is made again only if the table consists of other files.
+        path = f"{folder}/{shards}-{zlib.crc32(str(sorted(rows.inputFiles())).encode())}"
+        if not storage.exists(spark, f"{path}/_SUCCESS"):
+            ordered = coded.hint("rebalance", "shard").sortWithinPartitions("shard", "code")
+            ordered.write.options(**self.LAYOUT).parquet(path, "overwrite", partitionBy="shard")
+        self._copy = spark.read.schema(coded.schema).parquet(path)
+
+    @classmethod
+    def _code(cls) -> Column:
+        return F.pmod(F.hash(*CAPTURE), cls.CODES)
+
+    @classmethod
+    def codes_of(cls, rows: DataFrame) -> list[int]:
+        """The codes of the captures among ``rows``, of which there are at most ``CODES``."""
+        return [code for (code,) in rows.select(cls._code()).distinct().collect()]
+
+    def fetch(self, codes: list[int]) -> DataFrame:
+        """The rows of all captures that have one of the ``codes``, of which there must be some."""
+        shards = {code % self._shards for code in codes}
+        listed = {"shard": shards, "code": codes}
+        tests = (f"{name} IN ({', '.join(map(str, values))})" for name, values in listed.items())
+        return self._copy.where(" AND ".join(tests)).drop(*listed)
 
 
 class FamilyCapacity(MergingJob):
     """Capacity and demand per capture and machine family, as machine rows stream in.
 
-    A ledger holds what each machine contributes, once, in whichever batch it first comes. The
-    totals of the capture days that a batch touches are then summed afresh from the ledger.
-    ``context`` holds the other capture tables and the catalogs, which must be complete.
+    The state store lets each machine through once. A batch stores what its machines add to the
+    totals, and the view sums these additions. ``context`` holds the other capture tables and the
+    catalogs, which must be complete; a batch reads only its own captures' rows of them.
     """
 
-    FIGURES = ("flows", "capacity", "demand")
-    rereads_batch = False
+    KEY = [*CAPTURE, "family"]
+    FIGURES = ("live_machines", "flows", "capacity", "demand")
 
-    def __init__(self, destination: Destination, context: Tables):
+    def __init__(self, destination: Destination, context: Tables, shards: int = DEFAULT_SHARDS):
         super().__init__(destination)
         self.context = context
-        figures_ddl = "flows bigint, capacity bigint, demand bigint, capture_day date"
-        totals_ddl = "game_id string, tick bigint, family string, live_machines bigint"
-        ledger_ddl = "game_id string, tick bigint, planet_id bigint, family string, slot bigint"
-        self.table = destination.table(f"{totals_ddl}, {figures_ddl}", "capture_day")
-        self.ledger = destination.child("ledger").table(
-            f"{ledger_ddl}, {figures_ddl}", "capture_day"
+        self.lookups = {
+            name: CaptureLookup(context[name], f"{destination.folder}/lookups/{name}", shards)
+            for name in FLOW_TABLES
+            if name != "machines"
+        }
+        figures_ddl = ", ".join(f"{name} bigint" for name in self.FIGURES)
+        sums = ", ".join(f"sum({name}) AS {name}" for name in self.FIGURES)
+        self.additions = RevisionTable(
+            destination,
+            f"game_id string, tick bigint, family string, batch_id bigint, {figures_ddl}",
+            [*self.KEY, "batch_id"],
+            f"SELECT {', '.join(self.KEY)}, {sums} FROM latest GROUP BY ALL",
         )
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        # The row without a direction stands for the delivery of a machine, flows or not.
-        flows = machine_flows(ChainMap({"machines": rows}, self.context))
-        return flows.unionByName(live_machines(rows).select(MACHINE), allowMissingColumns=True)
+        return live_machines(rows).dropDuplicates(MACHINE)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._contributions(batch)) as contributions:
-            append_new(contributions, self.ledger, MACHINE)
-            machines = self.ledger.rows_beside(contributions)
-        totals = machines.groupBy(*CAPTURE, "family", "capture_day").agg(
-            F.count("*").alias("live_machines"), *(F.sum(name).alias(name) for name in self.FIGURES)
-        )
-        self.table.replace_partitions(totals)
-
-    def _contributions(self, batch: DataFrame) -> DataFrame:
-        """Each machine's figures. A machine delivered twice has every flow twice."""
-        deliveries = F.count_if(F.col("direction").isNull())
-        sums = F.count("direction"), total("rate", produces()), total("rate", ~produces())
-        figures = (whole_quotient(sum_, deliveries).alias(n) for n, sum_ in zip(self.FIGURES, sums))
-        capture_day = utc_day("captured_at").alias("capture_day")
-        return (
-            batch.groupBy(MACHINE)
-            .agg(*figures)
-            .join(lookup(self.context["game_states"], CAPTURE, capture_day), CAPTURE, "left")
+        codes = CaptureLookup.codes_of(batch) or [0]
+        fetched = {name: lookup.fetch(codes) for name, lookup in self.lookups.items()}
+        flows = machine_flows(ChainMap({"machines": batch}, fetched, self.context))
+        # The rows without a direction stand for the machines themselves.
+        rows = flows.unionByName(batch.select(MACHINE), allowMissingColumns=True)
+        additions = rows.groupBy(self.KEY).agg(
+            F.count_if(F.col("direction").isNull()).alias("live_machines"),
+            F.count("direction").alias("flows"),
+            total("rate", produces()).alias("capacity"),
+            total("rate", ~produces()).alias("demand"),
         )
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("capture_day")
+        self.additions.record(additions.withColumn("batch_id", F.lit(batch_id)), batch_id)

@@ -1,16 +1,17 @@
 """Jobs that keep the latest record per game and record key, in a table partitioned by game."""
 
 from collections.abc import Sequence
-from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from beltline.changes.envelopes import (
     DELETE,
+    MESSAGE_RECENCY,
     RECORD_TYPE,
     SOURCE_COLUMNS,
+    STATE_DDL,
     accepted,
     accepted_changes,
     row_changes,
@@ -18,20 +19,14 @@ from beltline.changes.envelopes import (
 )
 from beltline.changes.quarantine import Quarantine
 from beltline.changes.schemas import infer_seed_schema, seed_record_type
-from beltline.functions.times import utc_day
 from beltline.history.state import current_rows
 from beltline.operators.merging import ConflictRule, fold_once, upsert
-from beltline.operators.ranking import latest_per_key
-from beltline.records import FIELDS, GAME, RECORD_COLUMNS, STATE_KEY, TICK, table_ddl
-from beltline.sources.lake import Destination, write_partitioned
+from beltline.operators.ranking import latest_with
+from beltline.records import GAME, RECORD_COLUMNS, STATE_KEY
+from beltline.sources.lake import Destination, columns_of_stored
 from beltline.sources.topics import MESSAGE_ID, Topic, read_change_stream
 from beltline.streaming.job import MergingJob
 
-# Load times tie, so the tick and then the message's place in the topic decide.
-MESSAGE_RECENCY = ["event_time", TICK, *MESSAGE_ID]
-
-STATE_DDL = f"{table_ddl(FIELDS)}, partition_id bigint, msg_offset bigint"
-
 
 class CurrentState(MergingJob):
     """Upserts the new row image of every accepted message and quarantines the other messages.
@@ -50,18 +45,16 @@ class CurrentState(MergingJob):
         self.on_conflict = on_conflict
         self.order_by = order_by
         self.record_type = record_type
-        self.table = destination.table(STATE_DDL, GAME)
+        self.table = destination.table(STATE_DDL, GAME, columns_of_stored(RECORD_COLUMNS))
         self.quarantine = Quarantine.of_messages(destination.child("rejects"))
 
     def bootstrap(self, history: DataFrame) -> None:
         """Bulk-load each key's latest history row. It has no message id, so messages win ties."""
-        rows = current_rows(history).withColumns(
-            {
-                "event_time": F.unix_millis("event_time"),
-                **{name: F.lit(None).cast("bigint") for name in MESSAGE_ID},
-            }
-        )
-        upsert(rows, self.table, STATE_KEY, self.order_by, "newest")
+        upsert(_as_state(history), self.table, STATE_KEY, self.order_by, "newest")
+
+    def rebuild(self, games: DataFrame, history: DataFrame) -> None:
+        """Replace all that is stored of ``games`` by the latest rows of their ``history``."""
+        self.table.replace_values(_as_state(history), games)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return screen_changes(rows, self.record_type).drop("op", *SOURCE_COLUMNS)
@@ -70,15 +63,18 @@ class CurrentState(MergingJob):
         self.quarantine.admit(batch)
         upsert(accepted(batch), self.table, STATE_KEY, self.order_by, self.on_conflict)
 
-    def read(self) -> DataFrame:
-        return self.table.read().select(RECORD_COLUMNS)
-
     def read_with_origin(self) -> DataFrame:
         """The records, each with an ``origin`` of ``history`` or ``stream``."""
         origin = F.when(F.col("msg_offset").isNull(), "history").otherwise("stream")
         return self.table.read().select(*RECORD_COLUMNS, origin.alias("origin"))
 
 
+def _as_state(history: DataFrame) -> DataFrame:
+    no_message = {name: F.lit(None).cast("bigint") for name in MESSAGE_ID}
+    latest = current_rows(history)
+    return latest.withColumns({"event_time": F.unix_millis("event_time"), **no_message})
+
+
 def ingest_current_state(
     topic: Topic,
     destination: Destination,
@@ -101,20 +97,6 @@ def ingest_current_state(
     return job.start(stream, every)
 
 
-def _latest_with_tally(rows: DataFrame, order_by: Sequence[str], tally: str) -> DataFrame:
-    """Each key's greatest row, in which the column ``tally`` is summed over all its rows."""
-    others = [name for name in rows.columns if name not in (*STATE_KEY, *order_by, tally)]
-    return (
-        rows.groupBy(STATE_KEY)
-        .agg(F.max(F.struct(*order_by, *others)).alias("latest"), F.sum(tally).alias(tally))
-        .select(*STATE_KEY, "latest.*", tally)
-    )
-
-
-def _one() -> Column:
-    return F.lit(1).cast("bigint")
-
-
 class CountedState(MergingJob):
     """Keeps each key's newest record with the number of ``messages`` taken for the key.
 
@@ -123,26 +105,24 @@ class CountedState(MergingJob):
 
     def __init__(self, destination: Destination):
         super().__init__(destination)
-        self.table = destination.table(f"{STATE_DDL}, messages bigint, batch_id bigint", GAME)
+        ddl = f"{STATE_DDL}, messages bigint, batch_id bigint"
+        self.table = destination.table(ddl, GAME, "SELECT * EXCEPT (batch_id) FROM stored")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return accepted_changes(rows).select(*RECORD_COLUMNS, *MESSAGE_ID, _one().alias("messages"))
+        return accepted_changes(rows).selectExpr(*RECORD_COLUMNS, *MESSAGE_ID, "1L AS messages")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         def combine(rows: DataFrame) -> DataFrame:
-            return _latest_with_tally(rows, MESSAGE_RECENCY, "messages")
+            return latest_with(rows, STATE_KEY, MESSAGE_RECENCY, messages=F.sum("messages"))
 
         fold_once(batch, self.table, batch_id, combine)
 
-    def read(self) -> DataFrame:
-        return self.table.read().drop("batch_id")
-
 
 class MirroredState(MergingJob):
     """Applies inserts, updates and deletes in the order of the database's own log.
 
-    A deleted key stays in the table as a marker, so that an earlier write which arrives late
-    cannot bring it back.
+    A deleted key stays in the files as a hidden marker, so that an earlier write which arrives
+    late cannot bring it back.
     """
 
     def __init__(self, destination: Destination):
@@ -151,47 +131,11 @@ class MirroredState(MergingJob):
             {STATE_DDL}, op string,
             changed_ms bigint, server_id bigint, log_file string, log_pos bigint, log_row int
         """
-        self.table = destination.table(ddl, GAME)
+        alive = f"{columns_of_stored([*RECORD_COLUMNS, 'op'])} WHERE op != '{DELETE}'"
+        self.table = destination.table(ddl, GAME, alive)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return row_changes(rows)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         upsert(batch, self.table, STATE_KEY, [*SOURCE_COLUMNS, *MESSAGE_ID], "newest")
-
-    def read(self) -> DataFrame:
-        return self.table.read().where(F.col("op") != DELETE).select(*RECORD_COLUMNS, "op")
-
-
-class DailyUpsert:
-    """Merges messages in batches of one UTC day; a later batch always replaces the stored row."""
-
-    def __init__(self, destination: Destination):
-        ddl = f"{table_ddl(FIELDS)}, batch_day date, writes bigint, batch_id bigint"
-        self.table = destination.table(ddl, GAME)
-
-    def apply(self, messages: DataFrame) -> None:
-        """Apply the days of ``messages`` in order, passing over those applied before."""
-        changes = accepted_changes(messages).withColumn("batch_day", utc_day("msg_time"))
-        winners = latest_per_key(changes, [*STATE_KEY, "batch_day"], MESSAGE_RECENCY)
-        # Messages are decoded once, and each day then reads only its own folder.
-        batches = write_partitioned(
-            winners.select(*RECORD_COLUMNS, "batch_day"),
-            Destination.scratch(messages.sparkSession, "daily_batches"),
-            "batch_day",
-        ).read()
-        for (day,) in sorted(batches.select("batch_day").distinct().collect()):
-            self.apply_day(batches.where(F.col("batch_day") == day), day)
-
-    def apply_day(self, records: DataFrame, day: date) -> None:
-        """Apply one day's ``records``, at most one per key, and count the write."""
-        batch = records.withColumns({"batch_day": F.lit(day), "writes": _one()})
-
-        def combine(rows: DataFrame) -> DataFrame:
-            return _latest_with_tally(rows, ["batch_day"], "writes")
-
-        fold_once(batch, self.table, day.toordinal(), combine)
-
-    def read(self) -> DataFrame:
-        """The records, with the last day that wrote each and the number of days that did."""
-        return self.table.read().drop("batch_id")

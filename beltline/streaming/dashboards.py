@@ -1,16 +1,21 @@
 """Jobs that keep running figures from the change stream: windows, sessions and game totals."""
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from beltline.changes.envelopes import NEW_ROW_OPS, accepted_changes
-from beltline.functions.times import MINUTE, calendar_time, period_number, period_start, utc_day
-from beltline.history.state import TOTALS, game_totals
-from beltline.operators.merging import fold_once, upsert
+from beltline.functions.numbers import or_zero
+from beltline.functions.times import MINUTE, calendar_time, period_number, period_start
+from beltline.history.state import TOTALS
 from beltline.records import GAME, RECORD_KEY, STATE_KEY, TICK
-from beltline.sources.lake import DEFAULT_SHARDS, Destination
-from beltline.streaming.current_state import MESSAGE_RECENCY
-from beltline.streaming.job import MergingJob, ShardedJob
+from beltline.sources.lake import DEFAULT_SHARDS, Destination, shard_of
+from beltline.sources.revisions import RevisionTable
+from beltline.sources.topics import MESSAGE_ID
+from beltline.streaming.job import UpdatingJob
+from beltline.streaming.keyed_state import newest, total_current
 
 
 def _timed_inserts(messages: DataFrame) -> DataFrame:
@@ -18,10 +23,10 @@ def _timed_inserts(messages: DataFrame) -> DataFrame:
     return inserts.withColumn("time", calendar_time("event_time")).dropna(subset="time")
 
 
-class ProductionWindows(MergingJob):
+class ProductionWindows(UpdatingJob):
     """Output and capacity per game, product and window of load time.
 
-    Windows are stored as sums and counts, so a late message corrects its window at any age.
+    Windows never close, so a late message corrects its window at any age.
     """
 
     KEY = ["window_start", GAME, "product"]
@@ -32,123 +37,109 @@ class ProductionWindows(MergingJob):
         self.window_seconds = window_seconds
         ddl = f"""
             window_start timestamp, {GAME} string, product string, records bigint,
-            output_sum bigint, output_samples bigint, peak_capacity int,
-            batch_id bigint, window_day date
+            mean_output double, peak_capacity int
         """
-        self.table = destination.table(ddl, "window_day")
+        self.revisions = RevisionTable(destination, ddl, self.KEY)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        window_start = period_start("time", self.window_seconds)
-        return _timed_inserts(rows).select(
-            window_start.alias("window_start"),
-            GAME,
-            "product",
-            F.lit(1).alias("records"),
-            F.col("production_actual").alias("output_sum"),
-            F.col("production_actual").isNotNull().cast("int").alias("output_samples"),
-            F.col("production_theoretical").alias("peak_capacity"),
-            utc_day(window_start).alias("window_day"),
+        mean_output = F.try_divide(F.sum("production_actual"), F.count("production_actual"))
+        return (
+            _timed_inserts(rows)
+            .withColumn("window_start", period_start("time", self.window_seconds))
+            .groupBy(self.KEY)
+            .agg(
+                F.count("*").alias("records"),
+                mean_output.alias("mean_output"),
+                F.max("production_theoretical").alias("peak_capacity"),
+            )
         )
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        fold_once(batch, self.table, batch_id, self._combine)
-
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("records", "output_sum", "output_samples"))
-        peak = F.max("peak_capacity").alias("peak_capacity")
-        return rows.groupBy(*self.KEY, "window_day").agg(*sums, peak)
 
-    def read(self) -> DataFrame:
-        mean_output = F.try_divide("output_sum", "output_samples").alias("mean_output")
-        return self.table.read().select(*self.KEY, "records", mean_output, "peak_capacity")
-
-
-class PlaySessions(ShardedJob):
+class PlaySessions(UpdatingJob):
     """Each game's records grouped into sessions, which a silence above ``gap_seconds`` ends.
 
-    A late record can extend a stored session or join two of them into one.
+    Records within one gap-long slot always belong together, so the job keeps one span per game
+    and slot, and its view strings the spans into sessions. A late record can thus extend a
+    session or join two of them, and still changes only one stored row.
     """
 
-    def __init__(
-        self, destination: Destination, gap_seconds: int = 10 * MINUTE, shards: int = DEFAULT_SHARDS
-    ):
-        super().__init__(destination, shards)
+    def __init__(self, destination: Destination, gap_seconds: int = 10 * MINUTE):
+        super().__init__(destination)
         destination.pin(gap_seconds=gap_seconds)
         self.gap_seconds = gap_seconds
         ddl = f"""
-            {GAME} string, first_time timestamp, last_time timestamp, records bigint,
-            low_tick bigint, high_tick bigint, batch_id bigint, shard int
+            {GAME} string, slot bigint, first_time timestamp, last_time timestamp, records bigint,
+            low_tick bigint, high_tick bigint
         """
-        self.table = destination.table(ddl, "shard")
+        in_order = f"OVER (PARTITION BY {GAME} ORDER BY slot)"
+        silence = f"unix_millis(first_time) - unix_millis(lag(last_time) {in_order})"
+        sessions = f"""
+            SELECT {GAME}, min(first_time) AS first_time, max(last_time) AS last_time,
+                   sum(records) AS records, min(low_tick) AS low_tick, max(high_tick) AS high_tick
+            FROM (
+                SELECT *, count_if(silence > {gap_seconds * 1000}) {in_order} AS session
+                FROM (SELECT *, {silence} AS silence FROM latest)
+            )
+            GROUP BY {GAME}, session
+        """
+        self.revisions = RevisionTable(destination, ddl, [GAME, "slot"], sessions)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return (
             _timed_inserts(rows)
             .where(F.col(GAME).isNotNull())
-            .select(
-                GAME,
-                *(F.col("time").alias(name) for name in ("first_time", "last_time")),
-                F.lit(1).alias("records"),
-                *(F.col(TICK).alias(name) for name in ("low_tick", "high_tick")),
-                self.shard(GAME),
+            .groupBy(GAME, period_number("time", self.gap_seconds).alias("slot"))
+            .agg(
+                F.min("time").alias("first_time"),
+                F.max("time").alias("last_time"),
+                F.count("*").alias("records"),
+                F.min(TICK).alias("low_tick"),
+                F.max(TICK).alias("high_tick"),
             )
         )
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        fold_once(batch, self.table, batch_id, self._combine)
-
-    def _combine(self, spans: DataFrame) -> DataFrame:
-        # Spans that start within one gap-long slot always belong together. Fusing them first
-        # leaves a game one row per slot to put in order, however many records it sends.
-        slots = _fuse(spans.withColumn("part", period_number("first_time", self.gap_seconds)))
-        in_order = Window.partitionBy(GAME).orderBy("first_time")
-        reached = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        silence = F.unix_millis("first_time") - F.unix_millis(reached)
-        starts = slots.withColumn("starts", silence > self.gap_seconds * 1000)
-        return _fuse(starts.withColumn("part", F.count_if("starts").over(in_order)))
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("batch_id", "shard")
-
-
-def _fuse(spans: DataFrame) -> DataFrame:
-    """One span for all those of a game that have the same ``part``."""
-    return (
-        spans.groupBy(GAME, "shard", "part")
-        .agg(
-            *(F.min(name).alias(name) for name in ("first_time", "low_tick")),
-            *(F.max(name).alias(name) for name in ("last_time", "high_tick")),
-            F.sum("records").alias("records"),
-        )
-        .drop("part")
-    )
 
+class GameTotals(UpdatingJob):
+    """Per-game totals of the current state.
 
-class GameTotals(ShardedJob):
-    """Per-game totals of the current state, recomputed for the shards that a batch touches."""
+    A hash splits each game's record keys into ``shards``, so a dominant game is spread over many
+    tasks. A batch updates the totals of the shards that it touches, and the view adds them up.
+    """
+
+    SUMMED = [*TOTALS, "short_keys"]
+    RECENCY = ["is_timed", "event_time", TICK, *MESSAGE_ID]
 
     def __init__(self, destination: Destination, shards: int = DEFAULT_SHARDS):
-        super().__init__(destination, shards)
-        totals_ddl = f"""
-            {GAME} string, record_keys bigint, output bigint, capacity bigint, demand bigint,
-            short_keys bigint, shard int
-        """
-        state_ddl = f"""
-            {GAME} string, {RECORD_KEY} string, event_time bigint, {TICK} bigint,
-            partition_id bigint, msg_offset bigint, production_actual int,
-            production_theoretical int, consumption_theoretical int, shard int
-        """
-        self.table = destination.table(totals_ddl, "shard")
-        self.state = destination.child("state").table(state_ddl, "shard")
+        super().__init__(destination)
+        destination.pin(shards=shards)
+        self.shards = shards
+        figures = ["record_keys", *self.SUMMED]
+        ddl = f"{GAME} string, shard int, {', '.join(f'{name} bigint' for name in figures)}"
+        sums = ", ".join(f"sum({name}) AS {name}" for name in figures)
+        totals = f"SELECT {GAME}, {sums} FROM latest GROUP BY {GAME}"
+        self.revisions = RevisionTable(destination, ddl, [GAME, "shard"], totals)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        shard = self.shard(GAME)
-        return accepted_changes(rows).select(*STATE_KEY, *MESSAGE_RECENCY, *TOTALS.values(), shard)
-
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, self.state, STATE_KEY, MESSAGE_RECENCY, "newest")
-        totals = game_totals(self.state.rows_beside(batch))
-        self.table.replace_partitions(totals.select("*", self.shard(GAME)))
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("shard")
+        records = accepted_changes(rows).select(
+            GAME,
+            shard_of(RECORD_KEY, self.shards).alias("shard"),
+            RECORD_KEY,
+            F.col("event_time").isNotNull().alias("is_timed"),
+            or_zero("event_time").alias("event_time"),
+            *(TICK, *MESSAGE_ID),
+            *(or_zero(column).cast("bigint").alias(name) for name, column in TOTALS.items()),
+        )
+        records = records.withColumn("short_keys", F.expr("CAST(demand > capacity AS bigint)"))
+        held, recency = dict(records.drop(GAME, "shard").dtypes), {"recency": self.RECENCY}
+        update = partial(total_current, held=[*held], summed=self.SUMMED, keys=[RECORD_KEY])
+        return (
+            records.mapInPandas(partial(newest, keys=STATE_KEY, **recency), records.schema)
+            .groupBy(GAME, "shard")
+            .applyInPandasWithState(
+                partial(update, **recency),
+                f"{records.schema.toDDL()}, record_keys bigint",
+                ", ".join(f"{name} array<{kind}>" for name, kind in held.items()),
+                "update",
+                GroupStateTimeout.NoTimeout,
+            )
+        )

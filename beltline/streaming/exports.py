@@ -7,14 +7,15 @@ from beltline.changes.envelopes import INSERT, accepted_changes
 from beltline.changes.quarantine import Quarantine
 from beltline.changes.uploads import UPLOAD_ORDER, screen_uploads
 from beltline.functions.numbers import or_zero, whole_quotient
-from beltline.functions.times import DAY, HOUR, utc_day
+from beltline.functions.times import HOUR, period_number
 from beltline.history.state import with_game
-from beltline.operators.merging import append_new, upsert
+from beltline.operators.merging import append_new
 from beltline.operators.ranking import latest_per_key
 from beltline.operators.sequences import segment_of, with_preceding
 from beltline.operators.validation import accepted
 from beltline.records import GAME, SNAPSHOT_COLUMNS, SNAPSHOT_FIELDS, STATE_KEY, TICK, table_ddl
 from beltline.sources.lake import Destination
+from beltline.sources.revisions import RevisionTable
 from beltline.streaming.job import MergingJob
 
 _MICROS_PER_SECOND = 1_000_000
@@ -26,7 +27,7 @@ class ExportState(MergingJob):
     def __init__(self, destination: Destination):
         super().__init__(destination)
         ddl = f"{table_ddl(SNAPSHOT_FIELDS)}, export_id bigint, uploaded_at timestamp"
-        self.table = destination.table(ddl, GAME)
+        self.table = destination.table(ddl, GAME, "SELECT * EXCEPT (uploaded_at) FROM stored")
         self.quarantine = Quarantine.of_uploads(destination.child("rejects"))
 
     def prepare(self, rows: DataFrame) -> DataFrame:
@@ -42,9 +43,6 @@ class ExportState(MergingJob):
         replacing = records.join(newest.where("NOT is_stored"), upload, "semi")
         self.table.replace_values(latest_per_key(replacing, STATE_KEY, ["record_pos"]))
 
-    def read(self) -> DataFrame:
-        return self.table.read().select(*SNAPSHOT_COLUMNS, "export_id")
-
 
 def sightings(uploads: DataFrame, messages: DataFrame) -> DataFrame:
     """Two streams as one: when each snapshot was seen, in an upload or in an insert message.
@@ -63,32 +61,30 @@ def sightings(uploads: DataFrame, messages: DataFrame) -> DataFrame:
 class ExportLatency(MergingJob):
     """Matches each uploaded snapshot with the messages that follow it within ``wait_seconds``.
 
-    Consumes ``sightings``. An upload is filed under its day, and a message under every day whose
-    uploads it could match, so a snapshot can be matched again within one day's partition
-    whenever either side of it grows.
+    Consumes ``sightings``. An upload is filed under its hour, and a message under every hour
+    whose uploads it could match. Whenever either side of a snapshot grows, it is matched again
+    within that hour's partition, and only its own result is written.
     """
 
-    SNAPSHOT = ["upload_day", GAME, TICK]
+    SNAPSHOT = ["upload_hour", GAME, TICK]
 
     def __init__(self, destination: Destination, wait_seconds: int = HOUR):
         super().__init__(destination)
         destination.pin(wait_seconds=wait_seconds)
         self.wait_seconds = wait_seconds
         snapshot_ddl = f"export_id bigint, {GAME} string, {TICK} bigint"
-        self.table = destination.table(
-            f"{snapshot_ddl}, messages bigint, latency_ms bigint, upload_day date", "upload_day"
-        )
+        results_ddl = f"{snapshot_ddl}, messages bigint, latency_ms bigint"
+        seen_ddl = f"{snapshot_ddl}, seen_at timestamp, records bigint, batch_id bigint"
+        self.results = RevisionTable(destination, results_ddl, ["export_id", GAME, TICK])
         self.seen = destination.child("sightings").table(
-            f"{snapshot_ddl}, seen_at timestamp, records bigint, batch_id bigint, upload_day date",
-            "upload_day",
+            f"{seen_ddl}, upload_hour bigint", "upload_hour"
         )
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         reach = F.when(F.col("export_id").isNull(), self.wait_seconds).otherwise(0)
-        first_day = F.floor((F.unix_seconds("seen_at") - reach) / DAY).cast("int")
-        days = F.sequence(first_day, F.unix_date(utc_day("seen_at")))
-        filed = rows.withColumn("upload_day", F.explode(days))
-        return filed.withColumn("upload_day", F.date_from_unix_date("upload_day"))
+        first_hour = F.floor((F.unix_seconds("seen_at") - reach) / HOUR)
+        hours = F.sequence(first_hour, period_number("seen_at", HOUR))
+        return rows.withColumn("upload_hour", F.explode(hours))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         counted = batch.groupBy(batch.columns).agg(F.count("*").alias("records"))
@@ -96,7 +92,7 @@ class ExportLatency(MergingJob):
         append_new(stamped, self.seen, [*batch.columns, "batch_id"])
         touched = batch.select(self.SNAPSHOT).distinct()
         seen = self.seen.rows_beside(batch).join(touched, self.SNAPSHOT, "semi")
-        upsert(self._match(seen), self.table, [*self.SNAPSHOT, "export_id"])
+        self.results.record(self._match(seen), batch_id)
 
     def _match(self, seen: DataFrame) -> DataFrame:
         """Count matches without pairing uploads with messages.
@@ -128,6 +124,3 @@ class ExportLatency(MergingJob):
                 F.when(messages > 0, whole_quotient(delay, 1000)).alias("latency_ms"),
             )
         )
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("upload_day")

@@ -1,18 +1,21 @@
 """The frame shared by the streaming jobs.
 
-Records count however late they arrive, so no watermark could ever release state. The jobs
-therefore keep their state in partitioned lake tables instead of on executors. A micro-batch reads
-and rewrites only the partitions that it touches, and can be replayed without effect.
+Records count however late they arrive, so there are no watermarks. Keyed state lives in Spark's
+state store, and a micro-batch reads and writes only the keys that it brings. Tables that have to
+be laid out by game are their own state; a batch rewrites the games that it touches. Any batch
+can be replayed without effect.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, nullcontext
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from beltline.sources.lake import DEFAULT_SHARDS, Destination, shard_of
+from beltline.sources.lake import Destination, register_folder
+from beltline.sources.revisions import RevisionTable
 
 
 @contextmanager
@@ -44,8 +47,12 @@ def run_micro_batches(
     name: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Hand ``sink`` each micro-batch and its id, at least once; see ``start_query``."""
-    return start_query(stream.writeStream.foreachBatch(sink), checkpoint, name, every)
+    """Hand ``sink`` each micro-batch and its id, at least once; see ``start_query``.
+
+    Of an aggregated stream, a batch holds the groups that have changed.
+    """
+    writer = stream.writeStream.outputMode("update").foreachBatch(sink)
+    return start_query(writer, checkpoint, name, every)
 
 
 class StreamJob(ABC):
@@ -76,7 +83,7 @@ class MergingJob(StreamJob):
 
     @abstractmethod
     def prepare(self, rows: DataFrame) -> DataFrame:
-        """The stateless work, such as decoding, that narrows the stream to what is merged."""
+        """The streaming work, such as decoding, that narrows the stream to what is merged."""
 
     @abstractmethod
     def merge(self, batch: DataFrame, batch_id: int) -> None:
@@ -90,18 +97,40 @@ class MergingJob(StreamJob):
         checkpoint, name = self.destination.checkpoint, self.destination.name
         return run_micro_batches(self.prepare(stream), deliver, checkpoint, name, every)
 
+    def read(self) -> DataFrame:
+        return self.destination.read()
 
-class ShardedJob(MergingJob):
-    """A job whose state is split into ``shards`` partitions by a hash of the game.
 
-    A batch rewrites the shards of the games in it, so more shards make small batches cheaper.
-    """
+class UpdatingJob(MergingJob):
+    """A job whose prepared stream gives the new row of every key that has changed."""
+
+    rereads_batch = False
+    revisions: RevisionTable
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        self.revisions.record(batch, batch_id)
+
+
+class AppendingJob(StreamJob):
+    """A job that adds rows to a folder exactly once, with a subfolder for each ``day``."""
 
-    def __init__(self, destination: Destination, shards: int = DEFAULT_SHARDS):
+    DDL: str
+
+    def __init__(self, destination: Destination):
         super().__init__(destination)
-        destination.pin(shards=shards)
-        self.shards = shards
+        self.path = f"{destination.folder}/rows"
+        register_folder(destination.spark, destination.name, self.path, self.DDL)
+
+    @abstractmethod
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """The stream of rows to add, with the columns of ``DDL`` and ``day``."""
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        rows = self.prepare(stream).to(StructType.fromDDL(f"{self.DDL}, day date"))
+        writer = rows.writeStream.format("parquet").partitionBy("day")
+        writer = writer.options(path=self.path, compression="zstd")
+        return start_query(writer, self.destination.checkpoint, self.destination.name, every)
 
-    def shard(self, game: str) -> Column:
-        """The column ``shard`` for the game named in the column ``game``."""
-        return shard_of(game, self.shards).alias("shard")
+    def read(self) -> DataFrame:
+        self.destination.spark.catalog.refreshTable(f"{self.destination.name}_files")
+        return self.destination.read()

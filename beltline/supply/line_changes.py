@@ -1,179 +1,100 @@
-"""Choosing the changes for one game. Runs inside tasks, on lines of identical assemblers."""
+"""Choosing which of one game's assemblers to switch. Runs inside tasks, on a checked size."""
 
-import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from graphlib import TopologicalSorter
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-
-# A deficit that would take more machines than this is reported as needing outside supply.
-MAX_NEW_MACHINES = 1_000_000
 
 _RECIPE_SIDES = (("products", "product_counts", 1), ("requires", "require_counts", -1))
 
 Line = dict
 # Output minus input per item, in items per minute.
-Balance = defaultdict[int, int]
-
+Balance = dict[int, float]
 
-class Change(NamedTuple):
-    """One step of a plan, which names lines by id.
 
-    ``model`` runs the wanted recipe, ``build`` has the speed and bonus mode, and ``donor`` gives
-    up the machines that follow its first ``passed_over``.
-    """
+class Switch(NamedTuple):
+    """``machines`` of the line ``donor``, after its first ``passed_over``, go to ``item_id``."""
 
-    action: str
     item_id: int
-    rate: int
-    machines: int | None = None
-    model: int | None = None
-    build: int | None = None
-    donor: int | None = None
-    passed_over: int | None = None
-
-
-PLAN_SCHEMA = pa.schema(
-    (name, pa.string() if name in ("game_id", "action") else pa.int64())
-    for name in ("game_id", "tick", *Change._fields)
-)
-
+    donor: int
+    passed_over: int
+    machines: int
 
-def plan_game(key: tuple[pa.Scalar, ...], lines: pa.Table, balances: pa.Table) -> pa.Table:
-    """The changes for the game and tick in ``key``."""
-    nets = {row["item_id"]: row["balance"] for row in balances.to_pylist()}
-    changes = Search(lines.sort_by("line_id").to_pylist(), defaultdict(int, nets)).changes()
-    capture = {"game_id": key[0].as_py(), "tick": key[1].as_py()}
-    return pa.Table.from_pylist([capture | change._asdict() for change in changes], PLAN_SCHEMA)
 
+class Search:
+    """Switches machines for as long as each saves at least one new machine.
 
-class Outlook(NamedTuple):
-    """A ``balance``, the new machines per item ``wanted`` to cover it, and the ``outcome``."""
-
-    balance: Balance
-    wanted: Counter
-    outcome: Balance
-
-    def cost(self) -> tuple[int, int]:
-        """New machines first, then what would still have to be supplied from outside."""
-        return self.wanted.total(), -sum(net for net in self.outcome.values() if net < 0)
-
+    ``makers`` gives, downstream first, the recipe of each item and the flows of a new machine.
+    """
 
-class Search:
-    """Switches machines while each saves at least one new machine; the rest are then built."""
-
-    def __init__(self, lines: list[Line], balance: Balance):
-        by_speed = sorted(lines, key=lambda line: _cycles(lines[0], line))
-        self.fastest = by_speed[-1] if lines else None
-        self.recipes = _recipes_downstream_first(lines, self.fastest, balance)
-        self.new = {item: _net_flows(line, self.fastest) for item, line in self.recipes.items()}
-        self.now = self._cover(balance)
+    def __init__(self, lines: list[Line], makers: list[dict], balance: Balance):
+        self.makers = {maker["item_id"]: maker for maker in makers}
+        self.balance = balance
+        self.wanted, _ = self._cover(balance)
         self.given = Counter()
         self.donors = defaultdict(list)
-        for line in by_speed:
+        for line in sorted(lines, key=lambda line: (line["pace"], line["line_id"])):
             self.donors[line["recipe_id"]].append(line)
 
-    def changes(self) -> Iterator[Change]:
-        """The switches, most helpful first, then the additions, then what is still short."""
+    def switches(self) -> Iterator[Switch]:
+        """The switches, most helpful first. Their steps double for as long as they pay."""
         while offers := [
-            (trial[0].cost(), recipe) for recipe in self.donors if (trial := self._best(recipe, 1))
+            (trial[1].total(), recipe) for recipe in self.donors if (trial := self._best(recipe, 1))
         ]:
             for _, recipe in sorted(offers):
-                yield from self._drain(recipe)
-        final = self._cover(self.now.balance, MAX_NEW_MACHINES)
-        for item, count in final.wanted.items():
-            named = self.recipes[item]["line_id"], self.fastest["line_id"]
-            yield Change("add", item, self.new[item][item] * count, count, *named)
-        yield from (Change("supply", item, -net) for item, net in final.outcome.items() if net < 0)
-
-    def _drain(self, recipe: int) -> Iterator[Change]:
-        """Switch machines away from ``recipe`` in steps that double for as long as they pay."""
-        step = 1
-        while trial := self._best(recipe, step):
-            self.now, change = trial
-            self.given[change.donor] += change.machines
-            self.donors[recipe] = [line for line in self.donors[recipe] if self._left(line)]
-            step = 2 * change.machines
-            yield change
+                step = 1
+                while trial := self._best(recipe, step):
+                    self.balance, self.wanted, switch = trial
+                    self.given[switch.donor] += switch.machines
+                    step = 2 * switch.machines
+                    yield switch
+
+    def _best(self, recipe: int, step: int) -> tuple[Balance, Counter, Switch] | None:
+        """A paying switch of the slowest machines on ``recipe``, or else of the fastest."""
+        lines = [line for line in self.donors[recipe] if self._left(line)]
+        return (self._try(lines[0], step) or self._try(lines[-1], step)) if lines else None
 
     def _left(self, line: Line) -> int:
         return line["machines"] - self.given[line["line_id"]]
 
-    def _best(self, recipe: int, step: int) -> tuple[Outlook, Change] | None:
-        """A paying switch of the slowest machines on ``recipe``, or else of the fastest."""
-        lines = self.donors[recipe]
-        return (self._try(lines[0], step) or self._try(lines[-1], step)) if lines else None
-
-    def _try(self, donor: Line, step: int) -> tuple[Outlook, Change] | None:
-        count, wanted_now = min(step, self._left(donor)), self.now.wanted.total()
-        if count > wanted_now:
+    def _try(self, donor: Line, step: int) -> tuple[Balance, Counter, Switch] | None:
+        count = min(step, self._left(donor))
+        if count > self.wanted.total():
             return None
-        without = self._cover(_plus(self.now.balance, _net_flows(donor, donor), -count))
+        without = _plus(self.balance, donor["flows"], -count)
+        short, spare = self._cover(without)
         # The item whose last new machine would be least used is the easiest to relieve.
-        short = without.wanted or self.now.wanted
-        item = max(short, key=lambda item: without.outcome[item] / self.new[item][item])
-        flows = _net_flows(self.recipes[item], donor)
-        then = self._cover(_plus(without.balance, flows, count))
-        harms = any(then.outcome[made] < 0 for made in donor["products"])
-        if harms or flows[item] <= 0 or then.wanted.total() + count > wanted_now:
+        item = max(short or self.wanted, key=lambda i: spare[i] / self.makers[i]["flows"][i])
+        flows = _net_flows(self.makers[item]["recipe"], donor)
+        balance = _plus(without, flows, count)
+        wanted, outcome = self._cover(balance)
+        harms = any(outcome[made] < 0 for made in donor["products"])
+        if harms or flows[item] <= 0 or wanted.total() + count > self.wanted.total():
             return None
-        model, own = self.recipes[item]["line_id"], donor["line_id"]
-        return then, Change("switch", item, flows[item], count, model, own, own, self.given[own])
-
-    def _cover(self, balance: Balance, at_most: float = math.inf) -> Outlook:
-        """Add new machines downstream first, so that their own inputs get covered too."""
-        wanted, outcome = Counter(), balance.copy()
-        for item, flows in self.new.items():
-            count = -(outcome[item] // flows[item])
-            if 0 < count <= at_most:
-                wanted[item] = count
-                for part, rate in flows.items():
+        return balance, wanted, Switch(item, donor["line_id"], self.given[donor["line_id"]], count)
+
+    def _cover(self, balance: Balance) -> tuple[Counter, Balance]:
+        """The new machines per item that ``balance`` would call for, and what they leave."""
+        wanted, outcome = Counter(), defaultdict(float, balance)
+        for item, maker in self.makers.items():
+            if outcome[item] < 0:
+                wanted[item] = count = -(outcome[item] // maker["flows"][item])
+                for part, rate in maker["flows"].items():
                     outcome[part] += rate * count
-        return Outlook(balance, wanted, outcome)
+        return wanted, outcome
 
 
 def _plus(balance: Balance, flows: Balance, times: int) -> Balance:
-    return balance | {item: balance[item] + rate * times for item, rate in flows.items()}
-
-
-def _cycles(recipe: Line, build: Line) -> np.float32:
-    runs = recipe["plain_cycles" if build["force_acc_mode"] else "productive_cycles"]
-    return np.float32(runs) * np.float32(build["pace"])
+    return balance | {item: balance.get(item, 0) + rate * times for item, rate in flows.items()}
 
 
 def _net_flows(recipe: Line, build: Line) -> Balance:
     """The balance of one machine like ``build`` when it runs ``recipe``."""
-    flows = defaultdict(int)
-    for items, counts, sign in _RECIPE_SIDES:
-        rates = np.rint(_cycles(recipe, build) * np.float32(recipe[counts][: len(recipe[items])]))
-        for item, rate in zip(recipe[items], rates.tolist()):
-            flows[item] += sign * int(rate) if rate < 2**31 else 0
+    runs = recipe["plain_cycles" if build["force_acc_mode"] else "productive_cycles"]
+    cycles, flows = np.float32(runs) * np.float32(build["pace"]), defaultdict(float)
+    for side, counts, sign in _RECIPE_SIDES:
+        for item, count in zip(recipe[side], recipe[counts]):
+            rate = float(np.rint(cycles * np.float32(count)))
+            flows[item] += sign * rate if rate < 2**31 else 0
     return flows
-
-
-def _recipes_downstream_first(lines: list[Line], build: Line, balance: Balance) -> dict[int, Line]:
-    """Each item's most productive recipe that closes no loop; the shortest items choose first."""
-    offers = [
-        (balance.get(item, 0), item, -rate, position)
-        for position, line in enumerate(lines)
-        for item, rate in _net_flows(line, build).items()
-        if rate > 0
-    ]
-    chosen, inputs = {}, {}
-    for _, item, _, position in sorted(offers):
-        needs = set(lines[position]["requires"]) - {item}
-        if item not in chosen and item not in _upstream(needs, inputs):
-            chosen[item], inputs[item] = lines[position], sorted(needs)
-    upstream_first = list(TopologicalSorter(inputs).static_order())
-    return {item: chosen[item] for item in reversed(upstream_first) if item in chosen}
-
-
-def _upstream(items: set[int], inputs: dict[int, list[int]]) -> set[int]:
-    """``items`` and everything that goes into them."""
-    found, frontier = set(items), items
-    while frontier := {part for item in frontier for part in inputs.get(item, ())} - found:
-        found |= frontier
-    return found

@@ -1,25 +1,33 @@
 """A plan of assembler changes that removes each game's deficits."""
 
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from beltline.capacity.bonuses import capture_bonuses
 from beltline.capacity.captures import CAPTURE, at_latest_capture, crafters, in_family
 from beltline.capacity.flows import machine_flows
 from beltline.functions import rates
 from beltline.functions.numbers import or_zero
+from beltline.operators.joins import union_all
 from beltline.operators.sequences import segment_of, with_preceding
 from beltline.operators.skew import spread_by
 from beltline.sources.storage import materialize
 from beltline.sources.tables import Tables
 from beltline.supply import line_changes
+from beltline.supply.demand import FLOWS, cheapest_makers, cover, net_flows, plus
 from beltline.supply.recipes import has_complete_recipe, item_balances
 
 # The helper travels with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(line_changes)
 
+# A game has a few hundred recipes and items and a few speed settings. The planner holds them in
+# one row, and refuses a game with more lines or items than this.
+MAX_LINES = 20_000
+
+_NOT_THE_RECIPE = ("line_id", "machines", "home_planet", "pace", "speed", "force_acc_mode")
+
 
 def rebalancing_plan(tables: Tables) -> DataFrame:
     """The changes after which no item is short at a game's latest capture.
@@ -30,25 +38,88 @@ def rebalancing_plan(tables: Tables) -> DataFrame:
     such as ore. ``rate`` is the amount of ``item_id`` per minute that the row provides. The inputs
     of switched and added machines are accounted for.
 
-    The search is greedy and aims at few changes, so it may give up output that nothing consumes.
-    It runs on lines, which count identical assemblers: its cost depends on how many recipes and
-    speed settings a game uses, and not on the game's size.
+    The search for switches is greedy and aims at few changes, so it may sacrifice output that
+    nothing consumes. ``give_up`` rows say how much of it. The planner works on lines, which count
+    identical assemblers, so its cost does not depend on the size of a factory.
     """
     latest = at_latest_capture(tables)
     assemblers = materialize(_assemblers_by_line(latest))
     lines = (
-        assemblers.groupBy(*CAPTURE, "line_id", "line")
+        assemblers.groupBy("game_id", "line_id", "line")
         .agg(F.count("*").alias("machines"), F.min("planet_id").alias("home_planet"))
-        .select(*CAPTURE, "line_id", "machines", "home_planet", "line.*")
+        .select("game_id", F.struct("line_id", "machines", "home_planet", "line.*").alias("line"))
+    )
+    balances = materialize(item_balances(machine_flows(latest)).where(F.col("item_id") != 0))
+    sizes = union_all(rows.groupBy("game_id").count() for rows in (lines, balances))
+    if oversized := sizes.where(F.col("count") > MAX_LINES).first():
+        raise ValueError(f"game {oversized.game_id} has over {MAX_LINES} lines or items")
+
+    games = _with_switches(_games(lines, balances))
+    planned = materialize(games.withColumn("then", cover(F.col("makers"), _after_switches())))
+    return (
+        _switch_rows(planned, assemblers)
+        .unionByName(_added_rows(planned), allowMissingColumns=True)
+        .unionByName(_outcome_rows(planned), allowMissingColumns=True)
+        .withColumns({name: F.col(name).try_cast("bigint") for name in ("machines", "rate")})
+    )
+
+
+def _games(lines: DataFrame, balances: DataFrame) -> DataFrame:
+    """One row per game: its ``balance``, ``lines``, ``fastest`` line and ``makers``."""
+    line = F.col("line")
+    runs = F.when(line.force_acc_mode, 1).otherwise(line.productive_cycles / line.plain_cycles)
+    factories = lines.groupBy("game_id").agg(
+        F.collect_list(line.withField("flows", net_flows(line, line))).alias("lines"),
+        F.max_by(line, F.struct(runs * line.pace, line.line_id)).alias("fastest"),
     )
-    balances = item_balances(machine_flows(latest)).where(F.col("item_id") != 0)
-    changes = (
-        spread_by(lines, *CAPTURE)
-        .groupBy(CAPTURE)
-        .cogroup(spread_by(balances, *CAPTURE).groupBy(CAPTURE))
-        .applyInArrow(line_changes.plan_game, from_arrow_schema(line_changes.PLAN_SCHEMA))
+    recipes = lines.groupBy("game_id", line.dropFields(*_NOT_THE_RECIPE)).agg(
+        F.min_by(line, line.line_id).alias("recipe")
     )
-    return _name_machines(changes, lines, assemblers)
+    offers = recipes.join(factories, "game_id").select(
+        "game_id", "recipe", net_flows(F.col("recipe"), F.col("fastest")).alias("flows")
+    )
+    balance = F.map_from_entries(F.collect_list(F.struct("item_id", "balance"))).cast(FLOWS)
+    return (
+        balances.groupBy(CAPTURE)
+        .agg(balance.alias("balance"))
+        .join(factories, "game_id", "left")
+        .join(cheapest_makers(materialize(offers), balances), "game_id", "left")
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("lines", "makers")})
+    )
+
+
+def _with_switches(games: DataFrame) -> DataFrame:
+    """Add the ``switches``, each with its ``donor`` line, new ``recipe`` and new ``flows``."""
+    search, fields = line_changes.Search, line_changes.Switch._fields
+
+    @F.arrow_udf(f"array<struct<{', '.join(f'{name} bigint' for name in fields)}>>")
+    def choose(lines: pa.Array, makers: pa.Array, balances: pa.Array) -> pa.Array:
+        games = (
+            [part.as_py(maps_as_pydicts="strict") for part in game]
+            for game in zip(lines, makers, balances)
+        )
+        switch = pa.struct([(name, pa.int64()) for name in fields])
+        return pa.array([list(search(*game).switches()) for game in games], pa.list_(switch))
+
+    def spelled_out(switch: Column) -> Column:
+        donor = F.filter("lines", lambda line: line.line_id == switch.donor)[0]
+        maker = F.filter("makers", lambda maker: maker.item_id == switch.item_id)[0]
+        return switch.withField("donor", donor).withField("recipe", maker.recipe)
+
+    def with_flows(switch: Column) -> Column:
+        return switch.withField("flows", net_flows(switch.recipe, switch.donor))
+
+    chosen = spread_by(games, "game_id").withColumn("chosen", choose("lines", "makers", "balance"))
+    switches = F.transform(F.transform("chosen", spelled_out), with_flows)
+    return chosen.withColumn("switches", switches).drop("lines", "chosen")
+
+
+def _after_switches() -> Column:
+    def switched(balance: Column, switch: Column) -> Column:
+        without = plus(balance, switch.donor.flows, -switch.machines)
+        return plus(without, switch.flows, switch.machines)
+
+    return F.aggregate("switches", F.col("balance"), switched)
 
 
 def _assemblers_by_line(tables: Tables) -> DataFrame:
@@ -73,40 +144,58 @@ def _assemblers_by_line(tables: Tables) -> DataFrame:
     )
 
 
-def _name_machines(changes: DataFrame, lines: DataFrame, assemblers: DataFrame) -> DataFrame:
-    """Turn changes to lines into changes to particular assemblers."""
+def _switch_rows(planned: DataFrame, assemblers: DataFrame) -> DataFrame:
+    """The switches of lines as switches of particular assemblers."""
     numbered = with_preceding(
-        assemblers.select("game_id", "line_id", "planet_id", "slot", "line.recipe_id"),
+        assemblers.select("game_id", "line_id", "planet_id", "slot"),
         ["game_id", "line_id"],
         ["planet_id", "slot"],
         F.struct("planet_id", segment_of("slot").alias("slots")),
-        earlier=(F.sum, F.lit(1)),
-    )
-    donors = numbered.select(
-        *("game_id", "planet_id", "slot"),
-        F.col("line_id").alias("donor"),
-        or_zero("earlier").alias("number"),
-        F.col("recipe_id").alias("from_recipe_id"),
+        number=(F.sum, F.lit(1)),
+    ).withColumn("number", or_zero("number"))
+    return (
+        planned.select(*CAPTURE, F.inline("switches"))
+        .selectExpr("*", "donor.line_id")
+        .withColumn("number", F.expr("explode(sequence(passed_over, passed_over + machines - 1))"))
+        .join(numbered, ["game_id", "line_id", "number"])
+        .selectExpr(
+            *CAPTURE,
+            "'switch' AS action",
+            *("item_id", "planet_id", "slot"),
+            "donor.recipe_id AS from_recipe_id",
+            "recipe.recipe_id AS to_recipe_id",
+            *("donor.speed", "donor.force_acc_mode"),
+            "1 AS machines",
+            "flows[item_id] AS rate",
+        )
     )
-    models = lines.selectExpr("game_id", "line_id AS model", "recipe_id", "home_planet")
-    builds = lines.selectExpr("game_id", "line_id AS build", "speed", "force_acc_mode")
-    numbers = F.sequence("passed_over", F.col("passed_over") + F.col("machines") - 1)
+
+
+def _added_rows(planned: DataFrame) -> DataFrame:
+    counted = F.arrays_zip(F.col("makers").alias("maker"), F.col("then.counts").alias("machines"))
     return (
-        changes.withColumn("number", F.explode_outer(numbers))
-        .join(donors, ["game_id", "donor", "number"], "left")
-        .join(models, ["game_id", "model"], "left")
-        .join(builds, ["game_id", "build"], "left")
-        .select(
+        planned.select(*CAPTURE, "fastest", F.inline(counted))
+        .where("machines > 0")
+        .selectExpr(
             *CAPTURE,
-            "action",
-            "item_id",
-            F.coalesce("planet_id", "home_planet").alias("planet_id"),
-            "slot",
-            "from_recipe_id",
-            F.col("recipe_id").alias("to_recipe_id"),
-            "speed",
-            "force_acc_mode",
-            F.when(F.col("slot").isNotNull(), 1).otherwise(F.col("machines")).alias("machines"),
-            "rate",
+            "'add' AS action",
+            "maker.item_id",
+            "maker.recipe.home_planet AS planet_id",
+            "maker.recipe.recipe_id AS to_recipe_id",
+            *("fastest.speed", "fastest.force_acc_mode", "machines"),
+            "maker.rate * machines AS rate",
+        )
+    )
+
+
+def _outcome_rows(planned: DataFrame) -> DataFrame:
+    """What is short in the end, and the surplus that the switched machines no longer make."""
+    lost = "IF(array_contains(abandoned, item_id), balance[item_id] - greatest(net, 0), 0)"
+    return (
+        planned.withColumn("abandoned", F.array_distinct(F.flatten("switches.donor.products")))
+        .select(*CAPTURE, "abandoned", "balance", F.explode("then.balance").alias("item_id", "net"))
+        .selectExpr(
+            *CAPTURE, "item_id", f"stack(2, 'supply', -net, 'give_up', {lost}) AS (action, rate)"
         )
+        .where("rate > 0")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from beltline.session import build_session
 from beltline.sources.lake import Destination
 from tests.awkward_tables import awkward_tables
-from tests.support import World
+from tests.support import Feed, World
 
 
 @pytest.fixture(scope="session")
@@ -32,7 +32,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample(spark: SparkSession) -> Callable[[str], World]:
     """Opens the sample tables of a given scale, such as ``sf0.001``."""
-    return lambda scale: World(spark, Path(os.environ["TEST_DATA_DIR"]) / scale)
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return lambda scale: World(spark, Path(folder) / scale)
 
 
 @pytest.fixture(scope="session")
@@ -55,3 +57,8 @@ def world_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> C
 @pytest.fixture
 def destination(spark: SparkSession, tmp_path: Path) -> Destination:
     return Destination(spark, f"test_{uuid4().hex[:8]}", str(tmp_path / "job"))
+
+
+@pytest.fixture
+def feed(spark: SparkSession, tmp_path: Path) -> Feed:
+    return Feed(spark, tmp_path / "feed")

@@ -1,7 +1,9 @@
 """Input tables that Spark and DuckDB both see, and comparison of their results."""
 
 import math
-from collections.abc import Callable, Iterable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -23,6 +25,26 @@ def write_rows(path: Path, table: str, rows: list[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(rows, schema), path)
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
+    """``rows`` as a DataFrame that needs no Python worker to be read."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    return spark.createDataFrame(table)
+
+
+class Feed:
+    """Input tables that fill up part by part."""
+
+    def __init__(self, spark: SparkSession, folder: Path):
+        self.tables = TableFolder(spark, str(folder))
+        self.parts = 0
+
+    def add(self, table: str, rows: list[dict]) -> DataFrame:
+        self.parts += 1
+        write_rows(Path(self.tables.path(table)) / f"{self.parts}.parquet", table, rows)
+        return self.tables.stream(table)
+
+
 class World:
     """One folder of input tables."""
 
@@ -87,6 +109,47 @@ def assert_same_rows(actual: Rows, expected: Rows) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
+def assert_same_types(actual: DataFrame, expected: pa.Table) -> None:
+    """The same columns, of the same kinds. SQL widens numbers freely, so widths may differ."""
+
+    def kind(field: pa.Field) -> str:
+        if pa.types.is_integer(field.type) or getattr(field.type, "scale", None) == 0:
+            return "integer"
+        return "float" if pa.types.is_floating(field.type) else str(field.type).split("[")[0]
+
+    ours = [(field.name, kind(field)) for field in to_arrow_schema(actual.schema)]
+    assert ours == [(field.name, kind(field)) for field in expected.schema]
+
+
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """Counts the rows that the jobs of a ``with`` block have ``read`` and ``written``."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_stage() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.dagScheduler().nextStageId()
+
+    moved, first = Counter(), next_stage()
+    yield moved
+    for stage in map(context.statusStore().lastStageAttempt, range(first, next_stage())):
+        moved.update(read=stage.inputRecords(), written=stage.outputRecords())
+
+
 def data_files(folder: str) -> set[str]:
     """The Parquet files under ``folder``, relative to it."""
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}
+
+
+@contextmanager
+def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Apply one SQL setting to the actions inside a ``with`` block."""
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)

@@ -1,11 +1,13 @@
 """The command line, run in the session of the tests."""
 
+from pathlib import Path
+
 import pytest
 
 from beltline import cli
 from beltline.plans import history_sql
 from beltline.streaming.job import MergingJob
-from tests.builders import history_row, record, upload
+from tests.builders import envelope, history_row, message, record, upload
 from tests.support import assert_same_rows, tuples
 
 
@@ -57,3 +59,16 @@ def test_every_streaming_job_accepts_the_stream_it_is_given(spark, awkward, dest
     args = cli.build_parser().parse_args(["stream", name, *arguments])
     job, stream = cli.STREAM_JOBS[name](cli.Invocation(spark, args))
     assert (job.prepare(stream) if isinstance(job, MergingJob) else stream).isStreaming
+
+
+def test_session_settings_and_a_sample_reach_the_job(spark, destination, feed, monkeypatch):
+    received = []
+    monkeypatch.setattr(cli, "build_session", lambda *given: received.append(given[2]) or spark)
+    sent = envelope(record() | {"added": 7})
+    feed.add("change_events", [message(0, sent)])
+    (sample := Path(feed.tables.folder) / "sample.json").write_bytes(sent)
+    arguments = ["--table", destination.name, "--location", destination.folder]
+    arguments += ["--topic-folder", feed.tables.path("change_events"), "--conf", "a.b=c=d"]
+    cli.main(["ingest", *arguments, "--starting-offsets=earliest", f"--columns-from={sample}"])
+    assert received == [{"a.b": "c=d"}]
+    assert tuples(destination.read().select("Product", "added")) == [("Gear", 7)]

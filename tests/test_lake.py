@@ -6,22 +6,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from beltline.operators.merging import append_new, fold_once, upsert
-from beltline.session import temporary_setting
-from beltline.sources import lake, storage
+from beltline.sources import lake, revisions, storage
 from beltline.sources.lake import Destination
-from tests.support import assert_same_rows, data_files, tuples
+from tests.support import assert_same_rows, data_files, frame, temporary_setting, tuples
 
 DDL = "game string, item string, version int"
 KEY = ["game", "item"]
 AWKWARD_IDS = [
     *("007", "7", "", " ", None, "null", "a/b:c", "%41", "A", "a", "é", "é", "..", "a\nb"),
     *("__HIVE_DEFAULT_PARTITION__", "a\x00b", "😀" * 50, "/" * 300, "a*{b}[c]"),
+    *("g" * 51, "g" * 250, "g" * 251, "[" * 83, "\\" * 84),
 ]
 
 
 @pytest.fixture
 def rows(spark):
-    return lambda *values: spark.createDataFrame(list(values), DDL)
+    return lambda *values: frame(spark, values, DDL)
 
 
 def test_any_game_id_reads_back_unchanged_even_after_registering_anew(spark, destination, rows):
@@ -29,8 +29,8 @@ def test_any_game_id_reads_back_unchanged_even_after_registering_anew(spark, des
     table = destination.table(DDL, "game")
     table.append(stored)
     upsert(stored, table, KEY, ["version"])
-    assert (Path(table.path) / "game=007").is_dir()
-    assert_same_rows(table.read(), stored)
+    assert all((Path(table.path) / f"game={game}").is_dir() for game in ("007", "g" * 250))
+    assert_same_rows(spark.sql(f"SELECT * FROM {destination.name}"), stored)
 
     elsewhere = Destination(spark, f"other_database.{destination.name}", destination.folder)
     assert_same_rows(elsewhere.table(DDL, "game").read(), stored)
@@ -73,7 +73,7 @@ def test_conflict_rule_decides_about_a_late_row(destination, rows, on_conflict,
     assert tuples(table.read()) == [(None, "x", winner), (None, "y", 1)]
 
 
-@pytest.mark.parametrize("listed_partitions", [10, 1], ids=["listed", "joined"])
+@pytest.mark.parametrize("listed_partitions", [10, 1], ids=["one scan", "several scans"])
 def test_upsert_leaves_the_files_of_other_games_alone(
     destination, rows, monkeypatch, listed_partitions
 ):
@@ -86,12 +86,50 @@ def test_upsert_leaves_the_files_of_other_games_alone(
     assert table.read().count() == 5
 
 
-def test_only_the_touched_partitions_are_opened(destination, rows):
+@pytest.mark.parametrize("listed_partitions", [10, 1], ids=["one scan", "several scans"])
+def test_only_the_touched_partitions_are_opened(destination, rows, monkeypatch, listed_partitions):
+    monkeypatch.setattr(lake, "MAX_LISTED_PARTITIONS", listed_partitions)
     table = destination.table(DDL, "game")
-    table.append(rows(("a", "x", 1), ("b", "x", 1)))
+    table.append(rows(("a", "x", 1), ("b", "x", 1), (None, "x", 1)))
     # A made-up corrupt file, on which any read of the other game would fail.
     (Path(table.path) / "game=a" / "corrupt.parquet").write_bytes(b"not parquet")
-    assert tuples(table.rows_beside(rows(("b", "y", 2)))) == [("b", "x", 1)]
+    beside = table.rows_beside(rows(("b", "y", 2), ("c", "y", 2), (None, "y", 2)))
+    assert_same_rows(beside, [("b", "x", 1), (None, "x", 1)])
+    assert tuples(destination.read().where("game = 'b'")) == [("b", "x", 1)]
+
+
+def test_partitions_are_listed_only_after_a_failed_write(destination, rows, monkeypatch):
+    def die_before_registering(batch, overwrite):
+        batch.write.partitionBy("game").parquet(table.path, "append")
+        raise InterruptedError
+
+    table = destination.table(DDL, "game")
+    monkeypatch.setattr(table, "_write", die_before_registering)
+    with pytest.raises(InterruptedError):
+        table.append(rows(("a", "x", 1)))
+    reopened = destination.table(DDL, "game")
+    assert reopened.read().isEmpty()
+    append_new(rows(("a", "x", 2), ("b", "x", 2)), reopened, KEY)
+    assert tuples(reopened.read()) == [("a", "x", 1), ("b", "x", 2)]
+
+
+def test_revisions_survive_compaction_replays_and_empty_batches(destination, rows, monkeypatch):
+    monkeypatch.setattr(revisions, "FAN_IN", 2)
+    table = revisions.RevisionTable(destination, DDL, KEY)
+    for batch in (0, 1, 2, 3, 3, 4, 5, 6):
+        changed = [] if batch == 4 else [(None, "hot", batch), ("g", str(batch), 0)]
+        table.record(rows(*changed), batch)
+    expected = [(None, "hot", 6), *(("g", item, 0) for item in "012356")]
+    assert_same_rows(destination.read(), expected)
+    assert len(data_files(table.table.path)) <= 5
+
+
+def test_a_superseded_step_is_released_at_once_and_the_rest_at_the_end(spark):
+    with storage.Steps(spark) as steps:
+        first = steps.keep(spark.range(3))
+        second = steps.keep(first.where("id > 0"), replacing=first)
+        assert not storage.exists(spark, first.inputFiles()[0]) and second.count() == 2
+    assert not storage.exists(spark, second.inputFiles()[0])
 
 
 def test_an_empty_batch_changes_nothing(destination, rows):
@@ -141,6 +179,8 @@ def test_replacing_a_value_spares_others_in_the_null_folder(destination, rows):
     table.append(rows(("", "old", 1), (None, "kept", 1), ("a", "old", 1)))
     table.replace_values(rows(("", "new", 2), ("a", "new", 2)))
     assert_same_rows(table.read(), [("", "new", 2), (None, "kept", 1), ("a", "new", 2)])
+    table.replace_values(rows(), values=rows(("", None, None), ("a", None, None)))
+    assert_same_rows(table.read(), [(None, "kept", 1)])
 
 
 def test_append_new_recognises_null_keys(destination, rows):

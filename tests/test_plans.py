@@ -1,13 +1,13 @@
 """Properties of the physical plans that decide how the queries scale."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from beltline.capacity import captures
 from beltline.plans import capacity, capacity_sql, changes, history, learning, supply
-from beltline.session import temporary_setting
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, temporary_setting
 
 
 @pytest.fixture
@@ -44,10 +44,17 @@ def test_pairwise_questions_need_no_cross_join(plan_of, query):
 
 def test_sampling_walks_games_in_parallel_blocks(plan_of):
     plan = plan_of(capacity.capture_sampling)
-    assert re.search(r"hashpartitioning\(game_id#\d+, block#", plan)
+    assert re.search(r"keys \[2\]: \[key#\d+, block#", plan)
+    assert plan.count(") Scan parquet") == 2 and "game_states" not in plan
     assert not re.search("Cartesian|NestedLoop|SinglePartition|collect_list", plan)
 
 
+def test_a_snapshot_scans_each_table_a_bounded_number_of_times(plan_of):
+    scans = Counter(re.findall(r"Location: .*/(\w+)\.parquet", plan_of(capacity.production_snapshot)))
+    once = dict.fromkeys(("veins", "entities", "item_stats", "item_catalog", "techs"), 1)
+    assert Counter(once) <= scans <= Counter(once, machines=5, game_states=4, planets=3, bonus_table=1)
+
+
 def test_a_family_reads_only_its_own_rows_and_columns(plan_of):
     plan = plan_of(capacity.launcher_flows)
     assert "In(family, [ejector,silo])" in re.search("PushedFilters: .*", plan).group()

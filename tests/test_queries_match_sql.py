@@ -16,7 +16,7 @@ from beltline.plans import (
     supply,
     supply_sql,
 )
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, assert_same_types
 
 STATEMENTS = {
     capacity.tier_tech_ranking: capacity_sql.TIER_TECH_RANKING_SQL,
@@ -52,6 +52,7 @@ STATEMENTS = {
     changes.cdc_late_records: changes_sql.LATE_RECORDS_SQL,
     changes.history_stream_reconciliation: changes_sql.RECONCILIATION_SQL,
     changes.batch_upsert_incoming_wins: changes_sql.DAILY_UPSERT_SQL,
+    changes.state_change_feed: changes_sql.STATE_CHANGES_SQL,
     changes.latest_export_fetch: changes_sql.CURRENT_EXPORT_RECORDS_SQL,
     changes.export_upload_audit: changes_sql.UPLOAD_AUDIT_SQL,
     changes.export_load_history: changes_sql.LOADED_HISTORY_SQL,
@@ -98,7 +99,7 @@ STATEMENTS = {
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_query_matches_its_sql(world, query):
     actual, expected = world.run(query), world.sql(STATEMENTS[query])
-    assert actual.columns == expected.column_names
+    assert_same_types(actual, expected)
     assert_same_rows(actual, expected)
 
 

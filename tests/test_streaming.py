@@ -5,48 +5,31 @@ from random import Random
 
 import pytest
 
+from beltline.changes.daily_loads import DailyUpsert
 from beltline.changes.uploads import screen_uploads
 from beltline.operators.validation import rejected
-from beltline.plans import changes_sql, streams_sql
+from beltline.plans import changes_sql, streams, streams_sql
 from beltline.plans.changes_sql import KEY_SQL
-from beltline.sources.tables import TableFolder
-from beltline.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
+from beltline.records import GAME, RECORD_KEY
+from beltline.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, with_topic
 from beltline.streaming.alerts import BaselineDrops, ShortageAlerts, usual_output
-from beltline.streaming.archives import DeduplicatedHistory, RawArchive
+from beltline.streaming.archives import DeduplicatedHistory, RawArchive, offset_ledger
 from beltline.streaming.captures import CaptureThrottle, FamilyCapacity
 from beltline.streaming.current_state import (
     CountedState,
     CurrentState,
-    DailyUpsert,
     MirroredState,
     ingest_current_state,
 )
 from beltline.streaming.dashboards import GameTotals, PlaySessions, ProductionWindows
 from beltline.streaming.exports import ExportLatency, ExportState, sightings
+from beltline.streaming.sample_table import SampleTable
 from tests.builders import START, START_MS, envelope, message, record, upload
 from tests.support import assert_same_rows, data_files, tuples, write_rows
 
 ARRIVAL_ORDER = "msg_time, partition_id, msg_offset"
 
 
-class Feed:
-    """Input tables that fill up part by part."""
-
-    def __init__(self, spark, folder):
-        self.tables = TableFolder(spark, str(folder))
-        self.parts = 0
-
-    def add(self, table, rows):
-        self.parts += 1
-        write_rows(Path(self.tables.path(table)) / f"{self.parts}.parquet", table, rows)
-        return self.tables.stream(table)
-
-
-@pytest.fixture
-def feed(spark, tmp_path):
-    return Feed(spark, tmp_path / "feed")
-
-
 def thirds(world, table, order=None):
     """The table's rows in three parts: by ``order`` if the job needs one, else at random."""
     rows = world.rows(f"FROM {table} ORDER BY {order or 'ALL'}")
@@ -78,7 +61,7 @@ def run_with_restarts(make_job, destination, feed, table, parts):
     ("job_type", "table", "order", "statement"),
     [
         (MirroredState, "change_events", None, streams_sql.MIRRORED_STATE_SQL),
-        (RawArchive, "change_events", None, "FROM change_events"),
+        (RawArchive, "change_events", None, "SELECT *, NULL AS topic FROM change_events"),
         (DeduplicatedHistory, "change_events", None, streams_sql.DEDUPLICATED_HISTORY_SQL),
         (ProductionWindows, "change_events", None, streams_sql.PRODUCTION_WINDOWS_SQL),
         (PlaySessions, "change_events", None, streams_sql.PLAY_SESSIONS_SQL),
@@ -97,7 +80,7 @@ def test_current_state_accepts_or_quarantines_every_message_once(awkward, destin
     parts = thirds(awkward, "change_events")
     job = run_with_restarts(CurrentState, destination, feed, "change_events", parts)
     assert_same_rows(job.read(), awkward.sql(streams_sql.CURRENT_STATE_SQL))
-    rejects = job.quarantine.read().drop("msg_time")
+    rejects = job.quarantine.read().drop("topic", "msg_time")
     assert_same_rows(rejects, awkward.sql(changes_sql.QUARANTINE_SQL))
 
 
@@ -218,4 +201,50 @@ def test_kafka_subscription_and_columns(spark, awkward):
         key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp
     """
     records = spark.createDataFrame([(None, b"{}", "metrics", 3, 9, START)], ddl)
-    assert from_kafka_records(records).dtypes == awkward.tables["change_events"].dtypes
+    assert from_kafka_records(records).dtypes == with_topic(awkward.tables["change_events"]).dtypes
+
+
+def test_messages_of_two_topics_at_one_offset_are_both_kept(destination, feed):
+    state, archive = CurrentState(destination), RawArchive(destination.child("raw"))
+    for topic in ("a", "b"):
+        stream = feed.add("change_events", [message(5, None)]).selectExpr("*", f"'{topic}' topic")
+        state.catch_up(stream)
+        ledger = offset_ledger(archive.catch_up(stream))
+    assert tuples(state.quarantine.read().select("topic")) == [("a",), ("b",)]
+    assert tuples(ledger.select("topic", "messages")) == [("a", 1), ("b", 1)]
+
+
+def test_sql_by_name_shows_neither_deleted_rows_nor_bookkeeping(spark, destination, feed):
+    kept, gone = record(unique_game_identifier=""), record(Product="Gone")
+    changes = [envelope(kept), envelope(gone), envelope(None, "d", before=gone)]
+    stream = feed.add("change_events", [message(*numbered) for numbered in enumerate(changes)])
+    MirroredState(destination).catch_up(stream)
+    assert tuples(spark.sql(f"SELECT * FROM {destination.name}")) == [(*kept.values(), "c")]
+
+
+def test_a_sample_table_types_new_fields_and_resumes(spark, destination, feed):
+    extras = {"load": 0.5, "on": True, "tags": [1], "at": {"x": 1}, "a `b`.c": None, "STAR": 1}
+    sample = envelope(record() | extras).decode()
+    odd = {"load": 2, "on": "yes", "tags": {}, "at": {"y": 2}, "a `b`.c": [1], "STAR": 1.0, "z": 0}
+    for offset, sent in enumerate([record(event_time=5) | odd, record(event_time=4) | extras]):
+        job = SampleTable(destination, sample)
+        job.catch_up(feed.add("change_events", [message(offset, envelope(sent))]))
+    names, kinds = zip(*spark.sql(f"SELECT * FROM {destination.name}").dtypes)
+    assert names == (*record(), "load", "on", "tags", "at", "a `b`.c", "STAR_")
+    assert kinds[13:] == ("double", "boolean", "variant", "variant", "string", "bigint")
+    cells = {row.field_name: row.field_value for row in job.cells().collect()}
+    assert [cells[name] for name in extras] == ["2.0", None, None, '{"y":2}', "[1]", None]
+    with pytest.raises(ValueError, match="was made with columns"):
+        SampleTable(destination, envelope(record()).decode())
+
+
+def test_the_fullest_message_decides_the_columns_of_the_sample_query(world):
+    cells = tuples(world.run(streams.cdc_sample_driven_table))
+    expected = [
+        (row[GAME], row[RECORD_KEY], name, None if value is None else str(value))
+        for row in world.rows(streams_sql.CURRENT_STATE_SQL)
+        for name, value in row.items()
+    ]
+    known = [(*key, name.lower(), value) for *key, name, _, value in cells if name in record()]
+    assert_same_rows(known, expected)
+    assert len(cells) % (len(expected) // 13) == 0

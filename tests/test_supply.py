@@ -1,6 +1,7 @@
 """Supply-chain queries that SQL cannot state, against brute force over the same tables."""
 
 from collections import Counter, defaultdict
+from itertools import count
 from random import Random
 
 import pytest
@@ -184,7 +185,7 @@ def test_carrying_out_the_plan_leaves_only_the_announced_raw_shortages(world_of)
     context = catalogs() | {"game_states": states}
 
     plan = dicts(world_of(machines=machines, **context).run(supply.factory_rebalancing_plan))
-    assert {step["action"] for step in plan} == {"switch", "add", "supply"}
+    assert {step["action"] for step in plan} == {"switch", "add", "supply", "give_up"}
     announced = [(s["game_id"], s["item_id"], s["rate"]) for s in plan if s["action"] == "supply"]
     assert_same_rows(deficits(world_of(machines=carried_out(plan, machines), **context)), announced)
 
@@ -195,7 +196,8 @@ def test_a_spare_assembler_is_switched_rather_than_a_new_one_built(world_of):
     machines = [ore, assembler(1, [1], [2]), assembler(2, [1], [9]), assembler(3, [2, 2], [3])]
     world = world_of(machines=machines, game_states=[game_state()], **catalogs())
     assert tuples(world.run(supply.factory_rebalancing_plan)) == [
-        ("007", 1800, "switch", 2, 1, 2, 9, 2, 10_000, False, 1, 60)
+        ("007", 1800, "give_up", 9, *[None] * 7, 60),
+        ("007", 1800, "switch", 2, 1, 2, 9, 2, 10_000, False, 1, 60),
     ]
 
 
@@ -205,3 +207,57 @@ def test_the_plan_copes_with_broken_machines_and_switches_none_twice(world):
     assert len(switched) == len(set(switched))
     assert all(step["rate"] > 0 for step in plan)
     assert {step["game_id"] for step in plan} == set(deficits(world)["game_id"].to_pylist())
+
+
+def factory(game, *recipes):
+    """One assembler for each (inputs, product); a repeated input is needed that many times."""
+    return [
+        assembler(slot, inputs, [product], game_id=game, recipe_id=100 * product + inputs[0])
+        for slot, (inputs, product) in enumerate(recipes, 1)
+    ]
+
+
+def plan_for(world_of, machines):
+    states = [game_state(game_id=game) for game in {row["game_id"] for row in machines}]
+    world = world_of(machines=machines, game_states=states, **catalogs())
+    return dicts(world.run(supply.factory_rebalancing_plan))
+
+
+def fewest_changes(recipes):
+    """By breadth-first search over all switches and additions."""
+    kinds = sorted({(tuple(inputs), product) for inputs, product in recipes})
+    frontier = {tuple(sorted((tuple(inputs), product) for inputs, product in recipes))}
+    for changes in count():
+        for machines in frontier:
+            used = Counter(item for inputs, _ in machines for item in inputs)
+            if not (used - Counter(product for _, product in machines)).keys() - {1}:
+                return changes
+        frontier = {
+            tuple(sorted((*machines[:place], *machines[place + 1 :], kind)))
+            for machines in frontier
+            for place in range(len(machines) + 1)
+            for kind in kinds
+        }
+
+
+def test_small_plans_are_close_to_the_fewest_possible_changes(world_of):
+    random, factories = Random(2), {}
+    for game in map(str, range(40)):
+        kinds = [(random.choices(range(1, item), k=2), item) for item in range(2, 6)]
+        factories[game] = kinds + random.choices(kinds, k=3)
+    machines = [row for game, recipes in factories.items() for row in factory(game, *recipes)]
+    planned = Counter()
+    for step in plan_for(world_of, machines):
+        planned[step["game_id"]] += step["machines"] or 0
+    fewest = Counter({game: fewest_changes(recipes) for game, recipes in factories.items()})
+    assert fewest <= planned and planned.total() <= 1.25 * fewest.total()
+
+
+def test_any_deficit_is_built_for_by_the_recipe_that_is_cheapest_upstream(world_of):
+    hungry = machine("fractionator", fluid_id=3, produce_prob=100_000.0)
+    machines = factory("007", ([1], 2), ([1], 3), ([2] * 9, 3))
+    machines[2] |= {"product_counts": [2]}
+    plan = plan_for(world_of, [hungry, *machines])
+    assert {step["item_id"] for step in plan if step["action"] == "supply"} == {1}
+    largest = max(plan, key=lambda step: step["machines"] or 0)
+    assert largest["to_recipe_id"] == 301 and 2_999_990 < largest["machines"] < 3_000_000
