@@ -22,6 +22,18 @@ class Switch(NamedTuple):
     machines: int
 
 
+class Outlook(NamedTuple):
+    """A ``balance``, the new machines per item ``wanted`` to cover it, and the ``outcome``."""
+
+    balance: Balance
+    wanted: Counter
+    outcome: Balance
+
+    def cost(self) -> tuple[float, float]:
+        """New machines first, then what would still have to be supplied from outside."""
+        return self.wanted.total(), -sum(net for net in self.outcome.values() if net < 0)
+
+
 class Search:
     """Switches machines for as long as each saves at least one new machine.
 
@@ -30,8 +42,7 @@ class Search:
 
     def __init__(self, lines: list[Line], makers: list[dict], balance: Balance):
         self.makers = {maker["item_id"]: maker for maker in makers}
-        self.balance = balance
-        self.wanted, _ = self._cover(balance)
+        self.now = self._outlook(balance)
         self.given = Counter()
         self.donors = defaultdict(list)
         for line in sorted(lines, key=lambda line: (line["pace"], line["line_id"])):
@@ -40,17 +51,17 @@ class Search:
     def switches(self) -> Iterator[Switch]:
         """The switches, most helpful first. Their steps double for as long as they pay."""
         while offers := [
-            (trial[1].total(), recipe) for recipe in self.donors if (trial := self._best(recipe, 1))
+            (trial[0].cost(), recipe) for recipe in self.donors if (trial := self._best(recipe, 1))
         ]:
             for _, recipe in sorted(offers):
                 step = 1
                 while trial := self._best(recipe, step):
-                    self.balance, self.wanted, switch = trial
+                    self.now, switch = trial
                     self.given[switch.donor] += switch.machines
                     step = 2 * switch.machines
                     yield switch
 
-    def _best(self, recipe: int, step: int) -> tuple[Balance, Counter, Switch] | None:
+    def _best(self, recipe: int, step: int) -> tuple[Outlook, Switch] | None:
         """A paying switch of the slowest machines on ``recipe``, or else of the fastest."""
         lines = [line for line in self.donors[recipe] if self._left(line)]
         return (self._try(lines[0], step) or self._try(lines[-1], step)) if lines else None
@@ -58,31 +69,29 @@ class Search:
     def _left(self, line: Line) -> int:
         return line["machines"] - self.given[line["line_id"]]
 
-    def _try(self, donor: Line, step: int) -> tuple[Balance, Counter, Switch] | None:
-        count = min(step, self._left(donor))
-        if count > self.wanted.total():
+    def _try(self, donor: Line, step: int) -> tuple[Outlook, Switch] | None:
+        count, wanted_now = min(step, self._left(donor)), self.now.wanted.total()
+        if count > wanted_now:
             return None
-        without = _plus(self.balance, donor["flows"], -count)
-        short, spare = self._cover(without)
+        without = self._outlook(_plus(self.now.balance, donor["flows"], -count))
         # The item whose last new machine would be least used is the easiest to relieve.
-        item = max(short or self.wanted, key=lambda i: spare[i] / self.makers[i]["flows"][i])
+        short = without.wanted or self.now.wanted
+        item = max(short, key=lambda item: without.outcome[item] / self.makers[item]["rate"])
         flows = _net_flows(self.makers[item]["recipe"], donor)
-        balance = _plus(without, flows, count)
-        wanted, outcome = self._cover(balance)
-        harms = any(outcome[made] < 0 for made in donor["products"])
-        if harms or flows[item] <= 0 or wanted.total() + count > self.wanted.total():
+        then = self._outlook(_plus(without.balance, flows, count))
+        harms = any(then.outcome[made] < 0 for made in donor["products"])
+        if harms or flows[item] <= 0 or then.wanted.total() + count > wanted_now:
             return None
-        return balance, wanted, Switch(item, donor["line_id"], self.given[donor["line_id"]], count)
+        return then, Switch(item, donor["line_id"], self.given[donor["line_id"]], count)
 
-    def _cover(self, balance: Balance) -> tuple[Counter, Balance]:
-        """The new machines per item that ``balance`` would call for, and what they leave."""
+    def _outlook(self, balance: Balance) -> Outlook:
         wanted, outcome = Counter(), defaultdict(float, balance)
         for item, maker in self.makers.items():
             if outcome[item] < 0:
-                wanted[item] = count = -(outcome[item] // maker["flows"][item])
+                wanted[item] = count = -(outcome[item] // maker["rate"])
                 for part, rate in maker["flows"].items():
                     outcome[part] += rate * count
-        return wanted, outcome
+        return Outlook(balance, wanted, outcome)
 
 
 def _plus(balance: Balance, flows: Balance, times: int) -> Balance:

@@ -1,11 +1,13 @@
 """Streaming jobs give the same table however their input is split, stopped and replayed."""
 
+import json
 from pathlib import Path
 from random import Random
 
 import pytest
 
 from beltline.changes.daily_loads import DailyUpsert
+from beltline.changes.json_paths import kind_of
 from beltline.changes.uploads import screen_uploads
 from beltline.operators.validation import rejected
 from beltline.plans import changes_sql, streams, streams_sql
@@ -239,12 +241,23 @@ def test_a_sample_table_types_new_fields_and_resumes(spark, destination, feed):
 
 
 def test_the_fullest_message_decides_the_columns_of_the_sample_query(world):
+    accepted = f"""
+        SELECT a.*, msg_value FROM ({changes_sql.ACCEPTED_SQL}) a
+        JOIN change_events USING (partition_id, msg_offset)
+    """
+
+    def image(row):
+        return json.loads(row["msg_value"])["payload"]["after"]
+
+    latest_first = world.rows(f"FROM ({accepted}) ORDER BY ({ARRIVAL_ORDER}) DESC")
+    sample = max(map(image, latest_first), key=lambda own: sum(v is not None for v in own.values()))
+    oldest_first = world.rows(f"FROM ({accepted}) ORDER BY {changes_sql.MESSAGE_RECENCY_SQL}")[::-1]
+    winners = {(row[GAME], row[RECORD_KEY]): image(row) for row in oldest_first}
+
     cells = tuples(world.run(streams.cdc_sample_driven_table))
-    expected = [
-        (row[GAME], row[RECORD_KEY], name, None if value is None else str(value))
-        for row in world.rows(streams_sql.CURRENT_STATE_SQL)
-        for name, value in row.items()
-    ]
-    known = [(*key, name.lower(), value) for *key, name, _, value in cells if name in record()]
-    assert_same_rows(known, expected)
-    assert len(cells) % (len(expected) // 13) == 0
+    assert_same_rows([cell[:3] for cell in cells], [(*key, n) for key in winners for n in sample])
+    for game, key, name, kind, text in cells:
+        sent = winners[game, key].get(name)
+        assert kind == (kind_of(sample[name]) or "string")
+        if kind == "string" or kind == kind_of(sent):
+            assert (text if sent is None or isinstance(sent, str) else json.loads(text)) == sent
