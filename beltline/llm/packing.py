@@ -153,7 +153,9 @@ def _superstep(ranked: DataFrame, sweep: _Sweep, capacity: int) -> DataFrame:
         )
     )
     # On one level gaps and pieces alternate, and each run of rows crosses it at most once.
-    gap = F.lag(F.struct("id", "size")).over(Window.partitionBy("level").orderBy("place"))
+    # Below level 1 there are no gaps, so those pieces need not meet.
+    same_level = Window.partitionBy(F.expr("IF(level > 0, level, -id)")).orderBy("place")
+    gap = F.lag(F.struct("id", "size")).over(same_level)
     new = F.struct(
         F.expr(f"first_sequence + (opened - level) DIV ({capacity} DIV size)").alias("id"),
         F.lit(capacity).cast("long").alias("size"),

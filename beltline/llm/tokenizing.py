@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from beltline.llm.arrays import bounds_of, list_parts, ranges
+from beltline.llm.arrays import bounds_of, list_parts, ranges, row_sums
 from beltline.llm.texts import slices_of
 
 PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
 TOKEN = np.dtype("<u4")
-# Stands between words that are encoded in one call, to tell their tokens apart.
-DIVIDER = "~"
-WORDS_PER_CALL = 500
+# A digit is a token of its own. One stands between words that are encoded in the same call.
+DIVIDER = "7"
+WORDS_PER_CALL = 200
+_TRAILING_MARKS = "([A-Za-zÀ-ÖØ-öø-ÿ])([.,;:!?]+)$"
+_PROBE = " One word,  two\twords?!\n1777 a7b é.\vit's\f... \r"
 
 
 def tokenize_into_pieces(
@@ -39,7 +41,7 @@ def tokenize_into_pieces(
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        encode = _encode_by_word if _ignores_white_space(tokenizer) else _encode_whole
+        encode = _encode_by_word if _is_word_wise(tokenizer) else _encode_whole
         for batch in batches:
             for rows, ids, bounds in encode(tokenizer, batch["text"]):
                 ids = np.insert(ids, bounds[1:], end_id)
@@ -60,14 +62,13 @@ def _ids(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray
     return np.concatenate([np.empty(0, TOKEN), *encoded]), np.array([*map(len, encoded)], np.int64)
 
 
-def _ignores_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether white space only separates words, so that each word can be encoded on its own."""
-    words = ["One", "word,", "12", "...", "then", DIVIDER, "more"]
-    apart, counts = _ids(tokenizer, words)
-    return counts[words.index(DIVIDER)] == 1 and all(
-        np.array_equal(_ids(tokenizer, [space + space.join(words) + space])[0], apart)
-        for space in (" ", "  ", "\t", "\n", "\v", "\f", "\r")
-    )
+def _is_word_wise(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer drops white space and never joins letters, digits and marks."""
+    probe = pa.array([_PROBE])
+    if len(_ids(tokenizer, [DIVIDER])[0]) != 1:
+        return False
+    by_word, whole = (next(encode(tokenizer, probe)) for encode in (_encode_by_word, _encode_whole))
+    return np.array_equal(by_word[1], whole[1])
 
 
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Encoded:
@@ -90,15 +91,25 @@ def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Encoded:
 
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``_ids``. Without the marks that follow them, many of the words coincide."""
+    spaced = pc.replace_substring_regex(words, _TRAILING_MARKS, r"\1 \2")
+    spaced = pc.replace_substring(spaced, DIVIDER, f" {DIVIDER} ")
+    parts, bounds = list_parts(pc.ascii_split_whitespace(spaced))
+    parts = parts.dictionary_encode()
+    (ids, counts), own = _encode_together(tokenizer, parts.dictionary), parts.indices.to_numpy()
+    return ids[ranges(bounds_of(counts)[own], counts[own])], row_sums(counts[own], bounds)
+
+
+def _encode_together(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     (divider,), _ = _ids(tokenizer, [DIVIDER])
     parts = [_ids(tokenizer, [])]
     for rows in slices_of(words):
         for group in batched(words[rows].to_pylist(), WORDS_PER_CALL):
-            ids, _ = _ids(tokenizer, [f" {DIVIDER} ".join([*group, ""])])
+            ids, _ = _ids(tokenizer, [DIVIDER.join([*group, ""])])
             ends = np.flatnonzero(ids == divider)
             if len(ends) == len(group):
                 parts.append((np.delete(ids, ends), np.diff(ends, prepend=-1) - 1))
-            else:  # One of the words holds the divider itself.
+            else:  # The divider itself is among the words.
                 parts.append(_ids(tokenizer, list(group)))
     ids, counts = zip(*parts)
     return np.concatenate(ids), np.concatenate(counts)

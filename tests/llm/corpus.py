@@ -3,11 +3,10 @@
 import random
 from collections.abc import Iterable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+
+from tests import support
 
 # Names that operators use for their own columns, and one that needs quoting.
 CLASHING = (
@@ -17,9 +16,7 @@ CLASHING = (
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], ddl: str, partitions: int = 2) -> DataFrame:
-    schema = to_arrow_schema(StructType.fromDDL(ddl))
-    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    return spark.createDataFrame(table).coalesce(partitions)
+    return support.frame(spark, rows, ddl).coalesce(partitions)
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

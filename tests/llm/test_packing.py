@@ -46,7 +46,7 @@ def assert_tight(placed: list[dict], capacity: int) -> None:
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_hold_the_tokenizers_own_ids(spark, name):
-    tricky = ["a ~ b~ ~~", "It's  ΟΔΟΣ é ́x İ\x1c\x85y", "a<|endoftext|>b", "a " * 7]
+    tricky = ["7 a7 77. x?! ß, 7's \u0301. ...!", "It's  ΟΔΟΣ é ́x İ\x1c\x85y", "a<|endoftext|>b", "a " * 7]
     rows, file = [*odd_rows(), *enumerate(tricky)], queries.tokenizer_file(name)
     found = tokenize_into_pieces(documents(spark, rows), file, 8, end_id=7).where("piece < 99")
     assert_same_rows(found, [piece for piece in plain_pieces(rows, file, 8, 7) if piece[1] < 99])
