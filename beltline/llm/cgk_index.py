@@ -154,9 +154,7 @@ class CgkIndex:
         lengths = np.diff(words.bounds)
         counts = -(-lengths // MAX_PART_WORDS)
         item, number = np.repeat(np.arange(len(items)), counts), ranges(0 * counts, counts)
-        starts, ends = (
-            words.bounds[item] + lengths[item] * edge // counts[item] for edge in (number, number + 1)
-        )
+        starts, ends = words.bounds[item] + lengths[item] * [number, number + 1] // counts[item]
         widths = np.take(WINDOW_WIDTHS, np.searchsorted(WINDOW_WIDTHS, ends - starts, "right") - 1)
         self._tables = []
         for width in sorted_set(widths).tolist():
@@ -167,12 +165,13 @@ class CgkIndex:
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
         """Text, item, their least edit distance, and the word after the first such match."""
         words, regions = plain_words(texts), defaultdict(list)
+        padded = np.pad(words.hashes, (0, MAX_PART_WORDS))
         for table, starts in self._viable_windows(words):
-            for start, part in table.collisions(np.pad(words.hashes, (0, MAX_PART_WORDS)), starts):
+            for start, part in table.collisions(padded, starts):
                 item = int(self._bounds.searchsorted(part, "right")) - 1
-                first, length = int(self._bounds[item]), int(np.diff(self._bounds[item : item + 2])[0])
-                begin, slack = start - (part - first), self._allowance(length) + table.walks.width
-                regions[item].append((max(0, begin - slack), begin + length + slack))
+                first, last = self._bounds[item : item + 2].tolist()
+                shift, slack = start - part, self._allowance(last - first) + table.walks.width
+                regions[item].append((max(0, first + shift - slack), last + shift + slack))
 
         best = {}
         for item, spans in regions.items():

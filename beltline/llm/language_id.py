@@ -180,4 +180,5 @@ class LanguageIdentifier:
         lettered = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(False)
         best = np.where(lettered, hits.argmax(axis=1), len(self.languages))
         score = hits[np.arange(len(hits)), best] / np.maximum(hits.sum(axis=1), 1e-9)
-        return as_struct(lang_pred=pa.array([*self.languages, UNDETERMINED]).take(best), score=score)
+        names = pa.array([*self.languages, UNDETERMINED])
+        return as_struct(lang_pred=names.take(best), score=score)

@@ -39,7 +39,8 @@ def scan_licenses(
     repeated rows pass through, no rows give no rows, and other columns are ignored.
     """
     index = _Index(templates)
-    lower = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    text = F.coalesce("text", F.lit(""))
+    lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     words, rare = F.col("words"), F.col("rare")
     return (
         docs.select("doc_id", F.regexp_extract_all(lower, F.lit(WORD), 0).alias("words"))

@@ -34,7 +34,9 @@ JACCARD_GROUPS_SQL = rf"""
 WITH RECURSIVE split AS (
     SELECT doc_id, regexp_extract_all({_LOWER_A_TO_Z}, '[^\x20\x09-\x0D]+') AS w FROM documents
 ),
-placed AS (SELECT doc_id, len(w) AS n, unnest(w) AS word, generate_subscripts(w, 1) AS i FROM split),
+placed AS (
+    SELECT doc_id, len(w) AS n, unnest(w) AS word, generate_subscripts(w, 1) AS i FROM split
+),
 shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER t, lead(word, 2) OVER t) AS shingle
     FROM placed WINDOW t AS (PARTITION BY doc_id ORDER BY i) QUALIFY i <= greatest(n - 2, 1)
@@ -65,8 +67,8 @@ phrases(phrase, label) AS (VALUES
     (['cc', 'by', 'nc'], 'cc-by-nc')
 ),
 places AS (
-    SELECT row, label,
-           unnest(list_filter(range(len(w)), lambda i: w[i + 1 : i + len(phrase)] = phrase)) AS place
+    SELECT row, label, unnest(
+        list_filter(range(len(w)), lambda i: w[i + 1 : i + len(phrase)] = phrase)) AS place
     FROM split JOIN phrases ON list_has_all(w, phrase)
 )
 SELECT doc_id, any_value(len(w)) AS n_words, count(place) AS n_base,

@@ -122,6 +122,6 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, lengths: np.ndarray, size: int)
     length = np.minimum(lengths[doc] - piece * size, size)
     packed = [part.tobytes() for part in np.split(ids, np.cumsum(length))[:-1]]
     return pa.record_batch(
-        [doc_ids.take(doc), piece.astype(np.int32), piece * size, length, pa.array(packed, "binary")],
+        [doc_ids.take(doc), piece.astype(np.int32), piece * size, length, packed],
         ["doc_id", "piece", "start", "length", "token_ids"],
     )

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tests import support
 
+SYLLABLES = "ka mo ri tu ne sa lo vi pe zu é"
+
 # Names that operators use for their own columns, and one that needs quoting.
 CLASHING = (
     *("score", "matches", "words", "size", "count", "digest", "salt", "seed", "low", "id"),
@@ -28,7 +30,7 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.select("*", *(F.lit("x").alias(name) for name in CLASHING))
 
 
-def words(count: int, seed: object, syllables: str = "ka mo ri tu ne sa lo vi pe zu é") -> list[str]:
+def words(count: int, seed: object, syllables: str = SYLLABLES) -> list[str]:
     chance, parts = random.Random(str(seed)), syllables.split()
     return ["".join(chance.choices(parts, k=chance.randint(2, 6))) for _ in range(count)]
 

@@ -73,7 +73,8 @@ def test_no_items_and_no_documents(spark):
 
 
 def test_the_query_finds_the_verbatim_items_of_the_sample(spark, folder, duck):
-    pairs = queries.benchmark_overlap(spark, folder).selectExpr("doc_id", "explode(matches.item_id)")
-    verbatim = "SELECT doc_id, item_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)"
+    overlap = queries.benchmark_overlap(spark, folder)
+    pairs = overlap.selectExpr("doc_id", "explode(matches.item_id)")
+    verbatim = "SELECT doc_id, item_id FROM documents d, benchmark b WHERE contains(d.text, b.text)"
     expected, found = set(duck.sql(verbatim).fetchall()), set(map(tuple, pairs.collect()))
     assert expected and expected <= found and len(found) <= 1.1 * len(expected)

@@ -50,8 +50,8 @@ def test_a_dominant_group_a_chain_and_odd_vectors_match_brute_force(spark):
     arc = [[np.cos(angle), np.sin(angle), *[0] * 14] for angle in np.arange(0, 3, 0.25)]
     vectors = [*base.tolist(), *crowd.tolist(), *[crowd[0].tolist()] * 40, *arc]
     rows = [(number, vector, number % 50 == 0) for number, vector in enumerate(vectors)]
-    nan, infinity = float("nan"), float("inf")
-    odd = [None, [], [0.0] * 16, [1.0, None], [1.0, nan], [infinity, 1.0], [3e38, 3e38], [1e-40] * 2]
+    nan, inf = float("nan"), float("inf")
+    odd = [None, [], [0.0] * 16, [1.0, None], [1.0, nan], [inf, 1.0], [3e38, 3e38], [1e-40] * 2]
     rows += [(1000 + number, vector, 0) for number, vector in enumerate(odd * 2)]
     rows = [(number, vector, int(label)) for number, vector, label in rows]
     embeddings = frame(spark, [*rows, (2000, vectors[0], None), (2001, vectors[0], None)], DDL)

@@ -41,7 +41,8 @@ def brute_force(rows: list[tuple], join: JaccardJoin) -> list[tuple]:
     sets = [(doc_id, shingles(text)) for doc_id, text in rows]
     least = {doc_id: doc_id for doc_id, _ in rows}
     for (a, first), (b, second) in combinations(sets, 2):
-        if first and None not in (a, b) and len(first & second) >= join.threshold * len(first | second):
+        is_similar = first and len(first & second) >= join.threshold * len(first | second)
+        if is_similar and None not in (a, b):
             low, high = sorted((least[a], least[b]))
             least = {doc_id: low if own == high else own for doc_id, own in least.items()}
     return [(doc_id, len(own), least[doc_id]) for doc_id, own in sets]

@@ -46,7 +46,8 @@ def assert_tight(placed: list[dict], capacity: int) -> None:
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_hold_the_tokenizers_own_ids(spark, name):
-    tricky = ["7 a7 77. x?! ß, 7's \u0301. ...!", "It's  ΟΔΟΣ é ́x İ\x1c\x85y", "a<|endoftext|>b", "a " * 7]
+    tricky = ["7 a7 77. x?! ß, 7's \u0301. ...!", "It's  ΟΔΟΣ é ́x İ\x1c\x85y"]
+    tricky += ["a<|endoftext|>b", "a " * 7]
     rows, file = [*odd_rows(), *enumerate(tricky)], queries.tokenizer_file(name)
     found = tokenize_into_pieces(documents(spark, rows), file, 8, end_id=7).where("piece < 99")
     assert_same_rows(found, [piece for piece in plain_pieces(rows, file, 8, 7) if piece[1] < 99])
@@ -84,7 +85,8 @@ def test_a_piece_takes_the_smallest_gap_that_fits(spark):
 
 def test_odd_pieces_and_no_pieces(spark):
     rows = [(None, "old"), (0, "old"), (5, None), (5, None)]
-    placed = pack_best_fit(with_clashing_columns(frame(spark, rows, "length int, offset string")), 10)
+    pieces = with_clashing_columns(frame(spark, rows, "length int, offset string"))
+    placed = pack_best_fit(pieces, 10)
     assert placed.columns == ["length", *CLASHING, "sequence_id", "offset"]
     expected = [(None, None, None), (0, None, None), (5, 0, 0), (5, 0, 5)]
     assert_same_rows(placed.select("length", "sequence_id", "offset"), expected)

@@ -85,7 +85,8 @@ def test_each_language_gets_the_best_threshold_nearest_the_default(spark):
 @pytest.mark.parametrize("rows, labels", [([], []), (odd_rows(0), [(0, 0), (3, 0)])])
 def test_without_toxic_examples_everything_stays(spark, rows, labels):
     docs = documents(spark, rows)
-    assert ToxicityFilter.fit(docs, frame(spark, labels, LABELS)).keep_clean(docs).count() == len(rows)
+    untrained = ToxicityFilter.fit(docs, frame(spark, labels, LABELS))
+    assert untrained.keep_clean(docs).count() == len(rows)
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample):

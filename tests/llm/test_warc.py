@@ -48,8 +48,9 @@ def test_damage_is_an_error_unless_it_may_be_skipped(split):
 
 def test_pages_come_back_with_revisits_resolved(spark, tmp_path):
     long, folder = f"<p>{prose(100_000, 0)}</p>", str(tmp_path / "a b%20c")
-    rows = [(1, "http://a.example/", long), (7, "http://a.example/\r\nX: y", long), (None, "", long)]
-    rows += [(2, None, None), (3, "http://b.example/", ""), (4, "é", "same"), (4, "é", "same")]
+    rows = [(1, "http://a.example/", long), (7, "http://a.example/\r\nX: y", long)]
+    rows += [(None, "", long), (2, None, None), (3, "http://b.example/", "")]
+    rows += [(4, "é", "same")] * 2
     pages = with_clashing_columns(frame(spark, rows, PAGES))
     written = write_warc(pages, folder, min_revisit_bytes=1)
     records = dicts(read_warc(written, split_bytes=9999))
