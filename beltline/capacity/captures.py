@@ -70,7 +70,7 @@ def partitioned_by_capture(tables: Tables, names: Sequence[str] = FLOW_TABLES) -
     """``tables`` shuffled by capture once, which all later lookups and sums then reuse.
 
     The machines, which outnumber the other rows, decide on the number of tasks. If one capture
-    is too large, the tables are returned as they are, and every step shuffles by its own, finer key.
+    is too large, the tables stay as they are, and every step shuffles by its own, finer key.
     """
     if tables["machines"].sparkSession.conf.get(JOINS_NEED_ALL_KEYS) == "true":
         # Such a session would shuffle the lookup tables a second time.

@@ -50,9 +50,10 @@ def test_sampling_walks_games_in_parallel_blocks(plan_of):
 
 
 def test_a_snapshot_scans_each_table_a_bounded_number_of_times(plan_of):
-    scans = Counter(re.findall(r"Location: .*/(\w+)\.parquet", plan_of(capacity.production_snapshot)))
-    once = dict.fromkeys(("veins", "entities", "item_stats", "item_catalog", "techs"), 1)
-    assert Counter(once) <= scans <= Counter(once, machines=5, game_states=4, planets=3, bonus_table=1)
+    plan = plan_of(capacity.production_snapshot)
+    scans = Counter(re.findall(r"Location: .*/(\w+)\.parquet", plan))
+    once = Counter(("veins", "entities", "item_stats", "item_catalog", "techs", "bonus_table"))
+    assert once <= scans <= once + Counter(machines=5, game_states=4, planets=3)
 
 
 def test_a_family_reads_only_its_own_rows_and_columns(plan_of):
