@@ -72,9 +72,9 @@ class EmbeddingDedup:
             degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
             components = connected_components(found.selectExpr("node AS high", "low"), steps)
             results = (
-                members.join(classes, "digest")
-                .join(degrees, "node", "left")
+                classes.join(degrees, "node", "left")
                 .join(components.toDF("node", "low"), "node", "left")
+                .join(members, "digest")
             )
             return materialize(
                 rows.select("vec_id")
