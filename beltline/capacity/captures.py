@@ -22,6 +22,11 @@ MACHINE = [*SITE, "family", "slot"]
 FLOW_TABLES = ("machines", "game_states", "planets", "veins", "entities")
 SNAPSHOT_TABLES = (*FLOW_TABLES, "item_stats")
 
+# The small tables that most machine families look up, with their keys.
+_CONTEXTS = {"game_states": CAPTURE, "planets": SITE}
+# Names, in the metadata of ``tick``, the keys by which a table is known to have no copies.
+_UNIQUE_BY = "unique_by"
+
 
 def is_live() -> Column:
     """Whether a pool slot holds a machine. Slot 0 is reserved, and freed slots lose their id."""
@@ -63,7 +68,14 @@ def drop_copies(machines: DataFrame) -> DataFrame:
 
 def lookup(table: DataFrame, keys: Sequence[str], *values: Column | str) -> DataFrame:
     """One row of ``values`` per key, ready to be joined without multiplying rows."""
-    return table.select(*keys, *values).dropDuplicates(list(keys))
+    rows = table.select(*keys, *values)
+    is_unique = "tick" in keys and table.schema["tick"].metadata.get(_UNIQUE_BY) == list(keys)
+    return rows if is_unique else rows.dropDuplicates(list(keys))
+
+
+def _context(table: DataFrame, keys: list[str]) -> DataFrame:
+    """``table`` read and freed of copies once, so that no ``lookup`` has to do that again."""
+    return materialize(table.dropDuplicates(keys)).withMetadata("tick", {_UNIQUE_BY: keys})
 
 
 def partitioned_by_capture(tables: Tables, names: Sequence[str] = FLOW_TABLES) -> Tables:
@@ -71,14 +83,16 @@ def partitioned_by_capture(tables: Tables, names: Sequence[str] = FLOW_TABLES) -
 
     The machines, which outnumber the other rows, decide on the number of tasks. If one capture
     is too large, the tables stay as they are, and every step shuffles by its own, finer key.
+    Game states and planets are stored once, with one row per capture and per planet.
     """
+    contexts = {name: _context(tables[name], keys) for name, keys in _CONTEXTS.items()}
+    large = [name for name in names if name not in contexts]
     if tables["machines"].sparkSession.conf.get(JOINS_NEED_ALL_KEYS) == "true":
         # Such a session would shuffle the lookup tables a second time.
-        names = ["machines"]
+        large = ["machines"]
     tasks = even_task_count(tables["machines"], CAPTURE)
-    if tasks is None:
-        return tables
-    return ChainMap({name: tables[name].repartition(tasks, *CAPTURE) for name in names}, tables)
+    shuffled = {name: tables[name].repartition(tasks, *CAPTURE) for name in large if tasks}
+    return ChainMap(shuffled, contexts, tables)
 
 
 def latest_captures(rows: DataFrame) -> DataFrame:

@@ -128,8 +128,10 @@ def transfer_plan(state: DataFrame) -> DataFrame:
         .agg(F.abs(balance).alias("amount"), (balance > 0).alias("gives"))
         .where(amount > 0)
     )
+    # Amounts within about 2 percent of each other share a segment, so there are few of those.
+    magnitude = F.floor(32 * F.log2(amount))
     laid_out = with_preceding(
-        planets, [*market, "gives"], [-amount, "planet"], -amount, start=(F.sum, amount)
+        planets, [*market, "gives"], [-amount, "planet"], -magnitude, start=(F.sum, amount)
     ).fillna(0, ["start"])
 
     own = F.struct((F.col("start") + amount).alias("end"), "planet")

@@ -32,7 +32,7 @@ def arrivals(
     )
     if storage.exists(spark, ledger):
         files = files.join(spark.read.schema(files.schema).parquet(ledger), files.columns, "anti")
-    # The paths pass through the driver, as they do when Spark plans a scan.
+    # The paths are collected, as they also are when Spark plans a scan.
     unseen = files.toArrow()
     paths = unseen.group_by("name").aggregate([("path", "list")]).to_pydict()
     new_rows = [

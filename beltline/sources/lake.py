@@ -165,7 +165,7 @@ class LakeTable:
     def rows_beside(self, batch: DataFrame) -> DataFrame:
         """The stored rows of the partitions into which ``batch`` falls. For the writing job.
 
-        The partitions' values pass through the driver, as they do when Spark commits them.
+        The partitions' values are collected, as they also are when Spark commits them.
         """
         touched = [] if self.is_empty() else self._folders_of(batch)
         stored, folder = self.spark.table(self._files), F.col(self.partition_col)

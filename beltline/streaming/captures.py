@@ -67,10 +67,12 @@ class CaptureLookup:
         spark, self._shards = rows.sparkSession, shards
         coded = rows.withColumns({"code": self._code(), "shard": self._code() % shards})
         # The copy is made again only if the table consists of other files.
-        path = f"{folder}/{shards}-{zlib.crc32(str(sorted(rows.inputFiles())).encode())}"
+        copies = f"{folder}/{shards}-{zlib.crc32(str(sorted(rows.inputFiles())).encode())}"
+        path = f"{copies}/{storage.greatest_mark(spark, copies)}"
         if not storage.exists(spark, f"{path}/_SUCCESS"):
+            path = f"{copies}/{storage.next_mark(spark, copies)}"
             ordered = coded.hint("rebalance", "shard").sortWithinPartitions("shard", "code")
-            ordered.write.options(**self.LAYOUT).parquet(path, "overwrite", partitionBy="shard")
+            ordered.write.options(**self.LAYOUT).parquet(path, "append", partitionBy="shard")
         self._copy = spark.read.schema(coded.schema).parquet(path)
 
     @classmethod

@@ -115,29 +115,30 @@ def test_typed_rows_are_held_to_the_same_rules(world_of):
     )
 
 
-def field_types(values: list, path: str = "") -> list[tuple[str, str]]:
-    """The type of a path with these values, and of all paths beneath it."""
-
+def field_types(documents):
     def kind(value):
         if type(value) is int and -(2**63) <= value < 2**63:
             return "bigint"
         names = {dict: "struct", list: "array", bool: "boolean", str: "string"}
         return names.get(type(value), "double")
 
-    present = [value for value in values if value is not None]
-    kinds = set(map(kind, present))
-    if "double" in kinds:
-        kinds.discard("bigint")
-    merged = kinds.pop() if len(kinds) == 1 else "string"
-    children = defaultdict(list)
-    for value in present:
-        if merged == "struct":
-            for name, child in value.items():
-                children[f"{path}.{name}"].append(child)
-        elif merged == "array" and value:
-            children[f"{path}[]"].extend(value)
-    beneath = [row for child, group in children.items() for row in field_types(group, child)]
-    return [(path[1:], merged), *beneath] if path else beneath
+    def merged(path):
+        own = kinds[path] - {"bigint"} if "double" in kinds[path] else kinds[path]
+        return min(own) if len(own) == 1 else "string"
+
+    kinds, routes = defaultdict(set), set()
+    waiting = [(document, ("",)) for document in documents]
+    while waiting:
+        value, route = waiting.pop()
+        routes.add(route)
+        if value is not None:
+            kinds[route[-1]].add(kind(value))
+        if isinstance(value, dict):
+            waiting += [(child, (*route, f"{route[-1]}.{name}")) for name, child in value.items()]
+        elif isinstance(value, list):
+            waiting += [(child, (*route, f"{route[-1]}[]")) for child in value]
+    visible = {route[-1] for route in routes if "string" not in map(merged, route[:-1])}
+    return [(path[1:], merged(path)) for path in visible - {""}]
 
 
 def assert_inferred_schema(world):

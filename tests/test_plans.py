@@ -53,7 +53,8 @@ def test_a_snapshot_scans_each_table_a_bounded_number_of_times(plan_of):
     plan = plan_of(capacity.production_snapshot)
     scans = Counter(re.findall(r"Location: .*/(\w+)\.parquet", plan))
     once = Counter(("veins", "entities", "item_stats", "item_catalog", "techs", "bonus_table"))
-    assert once <= scans <= once + Counter(machines=5, game_states=4, planets=3)
+    assert once <= scans <= once + Counter(machines=5)
+    assert plan.count("hashpartitioning(") <= 9
 
 
 def test_a_family_reads_only_its_own_rows_and_columns(plan_of):
