@@ -225,13 +225,15 @@ class JaccardJoin:
         wanted = texts.join(broadcast_if_small(members.select("doc_id")), "doc_id", "semi")
         # Texts take half the room of their sets, so it is they that travel to the tiles.
         by_id = wanted.groupBy("doc_id").agg(F.collect_set("text").alias("texts"))
-        links = self._links(_single_tiles(members), by_id)
+        # Stored first, or contracting them would take a second Python worker for every task.
+        links = steps.keep(self._links(_single_tiles(members), by_id))
         components = connected_components(copies.union(links), steps)
 
         tile_pairs = steps.keep(_unsettled_tile_pairs(members, components))
         if tile_pairs.isEmpty():
             return components
-        return connected_components(components.union(self._links(tile_pairs, by_id)), steps)
+        links = steps.keep(self._links(tile_pairs, by_id), replacing=links)
+        return connected_components(components.union(links), steps)
 
     def _links(self, tiles: DataFrame, by_id: DataFrame) -> DataFrame:
         """Join the sets of each pair of tiles by one tree, and link the groups that they tie."""

@@ -5,12 +5,13 @@ so that inflected forms share what is learned about their stem. Filters of sever
 over the words, each keeps its strongest response, and a logistic unit weighs those.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from beltline.llm.arrays import GOLDEN, bounds_of, owners_of, ranges, sorted_set, top_bits
+from beltline.llm.arrays import GOLDEN, bounds_of, owners_of, sorted_set, top_bits
 from beltline.llm.texts import FIRST_BYTES, plain_words, slices_of
 
 HASH_BITS = 24
@@ -109,12 +110,11 @@ def train(texts: pa.Array, labels: np.ndarray, settings: Training = Training())
     if not labels.any():
         return network
 
-    row_of, parts = _row_table(buckets), []
+    row_of, by_text = _row_table(buckets), []
     for part in slices_of(texts):
-        own, own_bounds = _word_buckets(texts[part])
-        parts.append((row_of[own], np.diff(own_bounds)))
-    rows, lengths = (np.hstack(arrays) for arrays in zip(*parts))
-    starts = bounds_of(lengths)
+        own, bounds = _word_buckets(texts[part])
+        by_text += np.split(row_of[own], bounds[1:-1], axis=1)
+    lengths = np.array([rows.shape[1] for rows in by_text])
 
     steps = max(settings.min_steps, settings.epochs * len(labels) // settings.batch_size)
     batch_size = min(settings.batch_size, len(labels))
@@ -122,7 +122,7 @@ def train(texts: pa.Array, labels: np.ndarray, settings: Training = Training())
     rates = [settings.embedding_rate, *[settings.learning_rate] * 4]
     moments = [np.zeros((2, *weight.shape), np.float32) for weight in network.weights]
     for step, batch in enumerate(turns.reshape(steps, -1), 1):
-        words = rows[:, ranges(starts[batch], lengths[batch])]
+        words = np.hstack([by_text[text] for text in batch])
         padded = _padded(words, bounds_of(lengths[batch]), len(network.filters))
         gradients = network.gradients(*padded, labels[batch])
         gradients[1] *= live_taps
@@ -167,16 +167,16 @@ def _telling_buckets(
     share, times the posterior probability that this is not chance.
     """
 
-    def sightings(texts: pa.Array):
+    def sightings(label: int) -> Iterator[np.ndarray]:
         for part in slices_of(texts):
-            buckets, bounds = _word_buckets(texts[part])
+            buckets, bounds = _word_buckets(texts[part].filter(labels[part] == label))
             yield sorted_set((buckets << 32 | owners_of(bounds)).ravel()) >> 32
 
-    seen = np.concatenate([part.astype(np.int32) for part in sightings(texts.filter(labels == 1))])
+    seen = np.concatenate([part.astype(np.int32) for part in sightings(1)])
     buckets, positives = np.unique(seen, return_counts=True)
     buckets, positives = buckets[positives > 1], positives[positives > 1]
     holders = positives.copy()
-    for seen in sightings(texts.filter(labels == 0)):
+    for seen in sightings(0):
         holders += np.searchsorted(seen, buckets, "right") - np.searchsorted(seen, buckets)
 
     negatives, overall = holders - positives, (labels.sum() + 0.5) / (len(labels) + 1)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from beltline.llm.arrays import bounds_of, list_parts, ranges, row_sums
+from beltline.llm.arrays import as_lists, bounds_of, list_parts, ranges
 from beltline.llm.texts import slices_of
 
 PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
@@ -18,6 +18,7 @@ TOKEN = np.dtype("<u4")
 # A digit is a token of its own. One stands between words that are encoded in the same call.
 DIVIDER = "7"
 WORDS_PER_CALL = 200
+SLICE_BYTES = 1 << 20
 _TRAILING_MARKS = "([A-Za-zÀ-ÖØ-öø-ÿ])([.,;:!?]+)$"
 _PROBE = " One word,  two\twords?!\n1777 a7b é.\vit's\f... \r"
 
@@ -46,6 +47,8 @@ def tokenize_into_pieces(
             for rows, ids, bounds in encode(tokenizer, batch["text"]):
                 ids = np.insert(ids, bounds[1:], end_id)
                 yield _pieces(batch["doc_id"][rows], ids, np.diff(bounds) + 1, max_tokens)
+        # The worker lives on, and would keep this memory from the executor's other tasks.
+        pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tokenize, PIECES)
 
@@ -79,25 +82,38 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Encoded:
 
 def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Encoded:
     """Encode each distinct word of a batch once, which is several times quicker."""
-    words, bounds = list_parts(pc.ascii_split_whitespace(texts))
-    words = words.dictionary_encode()
-    word_ids, counts = _encode_words(tokenizer, words.dictionary)
-    first_id, indices = bounds_of(counts), words.indices.to_numpy()
-    for rows in slices_of(texts):
-        own_bounds = bounds[rows.start : rows.stop + 1]
-        own = indices[own_bounds[0] : own_bounds[-1]]
-        ids = word_ids[ranges(first_id[own], counts[own])]
-        yield rows, ids, bounds_of(counts[own])[own_bounds - own_bounds[0]]
-
-
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Like ``_ids``. Without the marks that follow them, many of the words coincide."""
-    spaced = pc.replace_substring_regex(words, _TRAILING_MARKS, r"\1 \2")
-    spaced = pc.replace_substring(spaced, DIVIDER, f" {DIVIDER} ")
-    parts, bounds = list_parts(pc.ascii_split_whitespace(spaced))
-    parts = parts.dictionary_encode()
-    (ids, counts), own = _encode_together(tokenizer, parts.dictionary), parts.indices.to_numpy()
-    return ids[ranges(bounds_of(counts)[own], counts[own])], row_sums(counts[own], bounds)
+    slices, words, bounds = slices_of(texts, SLICE_BYTES), [], []
+    for rows in slices:
+        own, own_bounds = list_parts(pc.ascii_split_whitespace(texts[rows]))
+        words.append(own.dictionary_encode())
+        bounds.append(own_bounds)
+    # The dictionaries of the slices are encoded in turn, which gives them a common one.
+    shared = _distinct(pa.concat_arrays([own.dictionary for own in words]))
+    entries = np.split(shared.indices.to_numpy(), np.cumsum([len(w.dictionary) for w in words]))
+    words = [own.indices.to_numpy() for own in words]
+    by_word = _encode_words(tokenizer, shared.dictionary)
+    for rows, own_words, own_bounds, entry in zip(slices, words, bounds, entries):
+        ids, id_bounds = list_parts(by_word.take(entry[own_words]))
+        yield rows, ids.to_numpy(), id_bounds[own_bounds]
+
+
+def _distinct(words: pa.Array) -> pa.DictionaryArray:
+    """Dictionary encoding, whose large hash table Arrow's allocator would hold on to."""
+    pa.default_memory_pool().release_unused()
+    encoded = words.dictionary_encode()
+    pa.default_memory_pool().release_unused()
+    return encoded
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """The ids of each word. Without the marks that follow them, many of the words coincide."""
+    words = pc.replace_substring_regex(words, _TRAILING_MARKS, r"\1 \2")
+    words = pc.replace_substring(words, DIVIDER, f" {DIVIDER} ")
+    words, bounds = list_parts(pc.ascii_split_whitespace(words))
+    parts = _distinct(words)
+    ids, counts = _encode_together(tokenizer, parts.dictionary)
+    ids, id_bounds = list_parts(as_lists(ids, bounds_of(counts)).take(parts.indices))
+    return as_lists(ids, id_bounds[bounds])
 
 
 def _encode_together(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -63,10 +63,9 @@ class ToxicityFilter:
             verdicts = steps.keep(verdicts.withColumns({"turn": turn, "reserved": reserved}))
             drawn = verdicts.where("NOT reserved").orderBy("turn").limit(max_examples)
             sample = steps.keep(_distinct_examples(docs.join(F.broadcast(drawn), "doc_id")))
-            examples = _within_bounds(sample, max_examples, max_bytes).toArrow().sort_by("turn")
-            texts, toxic = examples["text"].combine_chunks(), examples["toxic"].to_numpy()
+            examples = _within_bounds(sample, max_examples, max_bytes).orderBy("turn").toArrow()
             last_turn = int(examples["turn"].to_numpy().max(initial=np.iinfo(np.int64).min))
-            network = train(texts, toxic, training)
+            network = train(examples["text"], examples["toxic"].to_numpy(), training)
 
             unseen = verdicts.where(F.col("reserved") | (F.col("turn") > last_turn))
             labelled = docs.join(broadcast_if_small(unseen.select("doc_id", "toxic")), "doc_id")
