@@ -222,17 +222,14 @@ class JaccardJoin:
     def _components(
         self, texts: DataFrame, members: DataFrame, copies: DataFrame, steps: Steps
     ) -> DataFrame:
-        wanted = texts.join(broadcast_if_small(members.select("doc_id")), "doc_id", "semi")
-        # Texts take half the room of their sets, so it is they that travel to the tiles.
-        by_id = wanted.groupBy("doc_id").agg(F.collect_set("text").alias("texts"))
         # Stored first, or contracting them would take a second Python worker for every task.
-        links = steps.keep(self._links(_single_tiles(members), by_id))
+        links = steps.keep(self._links(_single_tiles(members), _texts_of(members, texts)))
         components = connected_components(copies.union(links), steps)
 
         tile_pairs = steps.keep(_unsettled_tile_pairs(members, components))
         if tile_pairs.isEmpty():
             return components
-        links = steps.keep(self._links(tile_pairs, by_id), replacing=links)
+        links = steps.keep(self._links(tile_pairs, _texts_of(tile_pairs, texts)), replacing=links)
         return connected_components(components.union(links), steps)
 
     def _links(self, tiles: DataFrame, by_id: DataFrame) -> DataFrame:
@@ -269,6 +266,12 @@ def _shared(postings: DataFrame) -> DataFrame:
     return salted.withColumn("keep", has_partner).where("keep").select("shingle", "doc_id", "size")
 
 
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The members' distinct ``texts``, which take half the room of their sets on the way."""
+    wanted = texts.join(broadcast_if_small(members.select("doc_id")), "doc_id", "semi")
+    return wanted.groupBy("doc_id").agg(F.collect_set("text").alias("texts"))
+
+
 def _tile_among(count: Column | str) -> Column:
     return F.pmod(F.xxhash64("anchor", "doc_id"), count)
 
