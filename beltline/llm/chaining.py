@@ -83,6 +83,19 @@ def collinear_chains(matches: Sequence[Match]) -> list[list[Match]]:
     return chains
 
 
+def straight_parts(chain: Sequence[Match]) -> list[list[Match]]:
+    """``chain`` cut where one side skips far more than the other, as no single edit does.
+
+    Aligned apart, the two sides of such a jump can each be extended past the other.
+    """
+    parts = [[chain[0]]]
+    for (own, other, _), match in zip(chain, chain[1:]):
+        if abs((match[0] - own) - (match[1] - other)) > MAX_EDIT_WORDS:
+            parts.append([])
+        parts[-1].append(match)
+    return parts
+
+
 def align(text: list[int], source: list[int], chain: Iterable[Match]) -> list[Match]:
     """Fill the gaps of ``chain`` and extend its ends with further runs of equal words.
 

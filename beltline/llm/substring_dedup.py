@@ -168,12 +168,19 @@ class SubstringDedup:
     def _chains(self, matches: DataFrame) -> DataFrame:
         """One row per chain, with the words ``first`` to ``last`` that it needs of its source."""
 
+        def worth_aligning(runs: list[chaining.Match]) -> Iterator[list[chaining.Match]]:
+            """A line that recurs in the text gives a short chain each time, all to one place."""
+            places = set()
+            for chain in chaining.collinear_chains(runs):
+                for part in chaining.straight_parts(chain):
+                    _, place, _ = part[0]
+                    if place not in places or chaining.extent(part) >= self._least_extent:
+                        yield part
+                    places.add(place)
+
         @F.arrow_udf("array<array<array<int>>>")
         def chained(by_pair: pa.Array) -> pa.Array:
-            chains = [
-                [chain for chain in found if chaining.extent(chain) >= self._least_extent]
-                for found in map(chaining.collinear_chains, _maximal_runs(by_pair))
-            ]
+            chains = [list(worth_aligning(runs)) for runs in _maximal_runs(by_pair)]
             return pa.array(chains, pa.list_(pa.list_(pa.list_(pa.int32()))))
 
         start = f"links[0][1] - {self.min_words}"
