@@ -176,10 +176,10 @@ def extent(chain: Sequence[Match]) -> int:
     return chain[-1][0] + chain[-1][2] - chain[0][0] if chain else 0
 
 
-def covers(spans: Sequence[Span], chain: Sequence[Match]) -> bool:
-    """Whether one of the ordered, disjoint ``spans`` holds all the text that ``chain`` matches."""
-    before = bisect_right(spans, chain[0][0], key=itemgetter(0))
-    return before > 0 and spans[before - 1][1] >= chain[-1][0] + chain[-1][2]
+def covers(spans: Sequence[Span], chain: Sequence[Match], margin: int) -> bool:
+    """Whether one of the ordered ``spans`` holds ``chain`` and ``margin`` words on either side."""
+    before = bisect_right(spans, chain[0][0] - margin, key=itemgetter(0))
+    return before > 0 and spans[before - 1][1] >= chain[-1][0] + chain[-1][2] + margin
 
 
 def merged(spans: Iterable[Span]) -> list[Span]:

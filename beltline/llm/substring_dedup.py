@@ -198,10 +198,10 @@ class SubstringDedup:
         """The shortened ``text`` and its ``spans``, or null if nothing is to be cut."""
 
         def spans_of(words: np.ndarray, chains: list[dict]) -> list[chaining.Span]:
-            """Long chains go first, and one within a passage found before is not aligned."""
+            """Long chains go first, and one deep in a passage found before is not aligned."""
             own, spans = _short_hashes(words).tolist(), []
             for chain in sorted(chains, key=_longest_first):
-                if not chaining.covers(spans, chain["links"]):
+                if not chaining.covers(spans, chain["links"], self.min_words):
                     source = np.frombuffer(chain["excerpt"], "<u4").tolist()
                     links = [(x, y - chain["first"], length) for x, y, length in chain["links"]]
                     runs = chaining.align(own, source, links)
