@@ -6,10 +6,13 @@
 3. The matches between two documents are chained, in order and with gap costs.
 4. Each chain gets the stretch of the source that it covers, is aligned with it word by word,
    and whatever is long and similar enough is cut from the later document.
+5. Two documents may go on agreeing where both part from the first occurrence. The passages that
+   straddle the ends of long matches are therefore compared as well, so no exact repeat is missed.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +20,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beltline.llm import chaining
-from beltline.llm.arrays import list_parts, owners_of, run_starts, sliding, window_hashes
+from beltline.llm.arrays import (
+    list_parts,
+    owners_of,
+    run_starts,
+    sliding,
+    sorted_set,
+    window_hashes,
+)
 from beltline.llm.lookups import join_aggregate
 from beltline.llm.texts import (
     Words,
@@ -44,8 +54,8 @@ class SubstringDedup:
     may differ, down to ``min_similarity``. Of every ``window`` consecutive k-mers of
     ``seed_words`` words one is a seed, so a passage is found by its unchanged runs of
     ``seed_words + window - 1`` words, and often by shorter ones. It is cut as far as it agrees
-    with the source that its seeds lead to. Where another source goes on for less than a window
-    more, those words may stay.
+    with the source that its seeds lead to. Exact repeats are always cut whole, whichever earlier
+    document holds them.
     """
 
     min_words: int = 50
@@ -80,21 +90,25 @@ class SubstringDedup:
             repeated = steps.keep(_repeated(self._seeds(texts)))
             release_shuffles(spark)
             chains = steps.keep(self._chains(self._matches(repeated)), replacing=repeated)
+            release_shuffles(spark)
+            overhangs = self._overhangs(chains, texts, steps)
             evidence = materialize(
-                _with_excerpts(chains, texts, steps)
+                _with_excerpts(chains.where("source_id < doc_id"), texts, steps)
                 .groupBy("doc_id")
                 .agg(F.collect_list(F.struct("first", "excerpt", "links")).alias("chains"))
+                .join(overhangs, "doc_id", "full")
+                .select("doc_id", F.struct("chains", "overhangs").alias("evidence"))
             )
         release_shuffles(spark)
 
-        chains, cut = spare_name("chains"), spare_name("cut")
-        joined = docs.join(evidence.toDF("doc_id", chains), "doc_id", "left")
+        found, cut = spare_name("evidence"), spare_name("cut")
+        joined = docs.join(evidence.toDF("doc_id", found), "doc_id", "left")
         changes = {
             "text": F.coalesce(F.col(cut)["text"], "text"),
             spans_column: F.coalesce(F.col(cut)["spans"], F.array().cast(SPANS)),
         }
-        affected = F.when(F.col(chains).isNotNull(), F.col("text"))
-        result = joined.withColumn(cut, self._cut(affected, F.col(chains))).withColumns(changes)
+        affected = F.when(F.col(found).isNotNull(), F.col("text"))
+        result = joined.withColumn(cut, self._cut(affected, F.col(found))).withColumns(changes)
         names = dict.fromkeys([*docs.columns, spans_column])
         return result.select(*("`{}`".format(name.replace("`", "``")) for name in names))
 
@@ -136,7 +150,11 @@ class SubstringDedup:
         )
 
     def _matches(self, repeated: DataFrame) -> DataFrame:
-        """For each document and source, the seeds that first occur in that source."""
+        """For each document and source, the seeds that first occur in that source.
+
+        A document is its own source where it repeats a long seed that later ones hold too. Those
+        matches are never cut, but their ends may be where a later document copied from.
+        """
         short = F.struct(F.col("seed").alias("key"), F.lit(self.seed_words).alias("length"))
         long = F.struct(
             F.when(F.col("context").isNotNull(), F.xxhash64("seed", "context")).alias("key"),
@@ -149,9 +167,10 @@ class SubstringDedup:
             .where("origin.doc_id < last")
             .selectExpr("key", "origin.doc_id AS source_id", "origin.start AS source_start")
         )
+        repeats_itself = f"length = {self.context_words} AND source_start < start"
         return (
             join_aggregate(seeds, origins, "key")
-            .where("source_id < doc_id")
+            .where(f"source_id < doc_id OR ({repeats_itself})")
             .groupBy("doc_id", "source_id")
             .agg(
                 F.collect_list(F.array("start", "source_start", "length")).alias("matches"),
@@ -194,7 +213,69 @@ class SubstringDedup:
             }
         )
 
-    def _cut(self, text: Column, chains: Column) -> Column:
+    def _overhangs(self, chains: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
+        """For each document, its exact repeats of ``min_words`` that no single match holds.
+
+        Such a repeat contains a long seed, so it sticks out of that seed's match by less than a
+        window. So does its earlier occurrence, unless the seed's source holds all of it too. It
+        is therefore enough to compare what straddles the ends of long matches, on both sides.
+        """
+        link = F.col("link")
+        ends = [
+            F.struct(F.col(side).alias("doc_id"), first.alias("first"))
+            for side, start in [("doc_id", link[0]), ("source_id", link[1])]
+            for first in [start - self.window + 1, start + link[2] - self.min_words + 1]
+        ]
+        requests = (
+            chains.select("doc_id", "source_id", F.explode("links").alias("link"))
+            .where(link[2] >= self.context_words)
+            .select(F.inline(F.array(*ends)))
+            .groupBy("doc_id")
+            .agg(F.collect_set("first").alias("firsts"))
+        )
+
+        def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return map(self._straddling, small_batches(batches))
+
+        with Steps(texts.sparkSession) as own_steps:
+            straddling = own_steps.keep(
+                _with_texts(own_steps.keep(requests), texts).mapInArrow(
+                    fingerprint, "key long, doc_id long, start int"
+                )
+            )
+            origins = (
+                straddling.groupBy("key")
+                .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
+                .where("source_id < last")
+            )
+            return steps.keep(
+                join_aggregate(straddling, origins, "key")
+                .where("source_id < doc_id")
+                .groupBy("doc_id")
+                .agg(F.collect_set(F.struct("start", "key")).alias("overhangs"))
+            )
+
+    def _straddling(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """A hash of the ``min_words`` from each of ``window - 1`` starts, from ``firsts`` on."""
+        words = split_words(batch["text"])
+        firsts, bounds = list_parts(batch["firsts"])
+        owners = np.repeat(owners_of(bounds), self.window - 1)
+        starts = (firsts.to_numpy()[:, None] + np.arange(self.window - 1)).ravel()
+        inside = (starts >= 0) & (starts + self.min_words <= np.diff(words.bounds)[owners])
+        places = sorted_set((words.bounds[owners] + starts)[inside])
+        owners = np.searchsorted(words.bounds, places, "right") - 1
+        return pa.record_batch(
+            {
+                "key": self._passage_keys(words)[places],
+                "doc_id": batch["doc_id"].to_numpy()[owners],
+                "start": (places - words.bounds[owners]).astype(np.int32),
+            }
+        )
+
+    def _passage_keys(self, words: Words) -> np.ndarray:
+        return window_hashes(words.hashes, self.min_words).view(np.int64)
+
+    def _cut(self, text: Column, evidence: Column) -> Column:
         """The shortened ``text`` and its ``spans``, or null if nothing is to be cut."""
 
         def spans_of(words: np.ndarray, chains: list[dict]) -> list[chaining.Span]:
@@ -209,22 +290,33 @@ class SubstringDedup:
                         spans = chaining.merged(spans + found)
             return spans
 
-        def cut_slice(texts: pa.Array, chains: pa.Array) -> pa.Array:
+        def confirmed(keys: np.ndarray, overhangs: list[dict]) -> list[chaining.Span]:
+            """An overhang may stem from another text with the same id."""
+            return [
+                (start, start + self.min_words)
+                for start, key in map(itemgetter("start", "key"), overhangs)
+                if start + self.min_words <= len(keys) and keys[start] == key
+            ]
+
+        def cut_slice(texts: pa.Array, evidence: pa.Array) -> pa.Array:
             words, results = split_words(texts), []
-            for row, own_chains in enumerate(chains.to_pylist()):
+            keys = self._passage_keys(words)
+            chains, overhangs = (field.to_pylist() for field in evidence.flatten())
+            for row in range(len(texts)):
                 own = slice(words.bounds[row], words.bounds[row + 1])
-                spans = spans_of(words.hashes[own], own_chains or [])
+                aligned = spans_of(words.hashes[own], chains[row] or [])
+                spans = chaining.merged(aligned + confirmed(keys[own], overhangs[row] or []))
                 text = spans and _without(texts[row].as_py(), words, own, spans)
                 listed = [(start, end - start) for start, end in spans]
                 results.append((text, listed) if spans else None)
             return pa.array(results, pa.struct([("text", pa.string()), ("spans", _SPANS)]))
 
         @F.arrow_udf(f"text string, spans {SPANS}")
-        def cut(texts: pa.Array, chains: pa.Array) -> pa.Array:
-            return pa.concat_arrays([cut_slice(texts[at], chains[at]) for at in slices_of(texts)])
+        def cut(texts: pa.Array, evidence: pa.Array) -> pa.Array:
+            return pa.concat_arrays([cut_slice(texts[at], evidence[at]) for at in slices_of(texts)])
 
         # Otherwise a filter on the result would be pushed down, and align everything again.
-        return cut.asNondeterministic()(text, chains)
+        return cut.asNondeterministic()(text, evidence)
 
 
 def _repeated(seeds: DataFrame) -> DataFrame:
@@ -260,6 +352,12 @@ def _short_hashes(words: np.ndarray) -> np.ndarray:
     return words.astype("<u4")
 
 
+def _with_texts(requests: DataFrame, texts: DataFrame) -> DataFrame:
+    """Join by ``doc_id``, so that texts which nothing asks for need not be shuffled."""
+    wanted = texts.join(broadcast_if_small(requests.select("doc_id")), "doc_id", "semi")
+    return wanted.join(requests, "doc_id")
+
+
 def _with_excerpts(chains: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
     """Add to each chain the hashed words of its stretch of the source."""
 
@@ -279,8 +377,7 @@ def _with_excerpts(chains: DataFrame, texts: DataFrame, steps: Steps) -> DataFra
         )
     )
     answers = (
-        texts.join(broadcast_if_small(requests.select("doc_id")), "doc_id", "semi")
-        .join(requests, "doc_id")
+        _with_texts(requests, texts)
         .select("doc_id", "stretch", excerpts("text", "stretch").alias("excerpt"))
         .select(F.col("doc_id").alias("source_id"), F.inline(F.arrays_zip("stretch", "excerpt")))
         .select("source_id", "stretch.*", "excerpt")

@@ -1,5 +1,8 @@
 """Chaining against a quadratic programme, and passage removal on planted repeats."""
 
+import random
+from collections.abc import Iterable
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -14,6 +17,27 @@ def gap(earlier, later) -> tuple[int, int]:
     return later[0] - earlier[0] - earlier[2], later[1] - earlier[1] - earlier[2]
 
 
+def repeated_words(rows: Iterable[tuple[int, str]]) -> set[tuple[int, int]]:
+    """By brute force, the id and place of each word in a run of 50 that a lower id holds."""
+    seen, repeated = set(), set()
+    for doc_id, text in sorted(rows):
+        own = text.encode().lower().split()
+        runs = [hash(tuple(own[start : start + 50])) for start in range(len(own) - 49)]
+        for start in (start for start, run in enumerate(runs) if run in seen):
+            repeated.update((doc_id, start + step) for step in range(50))
+        seen.update(runs)
+    return repeated
+
+
+def removed_words(result) -> set[tuple[int, int]]:
+    return {
+        (row["doc_id"], span["first_word"] + step)
+        for row in dicts(result)
+        for span in row["removed"]
+        for step in range(span["n_words"])
+    }
+
+
 @settings(deadline=None, database=None)
 @given(st.sets(st.tuples(st.integers(0, 60), st.integers(0, 60), st.integers(1, 9)), min_size=1))
 def test_the_first_chain_is_the_best_and_chains_use_each_match_once(matches):
@@ -63,6 +87,26 @@ def test_planted_passages(spark):
     assert found[2]["removed"] == [{"first_word": 30, "n_words": 120}]
 
 
+def test_a_repeat_is_cut_whole_where_earlier_documents_hold_most_of_it(spark):
+    hidden, recurring, texts = words(50, "hidden"), words(50, "recurring"), []
+    texts += [hidden[:49], hidden[1:], hidden, hidden]
+    texts += [[*recurring[:49], "and", *recurring[1:], "then", *recurring], recurring]
+    chance = random.Random(0)
+    for family in range(40):
+        passage = words(75, family)
+        for size in sorted(chance.randint(39, 60) for _ in range(12)):
+            start, own = chance.randint(0, 75 - size), words(40, f"own {len(texts)}")
+            texts.append(own[:20] + passage[start : start + size] + own[20:])
+    rows = [(number, " ".join(text)) for number, text in enumerate(texts)]
+    expected = repeated_words(rows)
+    assert {(number, place) for number in (3, 5) for place in range(50)} <= expected
+
+    namesake = (3, prose(50, "namesake"))
+    result = SubstringDedup().apply(documents(spark, [*rows, namesake]))
+    assert removed_words(result) == expected
+    assert namesake in result.select("doc_id", "text").collect()
+
+
 def test_odd_rows_stay_as_they_are(spark):
     docs = documents(spark, [*odd_rows(), (None, prose(70, "twice")), (9008, prose(90, "same id"))])
     result = SubstringDedup().apply(docs)
@@ -72,18 +116,7 @@ def test_odd_rows_stay_as_they_are(spark):
 
 
 def test_the_query_cuts_every_exact_repeat_of_the_sample_and_little_else(spark, folder, duck):
-    seen, repeated = set(), set()
-    for doc_id, text in duck.sql("SELECT doc_id, text FROM documents ORDER BY 1").fetchall():
-        own = text.encode().lower().split()
-        runs = [hash(tuple(own[start : start + 50])) for start in range(len(own) - 49)]
-        repeated.update((doc_id, start) for start, run in enumerate(runs) if run in seen)
-        seen.update(runs)
-    removed = {
-        (row["doc_id"], span["first_word"] + step)
-        for row in dicts(queries.repeated_passages(spark, folder))
-        for span in row["removed"]
-        for step in range(span["n_words"])
-    }
-    cut = [sum((doc, start + step) in removed for step in range(50)) for doc, start in repeated]
-    assert min(cut) >= SubstringDedup().context_words and sum(cut) >= 0.999 * 50 * len(cut)
+    repeated = repeated_words(duck.sql("SELECT doc_id, text FROM documents").fetchall())
+    removed = removed_words(queries.repeated_passages(spark, folder))
+    assert repeated <= removed
     assert len({doc for doc, _ in removed}) <= 1.2 * len({doc for doc, _ in repeated})
