@@ -130,6 +130,8 @@ def _leading_runs(first: list[int], second: list[int]) -> Iterator[Match]:
             size += 1
         if size:
             yield x, y, size
+        if room - size < RESYNC_WORDS:
+            return
         x, y = x + size, y + size
         own, other = _openings(first, x), _openings(second, y)
         if set(own).isdisjoint(other):

@@ -12,7 +12,8 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from operator import itemgetter
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from beltline.llm import chaining
 from beltline.llm.arrays import (
+    bounds_of,
     list_parts,
     owners_of,
     run_starts,
@@ -46,6 +48,14 @@ SPANS = "array<struct<first_word: int, n_words: int>>"
 _SPANS = pa.list_(pa.struct([("first_word", pa.int32()), ("n_words", pa.int32())]))
 
 
+class _Chain(NamedTuple):
+    """Matches in order, with the hashed words of their source from word ``first`` on."""
+
+    first: int
+    excerpt: bytes
+    links: list[chaining.Match]
+
+
 @dataclass(frozen=True)
 class SubstringDedup:
     """Cuts passages of ``min_words`` or more that a document with a lower id also holds.
@@ -92,6 +102,7 @@ class SubstringDedup:
             chains = steps.keep(self._chains(self._matches(repeated)), replacing=repeated)
             release_shuffles(spark)
             overhangs = self._overhangs(chains, texts, steps)
+            release_shuffles(spark)
             evidence = materialize(
                 _with_excerpts(chains.where("source_id < doc_id"), texts, steps)
                 .groupBy("doc_id")
@@ -275,37 +286,37 @@ class SubstringDedup:
     def _passage_keys(self, words: Words) -> np.ndarray:
         return window_hashes(words.hashes, self.min_words).view(np.int64)
 
+    def _confirmed(self, words: Words, overhangs: pa.Array) -> list[list[chaining.Span]]:
+        """Each text's overhangs as spans, without those of another text with the same id."""
+        entries, bounds = list_parts(overhangs)
+        starts, keys = (field.to_numpy() for field in entries.flatten())
+        owners = owners_of(bounds)
+        held = starts + self.min_words <= np.diff(words.bounds)[owners]
+        held[held] = self._passage_keys(words)[(words.bounds[owners] + starts)[held]] == keys[held]
+        spans = zip(starts[held].tolist(), (starts[held] + self.min_words).tolist())
+        return _by_row(list(spans), bounds_of(held)[bounds])
+
     def _cut(self, text: Column, evidence: Column) -> Column:
         """The shortened ``text`` and its ``spans``, or null if nothing is to be cut."""
 
-        def spans_of(words: np.ndarray, chains: list[dict]) -> list[chaining.Span]:
+        def aligned(words: np.ndarray, chains: list[_Chain]) -> list[chaining.Span]:
             """Long chains go first, and one deep in a passage found before is not aligned."""
             own, spans = _short_hashes(words).tolist(), []
             for chain in sorted(chains, key=_longest_first):
-                if not chaining.covers(spans, chain["links"], self.min_words):
-                    source = np.frombuffer(chain["excerpt"], "<u4").tolist()
-                    links = [(x, y - chain["first"], length) for x, y, length in chain["links"]]
+                if not chaining.covers(spans, chain.links, self.min_words):
+                    source = np.frombuffer(chain.excerpt, "<u4").tolist()
+                    links = [(x, y - chain.first, length) for x, y, length in chain.links]
                     runs = chaining.align(own, source, links)
                     if found := chaining.passages(runs, self.min_words, self.min_similarity):
                         spans = chaining.merged(spans + found)
             return spans
 
-        def confirmed(keys: np.ndarray, overhangs: list[dict]) -> list[chaining.Span]:
-            """An overhang may stem from another text with the same id."""
-            return [
-                (start, start + self.min_words)
-                for start, key in map(itemgetter("start", "key"), overhangs)
-                if start + self.min_words <= len(keys) and keys[start] == key
-            ]
-
         def cut_slice(texts: pa.Array, evidence: pa.Array) -> pa.Array:
-            words, results = split_words(texts), []
-            keys = self._passage_keys(words)
-            chains, overhangs = (field.to_pylist() for field in evidence.flatten())
-            for row in range(len(texts)):
+            words, (chains, overhangs), results = split_words(texts), evidence.flatten(), []
+            by_row = zip(_unpacked(chains), self._confirmed(words, overhangs))
+            for row, (own_chains, exact) in enumerate(by_row):
                 own = slice(words.bounds[row], words.bounds[row + 1])
-                aligned = spans_of(words.hashes[own], chains[row] or [])
-                spans = chaining.merged(aligned + confirmed(keys[own], overhangs[row] or []))
+                spans = chaining.merged(aligned(words.hashes[own], own_chains) + exact)
                 text = spans and _without(texts[row].as_py(), words, own, spans)
                 listed = [(start, end - start) for start, end in spans]
                 results.append((text, listed) if spans else None)
@@ -326,7 +337,7 @@ def _repeated(seeds: DataFrame) -> DataFrame:
     return counted.where("salt IS NOT NULL OR occurrences > 1").drop("salt", "occurrences")
 
 
-def _maximal_runs(by_pair: pa.Array) -> Iterator[list[chaining.Match]]:
+def _maximal_runs(by_pair: pa.Array) -> list[list[chaining.Match]]:
     """Each pair's matches, with those that touch on one diagonal merged."""
     triples, bounds = list_parts(by_pair)
     start, source, length = triples.flatten().to_numpy().astype(np.int64).reshape(-1, 3).T
@@ -339,13 +350,26 @@ def _maximal_runs(by_pair: pa.Array) -> Iterator[list[chaining.Match]]:
     first = np.flatnonzero(start + lift > np.concatenate(([0], reached[:-1])))
     start, end = start[first], np.maximum.reduceat(end, first)
     runs = np.column_stack((start, start + shift[first], end - start)).tolist()
-    cuts = np.searchsorted(pair[first], np.arange(len(bounds))).tolist()
-    return (runs[low:high] for low, high in zip(cuts, cuts[1:]))
+    return _by_row(runs, np.searchsorted(pair[first], np.arange(len(bounds))))
+
+
+def _by_row(values: list, bounds: np.ndarray) -> list[list]:
+    return [values[low:high] for low, high in pairwise(bounds.tolist())]
+
+
+def _unpacked(chains: pa.Array) -> list[list[_Chain]]:
+    """Each row's chains. Going through NumPy spares an Arrow scalar for every number."""
+    entries, bounds = list_parts(chains)
+    firsts, excerpts, links = entries.flatten()
+    triples, link_bounds = list_parts(links)
+    links = _by_row(triples.flatten().to_numpy().reshape(-1, 3).tolist(), link_bounds)
+    fields = firsts.to_numpy().tolist(), excerpts.to_numpy(zero_copy_only=False), links
+    return _by_row(list(map(_Chain, *fields)), bounds)
 
 
-def _longest_first(chain: dict) -> tuple:
+def _longest_first(chain: _Chain) -> tuple:
     """A total order, so that the result does not depend on how the chains were collected."""
-    return -chaining.extent(chain["links"]), chain["links"], chain["excerpt"]
+    return -chaining.extent(chain.links), chain.links, chain.excerpt
 
 
 def _short_hashes(words: np.ndarray) -> np.ndarray:
