@@ -118,7 +118,25 @@ def align(text: list[int], source: list[int], chain: Iterable[Match]) -> list[Ma
         after = _leading_runs(text[own:latest], source[other : following[1]])
         runs += [(own + x, other + y, size) for x, y, size in after]
         reached = runs[-1][0] + runs[-1][2], runs[-1][1] + runs[-1][2]
-    return runs
+    inner = []
+    for (x, y, size), (own, other, _) in zip(runs, runs[1:]):
+        x, y = x + size, y + size
+        if 1 < max(own - x, other - y) <= MAX_EDIT_WORDS:
+            inner += [(x + a, y + b, 1) for a, b in _kept_words(text[x:own], source[y:other])]
+    return sorted(runs + inner)
+
+
+def _kept_words(first: list[int], second: list[int]) -> list[tuple[int, int]]:
+    """The places of the words that the fewest edits between two short sequences leave alone."""
+    equal = [(x, y) for x, own in enumerate(first) for y, word in enumerate(second) if own == word]
+    best = {(-1, -1): (0, [])}
+    for x, y in [*equal, (len(first), len(second))]:
+        best[x, y] = min(
+            (edits + max(x - a, y - b) - 1, [*path, (x, y)])
+            for (a, b), (edits, path) in best.items()
+            if a < x and b < y
+        )
+    return best[len(first), len(second)][1][:-1]
 
 
 def _leading_runs(first: list[int], second: list[int]) -> Iterator[Match]:

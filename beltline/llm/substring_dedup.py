@@ -63,9 +63,9 @@ class SubstringDedup:
     Words are split at ASCII white space, ignoring the case of A-Z. The two versions of a passage
     may differ, down to ``min_similarity``. Of every ``window`` consecutive k-mers of
     ``seed_words`` words one is a seed, so a passage is found by its unchanged runs of
-    ``seed_words + window - 1`` words, and often by shorter ones. It is cut as far as it agrees
-    with the source that its seeds lead to. Exact repeats are always cut whole, whichever earlier
-    document holds them.
+    ``seed_words + window - 1`` words, and often by shorter ones: one shared seed is enough. It is
+    cut as far as it agrees with the source that its seeds lead to. Exact repeats are always cut
+    whole, whichever earlier document holds them.
     """
 
     min_words: int = 50
@@ -183,38 +183,24 @@ class SubstringDedup:
             join_aggregate(seeds, origins, "key")
             .where(f"source_id < doc_id OR ({repeats_itself})")
             .groupBy("doc_id", "source_id")
-            .agg(
-                F.collect_list(F.array("start", "source_start", "length")).alias("matches"),
-                F.expr("max(start + length) - min(start)").alias("extent"),
-            )
-            .where(F.col("extent") >= self._least_extent)
+            .agg(F.collect_list(F.array("start", "source_start", "length")).alias("matches"))
         )
 
-    @property
-    def _least_extent(self) -> int:
-        """Matches that all lie within fewer words are a shared phrase, not worth aligning."""
-        return min(self.seed_words + self.window, self.context_words)
-
     def _chains(self, matches: DataFrame) -> DataFrame:
         """One row per chain, with the words ``first`` to ``last`` that it needs of its source."""
 
-        def worth_aligning(runs: list[chaining.Match]) -> Iterator[list[chaining.Match]]:
-            """A line that recurs in the text gives a short chain each time, all to one place."""
-            places = set()
+        def straight_chains(runs: list[chaining.Match]) -> Iterator[list[chaining.Match]]:
             for chain in chaining.collinear_chains(runs):
-                for part in chaining.straight_parts(chain):
-                    _, place, _ = part[0]
-                    if place not in places or chaining.extent(part) >= self._least_extent:
-                        yield part
-                    places.add(place)
+                yield from chaining.straight_parts(chain)
 
         @F.arrow_udf("array<array<array<int>>>")
         def chained(by_pair: pa.Array) -> pa.Array:
-            chains = [list(worth_aligning(runs)) for runs in _maximal_runs(by_pair)]
+            chains = [list(straight_chains(runs)) for runs in _maximal_runs(by_pair)]
             return pa.array(chains, pa.list_(pa.list_(pa.list_(pa.int32()))))
 
-        start = f"links[0][1] - {self.min_words}"
-        end = f"element_at(links, -1)[1] + element_at(links, -1)[2] + {self.min_words}"
+        # A passage under twice the least length may be similar enough only as a whole.
+        start = f"links[0][1] - {2 * self.min_words}"
+        end = f"element_at(links, -1)[1] + element_at(links, -1)[2] + {2 * self.min_words}"
         return matches.select(
             "doc_id", "source_id", F.explode(chained("matches")).alias("links")
         ).withColumns(
@@ -303,7 +289,7 @@ class SubstringDedup:
             """Long chains go first, and one deep in a passage found before is not aligned."""
             own, spans = _short_hashes(words).tolist(), []
             for chain in sorted(chains, key=_longest_first):
-                if not chaining.covers(spans, chain.links, self.min_words):
+                if not chaining.covers(spans, chain.links, 2 * self.min_words):
                     source = np.frombuffer(chain.excerpt, "<u4").tolist()
                     links = [(x, y - chain.first, length) for x, y, length in chain.links]
                     runs = chaining.align(own, source, links)

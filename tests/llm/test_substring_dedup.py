@@ -3,11 +3,12 @@
 import random
 from collections.abc import Iterable
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from beltline.llm import queries
-from beltline.llm.chaining import GAP_COST, collinear_chains, passages
+from beltline.llm.chaining import GAP_COST, align, collinear_chains, passages
 from beltline.llm.substring_dedup import SubstringDedup
 from tests.llm.corpus import documents, edited, odd_rows, prose, words
 from tests.support import assert_same_rows, dicts
@@ -38,6 +39,18 @@ def removed_words(result) -> set[tuple[int, int]]:
     }
 
 
+def changed(passage: list[str], places: Iterable[int]) -> list[str]:
+    """``passage`` with the words at ``places`` replaced by ones made up for the test."""
+    places = set(places)
+    return [f"{word}-{at}" if at in places else word for at, word in enumerate(passage)]
+
+
+def seeds_of(text: list[str]) -> dict[int, int]:
+    """Where each seed of ``text`` starts."""
+    batch = pa.record_batch({"doc_id": [0], "text": [" ".join(text)]})
+    return {row["seed"]: row["start"] for row in SubstringDedup()._winnow(batch).to_pylist()}
+
+
 @settings(deadline=None, database=None)
 @given(st.sets(st.tuples(st.integers(0, 60), st.integers(0, 60), st.integers(1, 9)), min_size=1))
 def test_the_first_chain_is_the_best_and_chains_use_each_match_once(matches):
@@ -58,6 +71,13 @@ def test_a_good_stretch_survives_a_ragged_tail():
     assert passages([(0, 0, 60), *ragged], 50, 0.9) == [(0, 60)]
 
 
+def test_equal_words_between_close_changes_count_as_equal():
+    source = list(range(50))
+    text = [-1 if word in range(10, 40, 6) or word in range(12, 40, 6) else word for word in source]
+    assert passages(align(text, source, [(0, 0, 5)]), 50, 0.8) == [(0, 50)]
+    assert passages(align(text, source, [(0, 0, 5)]), 50, 0.81) == []
+
+
 def test_planted_passages(spark):
     passage, other, fifty = words(120, "a"), words(80, "b"), words(50, "c")
     fuzzy = passage[:5] + edited(passage[5:-5], 6, 0) + passage[-5:]
@@ -107,6 +127,20 @@ def test_a_repeat_is_cut_whole_where_earlier_documents_hold_most_of_it(spark):
     assert namesake in result.select("doc_id", "text").collect()
 
 
+def test_one_shared_seed_is_enough_to_cut_a_fuzzy_passage(spark):
+    chance, rows, expected = random.Random(0), [], set()
+    for size, changes in [(50, 10), (55, 5), (60, 3), (60, 6), (60, 9), (80, 8), (80, 16)] * 30:
+        passage = words(size, len(rows))
+        copy = changed(passage, chance.sample(range(3, size - 3, 4), changes))
+        # The copy comes twice, so that two chains lead to one place of the source.
+        text = copy + words(30, f"between {len(rows)}") + copy
+        rows += [(len(rows), " ".join(passage)), (len(rows) + 1, " ".join(text))]
+        if seeds_of(passage).keys() & seeds_of(copy):
+            expected |= {(len(rows) - 1, at + to) for at in range(size) for to in (0, size + 30)}
+    assert len({doc for doc, _ in expected}) > 150
+    assert not expected - removed_words(SubstringDedup().apply(documents(spark, rows)))
+
+
 def test_odd_rows_stay_as_they_are(spark):
     docs = documents(spark, [*odd_rows(), (None, prose(70, "twice")), (9008, prose(90, "same id"))])
     result = SubstringDedup().apply(docs)
