@@ -15,7 +15,7 @@ GAP_COST = 0.25
 MAX_EDIT_WORDS = 10
 # So many equal words show that two sequences are in step again.
 RESYNC_WORDS = 3
-_SKIPS = sorted(
+SKIPS = sorted(
     ((own, other) for own in range(MAX_EDIT_WORDS + 1) for other in range(MAX_EDIT_WORDS + 1)),
     key=lambda skip: (max(skip), abs(skip[0] - skip[1])),
 )[1:]
@@ -154,7 +154,7 @@ def _leading_runs(first: list[int], second: list[int]) -> Iterator[Match]:
         own, other = _openings(first, x), _openings(second, y)
         if set(own).isdisjoint(other):
             return
-        skips = ((a, b) for a, b in _SKIPS if a < len(own) and [own[a]] == other[b : b + 1])
+        skips = ((a, b) for a, b in SKIPS if a < len(own) and [own[a]] == other[b : b + 1])
         x, y = map(add, (x, y), next(skips))
 
 

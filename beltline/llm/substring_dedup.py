@@ -1,13 +1,15 @@
 """Removing passages that repeat, exactly or nearly, what an earlier document already says.
 
 1. Seeds are word k-mers chosen by winnowing, so that equal text gives equal seeds.
-2. Each occurrence of a seed is matched with its first occurrence only. A passage that a third
-   of the corpus shares therefore costs no more per document than one that two documents share.
+2. Each occurrence of a seed is matched with its first occurrence. That costs no more per
+   document for a passage that a third of the corpus shares than for one that two documents share.
 3. The matches between two documents are chained, in order and with gap costs.
 4. Each chain gets the stretch of the source that it covers, is aligned with it word by word,
    and whatever is long and similar enough is cut from the later document.
 5. Two documents may go on agreeing where both part from the first occurrence. The passages that
    straddle the ends of long matches are therefore compared as well, so no exact repeat is missed.
+6. For repeats with changes, the further holders of each seed are searched as ``seed_holders``
+   describes. Those that cut more give further chains.
 """
 
 from collections.abc import Iterator
@@ -31,6 +33,7 @@ from beltline.llm.arrays import (
     window_hashes,
 )
 from beltline.llm.lookups import join_aggregate
+from beltline.llm.seed_holders import HolderSearch
 from beltline.llm.texts import (
     Words,
     identified_texts,
@@ -63,15 +66,16 @@ class SubstringDedup:
     Words are split at ASCII white space, ignoring the case of A-Z. The two versions of a passage
     may differ, down to ``min_similarity``. Of every ``window`` consecutive k-mers of
     ``seed_words`` words one is a seed, so a passage is found by its unchanged runs of
-    ``seed_words + window - 1`` words, and often by shorter ones: one shared seed is enough. It is
-    cut as far as it agrees with the source that its seeds lead to. Exact repeats are always cut
-    whole, whichever earlier document holds them.
+    ``seed_words + window - 1`` words, and often by shorter ones: one seed shared with any earlier
+    document is enough. Exact repeats are always cut whole. ``tile_rows`` is about the most holders
+    of a seed that a task compares at once.
     """
 
     min_words: int = 50
     min_similarity: float = 0.8
     seed_words: int = 5
     window: int = 12
+    tile_rows: int = 16_384
 
     def __post_init__(self) -> None:
         if self.context_words < self.seed_words:
@@ -99,12 +103,14 @@ class SubstringDedup:
         with Steps(spark) as steps:
             repeated = steps.keep(_repeated(self._seeds(texts)))
             release_shuffles(spark)
-            chains = steps.keep(self._chains(self._matches(repeated)), replacing=repeated)
+            chains = steps.keep(self._chains(self._matches(repeated)))
+            release_shuffles(spark)
+            further = self._further_chains(repeated, texts, steps)
             release_shuffles(spark)
             overhangs = self._overhangs(chains, texts, steps)
             release_shuffles(spark)
             evidence = materialize(
-                _with_excerpts(chains.where("source_id < doc_id"), texts, steps)
+                _with_excerpts(chains.where("source_id < doc_id").union(further), texts, steps)
                 .groupBy("doc_id")
                 .agg(F.collect_list(F.struct("first", "excerpt", "links")).alias("chains"))
                 .join(overhangs, "doc_id", "full")
@@ -198,12 +204,22 @@ class SubstringDedup:
             chains = [list(straight_chains(runs)) for runs in _maximal_runs(by_pair)]
             return pa.array(chains, pa.list_(pa.list_(pa.list_(pa.int32()))))
 
+        return self._with_stretches(
+            matches.select("doc_id", "source_id", F.explode(chained("matches")).alias("links"))
+        )
+
+    def _further_chains(self, repeated: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
+        """Like ``_chains``, to holders of a seed other than the first. Releases ``repeated``."""
+        search = HolderSearch(self.min_words, self.min_similarity, self.seed_words, self.tile_rows)
+        requests = steps.keep(search.requests(repeated), replacing=repeated)
+        release_shuffles(texts.sparkSession)
+        return self._with_stretches(search.chains(_with_texts(requests, texts), steps))
+
+    def _with_stretches(self, chains: DataFrame) -> DataFrame:
         # A passage under twice the least length may be similar enough only as a whole.
         start = f"links[0][1] - {2 * self.min_words}"
         end = f"element_at(links, -1)[1] + element_at(links, -1)[2] + {2 * self.min_words}"
-        return matches.select(
-            "doc_id", "source_id", F.explode(chained("matches")).alias("links")
-        ).withColumns(
+        return chains.withColumns(
             {
                 "first": F.expr(f"greatest({start}, 0) DIV {EXCERPT_GRID} * {EXCERPT_GRID}"),
                 "last": F.expr(f"(({end}) DIV {EXCERPT_GRID} + 1) * {EXCERPT_GRID}"),

@@ -4,6 +4,7 @@ import random
 from collections.abc import Iterable
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -141,6 +142,28 @@ def test_one_shared_seed_is_enough_to_cut_a_fuzzy_passage(spark):
     assert not expected - removed_words(SubstringDedup().apply(documents(spark, rows)))
 
 
+@pytest.mark.parametrize("options", [{}, {"tile_rows": 4}])
+def test_fragments_in_earlier_documents_do_not_hide_a_fuzzy_repeat(spark, options):
+    texts, copies = [], []
+    for family in range(30):
+        passage = words(80, family)
+        fragments = [
+            [passage[:48], passage[32:]],
+            [passage[:60], passage[40:]],
+            [passage[start : start + 30] for start in range(0, 51, 5)],
+        ][family % 3]
+        earlier = [*fragments, passage]
+        if family % 5 == 4:
+            apart = [text + words(20, (family, at)) for at, text in enumerate(earlier)]
+            earlier = [[word for text in apart for word in text]]
+        texts += [*earlier, changed(passage, [25, 55])]
+        copies.append(len(texts) - 1)
+    docs = documents(spark, [(number, " ".join(text)) for number, text in enumerate(texts)])
+    found = {row["doc_id"]: row["removed"] for row in dicts(SubstringDedup(**options).apply(docs))}
+    assert [n for n in copies if found[n] != [{"first_word": 0, "n_words": 80}]] == []
+    assert not any(found[n] for n, text in enumerate(texts) if len(text) < 80)
+
+
 def test_odd_rows_stay_as_they_are(spark):
     docs = documents(spark, [*odd_rows(), (None, prose(70, "twice")), (9008, prose(90, "same id"))])
     result = SubstringDedup().apply(docs)
