@@ -2,16 +2,17 @@
 
 1. Seeds are grouped by the cell, a stretch of one document, in which they first occur.
 2. Each holder brings the words around its seeds, laid out so that equal seeds share a column.
-   Equal surroundings are exact repeats, so only the first document's are kept.
+   Equal surroundings are exact repeats, so only the first document's are kept. A streak, where a
+   word or short phrase and its seeds recur without a break, is one holder.
 3. A cell's holders are dealt into tiles of bounded size, such that any two meet in some tile.
 4. A holder is aligned with every earlier one that shares a seed with it, and enough runs of a few
-   words to cut something more.
+   words to cut something more. Two streaks are aligned once for every shift between them.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,21 +26,28 @@ from beltline.llm.arrays import (
     list_parts,
     owners_of,
     ranges,
+    row_sums,
     run_starts,
     sorted_set,
     window_hashes,
 )
 from beltline.llm.chaining import MAX_EDIT_WORDS, RESYNC_WORDS, SKIPS
 from beltline.llm.lookups import join_aggregate
-from beltline.llm.texts import small_batches, split_words
+from beltline.llm.texts import Words, small_batches, split_words
 from beltline.sources.storage import Steps, release_shuffles
 
 # The seeds that a holder has of one cell are the bits of one number.
 CELL_WORDS = 64
+# A longer streak is divided among several holders, which keeps their width bounded.
+STREAK_WORDS = 64
 # Small tiles are searched together, about so many holders at a time.
 SLICE_ROWS = 1024
 # About so many pairs of holders are followed at a time.
 SLICE_PAIRS = 1 << 14
+# So many rows of a grid are worked on at a time, which fit the processor's cache.
+CACHED_ROWS = 256
+# The runs of one holder are marked in a table of this size, a power of two.
+RUN_SLOTS = 1 << 12
 _CELL = ["source_id", "cell"]
 _CHAINS = pa.schema(
     {"doc_id": pa.int64(), "source_id": pa.int64(), "links": pa.list_(pa.list_(pa.int32()))}
@@ -50,6 +58,8 @@ _SURROUNDINGS = pa.schema(
         "source_id": pa.int64(),
         "cell": pa.int32(),
         "seeds": pa.int64(),
+        "repeats": pa.int32(),
+        "period": pa.int32(),
         "indent": pa.int32(),
         "words": pa.binary(),
         "offsets": pa.list_(pa.int32()),
@@ -113,13 +123,14 @@ class HolderSearch:
 
         surroundings = requested.mapInArrow(
             surround,
-            "doc_id long, source_id long, cell int, seeds long, indent int, words binary, "
-            "offsets array<int>",
+            "doc_id long, source_id long, cell int, seeds long, repeats int, period int, "
+            "indent int, words binary, offsets array<int>",
         )
+        digest = F.xxhash64(*_CELL, "seeds", "repeats", "period", "indent", "words")
         spark = requested.sparkSession
         with Steps(spark) as own_steps:
             holders = own_steps.keep(
-                surroundings.withColumn("digest", F.xxhash64(*_CELL, "seeds", "indent", "words"))
+                surroundings.withColumn("digest", digest)
                 .withColumn("rank", F.rank().over(Window.partitionBy("digest").orderBy("doc_id")))
                 .where("rank = 1")
                 .drop("rank")
@@ -131,21 +142,46 @@ class HolderSearch:
             return steps.keep(found.distinct())
 
     def _surroundings(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """The hashed ``words`` around each place, which fill the columns from ``indent`` on."""
-        words, (places, bounds) = split_words(batch["text"]), list_parts(batch["places"])
+        """The hashed ``words`` around each streak, which fill the columns from ``indent`` on."""
+        words = split_words(batch["text"])
         texts = np.split(words.hashes.astype("<u4"), words.bounds[1:-1])
         ids, offsets = batch["doc_id"].to_pylist(), defaultdict(list)
-        fields = (field.to_numpy().tolist() for field in places.flatten())
-        for row, source_id, cell, seeds, offset in zip(owners_of(bounds).tolist(), *fields):
+        for row, *cell, seeds, offset, repeats, period in self._streaks(words, batch["places"]):
             bits = seeds % (1 << CELL_WORDS)
-            end = offset + self.reach + bits.bit_length() - 1 + self.seed_words
-            if end <= len(texts[row]):
-                first = max(offset + (bits & -bits).bit_length() - 1, 0)
-                around = texts[row][first : end + self.reach]
-                holder = ids[row], source_id, cell, seeds, first - offset, around.tobytes()
-                offsets[holder].append(offset)
+            first = max(offset + (bits & -bits).bit_length() - 1, 0)
+            last = offset + (repeats - 1) * period + bits.bit_length() - 1
+            around = texts[row][first : last + self.seed_words + 2 * self.reach].tobytes()
+            offsets[ids[row], *cell, seeds, repeats, period, first - offset, around].append(offset)
         return _batch_of([(*holder, at) for holder, at in offsets.items()], _SURROUNDINGS)
 
+    def _streaks(self, words: Words, places: pa.Array) -> list[list[int]]:
+        """Each streak's row and first place, its number of places and the words between them."""
+        places, bounds = list_parts(places)
+        table = np.array([owners_of(bounds), *(field.to_numpy() for field in places.flatten())])
+        table = table[:, np.lexsort(table[::-1])]
+        rows, *_, seeds, offsets = table
+        place, bit = np.nonzero(_bit_rows(seeds))
+        starts = (words.bounds[rows] + offsets + self.reach)[place] + bit
+
+        # Texts that share an id share their places, so each is checked against the text at hand.
+        fits = np.ones(len(rows), bool)
+        fits[place[starts + self.seed_words > words.bounds[rows + 1][place]]] = False
+        steps = np.diff(offsets, prepend=0)
+        steps[np.diff(table[:-1], prepend=-1).any(axis=0) | (steps > self.seed_words) | ~fits] = 0
+        place, starts = place[steps[place] > 0], starts[steps[place] > 0]
+        for word in range(self.seed_words):
+            at = starts + word
+            steps[place[words.hashes[at] != words.hashes[at - steps[place]]]] = 0
+
+        table, offsets, steps = table[:, fits], offsets[fits], steps[fits]
+        before = np.roll(steps, 1)
+        opens = (steps == 0) | ((before != 0) & (before != steps))
+        opens |= run_starts((offsets - offsets[opens][np.cumsum(opens) - 1]) // STREAK_WORDS)
+        firsts = np.flatnonzero(opens)
+        repeats = np.diff(firsts, append=len(opens))
+        periods = steps[firsts + repeats - 1] * (repeats > 1)
+        return np.vstack((table[:, firsts], repeats, periods)).T.tolist()
+
     def _tiles(self, holders: DataFrame) -> DataFrame:
         """One row for each two blocks of a cell, where a block is about half a tile."""
         sizes = (
@@ -155,6 +191,7 @@ class HolderSearch:
             .selectExpr(*_CELL, f"int(greatest(ceil(2 * count / {self.tile_rows}), 2)) AS blocks")
         )
         tile = [*_CELL, "low", "high"]
+        holder = F.struct(*(name for name in _SURROUNDINGS.names if name not in _CELL))
         return (
             join_aggregate(holders, sizes, _CELL)
             .withColumn("own", F.expr("int(pmod(digest, blocks))"))
@@ -162,7 +199,7 @@ class HolderSearch:
             .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
             .repartition(*tile)
             .groupBy(tile)
-            .agg(F.expr("collect_list(struct(doc_id, seeds, indent, words, offsets)) AS holders"))
+            .agg(F.collect_list(holder).alias("holders"))
         )
 
     def _search(self, tiles: pa.RecordBatch) -> Iterator[tuple]:
@@ -170,7 +207,7 @@ class HolderSearch:
         holders, bounds = list_parts(tiles["holders"])
         tile = owners_of(bounds)
         holders = holders.take(np.lexsort((holders.field("doc_id").to_numpy(), tile)))
-        grid = _Grid(holders, tile, CELL_WORDS + self.seed_words + 2 * self.reach)
+        grid = _Grid(holders, tile, self.reach, self.seed_words)
 
         offsets, offset_bounds = list_parts(holders.field("offsets"))
         offsets = offsets.to_numpy().tolist()
@@ -178,7 +215,8 @@ class HolderSearch:
         first_offsets = tiles["cell"].to_numpy()[tile] * CELL_WORDS - self.reach
         for row, other, links in self._alignments(grid):
             there = min(offsets[offset_bounds[other] : offset_bounds[other + 1]])
-            if (grid.ids[other], there) != (first_ids[row], first_offsets[row]):
+            is_first = (grid.ids[other], there) == (first_ids[row], first_offsets[row])
+            if not is_first or grid.periods[row] or grid.periods[other]:
                 for here in offsets[offset_bounds[row] : offset_bounds[row + 1]]:
                     moved = [(x + here, y + there, length) for x, y, length in links]
                     yield grid.ids[row], grid.ids[other], moved
@@ -187,54 +225,88 @@ class HolderSearch:
         """Each holder with the earlier ones that add to its cut, and their alignment.
 
         The holders of each of its runs are tried in growing portions. One that is still untried
-        shares only runs that are not used up, so the search ends once those can cut no more. A
-        line that all holders share is therefore not followed to each of them.
+        shares only runs that are not used up, so the search ends once those can cut no more. Its
+        most common runs, as far as they can cut nothing by themselves, are not tried at all.
         """
         cut = _spread(_Runs(grid, self.min_words).earlier > 0, self.min_words)
         runs = _Runs(grid, min(RESYNC_WORDS, self.seed_words))
-        rows, low, high = np.arange(len(cut)), 0, 1
+
+        def hopeful(rows: np.ndarray, used: int) -> np.ndarray:
+            kept = (
+                part[self._adds(runs.left(part, used), runs.size, cut[part])]
+                for part in _parts(rows)
+            )
+            return np.concatenate([rows[:0], *kept])
+
+        ceilings, rows, high = np.zeros(len(cut), np.int32), np.arange(len(cut)), 0
+        while len(rows := hopeful(rows, high)):
+            ceilings[rows] = high = _grown(high)
+
+        rows, low = np.flatnonzero(ceilings), 0
         while len(rows):
-            gains = self._cuttable(runs.earlier[rows] > low, runs.size) & ~cut[rows]
-            rows = rows[gains.any(axis=1)]
-            # Once a portion outnumbers the rows above, it is quicker to try all of those.
-            crowded = runs.portions(rows, low, high).sum(axis=1) >= rows - grid.tops[rows]
-            ending, rows = rows[crowded], rows[~crowded]
-            for pairs in chain(grid.pairs(ending), runs.pairs(rows, low, high)):
-                for row, other, first, last in self._long_pairs(grid, runs, *pairs):
-                    if cut[row, first:last].all():
-                        continue
-                    links = self._aligned(grid, row, other)
-                    spans = chaining.passages(links, self.min_words, self.min_similarity)
-                    if not all(cut[row, start:end].all() for start, end in spans):
-                        yield row, other, links
-                    for start, end in spans:
-                        cut[row, start:end] = True
-            low, high = high, min(4 * high, len(grid.words))
-
-    def _long_pairs(
-        self, grid: "_Grid", runs: "_Runs", rows: np.ndarray, others: np.ndarray
+            for pairs in runs.pairs(rows, low, _grown(low), ceilings):
+                for shifts in grid.shifts(*self._promising(grid, runs, cut, *pairs)):
+                    for row, other, *shift, first, last in self._long(grid, runs, cut, shifts):
+                        if cut[row, first:last].all():
+                            continue
+                        links = self._aligned(grid, row, other, *shift)
+                        spans = chaining.passages(links, self.min_words, self.min_similarity)
+                        if not all(cut[row, start:end].all() for start, end in spans):
+                            yield row, other, links
+                        for start, end in spans:
+                            cut[row, start:end] = True
+            low = _grown(low)
+            rows = hopeful(rows[ceilings[rows] > low], low)
+
+    def _promising(
+        self, grid: "_Grid", runs: "_Runs", cut: np.ndarray, rows: np.ndarray, others: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that share a seed, without the streaks that can cut no more at any shift."""
+        kept = grid.seeds[rows] & grid.seeds[others] != 0
+        for at in _parts(np.flatnonzero(kept & (grid.periods[rows] + grid.periods[others] > 0))):
+            kept[at] = False
+            offered = runs.shared(others[at], rows[at], runs.earlier[rows[at]] > 0)
+            first, last = _ends(offered, runs.size)
+            enough = last - first >= int(self.min_similarity * self.min_words)
+            at, offered = at[enough], offered[enough]
+            taken = runs.shared(rows[at], others[at], offered)
+            kept[at] = self._adds(taken, runs.size, cut[rows[at]])
+        return rows[kept], others[kept]
+
+    def _long(
+        self, grid: "_Grid", runs: "_Runs", cut: np.ndarray, shifts: np.ndarray
     ) -> list[list[int]]:
-        """The pairs whose shared seeds extend to ``min_words``, with the columns that they span."""
-        seeds = (grid.seeds[rows] & grid.seeds[others]).view(np.uint64)
-        rows, others, seeds = rows[seeds != 0], others[seeds != 0], seeds[seeds != 0]
+        """The ``shifts`` whose seeds extend to ``min_words``, not all cut, with those columns."""
+        rows, others, here, there, further = shifts
         first, last = np.zeros_like(rows), np.full_like(rows, grid.shape[1])
         if runs.size == RESYNC_WORDS:
-            bits = np.unpackbits(seeds.astype("<u8").view(np.uint8), bitorder="little")
-            bits = bits.reshape(-1, CELL_WORDS)
-            start = self.reach + bits.argmax(axis=1)
-            end = self.reach + CELL_WORDS - 1 - bits[:, ::-1].argmax(axis=1) + self.seed_words
-            first = runs.follow(rows, others, start, -1)
-            last = runs.follow(rows, others, end - runs.size, 1) + runs.size
-        return np.column_stack((rows, others, first, last))[last - first >= self.min_words].tolist()
-
-    def _aligned(self, grid: "_Grid", row: int, other: int) -> list[chaining.Match]:
+            start, end = _ends(_bit_rows(grid.seeds[rows] & grid.seeds[others]), self.seed_words)
+            start, end = self.reach + start, self.reach + end + further - runs.size
+            first = runs.follow(rows, others, start + here, start + there, -1)
+            last = runs.follow(rows, others, end + here, end + there, 1) + runs.size
+        long = np.flatnonzero(last - first >= self.min_words)
+        long = long[_has_gap(cut[rows[long]], first[long], last[long])]
+        return np.vstack((shifts, first, last)).T[long].tolist()
+
+    def _aligned(
+        self, grid: "_Grid", row: int, other: int, here: int, there: int, further: int
+    ) -> list[chaining.Match]:
         """The runs of equal words, by column, that extend the seeds of both holders."""
         starts = [self.reach + bit for bit in _bits(int(grid.seeds[row] & grid.seeds[other]))]
-        seeds = chaining.merged((start, start + self.seed_words) for start in starts)
-        here, there = int(grid.indents[row]), int(grid.indents[other])
-        links = [(start - here, start - there, end - start) for start, end in seeds]
+        seeds = chaining.merged((start, start + self.seed_words + further) for start in starts)
+        own, theirs = int(grid.indents[row]), int(grid.indents[other])
+        links = [(start + here - own, start + there - theirs, end - start) for start, end in seeds]
         links = chaining.align(grid.text(row), grid.text(other), links)
-        return [(x + here, y + there, length) for x, y, length in links]
+        return [(x + own, y + theirs, length) for x, y, length in links]
+
+    def _adds(self, starts: np.ndarray, size: int, cut: np.ndarray) -> np.ndarray:
+        """Whether each row's runs at ``starts`` could make a passage that is not all ``cut``."""
+        first, last = _ends(starts, size)
+        adds = last - first >= self.min_words
+        adds[adds] = _has_gap(cut[adds], first[adds], last[adds])
+        if adds.any():
+            adds[adds] = (self._cuttable(starts[adds], size) & ~cut[adds]).any(axis=1)
+        return adds
 
     def _cuttable(self, starts: np.ndarray, size: int) -> np.ndarray:
         """The columns that passages could cover if the runs at ``starts`` all lined up."""
@@ -259,23 +331,36 @@ class HolderSearch:
 class _Grid:
     """Holders as rows, in the order of their tiles and ids, with their words end to end."""
 
-    def __init__(self, holders: pa.StructArray, tiles: np.ndarray, width: int):
-        self.ids, self.seeds, self.indents = (
-            holders.field(name).to_numpy() for name in ("doc_id", "seeds", "indent")
+    def __init__(self, holders: pa.StructArray, tiles: np.ndarray, reach: int, seed_words: int):
+        self.ids, self.seeds, self.repeats, self.periods, self.indents = (
+            holders.field(name).to_numpy()
+            for name in ("doc_id", "seeds", "repeats", "period", "indent")
         )
         texts = holders.field("words").to_numpy(zero_copy_only=False)
         self.words = np.frombuffer(b"".join(texts), "<u4")
         self.bounds = bounds_of([len(text) // self.words.itemsize for text in texts])
-        self.tiles, self.shape = tiles, (len(holders), width)
-        self.tops = np.searchsorted(tiles, tiles)
+        longest = int(((self.repeats - 1) * self.periods).max())
+        self.tiles = tiles
+        self.shape = len(holders), CELL_WORDS + longest + seed_words + 2 * reach
+        self.seed_starts = np.zeros(self.shape, bool)
+        self.seed_starts[:, reach : reach + CELL_WORDS] = _bit_rows(self.seeds)
+
+    def shifts(self, rows: np.ndarray, others: np.ndarray) -> Iterator[np.ndarray]:
+        """Every way to lay the places of two holders on each other, as columns of five numbers.
 
-    def pairs(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """``rows`` with all holders of their tiles that have lower ids."""
-        sizes = rows - self.tops[rows]
-        for at in _slices(sizes, SLICE_PAIRS):
-            own, others = np.repeat(rows[at], sizes[at]), ranges(self.tops[rows[at]], sizes[at])
-            earlier = self.ids[others] < self.ids[own]
-            yield own[earlier], others[earlier]
+        They are the two rows, how far into each streak the seeds meet, and for how many further
+        words they go on meeting. Those later places would only give the same alignment again.
+        """
+        sizes = self.repeats[rows] * self.repeats[others]
+        for at in _slices(sizes, SLICE_PAIRS * 4):
+            own, other = np.repeat(rows[at], sizes[at]), np.repeat(others[at], sizes[at])
+            x, y = np.divmod(ranges(np.zeros_like(rows[at]), sizes[at]), self.repeats[other])
+            in_step = self.periods[own] == self.periods[other]
+            new = (x == 0) | (y == 0) | ~in_step
+            own, other, x, y, in_step = own[new], other[new], x[new], y[new], in_step[new]
+            later = (np.minimum(self.repeats[own] - x, self.repeats[other] - y) - 1) * in_step
+            period = self.periods[own]
+            yield np.array([own, other, x * period, y * self.periods[other], later * period])
 
     def text(self, row: int) -> list[int]:
         return self.words[self.bounds[row] : self.bounds[row + 1]].tolist()
@@ -284,7 +369,7 @@ class _Grid:
 class _Runs:
     """An index of a grid's runs of ``size`` words.
 
-    ``earlier`` tells, by row and column, how often lower ids of the tile hold the run there.
+    ``earlier`` tells, by row and column, how many holders with lower ids have the run there.
     """
 
     def __init__(self, grid: _Grid, size: int):
@@ -297,32 +382,63 @@ class _Runs:
         # Two quick sorts take less time than one stable sort.
         order = np.sort(np.cumsum(new_run) << 32 | order).astype(np.int32)
         rows, columns = rows[order], ranges(grid.indents, counts)[order]
-        places = np.arange(len(order), dtype=np.int32)
+        listed = new_run | run_starts(rows)
+        places = np.cumsum(listed, dtype=np.int32) - 1
         firsts = np.maximum.accumulate(places * new_run)
         own_firsts = np.maximum.accumulate(places * (new_run | run_starts(grid.ids[rows])))
 
-        self.size, self._rows = size, rows
+        self.size, self._rows, self._seed_starts = size, rows[listed], grid.seed_starts
         self.earlier = np.zeros(grid.shape, np.int32)
         self.earlier[rows, columns] = own_firsts - firsts
         self._firsts = np.full(grid.shape, -1, np.int32)
         self._firsts[rows, columns] = firsts
 
-    def portions(self, rows: np.ndarray, low: int, high: int) -> np.ndarray:
-        return np.maximum(np.minimum(self.earlier[rows], high) - low, 0)
-
-    def pairs(self, rows: np.ndarray, low: int, high: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """``rows`` with the holders of the earlier occurrences ``low`` to ``high`` of each run."""
-        counts = self.portions(rows, low, high)
-        for part in _slices(counts.sum(axis=1), SLICE_PAIRS):
-            at, columns = np.nonzero(counts[part])
-            own, sizes = rows[part][at], counts[part][at, columns]
-            others = self._rows[ranges(self._firsts[own, columns] + low, sizes)]
-            yield np.divmod(sorted_set(np.repeat(own, sizes) << 32 | others), 1 << 32)
+    def left(self, rows: np.ndarray, used: int) -> np.ndarray:
+        """Where the runs start that have over ``used`` earlier holders and lead to a seed."""
+        return self._reachable(rows, self.earlier[rows] > used)
+
+    def shared(self, rows: np.ndarray, others: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Like ``left``, for the runs that ``others`` have at ``starts``, and a few by chance."""
+        own, slots = self._firsts[rows], np.zeros(len(rows) * RUN_SLOTS, bool)
+        tables = np.arange(len(rows))[:, None] * RUN_SLOTS
+        slots[(tables + (self._firsts[others] & (RUN_SLOTS - 1)))[starts]] = True
+        return self._reachable(rows, slots.take(tables + (own & (RUN_SLOTS - 1))) & (own >= 0))
+
+    def _reachable(self, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The ``starts`` that an alignment can get to from a seed, one edit at a time."""
+        breaks = run_starts(_spread(starts, self.size + MAX_EDIT_WORDS).ravel())
+        breaks[:: starts.shape[1]] = True
+        edges = np.flatnonzero(breaks)
+        seeds = np.flatnonzero(starts & self._seed_starts[rows])
+        seeded = np.zeros(len(edges), bool)
+        seeded[np.searchsorted(edges, seeds, "right") - 1] = True
+        return starts & np.repeat(seeded, np.diff(edges, append=starts.size)).reshape(starts.shape)
+
+    def pairs(
+        self, rows: np.ndarray, low: int, high: int, ceilings: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """``rows`` with the earlier holders ``low`` to ``high`` of each run that is left.
+
+        A run with more holders than its row's ceiling is passed over.
+        """
+        for part in _parts(rows, SLICE_ROWS):
+            rare = self.earlier[part] <= ceilings[part, None]
+            at, columns = np.nonzero(self.left(part, low) & rare)
+            firsts = self._firsts[part[at], columns]
+            once = np.unique(at << 32 | firsts, return_index=True)[1]
+            own, firsts = part[at[once]], firsts[once]
+            sizes = np.minimum(self.earlier[own, columns[once]], high) - low
+            # A row stays in one slice, so that a holder of several of its runs is tried once.
+            bounds = np.append(np.flatnonzero(run_starts(own)), len(own))
+            for some in _slices(row_sums(sizes, bounds), SLICE_PAIRS):
+                at = slice(bounds[some.start], bounds[some.stop])
+                others = self._rows[ranges(firsts[at] + low, sizes[at])]
+                yield np.divmod(sorted_set(np.repeat(own[at], sizes[at]) << 32 | others), 1 << 32)
 
     def follow(
-        self, rows: np.ndarray, others: np.ndarray, columns: np.ndarray, step: int
+        self, rows: np.ndarray, others: np.ndarray, here: np.ndarray, there: np.ndarray, step: int
     ) -> np.ndarray:
-        """The column of the last run that ``chaining.align`` reaches from the one at ``columns``.
+        """The column of the last run that ``chaining.align`` reaches from ``here`` and ``there``.
 
         All pairs advance together, to the right if ``step`` is 1 and to the left if it is -1.
         """
@@ -338,7 +454,7 @@ class _Runs:
             )
             return np.where(own < 0, -2, own), other
 
-        x, y, active = columns.copy(), columns.copy(), np.arange(len(rows))
+        x, y, active = here.copy(), there.copy(), np.arange(len(rows))
         onward = step * np.arange(1, 17)
         resumed = step * (self.size + np.arange(MAX_EDIT_WORDS + 1))
         own_skips, other_skips = np.array(SKIPS).T
@@ -364,6 +480,26 @@ def _slices(sizes: np.ndarray, total: int) -> list[slice]:
     return [slice(*ends) for ends in pairwise([*cuts, len(sizes)])]
 
 
+def _parts(rows: np.ndarray, size: int = CACHED_ROWS) -> list[np.ndarray]:
+    return [rows[start : start + size] for start in range(0, len(rows), size)]
+
+
+def _grown(portion: int) -> int:
+    return max(4 * portion, 1)
+
+
+def _ends(starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each row's first run of ``size`` words begins and its last ends; 0 without runs."""
+    last = starts.shape[1] - 1 - starts[:, ::-1].argmax(axis=1)
+    return starts.argmax(axis=1), (last + size) * starts.any(axis=1)
+
+
+def _has_gap(marks: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Whether each row lacks a mark in some column from ``first`` up to ``last``."""
+    columns = np.arange(marks.shape[1])
+    return (~marks & (columns >= first[:, None]) & (columns < last[:, None])).any(axis=1)
+
+
 def _spread(marks: np.ndarray, width: int) -> np.ndarray:
     """Widen each mark of each row to ``width`` columns, to the right."""
     marks, covered = marks.copy(), 1
@@ -374,6 +510,12 @@ def _spread(marks: np.ndarray, width: int) -> np.ndarray:
     return marks
 
 
+def _bit_rows(numbers: np.ndarray) -> np.ndarray:
+    """The bits of 64-bit ``numbers`` as rows, lowest first."""
+    bits = np.unpackbits(numbers.astype("<i8").view(np.uint8), bitorder="little")
+    return bits.view(bool).reshape(-1, CELL_WORDS)
+
+
 def _bits(number: int) -> list[int]:
     """The positions of the ones in a signed 64-bit ``number``, lowest first."""
     number, found = number % (1 << CELL_WORDS), []

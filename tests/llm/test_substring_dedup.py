@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from beltline.llm import queries
 from beltline.llm.chaining import GAP_COST, align, collinear_chains, passages
+from beltline.llm.seed_holders import HolderSearch
 from beltline.llm.substring_dedup import SubstringDedup
 from tests.llm.corpus import documents, edited, odd_rows, prose, words
 from tests.support import assert_same_rows, dicts
@@ -164,6 +165,31 @@ def test_fragments_in_earlier_documents_do_not_hide_a_fuzzy_repeat(spark, option
     assert not any(found[n] for n, text in enumerate(texts) if len(text) < 80)
 
 
+@pytest.mark.parametrize("phrase", [["la"], ["ha", "ho"], ["one", "two", "three"]])
+def test_a_streak_is_a_few_holders_that_stand_for_all_its_places(phrase):
+    search, text = HolderSearch(50, 0.8, 5, 16_384), phrase * (180 // len(phrase))
+    offsets = [start - search.reach for start in range(0, len(text) - 4, len(phrase))]
+    places = [{"source_id": 0, "cell": 0, "seeds": 1, "offset": offset} for offset in offsets]
+    batch = pa.record_batch({"doc_id": [1], "text": [" ".join(text)], "places": [places]})
+    holders = search._surroundings(batch).to_pylist()
+    assert len(holders) == 3
+    assert offsets == [
+        offset + repeat * holder["period"]
+        for holder in holders
+        for offset in holder["offsets"]
+        for repeat in range(holder["repeats"])
+    ]
+
+
+def test_streaks_are_aligned_at_every_shift(spark):
+    # The stuttering texts are made up for the test. Their passages start in mid-streak.
+    texts = ["la " * count + "di " * count for count in (16, 21, 40)]
+    texts += ["ha ho " * count + "he hi " * count for count in (8, 11, 20)]
+    result = SubstringDedup().apply(documents(spark, list(enumerate(texts))))
+    expected = {(2, at) for at in range(9, 71)} | {(5, at) for at in range(8, 72)}
+    assert removed_words(result) == expected
+
+
 def test_odd_rows_stay_as_they_are(spark):
     docs = documents(spark, [*odd_rows(), (None, prose(70, "twice")), (9008, prose(90, "same id"))])
     result = SubstringDedup().apply(docs)
