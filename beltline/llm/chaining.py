@@ -142,8 +142,8 @@ def _kept_words(first: list[int], second: list[int]) -> list[tuple[int, int]]:
 def _leading_runs(first: list[int], second: list[int]) -> Iterator[Match]:
     """Follow two sequences from their starts, taking the cheapest way past each difference."""
     x = y = 0
-    while True:
-        size, room = 0, min(len(first) - x, len(second) - y)
+    while room := min(len(first) - x, len(second) - y):
+        size = 0
         while size < room and first[x + size] == second[y + size]:
             size += 1
         if size:
@@ -151,6 +151,9 @@ def _leading_runs(first: list[int], second: list[int]) -> Iterator[Match]:
         if room - size < RESYNC_WORDS:
             return
         x, y = x + size, y + size
+        ahead = MAX_EDIT_WORDS + 1
+        if set(first[x : x + ahead]).isdisjoint(second[y : y + ahead]):
+            return
         own, other = _openings(first, x), _openings(second, y)
         if set(own).isdisjoint(other):
             return

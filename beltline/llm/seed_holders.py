@@ -34,6 +34,7 @@ from beltline.llm.arrays import (
 from beltline.llm.chaining import MAX_EDIT_WORDS, RESYNC_WORDS, SKIPS
 from beltline.llm.lookups import join_aggregate
 from beltline.llm.texts import Words, small_batches, split_words
+from beltline.operators.joins import broadcast_if_small
 from beltline.sources.storage import Steps, release_shuffles
 
 # The seeds that a holder has of one cell are the bits of one number.
@@ -184,16 +185,17 @@ class HolderSearch:
 
     def _tiles(self, holders: DataFrame) -> DataFrame:
         """One row for each two blocks of a cell, where a block is about half a tile."""
-        sizes = (
+        crowded = (
             holders.groupBy(_CELL)
             .count()
-            .where("count > 1")
-            .selectExpr(*_CELL, f"int(greatest(ceil(2 * count / {self.tile_rows}), 2)) AS blocks")
+            .where(f"count > {self.tile_rows}")
+            .selectExpr(*_CELL, f"int(ceil(2 * count / {self.tile_rows})) AS blocks")
         )
         tile = [*_CELL, "low", "high"]
         holder = F.struct(*(name for name in _SURROUNDINGS.names if name not in _CELL))
         return (
-            join_aggregate(holders, sizes, _CELL)
+            holders.join(broadcast_if_small(crowded.hint("rebalance")), _CELL, "left")
+            .fillna(2, ["blocks"])
             .withColumn("own", F.expr("int(pmod(digest, blocks))"))
             .withColumn("other", F.explode(F.expr("array_remove(sequence(0, blocks - 1), own)")))
             .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})

@@ -14,6 +14,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -304,11 +305,11 @@ class SubstringDedup:
         def aligned(words: np.ndarray, chains: list[_Chain]) -> list[chaining.Span]:
             """Long chains go first, and one deep in a passage found before is not aligned."""
             own, spans = _short_hashes(words).tolist(), []
+            words_of = lru_cache(lambda excerpt: np.frombuffer(excerpt, "<u4").tolist())
             for chain in sorted(chains, key=_longest_first):
                 if not chaining.covers(spans, chain.links, 2 * self.min_words):
-                    source = np.frombuffer(chain.excerpt, "<u4").tolist()
                     links = [(x, y - chain.first, length) for x, y, length in chain.links]
-                    runs = chaining.align(own, source, links)
+                    runs = chaining.align(own, words_of(chain.excerpt), links)
                     if found := chaining.passages(runs, self.min_words, self.min_similarity):
                         spans = chaining.merged(spans + found)
             return spans
@@ -362,11 +363,13 @@ def _by_row(values: list, bounds: np.ndarray) -> list[list]:
 def _unpacked(chains: pa.Array) -> list[list[_Chain]]:
     """Each row's chains. Going through NumPy spares an Arrow scalar for every number."""
     entries, bounds = list_parts(chains)
-    firsts, excerpts, links = entries.flatten()
+    firsts, excerpts, bundles = entries.flatten()
+    links, bundle_bounds = list_parts(bundles)
     triples, link_bounds = list_parts(links)
     links = _by_row(triples.flatten().to_numpy().reshape(-1, 3).tolist(), link_bounds)
-    fields = firsts.to_numpy().tolist(), excerpts.to_numpy(zero_copy_only=False), links
-    return _by_row(list(map(_Chain, *fields)), bounds)
+    entry = owners_of(bundle_bounds)
+    firsts, excerpts = firsts.to_numpy()[entry], excerpts.to_numpy(zero_copy_only=False)[entry]
+    return _by_row(list(map(_Chain, firsts.tolist(), excerpts, links)), bundle_bounds[bounds])
 
 
 def _longest_first(chain: _Chain) -> tuple:
@@ -385,7 +388,7 @@ def _with_texts(requests: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _with_excerpts(chains: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
-    """Add to each chain the hashed words of its stretch of the source."""
+    """The hashed words of each stretch that a document needs, with its chains' ``links``."""
 
     @F.arrow_udf("array<binary>")
     def excerpts(sources: pa.Array, stretches: pa.Array) -> pa.Array:
@@ -409,7 +412,9 @@ def _with_excerpts(chains: DataFrame, texts: DataFrame, steps: Steps) -> DataFra
         .select("source_id", "stretch.*", "excerpt")
         .distinct()
     )
-    return chains.join(answers, ["source_id", "first", "last"])
+    stretch = ["source_id", "first", "last"]
+    bundles = chains.groupBy("doc_id", *stretch).agg(F.collect_list("links").alias("links"))
+    return bundles.join(answers, stretch)
 
 
 def _without(text: str, words: Words, own: slice, spans: list[chaining.Span]) -> str:

@@ -11,9 +11,10 @@ from hypothesis import strategies as st
 from beltline.llm import queries
 from beltline.llm.chaining import GAP_COST, align, collinear_chains, passages
 from beltline.llm.seed_holders import HolderSearch
-from beltline.llm.substring_dedup import SubstringDedup
+from beltline.llm.substring_dedup import SubstringDedup, _with_excerpts
+from beltline.sources.storage import Steps
 from tests.llm.corpus import documents, edited, odd_rows, prose, words
-from tests.support import assert_same_rows, dicts
+from tests.support import assert_same_rows, dicts, frame
 
 
 def gap(earlier, later) -> tuple[int, int]:
@@ -190,6 +191,15 @@ def test_streaks_are_aligned_at_every_shift(spark):
     assert removed_words(result) == expected
 
 
+def test_chains_to_one_stretch_share_its_excerpt(spark):
+    ddl = "doc_id long, source_id long, links array<array<int>>, first long, last long"
+    chains = frame(spark, [(1, 0, [[start, 0, 5]], 0, 112) for start in range(30)], ddl)
+    texts = frame(spark, [(0, prose(20, "source"))], "doc_id long, text string")
+    with Steps(spark) as steps:
+        (bundle,) = _with_excerpts(chains, texts, steps).collect()
+    assert sorted(bundle.links) == [[[start, 0, 5]] for start in range(30)]
+
+
 def test_odd_rows_stay_as_they_are(spark):
     docs = documents(spark, [*odd_rows(), (None, prose(70, "twice")), (9008, prose(90, "same id"))])
     result = SubstringDedup().apply(docs)
