@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from beltline.capacity import captures
+from beltline.operators import sequences
 from beltline.plans import capacity, capacity_sql, changes, history, learning, supply
 from tests.support import assert_same_rows, temporary_setting
 
@@ -88,3 +89,9 @@ def test_a_snapshot_reuses_one_partitioning_by_capture(awkward, plan_of):
 def test_a_dominant_capture_is_split_by_finer_keys(awkward, plan_of, monkeypatch):
     monkeypatch.setattr(captures, "even_task_count", lambda *_: None)
     assert any("vein_id" in keys for keys in shuffles_without_broadcasts(awkward, plan_of))
+
+
+def test_larger_inventories_are_compared_in_more_tasks(awkward, plan_of, monkeypatch):
+    monkeypatch.setattr(sequences, "ENTRIES_PER_TASK", 10)
+    (tasks,) = re.findall(r"hashpartitioning\(.*slot#\w+, (\d+)\)", plan_of(capacity.machine_churn))
+    assert 10 * int(tasks) >= 2 * captures.live_machines(awkward.tables["machines"]).count()
