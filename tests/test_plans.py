@@ -1,13 +1,15 @@
 """Properties of the physical plans that decide how the queries scale."""
 
 import re
-from collections import Counter
+from collections import ChainMap, Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from beltline.capacity import captures
+from beltline.capacity import captures, flows, snapshots
 from beltline.operators import sequences
 from beltline.plans import capacity, capacity_sql, changes, history, learning, supply
+from beltline.session import JOINS_NEED_ALL_KEYS
 from tests.support import assert_same_rows, temporary_setting
 
 
@@ -95,3 +97,27 @@ def test_larger_inventories_are_compared_in_more_tasks(awkward, plan_of, monkeyp
     monkeypatch.setattr(sequences, "ENTRIES_PER_TASK", 10)
     (tasks,) = re.findall(r"hashpartitioning\(.*slot#\w+, (\d+)\)", plan_of(capacity.machine_churn))
     assert 10 * int(tasks) >= 2 * captures.live_machines(awkward.tables["machines"]).count()
+
+
+@pytest.fixture
+def large_tables(awkward):
+    """The tables under Spark's own join rules, with only the catalogs small enough to broadcast."""
+    catalogs = "techs", "bonus_table", "item_catalog"
+    small = {name: F.broadcast(awkward.tables[name]) for name in catalogs}
+    with (
+        temporary_setting(awkward.spark, JOINS_NEED_ALL_KEYS, "true"),
+        temporary_setting(awkward.spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        yield ChainMap(small, awkward.tables)
+
+
+def shuffles_within_captures(rows, capsys):
+    rows.explain("formatted")
+    return re.findall(r"hashpartitioning\(.*planet_id.*\)", capsys.readouterr().out)
+
+
+def test_a_rollup_shuffles_only_by_capture_in_any_session(awkward, large_tables, capsys):
+    tables = captures.partitioned_by_capture(large_tables)
+    rollup = snapshots.rollup_capacity(flows.machine_flows(tables))
+    assert shuffles_within_captures(rollup, capsys) == []
+    assert_same_rows(rollup, awkward.sql(capacity_sql.CAPACITY_ROLLUP_SQL))
