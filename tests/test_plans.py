@@ -121,3 +121,9 @@ def test_a_rollup_shuffles_only_by_capture_in_any_session(awkward, large_tables,
     rollup = snapshots.rollup_capacity(flows.machine_flows(tables))
     assert shuffles_within_captures(rollup, capsys) == []
     assert_same_rows(rollup, awkward.sql(capacity_sql.CAPACITY_ROLLUP_SQL))
+
+
+def test_a_snapshot_shuffles_only_by_capture_in_any_session(awkward, large_tables, capsys):
+    snapshot = snapshots.production_snapshot(large_tables)
+    assert shuffles_within_captures(snapshot, capsys) == []
+    assert_same_rows(snapshot, awkward.sql(capacity_sql.PRODUCTION_SNAPSHOT_SQL))
