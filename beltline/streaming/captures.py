@@ -8,16 +8,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from beltline.capacity.captures import CAPTURE, FLOW_TABLES, MACHINE, live_machines
+from beltline.capacity.captures import (
+    CAPTURE,
+    FLOW_TABLES,
+    MACHINES_PER_TASK,
+    dealt_by_capture,
+    live_machines,
+)
 from beltline.capacity.flows import machine_flows, produces
-from beltline.functions.numbers import total
+from beltline.functions.numbers import or_zero, total
 from beltline.functions.times import utc_day
+from beltline.operators.skew import even_task_count
 from beltline.records import SNAPSHOT_GAP_TICKS
 from beltline.sources import storage
 from beltline.sources.lake import DEFAULT_SHARDS, Destination
 from beltline.sources.revisions import RevisionTable
 from beltline.sources.tables import Tables
-from beltline.streaming.job import AppendingJob, MergingJob
+from beltline.streaming.job import AppendingJob, MergingJob, cached
 from beltline.streaming.keyed_state import record_highs, throttle
 
 
@@ -53,6 +60,33 @@ class CaptureThrottle(AppendingJob):
         )
 
 
+class CaptureCodes:
+    """The captures of a batch, each known by its ``code``: a short hash of its game and tick."""
+
+    CODES = 1 << 20
+    # A longer list would let Parquet skip little, and is slow to plan and to send to each task.
+    MAX_LISTED = 1000
+
+    def __init__(self, codes: DataFrame):
+        self._codes = codes.select("code")
+        self._listed = [code for (code,) in self._codes.take(self.MAX_LISTED + 1)] or [0]
+
+    @classmethod
+    def code(cls) -> Column:
+        """The code of a row's capture."""
+        return F.pmod(F.hash(*CAPTURE), cls.CODES)
+
+    def pick(self, rows: DataFrame, shards: int | None = None) -> DataFrame:
+        """The ``rows`` that have one of the codes, perhaps out of folders by ``shard``."""
+        if len(self._listed) > self.MAX_LISTED:
+            return rows.join(F.broadcast(self._codes), "code", "semi")
+        listed = {"code": self._listed}
+        if shards:
+            listed["shard"] = {code % shards for code in self._listed}
+        tests = (f"{name} IN ({', '.join(map(str, values))})" for name, values in listed.items())
+        return rows.where(" AND ".join(tests))
+
+
 class CaptureLookup:
     """A lasting copy of a capture table, laid out so that a few captures are cheap to fetch.
 
@@ -60,12 +94,11 @@ class CaptureLookup:
     ``shards`` folders. Small row groups and pages let Parquet skip nearly all of a file.
     """
 
-    CODES = 1 << 20
     LAYOUT = {"parquet.block.row.count.limit": 8192, "parquet.page.row.count.limit": 512}
 
     def __init__(self, rows: DataFrame, folder: str, shards: int):
-        spark, self._shards = rows.sparkSession, shards
-        coded = rows.withColumns({"code": self._code(), "shard": self._code() % shards})
+        spark, self._shards, code = rows.sparkSession, shards, CaptureCodes.code()
+        coded = rows.withColumns({"code": code, "shard": code % shards})
         # The copy is made again only if the table consists of other files.
         copies = f"{folder}/{shards}-{zlib.crc32(str(sorted(rows.inputFiles())).encode())}"
         path = f"{copies}/{storage.greatest_mark(spark, copies)}"
@@ -75,33 +108,28 @@ class CaptureLookup:
             ordered.write.options(**self.LAYOUT).parquet(path, "append", partitionBy="shard")
         self._copy = spark.read.schema(coded.schema).parquet(path)
 
-    @classmethod
-    def _code(cls) -> Column:
-        return F.pmod(F.hash(*CAPTURE), cls.CODES)
-
-    @classmethod
-    def codes_of(cls, rows: DataFrame) -> list[int]:
-        """The codes of the captures among ``rows``, of which there are at most ``CODES``."""
-        return [code for (code,) in rows.select(cls._code()).distinct().collect()]
-
-    def fetch(self, codes: list[int]) -> DataFrame:
-        """The rows of all captures that have one of the ``codes``, of which there must be some."""
-        shards = {code % self._shards for code in codes}
-        listed = {"shard": shards, "code": codes}
-        tests = (f"{name} IN ({', '.join(map(str, values))})" for name, values in listed.items())
-        return self._copy.where(" AND ".join(tests)).drop(*listed)
+    def fetch(self, captures: CaptureCodes) -> DataFrame:
+        """The rows of ``captures``, and of any others that have the same codes."""
+        return captures.pick(self._copy, self._shards).drop("code", "shard")
 
 
 class FamilyCapacity(MergingJob):
     """Capacity and demand per capture and machine family, as machine rows stream in.
 
-    The state store lets each machine through once. A batch stores what its machines add to the
-    totals, and the view sums these additions. ``context`` holds the other capture tables and the
-    catalogs, which must be complete; a batch reads only its own captures' rows of them.
+    A batch stores what its machines add to the totals, and the view sums these additions. Each
+    addition also lists the slots that it ``counted``, a bit for each, and later batches pass those
+    over. ``context`` holds the other capture tables and the catalogs, which must be complete; a
+    small batch reads only its own captures' rows of them and of the additions.
     """
 
     KEY = [*CAPTURE, "family"]
     FIGURES = ("live_machines", "flows", "capacity", "demand")
+    # The slots of a pool that share one 64-bit mask.
+    BLOCK = [*KEY, "planet_id", "block"]
+    # A larger batch is stored as Parquet, of which each family reads just its own columns. A
+    # smaller one is read again. Neither is cached, since most of a row's columns are null.
+    SMALL_BATCH_ROWS = 10_000
+    rereads_batch = False
 
     def __init__(self, destination: Destination, context: Tables, shards: int = DEFAULT_SHARDS):
         super().__init__(destination)
@@ -115,24 +143,63 @@ class FamilyCapacity(MergingJob):
         sums = ", ".join(f"sum({name}) AS {name}" for name in self.FIGURES)
         self.additions = RevisionTable(
             destination,
-            f"game_id string, tick bigint, family string, batch_id bigint, {figures_ddl}",
+            f"""
+            game_id string, tick bigint, family string, batch_id bigint, {figures_ddl}, code int,
+            counted array<struct<planet_id bigint, block bigint, slots bigint>>
+            """,
             [*self.KEY, "batch_id"],
             f"SELECT {', '.join(self.KEY)}, {sums} FROM latest GROUP BY ALL",
+            sorted_by=["code"],
         )
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return live_machines(rows).dropDuplicates(MACHINE)
+        place = {"block": F.expr("slot DIV 64"), "bit": F.expr("shiftleft(1L, int(slot % 64))")}
+        return live_machines(rows).withColumns(place)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        codes = CaptureLookup.codes_of(batch) or [0]
-        fetched = {name: lookup.fetch(codes) for name, lookup in self.lookups.items()}
-        flows = machine_flows(ChainMap({"machines": batch}, fetched, self.context))
-        # The rows without a direction stand for the machines themselves.
-        rows = flows.unionByName(batch.select(MACHINE), allowMissingColumns=True)
-        additions = rows.groupBy(self.KEY).agg(
-            F.count_if(F.col("direction").isNull()).alias("live_machines"),
-            F.count("direction").alias("flows"),
-            total("rate", produces()).alias("capacity"),
-            total("rate", ~produces()).alias("demand"),
+        with storage.Steps(batch.sparkSession) as steps:
+            is_small = batch.offset(self.SMALL_BATCH_ROWS).isEmpty()
+            self._add(batch if is_small else steps.keep(batch), batch_id)
+
+    def _add(self, batch: DataFrame, batch_id: int) -> None:
+        code = CaptureCodes.code()
+        with cached(batch.groupBy(code.alias("code")).count()) as sizes:
+            tasks = even_task_count(sizes, ["code"], MACHINES_PER_TASK, weight="count")
+            captures = CaptureCodes(sizes)
+            own = {name: lookup.fetch(captures) for name, lookup in self.lookups.items()}
+            own["machines"] = self._uncounted(batch, batch_id, captures)
+            additions = self._totals(dealt_by_capture(ChainMap(own, self.context), tasks))
+            marks = {"batch_id": F.lit(batch_id), "code": code}
+            self.additions.record(additions.withColumns(marks), batch_id)
+
+    def _uncounted(self, batch: DataFrame, batch_id: int, captures: CaptureCodes) -> DataFrame:
+        """The machines that no earlier batch brought. A replayed batch thus gets the same again."""
+        if self.additions.table.is_empty():
+            return batch
+        counted = (
+            captures.pick(self.additions.table.read())
+            .where(F.col("batch_id") < batch_id)
+            .select(*self.KEY, F.inline("counted"))
+            .groupBy(self.BLOCK)
+            .agg(F.bit_or("slots").alias("slots"))
+        )
+        is_new = or_zero("slots").bitwiseAND(F.col("bit")) == 0
+        return batch.join(counted, self.BLOCK, "left").where(is_new).drop("slots")
+
+    def _totals(self, tables: Tables) -> DataFrame:
+        """The figures of the machines in ``tables``, each taken once, and the slots ``counted``."""
+        rates = (
+            machine_flows(tables)
+            .groupBy(self.KEY)
+            .agg(
+                F.count("*").alias("flows"),
+                total("rate", produces()).alias("capacity"),
+                total("rate", ~produces()).alias("demand"),
+            )
+        )
+        blocks = tables["machines"].groupBy(self.BLOCK).agg(F.bit_or("bit").alias("slots"))
+        machines = blocks.groupBy(self.KEY).agg(
+            F.sum(F.bit_count("slots")).alias("live_machines"),
+            F.sort_array(F.collect_list(F.struct("planet_id", "block", "slots"))).alias("counted"),
         )
-        self.additions.record(additions.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        return machines.join(rates, self.KEY, "left").fillna(0, list(self.FIGURES))

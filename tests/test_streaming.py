@@ -16,7 +16,7 @@ from beltline.records import GAME, RECORD_KEY
 from beltline.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, with_topic
 from beltline.streaming.alerts import BaselineDrops, ShortageAlerts, usual_output
 from beltline.streaming.archives import DeduplicatedHistory, RawArchive, offset_ledger
-from beltline.streaming.captures import CaptureThrottle, FamilyCapacity
+from beltline.streaming.captures import CaptureCodes, CaptureThrottle, FamilyCapacity
 from beltline.streaming.current_state import (
     CountedState,
     CurrentState,
@@ -26,7 +26,7 @@ from beltline.streaming.current_state import (
 from beltline.streaming.dashboards import GameTotals, PlaySessions, ProductionWindows
 from beltline.streaming.exports import ExportLatency, ExportState, sightings
 from beltline.streaming.sample_table import SampleTable
-from tests.builders import START, START_MS, envelope, message, record, upload
+from tests.builders import START, START_MS, catalogs, envelope, machine, message, record, upload
 from tests.support import assert_same_rows, data_files, tuples, write_rows
 
 ARRIVAL_ORDER = "msg_time, partition_id, msg_offset"
@@ -111,6 +111,18 @@ def test_family_capacity_counts_a_machine_once_across_batches(awkward, destinati
     assert_same_rows(job.read(), awkward.sql(streams_sql.FAMILY_CAPACITY_SQL))
 
 
+def test_family_capacity_keeps_a_bit_per_machine(world_of, destination, feed, monkeypatch):
+    monkeypatch.setattr(FamilyCapacity, "SMALL_BATCH_ROWS", 10)
+    monkeypatch.setattr(CaptureCodes, "MAX_LISTED", 1)
+    job = FamilyCapacity(destination, world_of(**catalogs()).tables)
+    for slots in [*range(1, 101), 63], range(60, 192):
+        silos = [machine("silo", slot, tick=tick) for slot in slots for tick in (1, 2)]
+        result = job.catch_up(feed.add("machines", silos))
+    assert tuples(result) == [("007", tick, "silo", 191, 191, 0, 0) for tick in (1, 2)]
+    assert tuples(job.additions.table.read().selectExpr("sum(size(counted))")) == [(8,)]
+    assert not (Path(destination.checkpoint) / "state").exists()
+
+
 def test_export_state_survives_restarts_and_quarantines_once(awkward, destination, feed):
     parts = thirds(awkward, "snapshot_exports")
     job = run_with_restarts(ExportState, destination, feed, "snapshot_exports", parts)
