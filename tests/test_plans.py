@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from beltline.capacity import captures, flows, snapshots
+from beltline.capacity.export import snapshot_documents
 from beltline.operators import sequences
 from beltline.plans import capacity, capacity_sql, changes, history, learning, supply
 from beltline.session import JOINS_NEED_ALL_KEYS
@@ -127,3 +128,9 @@ def test_a_snapshot_shuffles_only_by_capture_in_any_session(awkward, large_table
     snapshot = snapshots.production_snapshot(large_tables)
     assert shuffles_within_captures(snapshot, capsys) == []
     assert_same_rows(snapshot, awkward.sql(capacity_sql.PRODUCTION_SNAPSHOT_SQL))
+
+
+def test_refused_records_are_found_before_any_further_shuffle(awkward, large_tables, capsys):
+    refused = snapshots.unloadable_records(snapshots.production_snapshot(large_tables))
+    assert shuffles_within_captures(refused, capsys) == []
+    assert_same_rows(refused, awkward.sql(capacity_sql.UNLOADABLE_RECORDS_SQL))
