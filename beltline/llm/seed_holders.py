@@ -158,7 +158,8 @@ class HolderSearch:
     def _streaks(self, words: Words, places: pa.Array) -> list[list[int]]:
         """Each streak's row and first place, its number of places and the words between them."""
         places, bounds = list_parts(places)
-        table = np.array([owners_of(bounds), *(field.to_numpy() for field in places.flatten())])
+        fields = (places.field(name).to_numpy() for name in (*_CELL, "seeds", "offset"))
+        table = np.array([owners_of(bounds), *fields])
         table = table[:, np.lexsort(table[::-1])]
         rows, *_, seeds, offsets = table
         place, bit = np.nonzero(_bit_rows(seeds))

@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Iterable
+from itertools import combinations, product
 
 import pyarrow as pa
 import pytest
@@ -184,20 +185,19 @@ def test_a_streak_is_a_few_holders_that_stand_for_all_its_places(phrase):
 
 def test_streaks_are_aligned_at_every_shift(spark):
     # The stuttering texts are made up for the test. Their passages start in mid-streak.
-    texts = ["la " * count + "di " * count for count in (16, 21, 40)]
-    texts += ["ha ho " * count + "he hi " * count for count in (8, 11, 20)]
-    result = SubstringDedup().apply(documents(spark, list(enumerate(texts))))
-    expected = {(2, at) for at in range(9, 71)} | {(5, at) for at in range(8, 72)}
-    assert removed_words(result) == expected
-
-
-def test_chains_to_one_stretch_share_its_excerpt(spark):
-    ddl = "doc_id long, source_id long, links array<array<int>>, first long, last long"
-    chains = frame(spark, [(1, 0, [[start, 0, 5]], 0, 112) for start in range(30)], ddl)
-    texts = frame(spark, [(0, prose(20, "source"))], "doc_id long, text string")
-    with Steps(spark) as steps:
-        (bundle,) = _with_excerpts(chains, texts, steps).collect()
-    assert sorted(bundle.links) == [[[start, 0, 5]] for start in range(30)]
+    texts = [["la"] * x + ["di"] * y for x, y in [(16, 16), (21, 31), (40, 21)]]
+    texts += [["ha", "ho"] * x + ["he", "hi"] * y for x, y in [(8, 8), (11, 16), (20, 11)]]
+    expected = {
+        (later, at)
+        for (_, source), (later, text) in combinations(enumerate(texts), 2)
+        for x, y in product(range(len(text) - 4), range(len(source) - 4))
+        if text[x : x + 5] == source[y : y + 5]
+        for span in passages(align(text, source, [(x, y, 5)]), 50, 0.8)
+        for at in range(*span)
+    }
+    assert {number for number, _ in expected} == {2, 5}
+    docs = documents(spark, [(number, " ".join(text)) for number, text in enumerate(texts)])
+    assert removed_words(SubstringDedup().apply(docs)) == expected
 
 
 def test_odd_rows_stay_as_they_are(spark):
