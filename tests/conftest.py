@@ -20,6 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # ``rows_moved`` reads the metrics of past stages, of which Spark keeps just a thousand.
+        "spark.ui.retainedStages": "100000",
         # Far from UTC and off the full hour, so that any dependence on the session zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }

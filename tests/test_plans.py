@@ -134,3 +134,9 @@ def test_refused_records_are_found_before_any_further_shuffle(awkward, large_tab
     refused = snapshots.unloadable_records(snapshots.production_snapshot(large_tables))
     assert shuffles_within_captures(refused, capsys) == []
     assert_same_rows(refused, awkward.sql(capacity_sql.UNLOADABLE_RECORDS_SQL))
+
+
+def test_documents_are_built_in_the_tasks_that_hold_their_captures(large_tables, capsys):
+    due = captures.lookup(large_tables["game_states"], captures.CAPTURE)
+    documents = snapshot_documents(due, snapshots.production_snapshot(large_tables, due))
+    assert shuffles_within_captures(documents, capsys) == []
