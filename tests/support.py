@@ -3,7 +3,7 @@
 import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import duckdb
@@ -121,9 +121,14 @@ def assert_same_types(actual: DataFrame, expected: pa.Table) -> None:
     assert ours == [(field.name, kind(field)) for field in expected.schema]
 
 
-@contextmanager
-def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+def rows_moved(spark: SparkSession) -> AbstractContextManager[Counter]:
     """Counts the rows that the jobs of a ``with`` block have ``read`` and ``written``."""
+    return stage_totals(spark, read="inputRecords", written="outputRecords")
+
+
+@contextmanager
+def stage_totals(spark: SparkSession, **metrics: str) -> Iterator[Counter]:
+    """Sums, under the given names, stage ``metrics`` over the jobs of a ``with`` block."""
     context = spark.sparkContext._jsc.sc()
 
     def next_stage() -> int:
@@ -133,7 +138,7 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
     moved, first = Counter(), next_stage()
     yield moved
     for stage in map(context.statusStore().lastStageAttempt, range(first, next_stage())):
-        moved.update(read=stage.inputRecords(), written=stage.outputRecords())
+        moved.update({name: getattr(stage, metric)() for name, metric in metrics.items()})
 
 
 def data_files(folder: str) -> set[str]:

@@ -14,8 +14,16 @@ from beltline.plans import capacity_sql, changes, changes_sql
 from beltline.records import FIELDS, GAME, RECORD_COLUMNS, SNAPSHOT_FIELDS, TICK
 from beltline.sources.documents import read_snapshot_json, write_snapshot_json
 from beltline.sources.topics import MESSAGE_ID, FolderTopic
-from tests.builders import START, at, history_row, record, upload
-from tests.support import assert_same_rows, data_files, dicts, tuples
+from beltline.streaming import current_state, job
+from tests.builders import START, at, envelope, history_row, message, record, upload
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    dicts,
+    stage_totals,
+    temporary_setting,
+    tuples,
+)
 
 
 def test_documents_give_back_exactly_their_snapshots(spark, world, destination):
@@ -117,3 +125,47 @@ def test_ingestion_accepts_exactly_the_valid_published_rows(spark, awkward, tmp_
         accepted_changes(messages).select(RECORD_COLUMNS),
         valid.withColumn("event_time", F.unix_millis("event_time")).select(RECORD_COLUMNS),
     )
+
+
+def test_uploads_grouped_by_day_are_loaded_without_a_shuffle(spark, world_of, destination):
+    documents = [upload(day, [record(), record(Product="Belt")], at(days=day)) for day in (1, 2)]
+    uploads = world_of(snapshot_exports=documents).tables["snapshot_exports"]
+    loader = HistoryLoad(destination)
+    with stage_totals(spark, shuffled="shuffleWriteRecords") as totals:
+        loader.load(uploads, by_day=True)
+    # The one row is the count of the screened records.
+    assert totals["shuffled"] == 1
+    loader.load(uploads, by_day=True)
+    assert loader.read().count() == 4
+
+
+def test_a_merge_holds_every_reject_but_no_superseded_message(feed, destination, monkeypatch):
+    held = []
+
+    def counting(rows):
+        held.append(rows.count())
+        return job.cached(rows)
+
+    monkeypatch.setattr(current_state, "cached", counting)
+    versions = [message(tick, envelope(record(game_time_elapsed=tick))) for tick in range(200)]
+    # Made up for the test: newer records of the same key that break a rule, one of them twice.
+    invalid = envelope(record(game_time_elapsed=999, Star="x" * 41))
+    rejects = [message(offset, invalid) for offset in (200, 201, 201)]
+    state = current_state.CurrentState(destination)
+    rows = state.catch_up(feed.add("change_events", versions + rejects))
+    assert held == [4]
+    assert tuples(rows.select(TICK)) == [(199,)]
+    assert tuples(state.quarantine.read().select("msg_offset")) == [(200,), (201,), (201,)]
+
+
+def test_many_partitions_are_listed_once_and_in_few_tasks(spark, destination):
+    games = 10 * spark.sparkContext.defaultParallelism
+    table = destination.table("id bigint, game bigint", "game")
+    table.append(spark.range(games).withColumn("game", F.col("id")))
+    with (
+        temporary_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.threshold", "1"),
+        stage_totals(spark, tasks="numCompleteTasks") as totals,
+    ):
+        table.list_files()
+        assert destination.read().count() == games
+    assert totals["tasks"] < games

@@ -140,3 +140,18 @@ def test_documents_are_built_in_the_tasks_that_hold_their_captures(large_tables,
     due = captures.lookup(large_tables["game_states"], captures.CAPTURE)
     documents = snapshot_documents(due, snapshots.production_snapshot(large_tables, due))
     assert shuffles_within_captures(documents, capsys) == []
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_rows_of_chosen_captures_are_shuffled_once(
+    awkward, large_tables, capsys, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(captures, "MAX_BROADCAST_ROWS", broadcast_rows)
+    chosen = large_tables["machines"].select(captures.CAPTURE).where("tick > 1800")
+    snapshot = snapshots.production_snapshot(large_tables, chosen)
+    snapshot.explain("formatted")
+    assert "SortMergeJoin LeftSemi" not in capsys.readouterr().out
+    assert shuffles_within_captures(snapshot, capsys) == []
+    expected = f"FROM ({capacity_sql.PRODUCTION_SNAPSHOT_SQL}) WHERE game_time_elapsed > 1800"
+    assert awkward.rows(expected)
+    assert_same_rows(snapshot, awkward.sql(expected))
