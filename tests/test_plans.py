@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from beltline.capacity import captures, flows, snapshots
 from beltline.capacity.export import snapshot_documents
-from beltline.operators import sequences
+from beltline.operators import sequences, skew
 from beltline.plans import capacity, capacity_sql, changes, history, learning, supply
 from beltline.session import JOINS_NEED_ALL_KEYS
 from tests.support import assert_same_rows, temporary_setting
@@ -155,3 +155,23 @@ def test_rows_of_chosen_captures_are_shuffled_once(
     expected = f"FROM ({capacity_sql.PRODUCTION_SNAPSHOT_SQL}) WHERE game_time_elapsed > 1800"
     assert awkward.rows(expected)
     assert_same_rows(snapshot, awkward.sql(expected))
+
+
+def test_larger_inventories_are_read_in_more_tasks(awkward, monkeypatch):
+    spark, scan_tasks, store = awkward.spark, [], captures.materialize
+
+    def counting(rows):
+        scan_tasks.append(awkward.tables["machines"].select("slot").rdd.getNumPartitions())
+        return store(rows)
+
+    monkeypatch.setattr(captures, "materialize", counting)
+    monkeypatch.setattr(skew, "ROWS_PER_SCAN", awkward.tables["machines"].count() // 40)
+    with (
+        temporary_setting(spark, "spark.sql.files.openCostInBytes", "0"),
+        temporary_setting(spark, "spark.sql.files.minPartitionNum", "2"),
+    ):
+        refused = awkward.run(capacity.unloadable_records)
+        assert spark.conf.get("spark.sql.files.minPartitionNum") == "2"
+    assert min(scan_tasks) >= 40
+    assert not any("machines" in path for path in refused.inputFiles())
+    assert_same_rows(refused, awkward.sql(capacity_sql.UNLOADABLE_RECORDS_SQL))
