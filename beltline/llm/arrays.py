@@ -57,6 +57,25 @@ def sorted_set(values: np.ndarray) -> np.ndarray:
     return values[run_starts(values)]
 
 
+def stable_sort(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned 64-bit ``hashes`` in order, and their former places; ties keep their order.
+
+    Sorting them with their places as the low bits is far quicker than ``np.argsort``. It leaves
+    only those in disorder that agree in all other bits.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    packed = hashes & ~low
+    packed |= np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    packed &= low
+    order = packed.view(np.int64)
+    hashes = hashes[order]
+    if (hashes[1:] < hashes[:-1]).any():
+        again = np.argsort(hashes, kind="stable")
+        return hashes[again], order[again]
+    return hashes, order
+
+
 def sliding(values: np.ndarray, width: int, combine) -> np.ndarray:
     """Fold each run of ``width`` values by doubling; ``combine`` must tolerate overlaps."""
     covered = 1
@@ -73,6 +92,14 @@ def window_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
     return sliding(padded, width, lambda first, second: mix(first * GOLDEN + second))
 
 
+def window_hashes_at(symbols: np.ndarray, width: int, places: np.ndarray) -> np.ndarray:
+    """The ``window_hashes`` of the whole windows at ``places``, without hashing what is between."""
+    starts = sorted_set(places)
+    lengths = np.minimum(np.diff(starts, append=len(symbols)), width)
+    hashes = window_hashes(symbols[ranges(starts, lengths)], width)
+    return hashes[bounds_of(lengths)[np.searchsorted(starts, places)]]
+
+
 def list_parts(lists: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     """The elements of an Arrow list column and the bounds of its rows; null rows are empty."""
     if isinstance(lists, pa.ChunkedArray):

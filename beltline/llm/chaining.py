@@ -3,7 +3,9 @@
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate
-from operator import add, itemgetter
+from operator import itemgetter
+
+import numpy as np
 
 # A run of equal words: its start in the text, its start in the source, and its length.
 Match = tuple[int, int, int]
@@ -19,6 +21,12 @@ SKIPS = sorted(
     ((own, other) for own in range(MAX_EDIT_WORDS + 1) for other in range(MAX_EDIT_WORDS + 1)),
     key=lambda skip: (max(skip), abs(skip[0] - skip[1])),
 )[1:]
+# So many words after a difference decide whether, and where, an alignment goes on.
+LOOKAHEAD = MAX_EDIT_WORDS + RESYNC_WORDS
+# So many ends of chains are followed at a time.
+SLICE_ENDS = 1 << 13
+# What the two sequences hold beyond their ends, which equals nothing in the other.
+_PAST_FIRST, _PAST_SECOND = [object()] * LOOKAHEAD, [object()] * LOOKAHEAD
 
 
 class PrefixMaximum:
@@ -56,6 +64,8 @@ def collinear_chains(matches: Sequence[Match]) -> list[list[Match]]:
     if len(matches) == 1:
         return [list(matches)]
     source_ends = sorted({source + length for _, source, length in matches})
+    if all(source < source_ends[0] for _, source, _ in matches):
+        return [[match] for match in sorted(matches, key=itemgetter(2), reverse=True)]
     ended = PrefixMaximum(len(source_ends))
     scores, previous = [0.0] * len(matches), [-1] * len(matches)
     events = [(start, True, number) for number, (start, _, _) in enumerate(matches)]
@@ -128,6 +138,8 @@ def align(text: list[int], source: list[int], chain: Iterable[Match]) -> list[Ma
 
 def _kept_words(first: list[int], second: list[int]) -> list[tuple[int, int]]:
     """The places of the words that the fewest edits between two short sequences leave alone."""
+    if set(first).isdisjoint(second):
+        return []
     equal = [(x, y) for x, own in enumerate(first) for y, word in enumerate(second) if own == word]
     best = {(-1, -1): (0, [])}
     for x, y in [*equal, (len(first), len(second))]:
@@ -151,20 +163,54 @@ def _leading_runs(first: list[int], second: list[int]) -> Iterator[Match]:
         if room - size < RESYNC_WORDS:
             return
         x, y = x + size, y + size
-        ahead = MAX_EDIT_WORDS + 1
-        if set(first[x : x + ahead]).isdisjoint(second[y : y + ahead]):
-            return
-        own, other = _openings(first, x), _openings(second, y)
+        own, other = first[x : x + LOOKAHEAD], second[y : y + LOOKAHEAD]
         if set(own).isdisjoint(other):
             return
-        skips = ((a, b) for a, b in SKIPS if a < len(own) and [own[a]] == other[b : b + 1])
-        x, y = map(add, (x, y), next(skips))
+        own, other = own + _PAST_FIRST, other + _PAST_SECOND
+        for a, b in SKIPS:
+            if own[a] == other[b] and own[a : a + RESYNC_WORDS] == other[b : b + RESYNC_WORDS]:
+                x, y = x + a, y + b
+                break
+        else:
+            return
 
 
-def _openings(words: list[int], start: int) -> list[tuple[int, ...]]:
-    """The ``RESYNC_WORDS`` that follow each edit that can begin at ``start``, shortest first."""
-    ahead = words[start : start + MAX_EDIT_WORDS + RESYNC_WORDS]
-    return list(zip(*[ahead[shift:] for shift in range(RESYNC_WORDS)]))
+def extensions(texts: np.ndarray, sources: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For many ends of chains, the most words of the text that ``align`` adds there.
+
+    An end is a column of five numbers: its direction, 1 or -1, the next place in ``texts`` and in
+    ``sources``, and how many words each has left from there. Words are 32-bit hashes.
+    """
+    steps, x, y, own_room, other_room = ends
+    own_moved, other_moved = np.zeros_like(x), np.zeros_like(y)
+    own_skips, other_skips = np.array(SKIPS).T
+    sides = [(texts, x, own_room, own_moved, -1), (sources, y, other_room, other_moved, -2)]
+
+    def ahead(at: np.ndarray) -> Iterator[np.ndarray]:
+        for words, starts, room, moved, past in sides:
+            distances = moved[at] + np.arange(LOOKAHEAD)[:, None]
+            found = words.take(starts[at] + steps[at] * distances, mode="clip")
+            yield np.where(distances < room[at], found, np.int64(past))
+
+    waiting = np.flatnonzero(np.minimum(own_room, other_room) > 0)
+    for start in range(0, len(waiting), SLICE_ENDS):
+        active = waiting[start : start + SLICE_ENDS]
+        while len(active):
+            own, other = ahead(active)
+            size = np.logical_and.accumulate(own == other).sum(axis=0)
+            own_moved[active] += size
+            other_moved[active] += size
+            parted = size == 0
+            equal = own.compress(parted, axis=1)[:, None] == other.compress(parted, axis=1)
+            for _ in range(RESYNC_WORDS - 1):
+                equal = equal[:-1, :-1] & equal[1:, 1:]
+            in_step = equal[own_skips, other_skips]
+            rejoins = in_step.any(axis=0)
+            rejoined, skip = active[parted][rejoins], in_step[:, rejoins].argmax(axis=0)
+            own_moved[rejoined] += own_skips[skip] + RESYNC_WORDS
+            other_moved[rejoined] += other_skips[skip] + RESYNC_WORDS
+            active = np.concatenate((active[~parted], rejoined))
+    return own_moved
 
 
 def passages(runs: Sequence[Match], min_words: int, min_similarity: float) -> list[Span]:
@@ -181,6 +227,7 @@ def passages(runs: Sequence[Match], min_words: int, min_similarity: float) -> li
     breaks = [0, *(at for at, count in enumerate(edits) if count > MAX_EDIT_WORDS), len(runs)]
     found = []
     for first, last in zip(breaks, breaks[1:]):
+        end = runs[last - 1][0] + runs[last - 1][2]
         # A stretch is similar enough if this balance is no lower at its end than at its start.
         opening, closing, balance = [], [], 0.0
         for at in range(first, last):
@@ -188,9 +235,13 @@ def passages(runs: Sequence[Match], min_words: int, min_similarity: float) -> li
             closing.append(balance := balance + (1 - min_similarity) * runs[at][2])
         best_from_end = list(accumulate(reversed(closing), max))
         for at, level in enumerate(opening, first):
+            if end - runs[at][0] < min_words:
+                break
             own, _, length = runs[last - 1 - bisect_left(best_from_end, level - 1e-9)]
             if own + length - runs[at][0] >= min_words:
                 found.append((runs[at][0], own + length))
+            if own + length == end:
+                break
     return merged(found)
 
 
@@ -201,8 +252,13 @@ def extent(chain: Sequence[Match]) -> int:
 
 def covers(spans: Sequence[Span], chain: Sequence[Match], margin: int) -> bool:
     """Whether one of the ordered ``spans`` holds ``chain`` and ``margin`` words on either side."""
-    before = bisect_right(spans, chain[0][0] - margin, key=itemgetter(0))
-    return before > 0 and spans[before - 1][1] >= chain[-1][0] + chain[-1][2] + margin
+    return holds(spans, (chain[0][0] - margin, chain[-1][0] + chain[-1][2] + margin))
+
+
+def holds(spans: Sequence[Span], span: Span) -> bool:
+    """Whether ``span`` lies within one of the ordered ``spans``."""
+    before = bisect_right(spans, span[0], key=itemgetter(0))
+    return before > 0 and spans[before - 1][1] >= span[1]
 
 
 def merged(spans: Iterable[Span]) -> list[Span]:

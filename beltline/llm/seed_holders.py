@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from beltline.llm import chaining
 from beltline.llm.arrays import (
     GOLDEN,
+    as_lists,
+    as_struct,
     bounds_of,
     list_parts,
     owners_of,
@@ -29,10 +31,10 @@ from beltline.llm.arrays import (
     row_sums,
     run_starts,
     sorted_set,
+    stable_sort,
     window_hashes,
 )
 from beltline.llm.chaining import MAX_EDIT_WORDS, RESYNC_WORDS, SKIPS
-from beltline.llm.lookups import join_aggregate
 from beltline.llm.texts import Words, small_batches, split_words
 from beltline.operators.joins import broadcast_if_small
 from beltline.sources.storage import Steps, release_shuffles
@@ -49,6 +51,7 @@ SLICE_PAIRS = 1 << 14
 CACHED_ROWS = 256
 # The runs of one holder are marked in a table of this size, a power of two.
 RUN_SLOTS = 1 << 12
+PLACES = "array<struct<source_id: long, cell: int, seeds: long, offset: int>>"
 _CELL = ["source_id", "cell"]
 _CHAINS = pa.schema(
     {"doc_id": pa.int64(), "source_id": pa.int64(), "links": pa.list_(pa.list_(pa.int32()))}
@@ -82,34 +85,21 @@ class HolderSearch:
         """The words on either side of a seed that its chain to the first holder sees too."""
         return 2 * self.min_words
 
-    def requests(self, seeds: DataFrame) -> DataFrame:
-        """Each document's ``places``: its ``seeds`` of a cell, and the ``offset`` of column 0.
-
-        A seed that occurs only twice has no holder to offer but its first.
-        """
-        origins = (
-            seeds.groupBy("seed")
-            .agg(
-                F.min(F.struct("doc_id", "start")).alias("origin"),
-                F.max("doc_id").alias("last"),
-                F.count("*").alias("holders"),
-            )
-            .where("origin.doc_id < last AND holders > 2")
-            .selectExpr(
-                "seed",
-                "origin.doc_id AS source_id",
-                f"int(origin.start DIV {CELL_WORDS}) AS cell",
-                f"origin.start % {CELL_WORDS} AS bit",
-            )
-        )
-        return (
-            join_aggregate(seeds, origins, "seed")
-            .repartition("doc_id")
-            .groupBy("doc_id", *_CELL, F.expr(f"start - bit - {self.reach}").alias("offset"))
-            .agg(F.expr("bit_or(shiftleft(1L, bit))").alias("seeds"))
-            .groupBy("doc_id")
-            .agg(F.collect_list(F.struct(*_CELL, "seeds", "offset")).alias("places"))
+    def requests(self, occurrences: pa.RecordBatch) -> pa.Table:
+        """Each document's ``places``: its ``seeds`` of a cell, and the ``offset`` of column 0."""
+        own, start, sources, source_start = (
+            occurrences[name].to_numpy()
+            for name in ("doc_id", "start", "source_id", "source_start")
         )
+        cells, bits = np.divmod(source_start, CELL_WORDS)
+        keys = own, sources, cells, start - bits - self.reach
+        order = np.lexsort(keys[::-1])
+        firsts = np.flatnonzero(np.any([run_starts(key[order]) for key in keys], axis=0))
+        seeds = np.bitwise_or.reduceat(np.int64(1) << bits[order], firsts)
+        own, sources, cells, offsets = (key[order[firsts]] for key in keys)
+        places = as_struct(source_id=sources, cell=cells, seeds=seeds, offset=offsets)
+        bounds = np.append(np.flatnonzero(run_starts(own)), len(own))
+        return pa.table({"doc_id": own[bounds[:-1]], "places": as_lists(places, bounds)})
 
     def chains(self, requested: DataFrame, steps: Steps) -> DataFrame:
         """The ``links`` from a ``doc_id`` to a ``source_id``, given requests with their texts."""
@@ -136,8 +126,9 @@ class HolderSearch:
                 .where("rank = 1")
                 .drop("rank")
             )
+            tiles = self._tiles(holders)
             release_shuffles(spark)
-            found = self._tiles(holders).mapInArrow(
+            found = tiles.mapInArrow(
                 search, "doc_id long, source_id long, links array<array<int>>"
             )
             return steps.keep(found.distinct())
@@ -231,7 +222,7 @@ class HolderSearch:
         shares only runs that are not used up, so the search ends once those can cut no more. Its
         most common runs, as far as they can cut nothing by themselves, are not tried at all.
         """
-        cut = _spread(_Runs(grid, self.min_words).earlier > 0, self.min_words)
+        cut = _spread(grid.repeated(self.min_words), self.min_words)
         runs = _Runs(grid, min(RESYNC_WORDS, self.seed_words))
 
         def hopeful(rows: np.ndarray, used: int) -> np.ndarray:
@@ -368,6 +359,32 @@ class _Grid:
     def text(self, row: int) -> list[int]:
         return self.words[self.bounds[row] : self.bounds[row + 1]].tolist()
 
+    def sorted_runs(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The places of all runs of ``size`` words in the flat grid, and which open a group.
+
+        A group has the equal runs of one tile, in the order of their rows.
+        """
+        counts = np.maximum(np.diff(self.bounds) - size + 1, 0)
+        tiles, keys = self.tiles.astype(np.uint64) * GOLDEN, []
+        for rows in _parts(np.arange(len(counts))):
+            first, last = self.bounds[rows[0]], self.bounds[rows[-1] + 1]
+            hashes = window_hashes(self.words[first:last].astype(np.uint64), size)
+            hashes = hashes[ranges(self.bounds[rows] - first, counts[rows])]
+            keys.append(hashes + np.repeat(tiles[rows], counts[rows]))
+        keys, order = stable_sort(np.concatenate(keys))
+        places = ranges(np.arange(len(counts)) * self.shape[1] + self.indents, counts)
+        return places[order], run_starts(keys)
+
+    def repeated(self, size: int) -> np.ndarray:
+        """By row and column, whether a lower id has the run of ``size`` words that starts there."""
+        places, new_run = self.sorted_runs(size)
+        shared = ~(new_run & np.roll(new_run, -1))
+        places, new_run = places[shared], new_run[shared]
+        ids = self.ids[places // self.shape[1]]
+        found = np.zeros(self.shape, bool)
+        found.ravel()[places] = ids != ids[new_run][np.cumsum(new_run) - 1]
+        return found
+
 
 class _Runs:
     """An index of a grid's runs of ``size`` words.
@@ -376,15 +393,8 @@ class _Runs:
     """
 
     def __init__(self, grid: _Grid, size: int):
-        counts = np.maximum(np.diff(grid.bounds) - size + 1, 0)
-        rows = owners_of(bounds_of(counts)).astype(np.int32)
-        keys = window_hashes(grid.words.astype(np.uint64), size)[ranges(grid.bounds[:-1], counts)]
-        keys += (grid.tiles.astype(np.uint64) * GOLDEN)[rows]
-        order = np.argsort(keys)
-        new_run = run_starts(keys[order])
-        # Two quick sorts take less time than one stable sort.
-        order = np.sort(np.cumsum(new_run) << 32 | order).astype(np.int32)
-        rows, columns = rows[order], ranges(grid.indents, counts)[order]
+        starts, new_run = grid.sorted_runs(size)
+        rows = (starts // grid.shape[1]).astype(np.int32)
         listed = new_run | run_starts(rows)
         places = np.cumsum(listed, dtype=np.int32) - 1
         firsts = np.maximum.accumulate(places * new_run)
@@ -392,9 +402,9 @@ class _Runs:
 
         self.size, self._rows, self._seed_starts = size, rows[listed], grid.seed_starts
         self.earlier = np.zeros(grid.shape, np.int32)
-        self.earlier[rows, columns] = own_firsts - firsts
+        self.earlier.ravel()[starts] = own_firsts - firsts
         self._firsts = np.full(grid.shape, -1, np.int32)
-        self._firsts[rows, columns] = firsts
+        self._firsts.ravel()[starts] = firsts
 
     def left(self, rows: np.ndarray, used: int) -> np.ndarray:
         """Where the runs start that have over ``used`` earlier holders and lead to a seed."""

@@ -5,7 +5,8 @@
    document for a passage that a third of the corpus shares than for one that two documents share.
 3. The matches between two documents are chained, in order and with gap costs.
 4. Each chain gets the stretch of the source that it covers, is aligned with it word by word,
-   and whatever is long and similar enough is cut from the later document.
+   and whatever is long and similar enough is cut from the later document. The ends of all chains
+   are followed together first, which spares aligning those that can cut nothing more.
 5. Two documents may go on agreeing where both part from the first occurrence. The passages that
    straddle the ends of long matches are therefore compared as well, so no exact repeat is missed.
 6. For repeats with changes, the further holders of each seed are searched as ``seed_holders``
@@ -14,7 +15,6 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -25,16 +25,20 @@ from pyspark.sql import functions as F
 
 from beltline.llm import chaining
 from beltline.llm.arrays import (
+    GOLDEN,
     bounds_of,
     list_parts,
+    mix,
     owners_of,
+    ranges,
     run_starts,
     sliding,
     sorted_set,
     window_hashes,
+    window_hashes_at,
 )
 from beltline.llm.lookups import join_aggregate
-from beltline.llm.seed_holders import HolderSearch
+from beltline.llm.seed_holders import PLACES, HolderSearch
 from beltline.llm.texts import (
     Words,
     identified_texts,
@@ -53,11 +57,15 @@ _SPANS = pa.list_(pa.struct([("first_word", pa.int32()), ("n_words", pa.int32())
 
 
 class _Chain(NamedTuple):
-    """Matches in order, with the hashed words of their source from word ``first`` on."""
+    """Matches in order, with the hashed words of their source from word ``first`` on.
+
+    Their alignment stays within the words ``reach`` of the text.
+    """
 
     first: int
     excerpt: bytes
     links: list[chaining.Match]
+    reach: chaining.Span
 
 
 @dataclass(frozen=True)
@@ -91,6 +99,10 @@ class SubstringDedup:
         """
         return self.min_words - self.window + 1
 
+    @property
+    def _holder_search(self) -> HolderSearch:
+        return HolderSearch(self.min_words, self.min_similarity, self.seed_words, self.tile_rows)
+
     def apply(self, docs: DataFrame, spans_column: str = "removed") -> DataFrame:
         """``docs`` with the passages cut from ``text`` and listed in ``spans_column``.
 
@@ -104,49 +116,49 @@ class SubstringDedup:
         with Steps(spark) as steps:
             repeated = steps.keep(_repeated(self._seeds(texts)))
             release_shuffles(spark)
-            chains = steps.keep(self._chains(self._matches(repeated)))
-            release_shuffles(spark)
-            further = self._further_chains(repeated, texts, steps)
-            release_shuffles(spark)
+            leads = steps.keep(self._leads(self._occurrences(repeated)), replacing=repeated)
+            chains = self._with_stretches(leads.where("source_id IS NOT NULL").drop("places"))
+            further = self._further_chains(leads, texts, steps)
+            to_earlier = chains.where("source_id < doc_id").union(further)
+            sources = _with_excerpts(to_earlier, texts, steps)
             overhangs = self._overhangs(chains, texts, steps)
-            release_shuffles(spark)
-            evidence = materialize(
-                _with_excerpts(chains.where("source_id < doc_id").union(further), texts, steps)
-                .groupBy("doc_id")
-                .agg(F.collect_list(F.struct("first", "excerpt", "links")).alias("chains"))
-                .join(overhangs, "doc_id", "full")
-                .select("doc_id", F.struct("chains", "overhangs").alias("evidence"))
-            )
         release_shuffles(spark)
 
-        found, cut = spare_name("evidence"), spare_name("cut")
-        joined = docs.join(evidence.toDF("doc_id", found), "doc_id", "left")
+        chained, exact, cut = map(spare_name, ["chains", "overhangs", "cut"])
+        by_document = sources.groupBy("doc_id").agg(
+            F.collect_list(F.struct("first", "excerpt", "links")).alias(chained)
+        )
+        joined = docs.join(by_document, "doc_id", "left")
+        joined = joined.join(overhangs.toDF("doc_id", exact), "doc_id", "left")
         changes = {
             "text": F.coalesce(F.col(cut)["text"], "text"),
             spans_column: F.coalesce(F.col(cut)["spans"], F.array().cast(SPANS)),
         }
-        affected = F.when(F.col(found).isNotNull(), F.col("text"))
-        result = joined.withColumn(cut, self._cut(affected, F.col(found))).withColumns(changes)
+        affected = F.when(F.col(chained).isNotNull() | F.col(exact).isNotNull(), F.col("text"))
+        shortened = self._cut(affected, F.col(chained), F.col(exact))
+        result = joined.withColumn(cut, shortened).withColumns(changes)
         names = dict.fromkeys([*docs.columns, spans_column])
         return result.select(*("`{}`".format(name.replace("`", "``")) for name in names))
 
     def _seeds(self, texts: DataFrame) -> DataFrame:
-        """The seeds of all texts.
+        """The seeds of all texts, each for ``repeats`` words in a row from ``start`` on.
 
-        Two occurrences are enough to show that a seed repeats. A batch's further ones get a
-        ``salt``, which keeps a very common seed from filling one task.
+        Two occurrences are enough to show that a seed repeats, and have it as their ``lot``. A
+        batch's further ones have their id, which keeps a very common seed from filling one task.
         """
 
         def sow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for whole in batches:
-                seeds = pa.concat_batches(map(self._winnow, small_batches([whole])))
+                seeds = pa.concat_batches(map(_folded, map(self._winnow, small_batches([whole]))))
                 order = np.argsort(keys := seeds["seed"].to_numpy())
                 among_first = np.ones(len(keys), bool)
                 among_first[order[2:]] = keys[order[2:]] != keys[order[:-2]]
-                salt = pa.array(seeds["doc_id"].to_numpy(), mask=among_first)
-                yield seeds.append_column("salt", salt)
+                lots = np.where(among_first, keys, seeds["doc_id"].to_numpy())
+                yield seeds.append_column("lot", pa.array(lots))
 
-        return texts.mapInArrow(sow, "seed long, context int, doc_id long, start int, salt long")
+        return texts.mapInArrow(
+            sow, "seed long, context int, doc_id long, start int, repeats int, lot long"
+        )
 
     def _winnow(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         words = split_words(batch["text"])
@@ -156,7 +168,10 @@ class SubstringDedup:
         kmers[remaining < self.seed_words] = 0
         minima = sliding(np.concatenate((edge, kmers, edge)), self.window, np.minimum)
         chosen = np.flatnonzero((sliding(minima, self.window, np.maximum) == kmers) & (kmers != 0))
-        contexts = window_hashes(words.hashes, self.context_words)[chosen].astype(np.int32)
+        contexts = kmers[chosen]
+        for shift in range(self.context_words - self.seed_words, 0, -self.seed_words):
+            contexts = mix(contexts * GOLDEN + kmers.take(chosen + shift, mode="clip"))
+        contexts = contexts.astype(np.int32)
         owners = np.searchsorted(words.bounds, chosen, "right") - 1
         return pa.record_batch(
             {
@@ -167,8 +182,11 @@ class SubstringDedup:
             }
         )
 
-    def _matches(self, repeated: DataFrame) -> DataFrame:
-        """For each document and source, the seeds that first occur in that source.
+    def _occurrences(self, repeated: DataFrame) -> DataFrame:
+        """Each occurrence of a seed with the first, its source.
+
+        It is to be ``chained`` with that source, or ``searched`` among the other holders, or both.
+        A seed that occurs only twice has no holder to offer but its first.
 
         A document is its own source where it repeats a long seed that later ones hold too. Those
         matches are never cut, but their ends may be where a later document copied from.
@@ -178,45 +196,56 @@ class SubstringDedup:
             F.when(F.col("context").isNotNull(), F.xxhash64("seed", "context")).alias("key"),
             F.lit(self.context_words).alias("length"),
         )
-        seeds = repeated.select("doc_id", "start", F.inline(F.array(short, long))).dropna()
+        both = F.inline(F.array(short, long))
+        seeds = repeated.select("doc_id", "start", "repeats", both).where("key IS NOT NULL")
         origins = (
             seeds.groupBy("key")
-            .agg(F.min(F.struct("doc_id", "start")).alias("origin"), F.max("doc_id").alias("last"))
+            .agg(
+                F.min(F.struct("doc_id", "start")).alias("origin"),
+                F.max("doc_id").alias("last"),
+                (F.sum("repeats") > 2).alias("common"),
+            )
             .where("origin.doc_id < last")
-            .selectExpr("key", "origin.doc_id AS source_id", "origin.start AS source_start")
+            .selectExpr(
+                "key", "origin.doc_id AS source_id", "origin.start AS source_start", "common"
+            )
         )
-        repeats_itself = f"length = {self.context_words} AND source_start < start"
+        repeats_itself = f"length = {self.context_words} AND source_start < start + repeats - 1"
         return (
             join_aggregate(seeds, origins, "key")
-            .where(f"source_id < doc_id OR ({repeats_itself})")
-            .groupBy("doc_id", "source_id")
-            .agg(F.collect_list(F.array("start", "source_start", "length")).alias("matches"))
+            .selectExpr(
+                *("doc_id", "start", "repeats", "source_id", "source_start", "length"),
+                f"source_id < doc_id OR ({repeats_itself}) AS chained",
+                f"common AND length = {self.seed_words} AS searched",
+            )
+            .where("chained OR searched")
         )
 
-    def _chains(self, matches: DataFrame) -> DataFrame:
-        """One row per chain, with the words ``first`` to ``last`` that it needs of its source."""
-
-        def straight_chains(runs: list[chaining.Match]) -> Iterator[list[chaining.Match]]:
-            for chain in chaining.collinear_chains(runs):
-                yield from chaining.straight_parts(chain)
+    def _leads(self, occurrences: DataFrame) -> DataFrame:
+        """A row per chain to a source, and one for a document's ``places`` among other holders."""
 
-        @F.arrow_udf("array<array<array<int>>>")
-        def chained(by_pair: pa.Array) -> pa.Array:
-            chains = [list(straight_chains(runs)) for runs in _maximal_runs(by_pair)]
-            return pa.array(chains, pa.list_(pa.list_(pa.list_(pa.int32()))))
+        def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in map(_unfolded, _whole_documents(batches)):
+                chains = _chains(batch.filter(batch["chained"]))
+                requests = self._holder_search.requests(batch.filter(batch["searched"]))
+                both = pa.concat_tables([chains, requests], promote_options="default")
+                yield from both.combine_chunks().to_batches()
 
-        return self._with_stretches(
-            matches.select("doc_id", "source_id", F.explode(chained("matches")).alias("links"))
+        return (
+            occurrences.repartition("doc_id")
+            .sortWithinPartitions("doc_id")
+            .mapInArrow(
+                follow, f"doc_id long, source_id long, links array<array<int>>, places {PLACES}"
+            )
         )
 
-    def _further_chains(self, repeated: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
-        """Like ``_chains``, to holders of a seed other than the first. Releases ``repeated``."""
-        search = HolderSearch(self.min_words, self.min_similarity, self.seed_words, self.tile_rows)
-        requests = steps.keep(search.requests(repeated), replacing=repeated)
-        release_shuffles(texts.sparkSession)
-        return self._with_stretches(search.chains(_with_texts(requests, texts), steps))
+    def _further_chains(self, leads: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
+        """The chains to holders of a seed other than the first."""
+        requests = leads.where("source_id IS NULL").select("doc_id", "places")
+        return self._with_stretches(self._holder_search.chains(_with_texts(requests, texts), steps))
 
     def _with_stretches(self, chains: DataFrame) -> DataFrame:
+        """Each chain with the words ``first`` to ``last`` that it needs of its source."""
         # A passage under twice the least length may be similar enough only as a whole.
         start = f"links[0][1] - {2 * self.min_words}"
         end = f"element_at(links, -1)[1] + element_at(links, -1)[2] + {2 * self.min_words}"
@@ -251,23 +280,22 @@ class SubstringDedup:
         def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return map(self._straddling, small_batches(batches))
 
-        with Steps(texts.sparkSession) as own_steps:
-            straddling = own_steps.keep(
-                _with_texts(own_steps.keep(requests), texts).mapInArrow(
-                    fingerprint, "key long, doc_id long, start int"
-                )
-            )
-            origins = (
-                straddling.groupBy("key")
-                .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
-                .where("source_id < last")
-            )
-            return steps.keep(
-                join_aggregate(straddling, origins, "key")
-                .where("source_id < doc_id")
-                .groupBy("doc_id")
-                .agg(F.collect_set(F.struct("start", "key")).alias("overhangs"))
+        straddling = steps.keep(
+            _with_texts(steps.keep(requests), texts).mapInArrow(
+                fingerprint, "key long, doc_id long, start int"
             )
+        )
+        origins = (
+            straddling.groupBy("key")
+            .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"))
+            .where("source_id < last")
+        )
+        return materialize(
+            join_aggregate(straddling, origins, "key")
+            .where("source_id < doc_id")
+            .groupBy("doc_id")
+            .agg(F.collect_set(F.struct("start", "key")).alias("overhangs"))
+        )
 
     def _straddling(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """A hash of the ``min_words`` from each of ``window - 1`` starts, from ``firsts`` on."""
@@ -280,14 +308,14 @@ class SubstringDedup:
         owners = np.searchsorted(words.bounds, places, "right") - 1
         return pa.record_batch(
             {
-                "key": self._passage_keys(words)[places],
+                "key": self._passage_keys(words, places),
                 "doc_id": batch["doc_id"].to_numpy()[owners],
                 "start": (places - words.bounds[owners]).astype(np.int32),
             }
         )
 
-    def _passage_keys(self, words: Words) -> np.ndarray:
-        return window_hashes(words.hashes, self.min_words).view(np.int64)
+    def _passage_keys(self, words: Words, places: np.ndarray) -> np.ndarray:
+        return window_hashes_at(words.hashes, self.min_words, places).view(np.int64)
 
     def _confirmed(self, words: Words, overhangs: pa.Array) -> list[list[chaining.Span]]:
         """Each text's overhangs as spans, without those of another text with the same id."""
@@ -295,28 +323,31 @@ class SubstringDedup:
         starts, keys = (field.to_numpy() for field in entries.flatten())
         owners = owners_of(bounds)
         held = starts + self.min_words <= np.diff(words.bounds)[owners]
-        held[held] = self._passage_keys(words)[(words.bounds[owners] + starts)[held]] == keys[held]
+        held[held] = self._passage_keys(words, (words.bounds[owners] + starts)[held]) == keys[held]
         spans = zip(starts[held].tolist(), (starts[held] + self.min_words).tolist())
         return _by_row(list(spans), bounds_of(held)[bounds])
 
-    def _cut(self, text: Column, evidence: Column) -> Column:
+    def _cut(self, text: Column, chains: Column, overhangs: Column) -> Column:
         """The shortened ``text`` and its ``spans``, or null if nothing is to be cut."""
 
         def aligned(words: np.ndarray, chains: list[_Chain]) -> list[chaining.Span]:
-            """Long chains go first, and one deep in a passage found before is not aligned."""
+            """Long chains go first. One that stays in a passage, or is deep in it, is left out."""
+            if not chains:
+                return []
             own, spans = _short_hashes(words).tolist(), []
-            words_of = lru_cache(lambda excerpt: np.frombuffer(excerpt, "<u4").tolist())
             for chain in sorted(chains, key=_longest_first):
+                if chaining.holds(spans, chain.reach):
+                    continue
                 if not chaining.covers(spans, chain.links, 2 * self.min_words):
                     links = [(x, y - chain.first, length) for x, y, length in chain.links]
-                    runs = chaining.align(own, words_of(chain.excerpt), links)
+                    runs = chaining.align(own, np.frombuffer(chain.excerpt, "<u4").tolist(), links)
                     if found := chaining.passages(runs, self.min_words, self.min_similarity):
                         spans = chaining.merged(spans + found)
             return spans
 
-        def cut_slice(texts: pa.Array, evidence: pa.Array) -> pa.Array:
-            words, (chains, overhangs), results = split_words(texts), evidence.flatten(), []
-            by_row = zip(_unpacked(chains), self._confirmed(words, overhangs))
+        def cut_slice(texts: pa.Array, chains: pa.Array, overhangs: pa.Array) -> pa.Array:
+            words, results = split_words(texts), []
+            by_row = zip(_unpacked(chains, words, self.min_words), self._confirmed(words, overhangs))
             for row, (own_chains, exact) in enumerate(by_row):
                 own = slice(words.bounds[row], words.bounds[row + 1])
                 spans = chaining.merged(aligned(words.hashes[own], own_chains) + exact)
@@ -326,24 +357,77 @@ class SubstringDedup:
             return pa.array(results, pa.struct([("text", pa.string()), ("spans", _SPANS)]))
 
         @F.arrow_udf(f"text string, spans {SPANS}")
-        def cut(texts: pa.Array, evidence: pa.Array) -> pa.Array:
-            return pa.concat_arrays([cut_slice(texts[at], evidence[at]) for at in slices_of(texts)])
+        def cut(texts: pa.Array, chains: pa.Array, overhangs: pa.Array) -> pa.Array:
+            return pa.concat_arrays(
+                [cut_slice(texts[at], chains[at], overhangs[at]) for at in slices_of(texts)]
+            )
 
         # Otherwise a filter on the result would be pushed down, and align everything again.
-        return cut.asNondeterministic()(text, evidence)
+        return cut.asNondeterministic()(text, chains, overhangs)
+
+
+def _folded(seeds: pa.RecordBatch) -> pa.RecordBatch:
+    """One row for the ``repeats`` of a seed and its context word after word, as in a stutter."""
+    # No context equals this number, which stands for a missing one.
+    contexts = seeds["context"].cast(pa.int64()).fill_null(1 << 32)
+    keys = [key.to_numpy() for key in (seeds["seed"], seeds["doc_id"], contexts)]
+    keys.append(seeds["start"].to_numpy() - np.arange(len(seeds)))
+    firsts = np.flatnonzero(np.any([run_starts(key) for key in keys], axis=0))
+    repeats = pa.array(np.diff(firsts, append=len(seeds)), pa.int32())
+    return seeds.take(firsts).append_column("repeats", repeats)
+
+
+def _unfolded(occurrences: pa.RecordBatch) -> pa.RecordBatch:
+    """A row for each of the ``repeats``. A seed's first occurrence is not chained with itself."""
+    starts, repeats = occurrences["start"].to_numpy(), occurrences["repeats"].to_numpy()
+    rows = {
+        name: np.repeat(occurrences[name].to_numpy(zero_copy_only=False), repeats)
+        for name in ("doc_id", "source_id", "source_start", "length", "chained", "searched")
+    }
+    rows["start"] = ranges(starts, repeats).astype(np.int32)
+    rows["chained"] &= (rows["source_id"] < rows["doc_id"]) | (rows["source_start"] < rows["start"])
+    return pa.record_batch(rows)
 
 
 def _repeated(seeds: DataFrame) -> DataFrame:
     """The occurrences of the seeds that occur more than once."""
-    occurrences = F.count("*").over(Window.partitionBy("seed", "salt"))
+    occurrences = F.count("*").over(Window.partitionBy("lot"))
     counted = seeds.withColumn("occurrences", occurrences)
-    return counted.where("salt IS NOT NULL OR occurrences > 1").drop("salt", "occurrences")
-
-
-def _maximal_runs(by_pair: pa.Array) -> list[list[chaining.Match]]:
+    return counted.where("lot != seed OR occurrences > 1").drop("lot", "occurrences")
+
+
+def _whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``batches`` in the order of ``doc_id``, cut anew so that no id is divided."""
+    held = []
+    for batch in filter(len, batches):
+        ids = batch["doc_id"].to_numpy()
+        if last := int(np.searchsorted(ids, ids[-1])):
+            yield pa.concat_batches([*held, batch[:last]])
+            held = []
+        held.append(batch[last:])
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _chains(matches: pa.RecordBatch) -> pa.Table:
+    """One row per chain of the ``matches`` between a document and a source."""
+    matches = matches.sort_by([("doc_id", "ascending"), ("source_id", "ascending")])
+    own, sources = matches["doc_id"].to_numpy(), matches["source_id"].to_numpy()
+    pairs = np.flatnonzero(run_starts(own) | run_starts(sources))
+    by_pair = [
+        [part for one in chaining.collinear_chains(runs) for part in chaining.straight_parts(one)]
+        for runs in _maximal_runs(matches, np.append(pairs, len(own)))
+    ]
+    pairs = pairs[owners_of(bounds_of([len(parts) for parts in by_pair]))]
+    links = pa.array([part for parts in by_pair for part in parts], pa.list_(pa.list_(pa.int32())))
+    return pa.table({"doc_id": own[pairs], "source_id": sources[pairs], "links": links})
+
+
+def _maximal_runs(matches: pa.RecordBatch, bounds: np.ndarray) -> list[list[chaining.Match]]:
     """Each pair's matches, with those that touch on one diagonal merged."""
-    triples, bounds = list_parts(by_pair)
-    start, source, length = triples.flatten().to_numpy().astype(np.int64).reshape(-1, 3).T
+    start, source, length = (
+        matches[name].to_numpy().astype(np.int64) for name in ("start", "source_start", "length")
+    )
     pair, shift = owners_of(bounds), source - start
     order = np.lexsort((start, shift, pair))
     pair, shift, start, end = pair[order], shift[order], start[order], (start + length)[order]
@@ -360,16 +444,52 @@ def _by_row(values: list, bounds: np.ndarray) -> list[list]:
     return [values[low:high] for low, high in pairwise(bounds.tolist())]
 
 
-def _unpacked(chains: pa.Array) -> list[list[_Chain]]:
-    """Each row's chains. Going through NumPy spares an Arrow scalar for every number."""
+def _unpacked(chains: pa.Array, words: Words, min_words: int) -> list[list[_Chain]]:
+    """Each row's chains that reach over ``min_words``. Most others are just a common phrase."""
     entries, bounds = list_parts(chains)
     firsts, excerpts, bundles = entries.flatten()
     links, bundle_bounds = list_parts(bundles)
     triples, link_bounds = list_parts(links)
-    links = _by_row(triples.flatten().to_numpy().reshape(-1, 3).tolist(), link_bounds)
-    entry = owners_of(bundle_bounds)
-    firsts, excerpts = firsts.to_numpy()[entry], excerpts.to_numpy(zero_copy_only=False)[entry]
-    return _by_row(list(map(_Chain, firsts.tolist(), excerpts, links)), bundle_bounds[bounds])
+    links = triples.flatten().to_numpy().reshape(-1, 3)
+    entry, bounds = owners_of(bundle_bounds), bundle_bounds[bounds]
+    firsts, excerpts = firsts.to_numpy()[entry], excerpts.to_numpy(zero_copy_only=False)
+
+    outer = links[np.array([link_bounds[:-1], link_bounds[1:] - 1])].astype(np.int64)
+    outer[..., 1] -= firsts
+    starts, ends = _reaches(words, owners_of(bounds), excerpts, entry, outer)
+    kept = np.flatnonzero(ends - starts >= min_words)
+    sizes = np.diff(link_bounds)[kept]
+    links = _by_row(links[ranges(link_bounds[kept], sizes)].tolist(), bounds_of(sizes))
+    reaches = zip(starts[kept].tolist(), ends[kept].tolist())
+    found = map(_Chain, firsts[kept].tolist(), excerpts[entry[kept]], links, reaches)
+    return _by_row(list(found), np.searchsorted(kept, bounds))
+
+
+def _reaches(
+    words: Words, rows: np.ndarray, excerpts: np.ndarray, entries: np.ndarray, outer: np.ndarray
+) -> np.ndarray:
+    """The starts and ends, in the texts ``rows``, that the alignments of chains stay within.
+
+    ``outer`` has the first links of all chains and then their last, into ``excerpts[entries]``.
+    """
+    texts, sources = _short_hashes(words.hashes), np.frombuffer(b"".join(excerpts), "<u4")
+    source_bounds = bounds_of([len(excerpt) // sources.itemsize for excerpt in excerpts])
+    steps, rows, entries = np.repeat([-1, 1], len(rows)), np.tile(rows, 2), np.tile(entries, 2)
+    places, lengths = outer.reshape(-1, 3).T[:2], outer[..., 2].ravel()
+    after = np.diff(words.bounds)[rows], np.diff(source_bounds)[entries]
+    after = after - places - lengths
+    starts = places + (words.bounds[rows], source_bounds[entries])
+
+    # A link may stem from another text with the same id, and then sets no limit.
+    equal = (after >= 0).all(axis=0)
+    own, other = (ranges(side, lengths * equal) for side in starts)
+    differences = np.flatnonzero(texts[own] != sources[other])
+    equal[np.searchsorted(bounds_of(lengths * equal), differences, "right") - 1] = False
+
+    rooms = np.where(steps < 0, places, after)
+    ends = np.vstack((steps, starts + np.where(steps < 0, -1, lengths), rooms * equal))
+    added = np.where(equal, chaining.extensions(texts, sources, ends), rooms[0])
+    return (places[0] + np.where(steps < 0, -added, lengths + added)).reshape(2, -1)
 
 
 def _longest_first(chain: _Chain) -> tuple:
@@ -384,11 +504,16 @@ def _short_hashes(words: np.ndarray) -> np.ndarray:
 def _with_texts(requests: DataFrame, texts: DataFrame) -> DataFrame:
     """Join by ``doc_id``, so that texts which nothing asks for need not be shuffled."""
     wanted = texts.join(broadcast_if_small(requests.select("doc_id")), "doc_id", "semi")
+    # Spark may hold on to the shuffles of its latest job, so this comes after counting.
+    release_shuffles(texts.sparkSession)
     return wanted.join(requests, "doc_id")
 
 
 def _with_excerpts(chains: DataFrame, texts: DataFrame, steps: Steps) -> DataFrame:
-    """The hashed words of each stretch that a document needs, with its chains' ``links``."""
+    """The hashed words of each stretch that a document needs, with its chains' ``links``.
+
+    The result outlasts ``steps``. A stretch is stored once, however many documents need it.
+    """
 
     @F.arrow_udf("array<binary>")
     def excerpts(sources: pa.Array, stretches: pa.Array) -> pa.Array:
@@ -400,20 +525,22 @@ def _with_excerpts(chains: DataFrame, texts: DataFrame, steps: Steps) -> DataFra
                 found.append([hashes[part["first"] : part["last"]].tobytes() for part in wanted])
         return pa.array(found, pa.list_(pa.binary()))
 
+    stretch = ["source_id", "first", "last"]
+    bundles = materialize(
+        chains.groupBy("doc_id", *stretch).agg(F.collect_list("links").alias("links"))
+    )
     requests = steps.keep(
-        chains.groupBy(F.col("source_id").alias("doc_id")).agg(
+        bundles.groupBy(F.col("source_id").alias("doc_id")).agg(
             F.collect_set(F.struct("first", "last")).alias("stretch")
         )
     )
-    answers = (
+    answers = materialize(
         _with_texts(requests, texts)
         .select("doc_id", "stretch", excerpts("text", "stretch").alias("excerpt"))
         .select(F.col("doc_id").alias("source_id"), F.inline(F.arrays_zip("stretch", "excerpt")))
         .select("source_id", "stretch.*", "excerpt")
         .distinct()
     )
-    stretch = ["source_id", "first", "last"]
-    bundles = chains.groupBy("doc_id", *stretch).agg(F.collect_list("links").alias("links"))
     return bundles.join(answers, stretch)
 
 

@@ -1,12 +1,14 @@
-"""Word splitting and connected components."""
+"""Word splitting, hashes and connected components."""
 
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from beltline.llm.arrays import stable_sort, window_hashes, window_hashes_at
 from beltline.llm.components import LINKS, connected_components
 from beltline.llm.texts import slices_of, split_words
 from beltline.sources.storage import Steps
@@ -26,6 +28,21 @@ def test_words_have_equal_hashes_exactly_when_they_are_equal(texts):
     assert len(pairs) == len({word for word, _ in pairs}) == len({code for _, code in pairs})
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 40) | st.integers(0, 2**64 - 1)))
+def test_hashes_are_sorted_stably_even_if_only_their_low_bits_differ(values):
+    hashes, order = stable_sort(np.array(values, np.uint64))
+    assert hashes.tolist() == sorted(values)
+    assert order.tolist() == sorted(range(len(values)), key=values.__getitem__)
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 93)))
+def test_chosen_windows_have_the_hashes_that_they_have_among_all(places):
+    symbols, places = np.arange(100, dtype=np.uint64), np.array(places, np.int64)
+    assert np.array_equal(window_hashes_at(symbols, 7, places), window_hashes(symbols, 7)[places])
+
+
 def test_slices_cover_all_rows_and_never_cut_one():
     texts = pa.array(["abc", None, "x" * 50, "", "de", "f"])
     assert slices_of(texts, 10) == [slice(0, 3), slice(3, 6)]

@@ -9,13 +9,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from beltline.llm import queries
+from beltline.llm import queries, substring_dedup
 from beltline.llm.chaining import GAP_COST, align, collinear_chains, passages
 from beltline.llm.seed_holders import HolderSearch
 from beltline.llm.substring_dedup import SubstringDedup, _with_excerpts
+from beltline.llm.texts import split_words
 from beltline.sources.storage import Steps
 from tests.llm.corpus import documents, edited, odd_rows, prose, words
-from tests.support import assert_same_rows, dicts, frame
+from tests.support import assert_same_rows, dicts, frame, stage_totals, temporary_setting
 
 
 def gap(earlier, later) -> tuple[int, int]:
@@ -55,6 +56,15 @@ def seeds_of(text: list[str]) -> dict[int, int]:
     return {row["seed"]: row["start"] for row in SubstringDedup()._winnow(batch).to_pylist()}
 
 
+def chains_to_align(text: list[str], source: list[str], chains: list, min_words: int) -> list:
+    """Those of the ``chains`` between two texts that are worth aligning."""
+    excerpt = split_words(pa.array([" ".join(source)])).hashes.astype("<u4").tobytes()
+    fields = {"first": pa.int64(), "excerpt": pa.binary(), "links": pa.array([chains]).type}
+    evidence = pa.array([None, [(0, excerpt, chains)], None], pa.list_(pa.struct(fields)))
+    texts = split_words(pa.array([" ".join(text)] * 3))
+    return substring_dedup._unpacked(evidence, texts, min_words)[1]
+
+
 @settings(deadline=None, database=None)
 @given(st.sets(st.tuples(st.integers(0, 60), st.integers(0, 60), st.integers(1, 9)), min_size=1))
 def test_the_first_chain_is_the_best_and_chains_use_each_match_once(matches):
@@ -82,6 +92,54 @@ def test_equal_words_between_close_changes_count_as_equal():
     assert passages(align(text, source, [(0, 0, 5)]), 50, 0.81) == []
 
 
+def test_a_shared_phrase_is_aligned_only_if_it_can_grow_into_a_passage():
+    source = words(200, "source")
+    text = changed(source, [*range(49, 100), *range(108, 150, 6), *range(150, 200)])
+    found = chains_to_align(text, source, [[[20, 20, 5]], [[101, 101, 5]]], 50)
+    assert [(chain.links, chain.reach) for chain in found] == [([[101, 101, 5]], (100, 150))]
+
+
+@pytest.mark.parametrize("vocabulary", [2, 5, 30, 1000])
+def test_no_alignment_goes_beyond_the_reach_of_its_chain(vocabulary):
+    chance = random.Random(vocabulary)
+    for trial in range(30):
+        source = [f"w{chance.randrange(vocabulary)}" for _ in range(150)]
+        text, source = edited(source, trial * 2, trial), source[: chance.randint(10, 150)]
+        starts = product(range(len(text) - 2), range(len(source) - 2))
+        links = [[x, y, 3] for x, y in starts if text[x : x + 3] == source[y : y + 3]]
+        # Links of another text with the same id need not match, or even lie within the texts.
+        foreign = [[chance.randrange(170), chance.randrange(170), 3] for _ in range(3)]
+        links = sorted(chance.sample(links, min(len(links), 8)) + foreign)
+        chains = [[link] for link in links]
+        chains += [list(pair) for pair in combinations(links, 2) if min(gap(*pair)) >= 0]
+        found = chains_to_align(text, source, chains, 1)
+        reaches = {str(chain.links): chain.reach for chain in found}
+        for chain in chains:
+            start, end = reaches.get(str(chain), (0, 0))
+            assert all(start <= x and x + size <= end for x, _, size in align(text, source, chain))
+
+
+def test_seeds_are_looked_up_once_for_chains_and_further_holders(spark):
+    text = words(20_000, "copied")
+    docs = documents(spark, [(number, " ".join(text)) for number in range(3)])
+    with stage_totals(spark, read="inputRecords") as totals:
+        removed = removed_words(SubstringDedup().apply(docs))
+    assert removed == set(product([1, 2], range(len(text))))
+    # One lookup reads the seeds of the three texts twice: to find their sources, and to join them.
+    assert totals["read"] < 3 * 3 * len(seeds_of(text))
+
+
+def test_a_document_whose_seeds_fill_several_batches_is_chained_as_one(spark):
+    passage = words(400, "passage")
+    texts = [passage, changed(passage, range(20, 390, 30)), passage[100:]]
+    docs = documents(spark, [(number, " ".join(text)) for number, text in enumerate(texts)])
+    dedup = SubstringDedup()
+    leads = dedup._leads(dedup._occurrences(dedup._seeds(docs.select("doc_id", "text"))))
+    whole = sorted(map(str, leads.collect()))
+    with temporary_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+        assert sorted(map(str, leads.select("*").collect())) == whole != []
+
+
 def test_planted_passages(spark):
     passage, other, fifty = words(120, "a"), words(80, "b"), words(50, "c")
     fuzzy = passage[:5] + edited(passage[5:-5], 6, 0) + passage[-5:]
