@@ -347,7 +347,8 @@ class SubstringDedup:
 
         def cut_slice(texts: pa.Array, chains: pa.Array, overhangs: pa.Array) -> pa.Array:
             words, results = split_words(texts), []
-            by_row = zip(_unpacked(chains, words, self.min_words), self._confirmed(words, overhangs))
+            long_chains = _unpacked(chains, words, self.min_words)
+            by_row = zip(long_chains, self._confirmed(words, overhangs))
             for row, (own_chains, exact) in enumerate(by_row):
                 own = slice(words.bounds[row], words.bounds[row + 1])
                 spans = chaining.merged(aligned(words.hashes[own], own_chains) + exact)

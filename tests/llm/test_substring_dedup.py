@@ -140,6 +140,29 @@ def test_a_document_whose_seeds_fill_several_batches_is_chained_as_one(spark):
         assert sorted(map(str, leads.select("*").collect())) == whole != []
 
 
+def test_the_seeds_of_a_stutter_do_not_grow_with_its_length(spark):
+    # The stuttering texts are made up for the test.
+    docs = documents(spark, [(0, "la " * 100), (1, "la " * 5000)])
+    seeds = dicts(SubstringDedup()._seeds(docs.select("doc_id", "text")))
+    # Each text has one row for the seeds with a whole context, and one for those near its end.
+    assert sorted(row["doc_id"] for row in seeds) == [0, 0, 1, 1]
+    places = [(row["doc_id"], row["start"] + at) for row in seeds for at in range(row["repeats"])]
+    assert sorted(places) == [*product([0], range(96)), *product([1], range(4996))]
+
+
+def test_a_stretch_is_stored_once_for_all_documents_that_need_it(spark):
+    source, later = words(64, "source"), range(1, 101)
+    texts = frame(spark, [(0, " ".join(source))], "doc_id long, text string")
+    ddl = "doc_id long, source_id long, links array<array<int>>, first long, last long"
+    chains = frame(spark, [(number, 0, [[0, 20, 5]], 16, 48) for number in later], ddl)
+    with stage_totals(spark, written="outputRecords") as totals, Steps(spark) as steps:
+        found = _with_excerpts(chains, texts, steps)
+    excerpt = split_words(pa.array([" ".join(source[16:48])])).hashes.astype("<u4").tobytes()
+    assert {row["doc_id"]: row["excerpt"] for row in dicts(found)} == dict.fromkeys(later, excerpt)
+    # Beside each document's chains, there is one request to the source and one answer.
+    assert totals["written"] == len(later) + 2
+
+
 def test_planted_passages(spark):
     passage, other, fifty = words(120, "a"), words(80, "b"), words(50, "c")
     fuzzy = passage[:5] + edited(passage[5:-5], 6, 0) + passage[-5:]
