@@ -15,11 +15,24 @@ from beltline.records import FIELDS, GAME, RECORD_COLUMNS, SNAPSHOT_FIELDS, TICK
 from beltline.sources.documents import read_snapshot_json, write_snapshot_json
 from beltline.sources.topics import MESSAGE_ID, FolderTopic
 from beltline.streaming import current_state, job
-from tests.builders import START, at, envelope, history_row, message, record, upload
+from tests.builders import (
+    START,
+    assembler,
+    at,
+    catalogs,
+    envelope,
+    game_state,
+    history_row,
+    message,
+    planet,
+    record,
+    upload,
+)
 from tests.support import (
     assert_same_rows,
     data_files,
     dicts,
+    rows_moved,
     stage_totals,
     temporary_setting,
     tuples,
@@ -169,3 +182,25 @@ def test_many_partitions_are_listed_once_and_in_few_tasks(spark, destination):
         table.list_files()
         assert destination.read().count() == games
     assert totals["tasks"] < games
+
+
+def test_listing_a_table_reads_none_of_its_rows(spark, destination):
+    table = destination.table("id bigint, game bigint", "game")
+    table.append(spark.range(3).withColumn("game", F.col("id")))
+    with rows_moved(spark) as moved:
+        table.list_files()
+    assert moved["read"] == 0
+
+
+def test_a_first_export_counts_the_machines_once(spark, world_of, destination):
+    pool = [assembler(slot, [1], [2]) for slot in range(1, 2001)]
+    odd = [pool[0], assembler(1, [1], [2], game_id=None), assembler(1, [1], [2], tick=None)]
+    states = [game_state(), game_state(tick=3600)]
+    world = world_of(machines=pool + odd, game_states=states, planets=[planet()], **catalogs())
+    export = SnapshotExport(destination)
+    with rows_moved(spark) as moved:
+        export.archive_snapshots(world.tables)
+    # One pass counts and one finds the recipes. The scans for other families skip the file.
+    assert moved["read"] // len(pool) == 2
+    totals = export.read().select("tick", "records", "capacity")
+    assert tuples(totals) == [(1800, 2, 60 * len(pool)), (3600, 0, 0)]

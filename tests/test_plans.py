@@ -175,3 +175,24 @@ def test_larger_inventories_are_read_in_more_tasks(awkward, monkeypatch):
     assert min(scan_tasks) >= 40
     assert not any("machines" in path for path in refused.inputFiles())
     assert_same_rows(refused, awkward.sql(capacity_sql.UNLOADABLE_RECORDS_SQL))
+
+
+@pytest.mark.parametrize("kept", ["true", "false"], ids=["all machines", "no machines"])
+def test_capture_sizes_give_as_many_tasks_as_the_machines(awkward, monkeypatch, kept):
+    machines = awkward.tables["machines"].where(kept)
+    tables = ChainMap({"machines": machines}, awkward.tables)
+    sizes = captures.capture_sizes(machines)
+    monkeypatch.setattr(skew, "ROWS_PER_SCAN", 10)
+    monkeypatch.setattr(captures, "MACHINES_PER_TASK", 10)
+    monkeypatch.setattr(captures, "dealt_by_capture", lambda _, tasks, names: tasks)
+
+    def scan_tasks(*counted):
+        with skew.bounded_scans(*counted):
+            return awkward.spark.conf.get("spark.sql.files.minPartitionNum", None)
+
+    def shuffle_tasks(*known):
+        chosen = tables["game_states"].where("tick > 1800")
+        return captures.partitioned_at_captures(tables, chosen, ["machines"], *known)
+
+    assert scan_tasks(sizes, "machine_rows") == scan_tasks(machines)
+    assert shuffle_tasks(sizes) == shuffle_tasks()
