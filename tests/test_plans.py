@@ -157,6 +157,16 @@ def test_rows_of_chosen_captures_are_shuffled_once(
     assert_same_rows(snapshot, awkward.sql(expected))
 
 
+def test_chosen_captures_follow_the_machines_in_a_session_of_many_partitions(
+    spark, large_tables, capsys, monkeypatch
+):
+    monkeypatch.setattr(captures, "MAX_BROADCAST_ROWS", 0)
+    partitions = 3 * spark.sparkContext.defaultParallelism
+    with temporary_setting(spark, "spark.sql.shuffle.partitions", str(partitions)):
+        snapshot = snapshots.production_snapshot(large_tables, large_tables["game_states"])
+        assert shuffles_within_captures(snapshot, capsys) == []
+
+
 def test_larger_inventories_are_read_in_more_tasks(awkward, monkeypatch):
     spark, scan_tasks, store = awkward.spark, [], captures.materialize
 
