cdc_sample_driven_table: send less through screening

Symptom: Every message was parsed four times: twice to choose the sample and twice to ingest it.
Evidence: On 420,841 messages, choosing one sample took 49 of 104 JVM CPU seconds, more than the ingestion at 45.
Fix: What is needed from the field map is computed ahead of the screening. The sample search thus ranks first and screens the 20 fullest messages, and all the others only if those are all rejected.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1493 -> 1309 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 3.87 GB, longest task 54 -> 56 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 6842 -> 5192 s, shuffle 0.42 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 23.28 -> 22.73 GB, longest task 140 -> 118 s, peak JVM execution memory of a task 340 -> 340 MB; with hot keys, at 1 GB of input CPU 1316 -> 1342 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 3.87 GB, longest task 47 -> 55 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -30,6 +30,9 @@ _FITTING = {
     "array": "ARRAY",
 }
 
+# So many of the fullest messages are tried as the sample before all are screened.
+SHORTLIST = 20
+
 
 @dataclass(frozen=True)
 class SampleField:
@@ -79,19 +82,33 @@ def sample_fields(message: str) -> list[SampleField]:
 
 
 def fullest_message(messages: DataFrame) -> str | None:
-    """The accepted message with the most fields that are not null; of those, the last to come."""
-    rows = accepted(_screened(messages.withColumn("message", F.col("msg_value")), "message"))
+    """The accepted message with the most fields that are not null; of those, the last to come.
+
+    Screening parses a message a second time, so the fullest messages are screened first, and
+    the others only if all of those are rejected.
+    """
     filled = F.size(F.filter(F.map_values("sent"), lambda value: ~F.is_variant_null(value)))
-    order = (F.desc(name) for name in ("filled", "msg_time", *MESSAGE_ID))
-    best = rows.withColumn("filled", filled).orderBy(*order).select("message").first()
-    return best and best.message.decode()
+    order = [F.desc(name) for name in ("filled", "msg_time", *MESSAGE_ID)]
+    fullest = _with_sent(messages).withColumn("filled", filled).orderBy(order).limit(SHORTLIST)
+    for candidates in (fullest.select(messages.columns), messages):
+        rows = accepted(_screened(candidates, filled=filled, message=F.col("msg_value")))
+        if best := rows.orderBy(order).select("message").first():
+            return best.message.decode()
+    return None
 
 
-def _screened(messages: DataFrame, *keep: str) -> DataFrame:
-    """The usual screening, with all fields of the record in the map ``sent``."""
+def _with_sent(messages: DataFrame) -> DataFrame:
+    """Add the map ``sent``, with all fields of the record."""
     decoded = decode_envelope(messages, "after map<string, variant>")
-    with_fields = decoded.select(*messages.columns, F.col("payload.after").alias("sent"))
-    return screen_changes(with_fields, keep=["sent", *keep])
+    return decoded.select(*messages.columns, F.col("payload.after").alias("sent"))
+
+
+def _screened(messages: DataFrame, **keep: Column) -> DataFrame:
+    """The usual screening, with further columns to ``keep``, which may draw on the map ``sent``.
+
+    They are computed first, so that the map is not copied through the screening.
+    """
+    return screen_changes(_with_sent(messages).withColumns(keep).drop("sent"), keep=list(keep))
 
 
 class SampleTable(MergingJob):
@@ -113,11 +130,12 @@ class SampleTable(MergingJob):
         self.quarantine = Quarantine.of_messages(destination.child("rejects"))
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        values = {field.stored_as: field.value_in(F.col("sent")) for field in self.fields}
+        cells = {f"cell_{field.stored_as}": field.value_in(F.col("sent")) for field in self.fields}
+        values = {field.stored_as: F.col(cell) for field, cell in zip(self.fields, cells)}
         values |= {GAME: F.col(GAME)} | {hidden: F.col(name) for name, hidden in _HIDDEN.items()}
         row = F.struct(*(value.alias(name) for name, value in values.items()))
         rejects = [name for name in self.quarantine.table.columns if name != "arrival_day"]
-        return _screened(rows).select(*rejects, row.alias("row"))
+        return _screened(rows, **cells).select(*rejects, row.alias("row"))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.admit(batch)
