stream_shortage_alerts: make the step per key cheaper

Symptom: Most of the job's CPU went to Python, in the stage that follows each key's alert.
Evidence: On 420,841 messages Python took 48 of 67 CPU seconds, and that stage 50 task seconds with 1 in the JVM. It set up a pandas concat, sort, group-by and de-duplication for the few rows of every key.
Fix: One key's rows are ordered and compared as NumPy arrays, and a result is built only if the key has an alert. The stored state is the same, so checkpoints stay valid.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1131 -> 748 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4512 -> 3200 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.55 GB, longest task 57 -> 49 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 1 GB of input CPU 1057 -> 726 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -53,7 +53,7 @@ class ShortageAlerts(AppendingJob):
             records.mapInPandas(partial(record_highs, value="event_time", **order), records.schema)
             .groupBy(STATE_KEY)
             .applyInPandasWithState(
-                partial(follow_alert, **order),
+                partial(follow_alert, arrival=order["arrival"]),
                 records.schema,
                 "taken_until bigint, verdict int",
                 "append",
